@@ -10,9 +10,9 @@ _MICROSECOND = timedelta(microseconds=1)
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def date_key(date: Column | str) -> Column:
+def date_key(date: str) -> Column:
     """The date as the number ``yyyyMMdd``."""
-    return (F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)).cast("bigint")
+    return F.expr(f"year({date}) * 10000L + month({date}) * 100 + day({date})")
 
 
 def date_of_key(key: str) -> Column:
@@ -20,25 +20,25 @@ def date_of_key(key: str) -> Column:
     return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
 
 
-def month_start(date: Column | str) -> Column:
+def month_start(date: str) -> Column:
     """The first day of the date's month: a cheaper grouping key than its label."""
     return F.trunc(date, "month")
 
 
 def year_label(date: str) -> Column:
     """The date's year as four digits."""
-    return F.substring(F.col(date).cast("string"), 1, 4)
+    return F.expr(f"left(string({date}), 4)")
 
 
-def month_label(date: Column | str) -> Column:
+def month_label(date: str) -> Column:
     """The date's month as ``yyyy-MM``."""
-    return F.substring(F.to_date(date).cast("string"), 1, 7)
+    return F.expr(f"left(string({date}), 7)")
 
 
 def holiday_label(is_holiday: str = "is_holiday") -> Column:
     """The legend text of a holiday flag."""
-    is_holiday = F.col(is_holiday)
-    return F.when(is_holiday, "Holiday").when(~is_holiday, "Non-Holiday").otherwise("Unknown")
+    flagged = F.col(is_holiday)
+    return F.when(flagged, "Holiday").when(~flagged, "Non-Holiday").otherwise("Unknown")
 
 
 def utc_date(timestamp: str) -> Column:
@@ -50,7 +50,7 @@ def utc_date(timestamp: str) -> Column:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit(to_micros(moment)))
+    return F.expr(f"timestamp_micros({to_micros(moment)}L)")
 
 
 def to_micros(moment: datetime) -> int:

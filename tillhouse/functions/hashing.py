@@ -4,12 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_text(value: Column | str) -> Column:
-    """A value as it enters a hash: its text, with null as empty text."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(value.cast("string"), F.lit(""))
+def as_text(name: str) -> Column:
+    """A column as it enters a hash: its text, with null as empty text."""
+    return F.expr(f"coalesce(string({name}), '')")
 
 
-def row_hash(*values: Column | str) -> Column:
-    """The lower-case hex MD5 of the values' texts, joined by ``|``."""
-    return F.md5(F.concat_ws("|", *map(as_text, values)))
+def row_text(*names: str) -> Column:
+    """The columns' texts, joined by ``|``. Rows with equal texts have equal hashes."""
+    return F.concat_ws("|", *map(as_text, names))
+
+
+def row_hash(*names: str) -> Column:
+    """The lower-case hex MD5 of ``row_text``."""
+    return F.md5(row_text(*names))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TALLY = ("fact_rows", "valued_rows", "total_sales")
+
 
 def total(values: Column | str) -> Column:
     """The sum of the non-null values; 0 if there is none."""
@@ -14,18 +16,23 @@ def ratio_if_positive(numerator: Column | str, denominator: Column) -> Column:
     return F.try_divide(numerator, F.when(denominator > 0, denominator))
 
 
+def total_sales(amounts: str = "weekly_sales") -> Column:
+    """A group's ``total_sales``, from facts or from the totals of smaller groups."""
+    return total(amounts).alias("total_sales")
+
+
 def sales_tally() -> list[Column]:
     """Additive figures of a group of facts, from which counts, totals and means follow."""
     return [
         F.count("*").alias("fact_rows"),
         F.count("weekly_sales").alias("valued_rows"),
-        total("weekly_sales").alias("total_sales"),
+        total_sales(),
     ]
 
 
 def merged_tally() -> list[Column]:
     """Add up groups that each carry a ``sales_tally``."""
-    return [total(name).alias(name) for name in ("fact_rows", "valued_rows", "total_sales")]
+    return [total(name).alias(name) for name in TALLY]
 
 
 def mean_sales() -> Column:

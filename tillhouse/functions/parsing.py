@@ -1,7 +1,8 @@
 """Read raw texts as numbers, dates and flags. What can't be read becomes null, never an error.
 
 Spark's casts alone are too lenient for hand-edited feeds (they accept tabs, ``NaN``, ``1d`` and
-``2011-2``), so each cast sits behind a pattern that states the accepted syntax.
+``2011-2``), so each cast sits behind a pattern that states the accepted syntax. The functions
+take the name of a text column.
 """
 
 from pyspark.sql import Column
@@ -9,58 +10,53 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, also on long error texts.
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_DOLLARS_AND_CENTS = r"\A[0-9]{1,12}\.[0-9]{2}\z"
-_DIGITS = r"\A[0-9]{1,18}\z"
-_ISO_DATE = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+\z"
+_DIGITS = r"\A[0-9]+\z"
+_DOLLARS_AND_CENTS = r"\A[0-9]+\.[0-9]+\z"
+_ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
-def whole_number(text: Column | str) -> Column:
+def whole_number(text: str) -> Column:
     """A signed decimal number, rounded half away from zero; null beyond 64 bits.
 
     An exponent and outer spaces are allowed, so ``12``, `` 12``, ``0012``, ``12.0`` and
     ``1.2e1`` are all 12.
     """
-    text = _column(text)
-    return F.when(text.rlike(_DIGITS), text.cast("bigint")).otherwise(_rounded(text))
+    is_plain = f"octet_length({text}) <= 18 AND {text} RLIKE r'{_DIGITS}'"
+    return F.expr(f"IF({is_plain}, bigint({text}), {_rounded(text)})")
 
 
-def whole_dollars(text: Column | str) -> Column:
+def whole_dollars(text: str) -> Column:
     """The same as ``whole_number``, but fastest on amounts written like ``1234.56``."""
-    text = _column(text)
     # A double holds fourteen digits closely enough to round them correctly.
-    quick = F.floor(text.cast("double") + 0.5)
-    return F.when(text.rlike(_DOLLARS_AND_CENTS), quick).otherwise(_rounded(text))
+    is_plain = f"octet_length({text}) <= 15 AND {text} RLIKE r'{_DOLLARS_AND_CENTS}'"
+    return F.expr(f"IF({is_plain}, floor(double({text}) + 0.5D), {_rounded(text)})")
 
 
-def real_number(text: Column | str) -> Column:
+def real_number(text: str) -> Column:
     """A finite double in the syntax of ``whole_number``, unrounded."""
-    text = _column(text)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    value = f"try_cast({text} AS double)"
+    # Most markdowns are NA, which is quicker to compare than to match.
+    is_number = f"{text} != 'NA' AND {text} RLIKE r'{_NUMBER}'"
+    return F.expr(f"IF({is_number} AND abs({value}) < double('Infinity'), {value}, NULL)")
 
 
-def iso_date(text: Column | str) -> Column:
+def iso_date(text: str) -> Column:
     """A real calendar date written as ``yyyy-MM-dd``; outer spaces are allowed."""
-    text = _column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.expr(f"IF({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)")
 
 
-def flag(text: Column | str) -> Column:
+def flag(text: str) -> Column:
     """True for ``TRUE`` in any case, untrimmed; false for everything else, null included."""
-    return F.coalesce(_column(text).rlike(r"(?i)\Atrue\z"), F.lit(False))
+    return F.expr(f"octet_length({text}) <=> 4 AND {text} RLIKE '(?i)true'")
 
 
-def is_flag(text: Column | str) -> Column:
+def is_flag(text: str) -> Column:
     """Whether the text spells ``TRUE`` or ``FALSE``, in any case."""
-    return _column(text).rlike(r"(?i)\A(?:true|false)\z")
+    return F.col(text).rlike(r"(?i)\A(?:true|false)\z")
 
 
-def _rounded(text: Column) -> Column:
+def _rounded(text: str) -> str:
     # The double settles extreme exponents, whose exact decimal would take ages to expand.
-    magnitude = F.abs(text.try_cast("double"))
-    exact = text.try_cast("decimal(19,0)").try_cast("bigint")
-    return F.when(text.rlike(_NUMBER), F.when(magnitude < 0.25, 0).otherwise(exact))
-
-
-def _column(text: Column | str) -> Column:
-    return F.col(text) if isinstance(text, str) else text
+    is_tiny = f"abs(try_cast({text} AS double)) < 0.25D"
+    exact = f"try_cast(try_cast({text} AS decimal(19, 0)) AS bigint)"
+    return f"IF({text} RLIKE r'{_NUMBER}', IF({is_tiny}, 0L, {exact}), NULL)"

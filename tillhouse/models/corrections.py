@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import iso_date, whole_dollars, whole_number
 from tillhouse.models.staging import has_key, keyed
 from tillhouse.operators.joins import attach, fence
-from tillhouse.tables import CORRECTIONS, SALES_KEY, Table
-
-UNAPPLIED_CORRECTIONS = Table("unapplied_corrections", CORRECTIONS.columns | {"reason": "string"})
+from tillhouse.tables import CORRECTIONS, SALES_KEY
 
 _ENTRY = (*SALES_KEY, "delta")
 
@@ -30,9 +28,12 @@ def corrected_sales(staged_sales: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def unapplied_entries(staged_sales: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The entries that changed nothing, as written, each with its ``reason``."""
-    weeks = staged_sales.select(*SALES_KEY, F.lit(True).alias("has_sales"))
+def unapplied_entries(sales: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries that change nothing, as written, each with its ``reason``.
+
+    ``sales`` has one row per key.
+    """
+    weeks = sales.select(*SALES_KEY, F.lit(True).alias("has_sales"))
     reason = F.when(~has_key(_ENTRY), "unreadable").when(F.col("has_sales").isNull(), "no sales")
     return (
         attach(fence(_entries(ledger)), weeks, SALES_KEY)

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, instant, utc_text
-from tillhouse.functions.hashing import row_hash
+from tillhouse.functions.hashing import row_hash, row_text
 from tillhouse.models.staging import has_key
 from tillhouse.operators.joins import attach
 from tillhouse.tables import FACT_COLUMNS, FACT_KEY, FACTOR_KEY, FACTORS, SALES_KEY
 
 MEASURES = ("weekly_sales", *FACTORS)
+VALIDITY = ("vrsn_start_date", "vrsn_end_date", "is_current")
+# A version without its factors and audit stamps.
+OUTLINE = ("fact_row_id", *FACT_KEY, "weekly_sales", *VALIDITY, "record_hash")
 
 
 def record_hash() -> Column:
@@ -39,7 +42,7 @@ def source_rows(staged_sales: DataFrame, factors: DataFrame) -> DataFrame:
 
 def first_versions(source: DataFrame, run_ts: datetime) -> DataFrame:
     """The fact after its first run."""
-    return source.select(*opened_at(run_ts))
+    return source.select(*_opened_at(run_ts))
 
 
 def change_set(source: DataFrame, current: DataFrame, run_ts: datetime) -> DataFrame:
@@ -55,7 +58,7 @@ def change_set(source: DataFrame, current: DataFrame, run_ts: datetime) -> DataF
         is_new | (F.col("record_hash") != F.col("stored.record_hash"))
     )
     opened = F.struct(
-        F.when(is_new, "new").otherwise("changed").alias("change_type"), *opened_at(run_ts)
+        F.when(is_new, "new").otherwise("changed").alias("change_type"), *_opened_at(run_ts)
     )
     closing = {
         "update_ts": instant(run_ts),
@@ -70,15 +73,10 @@ def change_set(source: DataFrame, current: DataFrame, run_ts: datetime) -> DataF
     return differing.select(F.inline(written))
 
 
-def opened_at(run_ts: datetime) -> list[Column]:
-    """The fact's columns for source rows that become current at a run time."""
-    return version_columns(instant(run_ts), F.lit(utc_text(run_ts)), F.lit(None).cast("timestamp"))
-
-
 def version_columns(start: Column, start_text: Column, end: Column) -> list[Column]:
     """The fact's columns for source rows valid from ``start`` until ``end``, null if open."""
     stamps = {
-        "fact_row_id": row_hash(*FACT_KEY, start_text),
+        "fact_row_id": F.md5(F.concat_ws("|", row_text(*FACT_KEY), start_text)),
         "insert_ts": start,
         "update_ts": F.coalesce(end, start),
         "vrsn_start_date": start,
@@ -94,7 +92,11 @@ def broken_keys(current: DataFrame) -> DataFrame:
     return rows.where((F.col("current_rows") > 1) | ~has_key(FACT_KEY))
 
 
-def valid_at(moment: Column) -> Column:
-    """Whether a version was the current one at a time."""
-    end = F.col("vrsn_end_date")
-    return (F.col("vrsn_start_date") <= moment) & (end.isNull() | (end > moment))
+def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The versions that were the current ones at a past time."""
+    then, end = instant(moment), F.col("vrsn_end_date")
+    return versions.where((F.col("vrsn_start_date") <= then) & (end.isNull() | (end > then)))
+
+
+def _opened_at(run_ts: datetime) -> list[Column]:
+    return version_columns(instant(run_ts), F.lit(utc_text(run_ts)), F.lit(None).cast("timestamp"))

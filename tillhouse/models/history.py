@@ -1,30 +1,31 @@
 """The fact's whole version history, worked out from the raw tables in one pass.
 
-Replaying a schedule run by run would read the raw tables once per run. Instead each raw row is
-given the first run that sees it. A week can only change at the runs of its own sales rows and of
-its store's factor rows, so only those are looked at, and the cost hardly grows with the schedule.
+Replaying past runs one by one would read the raw tables once per run. Instead each raw row is
+given the first run that sees it. That turns a week's sales, and its store's factors, into spans
+of runs during which they stand, and each overlap of two such spans is a version.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, from_micros, to_micros, utc_text
+from tillhouse.functions.hashing import row_text
 from tillhouse.models import staging
 from tillhouse.models.fact import record_hash, version_columns
 from tillhouse.operators.joins import attach
 from tillhouse.operators.timeline import with_cutoff_index
-from tillhouse.tables import FACT_KEY, FACTOR_KEY, FACTORS, SALES_KEY
+from tillhouse.tables import FACTOR_KEY, FACTORS, SALES_KEY
 
-# A schedule travels inside the query plan. This allows for a run every hour over ten years.
+# Run times travel inside the query plan. This allows for a run every hour over ten years.
 MAX_RUNS = 100_000
 
 
 @dataclass(frozen=True)
-class Schedule:
+class Runs:
     """Distinct run times in ascending order; a run sees the rows loaded up to its time.
 
     With ``last_sees_all`` the last run also sees later rows, like a build that is run today.
@@ -34,98 +35,116 @@ class Schedule:
     last_sees_all: bool = False
 
     @classmethod
-    def of(cls, times: Iterable[datetime], last_sees_all: bool = False) -> "Schedule":
+    def at(cls, times: Iterable[datetime], last_sees_all: bool = False) -> "Runs":
         return cls(tuple(sorted(set(times))), last_sees_all)
 
     @classmethod
-    def from_table(cls, runs: DataFrame) -> "Schedule":
-        """The schedule in a table's ``run_ts`` column."""
-        times = runs.select(F.unix_micros("run_ts")).distinct().dropna().take(MAX_RUNS + 1)
+    def from_table(cls, runs: DataFrame) -> "Runs":
+        """The runs in a table's ``run_ts`` column."""
+        micros = runs.select(F.unix_micros("run_ts").alias("at")).distinct().dropna()
+        times = micros.orderBy("at").take(MAX_RUNS + 1)
         if len(times) > MAX_RUNS:
-            raise ValueError(f"a schedule can have at most {MAX_RUNS} runs")
-        return cls.of(from_micros(micros) for (micros,) in times)
-
-    def with_first_run(self, rows: DataFrame) -> DataFrame:
-        """The raw rows that some run sees, with the number of the first, from 0, in ``run``."""
-        cutoffs = [to_micros(time) for time in self.times]
-        if self.last_sees_all:
-            cutoffs.pop()
-        rows = with_cutoff_index(rows, F.unix_micros("load_ts"), cutoffs, "run")
-        return rows.where(F.col("run") < len(self.times))
-
-    def timestamps(self) -> Column:
-        """The run times as an array."""
-        return _array_of("timestamp", (f"{utc_text(time)}Z" for time in self.times))
-
-    def texts(self) -> Column:
-        """The run times as an array of the texts that enter row ids."""
-        return _array_of("string", map(utc_text, self.times))
-
-
-def fact_history(raw_sales: DataFrame, raw_features: DataFrame, schedule: Schedule) -> DataFrame:
-    """All versions, as merging after each run of the schedule would have left them."""
-    events = _events(_sales_arrivals(raw_sales, schedule), _factor_spans(raw_features, schedule))
-    # A key has a bounded number of events: they are pairs of a sales run and a factor run.
-    timeline = Window.partitionBy(*FACT_KEY).orderBy("run")
-    states = events.select(
-        *FACT_KEY, "run", F.max("claim").over(timeline)["weekly_sales"].alias("weekly_sales"), *FACTORS
-    ).withColumn("record_hash", record_hash())
-    versions = (
-        states.withColumn("same", F.lag("record_hash").over(timeline).eqNullSafe(F.col("record_hash")))
-        .where(~F.col("same"))
-        .withColumn("next_run", F.lead("run").over(timeline))
+            raise ValueError(f"backfill at most {MAX_RUNS} runs, and merge the later ones")
+        return cls.at(from_micros(row.at) for row in times)
+
+    def with_first_run(self, rows: DataFrame, timestamp: str) -> DataFrame:
+        """Add ``run``: the number, from 0, of the first run that sees a row's timestamp.
+
+        It is the number of runs if none does.
+        """
+        cutoffs = [to_micros(time) for time in self.times[: -1 if self.last_sees_all else None]]
+        return with_cutoff_index(rows, F.unix_micros(timestamp), cutoffs, "run")
+
+    def time_of(self, run: Column | str) -> Column:
+        """The time of a run, by its number; null beyond the last."""
+        return F.get(_array_of("timestamp", (f"{utc_text(time)}Z" for time in self.times)), run)
+
+    def text_of(self, run: Column | str) -> Column:
+        """The time of a run as the text that enters row ids."""
+        return F.get(_array_of("string", map(utc_text, self.times)), run)
+
+
+def fact_history(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
+    """All versions, as merging at each of the runs would have left them."""
+    overlap = "sales_from < factors_until AND factors_from < sales_until"
+    opens_version = "sales_from >= factors_from OR factors_changed"
+    versions = attach(
+        _sales_spans(raw_sales, runs),
+        _factor_spans(raw_features, runs),
+        FACTOR_KEY,
+        where=F.expr(f"{overlap} AND ({opens_version})"),
     )
-    times = schedule.timestamps()
-    return versions.select(
-        *version_columns(
-            F.get(times, "run"), F.get(schedule.texts(), "run"), F.get(times, "next_run")
-        )
+    start = F.greatest("sales_from", "factors_from")
+    end = F.least("sales_until", "next_factor_change")
+    return (
+        versions.withColumn("date_id", date_key("sales_date"))
+        .withColumn("record_hash", record_hash())
+        .select(*version_columns(runs.time_of(start), runs.text_of(start), runs.time_of(end)))
     )
 
 
-def _sales_arrivals(raw_sales: DataFrame, schedule: Schedule) -> DataFrame:
-    """The best row that each run brings for a key. The greatest ``claim`` so far stands."""
-    rows = staging.keyed(schedule.with_first_run(staging.read_sales(raw_sales)))
-    winners = staging.with_correction(staging.newest_sales(rows, (*SALES_KEY, "run")))
-    claim = F.struct(F.col("load_ts").isNull().alias("hand_typed"), "run", "weekly_sales")
-    return winners.select(*SALES_KEY, F.col("run").alias("sales_run"), claim.alias("claim"))
+def _sales_spans(raw_sales: DataFrame, runs: Runs) -> DataFrame:
+    """Each amount that a key has had, and the runs from and until which it stood."""
+    rows = _seen(staging.read_sales(raw_sales), SALES_KEY, runs)
+    arrivals = staging.with_correction(staging.newest_sales(rows, (*SALES_KEY, "run")))
+    timeline = Window.partitionBy(*SALES_KEY).orderBy("run")
+    is_first = F.lag("run").over(timeline).isNull()
+    differs = ~F.lag("weekly_sales").over(timeline).eqNullSafe(F.col("weekly_sales"))
+    return (
+        arrivals.withColumn("counts", is_first | (differs & ~_is_overruled(timeline)))
+        .where("counts")
+        .select(
+            *SALES_KEY,
+            "weekly_sales",
+            F.col("run").alias("sales_from"),
+            F.lead("run", default=len(runs.times)).over(timeline).alias("sales_until"),
+        )
+    )
+
 
+def _factor_spans(raw_features: DataFrame, runs: Runs) -> DataFrame:
+    """The factors of each store and week over the runs, beginning with a span that has none.
 
-def _factor_spans(raw_features: DataFrame, schedule: Schedule) -> DataFrame:
-    """The factors of each store and week, and the runs from and until which they stand."""
-    rows = staging.keyed(schedule.with_first_run(staging.stage_features(raw_features)), FACTOR_KEY)
-    winners = staging.newest_factors(rows, (*FACTOR_KEY, "run"))
+    Null and empty text hash alike. Factors that differ only so open no version, but are the
+    ones that the next version shows, so they keep a span of their own.
+    """
+    rows = _seen(staging.stage_features(raw_features), FACTOR_KEY, runs)
     timeline = Window.partitionBy(*FACTOR_KEY).orderBy("run")
-    hand_typed = F.col("load_ts").isNull()
-    # A hand-typed row is there from the first run, and no loaded row ever replaces it.
-    standing = winners.withColumn("overruled", F.first(hand_typed).over(timeline) & ~hand_typed)
-    return standing.where(~F.col("overruled")).select(
+    text, text_of_none = row_text(*FACTORS), "|" * (len(FACTORS) - 1)
+    arrivals = staging.newest_factors(rows, (*FACTOR_KEY, "run")).withColumns(
+        {
+            "overruled": _is_overruled(timeline),
+            "is_first": F.lag("run").over(timeline).isNull(),
+            "changed": text != F.lag(text, default=text_of_none).over(timeline),
+        }
+    )
+    standing = arrivals.where("NOT overruled").withColumns(
+        {
+            "next_run": F.lead("run", default=len(runs.times)).over(timeline),
+            "next_change": F.expr("lead(IF(changed, run, NULL)) IGNORE NULLS").over(timeline),
+            "factors": F.struct(*FACTORS),
+        }
+    )
+    waiting = F.expr("explode(IF(is_first AND run > 0, array(true, false), array(false)))")
+    spans = standing.withColumn("waiting", waiting).selectExpr(
         *FACTOR_KEY,
-        F.struct(*FACTORS).alias("factors"),
-        F.col("run").alias("from_run"),
-        F.lead("run", default=len(schedule.times)).over(timeline).alias("until_run"),
-        F.lag("run").over(timeline).isNull().alias("is_first_span"),
+        "IF(waiting, 0, run) AS factors_from",
+        "IF(waiting, run, next_run) AS factors_until",
+        "IF(waiting AND changed, run, next_change) AS next_factor_change",
+        "changed AS factors_changed",
+        "IF(waiting, NULL, factors) AS factors",
     )
+    return spans.select("*", "factors.*").drop("factors")
 
 
-def _events(sales: DataFrame, spans: DataFrame) -> DataFrame:
-    """One row for each run at which a sales row arrives or its factors are replaced."""
-    sales_run, from_run = F.col("sales_run"), F.col("from_run")
-    paired = attach(sales, spans, FACTOR_KEY, where=sales_run < F.col("until_run"))
-    waits_for_factors = F.col("is_first_span") & (sales_run < from_run)
-    runs = F.when(waits_for_factors, F.array(sales_run, from_run)).otherwise(
-        F.array(F.greatest(sales_run, from_run))
-    )
-    return (
-        paired.withColumn("run", F.explode(runs))
-        .withColumns(
-            {
-                "date_id": date_key("sales_date"),
-                "factors": F.when(F.col("run") >= from_run, F.col("factors")),
-            }
-        )
-        .select(*FACT_KEY, "run", "claim", "factors.*")
-    )
+def _seen(rows: DataFrame, key: Sequence[str], runs: Runs) -> DataFrame:
+    rows = staging.keyed(runs.with_first_run(rows, "load_ts"), key)
+    return rows.where(F.col("run") < len(runs.times))
+
+
+def _is_overruled(timeline: WindowSpec) -> Column:
+    """A hand-typed row is there from the first run, and no loaded row ever replaces it."""
+    return F.first("load_ts").over(timeline).isNull() & F.col("load_ts").isNotNull()
 
 
 def _array_of(kind: str, texts: Iterable[str]) -> Column:

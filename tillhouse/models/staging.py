@@ -6,7 +6,6 @@ result never depends on row order, and the newest of several newest rows is the
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import flag, iso_date, whole_dollars, whole_number
 from tillhouse.operators.joins import fence
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.tables import FACTOR_KEY, FACTORS, FEED_FACTORS, LOAD_METADATA, SALES_KEY
+from tillhouse.tables import FACTOR_KEY, FACTORS, FEED_FACTORS, LOAD_METADATA, PAIR_KEY, SALES_KEY
 
-# The one standing correction: store, department and week, and the dollars to add.
-CORRECTED_WEEK = (1, 1, date(2010, 2, 5))
+# The one standing correction: the week it applies to, and the dollars it adds.
+CORRECTED_WEEK = "store_id = 1 AND dept_id = 1 AND sales_date = DATE '2010-02-05'"
 CORRECTION = 2000
 
 
@@ -45,7 +44,7 @@ def read_stores(raw: DataFrame) -> DataFrame:
 
 def stage_sales(raw: DataFrame) -> DataFrame:
     """The newest row per store, department and week, corrected. Null counts as a key value."""
-    return with_correction(newest_sales(read_sales(raw)))
+    return fence(with_correction(newest_sales(read_sales(raw))))
 
 
 def stage_features(raw: DataFrame) -> DataFrame:
@@ -64,6 +63,26 @@ def stage_stores(raw: DataFrame) -> DataFrame:
     return newest_stores(read_stores(raw))
 
 
+def sales_keys(raw: DataFrame) -> DataFrame:
+    """The readable keys of the raw sales, repeats included, for jobs that need no winner."""
+    return keyed(read_sales(raw).select(*SALES_KEY))
+
+
+def sales_pairs(raw: DataFrame) -> DataFrame:
+    """The readable store and department pairs of the raw sales, repeats included."""
+    return keyed(read_sales(raw).select(*PAIR_KEY), PAIR_KEY)
+
+
+def unkeyed_sales(raw: DataFrame) -> DataFrame:
+    """The staged sales rows with a null in their key, without staging all the others."""
+    return newest_sales(read_sales(raw).where(~has_key()))
+
+
+def weekly_factors(staged_features: DataFrame) -> DataFrame:
+    """One row of factor texts per readable store and week, so that joins never multiply sales."""
+    return newest_factors(keyed(staged_features, FACTOR_KEY)).drop(*LOAD_METADATA)
+
+
 def newest_sales(sales: DataFrame, per: Sequence[str] = SALES_KEY) -> DataFrame:
     """The winner among typed sales rows; ties go to the greatest amount, then to holidays."""
     return _newest(sales, per, ("weekly_sales", "is_holiday"))
@@ -80,15 +99,9 @@ def newest_stores(stores: DataFrame, per: Sequence[str] = ("store_id",)) -> Data
 
 
 def with_correction(sales: DataFrame) -> DataFrame:
-    """Add the standing correction. Rows must have won their key first, and get it only once."""
-    store_id, dept_id, week = CORRECTED_WEEK
-    is_corrected = (
-        (F.col("store_id") == store_id)
-        & (F.col("dept_id") == dept_id)
-        & (F.col("sales_date") == F.lit(week.isoformat()).cast("date"))
-    )
-    extra = F.when(is_corrected, CORRECTION).otherwise(0)
-    return sales.withColumn("weekly_sales", F.try_add("weekly_sales", extra))
+    """Add the standing correction. A row must pass through here only once."""
+    corrected = F.expr(f"try_add(weekly_sales, IF({CORRECTED_WEEK}, {CORRECTION}, 0))")
+    return sales.withColumn("weekly_sales", corrected)
 
 
 def has_key(key: Sequence[str] = SALES_KEY) -> Column:
@@ -102,9 +115,5 @@ def keyed(rows: DataFrame, key: Sequence[str] = SALES_KEY) -> DataFrame:
 
 
 def _newest(rows: DataFrame, key: Sequence[str], tie_breaks: Sequence[str]) -> DataFrame:
-    order = [
-        F.desc_nulls_first("load_ts"),
-        F.desc_nulls_first("source_file_name"),
-        *map(F.desc_nulls_last, tie_breaks),
-    ]
-    return fence(first_per_key(rows, key, order))
+    order = [*map(F.desc_nulls_first, ("load_ts", "source_file_name")), *map(F.desc, tie_breaks)]
+    return first_per_key(rows, key, order)

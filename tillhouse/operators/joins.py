@@ -1,6 +1,7 @@
-"""Joins to lookup tables that grow with the data."""
+"""Putting DataFrames together, above all joins to lookup tables that grow with the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +39,8 @@ def attach(
         conditions.append(where)
     joined = rows.join(fence(lookup.withColumnsRenamed(renamed)), conditions, how)
     return joined.drop(*renamed.values())
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with columns matched by name and null where a part lacks one."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

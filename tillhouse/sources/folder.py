@@ -13,15 +13,10 @@ class Folder:
         self._path = self._files.makeQualified(path)
         self.location: str = self._path.toString()
 
-    @property
-    def plain_path(self) -> str:
-        """The location without its scheme and host."""
-        return self._path.toUri().getPath()
-
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self, name: str = ".") -> list[str]:
+    def names(self, name: str) -> list[str]:
         """The entries of a subfolder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
 

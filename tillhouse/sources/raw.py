@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
+from tillhouse.functions.parsing import whole_number
 from tillhouse.sources.warehouse import Snapshot
-from tillhouse.tables import FEATURES_RAW, SALES_RAW, STORES_RAW, Table
+from tillhouse.tables import FEATURES_RAW, FEEDS, SALES_RAW, STORES_RAW, SchemaError, Table
 
 
 def input_location(folder: str, table: Table) -> str:
@@ -22,6 +23,14 @@ def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(input_location(folder, table))
 
 
+def check_feeds(spark: SparkSession, folder: str) -> None:
+    """Raise ``SchemaError`` if a raw table lacks a column, which would else be read as nulls."""
+    for table in FEEDS.values():
+        found = spark.read.parquet(input_location(folder, table)).columns
+        if missing := [name for name in table.columns if name not in found]:
+            raise SchemaError(f"{table.name} lacks {', '.join(missing)}")
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The raw feeds that a job sees. A feed is opened only when it is asked for."""
@@ -49,10 +58,17 @@ class RawTables:
         return self.read(STORES_RAW)
 
     def as_of(self, moment: datetime) -> "RawTables":
-        """The feeds as they stood at a past time."""
-        return RawTables(lambda table: self.read(table).where(loaded_by(moment)))
+        """The feeds as they stood at a past time. Rows without ``load_ts`` always were there."""
+        return self._where(F.col("load_ts").isNull() | (F.col("load_ts") <= instant(moment)))
+
+    def purged(self, feed: Table, moment: datetime) -> "RawTables":
+        """The feeds without the rows that one of them already had at a past time."""
+        later = self.read(feed).where(F.col("load_ts") > instant(moment))
+        return RawTables(lambda table: later if table == feed else self.read(table))
 
+    def of_store(self, store_id: int) -> "RawTables":
+        """One store's rows, however its number is written."""
+        return self._where(whole_number("store_id") == store_id)
 
-def loaded_by(moment: datetime) -> Column:
-    """Whether a raw row was there at a time. Hand-typed rows without ``load_ts`` always were."""
-    return F.col("load_ts").isNull() | (F.col("load_ts") <= instant(moment))
+    def _where(self, condition: Column) -> "RawTables":
+        return RawTables(lambda table: self.read(table).where(condition))

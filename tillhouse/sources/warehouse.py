@@ -7,28 +7,32 @@ never read, and a DataFrame stays valid while later runs commit::
     <warehouse>/_commits/0000000007.json
     <warehouse>/fact_current/<write id>/part=201207/*.parquet
 
-Nothing is deleted. There should be one writer at a time; a second one is refused at its commit.
+Nothing is deleted. Jobs that write different tables can run side by side; of two that write the
+same table, the second is refused at its commit. Between applications that takes a file system
+whose rename never overwrites, such as HDFS.
 """
 
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folder import Folder
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.tables import Table
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
+_ONE_COMMIT_AT_A_TIME = Lock()
 
 
 class CommitConflict(RuntimeError):
-    """Another writer committed first. Nothing was published; run the job again."""
+    """Another job changed the same table first. Nothing was published; run the job again."""
 
 
 class Snapshot:
@@ -52,7 +56,10 @@ class Snapshot:
         """A table, or only some of its partitions. A table that was never written is empty."""
         stored = self.folders.get(table.name, {})
         wanted = stored if partitions is None else map(str, partitions)
-        locations = [self._location(folder) for part in wanted for folder in stored.get(part, ())]
+        return self._read(table, (stored.get(partition, []) for partition in wanted))
+
+    def _read(self, table: Table, partitions: Iterable[list[str]]) -> DataFrame:
+        locations = [self._location(folder) for folders in partitions for folder in folders]
         if not locations:
             return table.empty(self.spark)
         return self.spark.read.schema(table.ddl).parquet(*locations)
@@ -73,33 +80,39 @@ class Transaction(Snapshot):
         self.folders[table.name] = self._write(table, rows)
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._add(table, self._write(table, rows))
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and return them as stored."""
+        written = self._write(table, rows)
+        self._add(table, written)
+        return self._read(table, written.values())
 
     def adopt(self, table: Table, location: str) -> None:
-        """Append existing Parquet data to an unpartitioned table without copying or changing it."""
-        table.conform(self.spark.read.parquet(location))
-        self._add(table, {_WHOLE_TABLE: [Folder(self.spark, location).location]})
-
-    def replace_partitions(self, table: Table, partitions: Iterable[int], rows: DataFrame) -> None:
-        """Replace some partitions by ``rows``, all of which must fall into them."""
+        """Make existing Parquet data part of an unpartitioned table, once and without a copy."""
+        location = Folder(self.spark, location).location
+        if location not in self.folders.get(table.name, {}).get(_WHOLE_TABLE, []):
+            self._add(table, {_WHOLE_TABLE: [location]})
+
+    def replace_partitions(
+        self, table: Table, partitions: Iterable[int], rows: DataFrame
+    ) -> DataFrame:
+        """Replace some partitions by ``rows``, which must fall into them; return them as stored."""
         replaced = set(map(str, partitions))
         written = self._write(table, rows) if replaced else {}
         if strays := written.keys() - replaced:
             raise ValueError(f"{table.name}: rows fall into other partitions: {sorted(strays)}")
         stored = self.folders.get(table.name, {})
         self.folders[table.name] = {p: stored[p] for p in stored if p not in replaced} | written
-
-    def upsert(self, table: Table, rows: DataFrame) -> list[int]:
-        """Insert rows, or replace those with the same key, and return the partitions rewritten.
-
-        ``rows`` is read three times and so should be stored. The rows that stay are found by an
-        anti join, which needs no shuffle while the update is small.
-        """
+        return self._read(table, written.values())
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Insert rows, or replace those with the same key. Other partitions aren't touched."""
+        if not self.has(table):
+            self.replace(table, rows)
+            return
+        rows = materialize(table.conform(rows))
         partitions = table.partitions_of(rows)
         kept = self.read(table, partitions).join(rows, list(table.key), "left_anti")
-        self.replace_partitions(table, partitions, kept.unionByName(table.conform(rows)))
-        return partitions
+        self.replace_partitions(table, partitions, kept.unionByName(rows))
 
     def _add(self, table: Table, written: dict[str, list[str]]) -> None:
         stored = self.folders.setdefault(table.name, {})
@@ -164,10 +177,19 @@ class Warehouse:
         )
         yield tx
         if (tx.folders, tx.marks) != (base.folders, base.marks):
-            draft = f"_commits/draft-{uuid4().hex}"
-            self._root.write_text(draft, json.dumps({"folders": tx.folders, "marks": tx.marks}))
-            if not self._root.rename(draft, _commit_name(base.version + 1)):
-                raise CommitConflict(f"{self.location} has moved on from version {base.version}")
+            with _ONE_COMMIT_AT_A_TIME:
+                self._commit(base, tx)
+
+    def _commit(self, base: Snapshot, tx: Transaction) -> None:
+        latest = self.snapshot()
+        commit = {
+            "folders": _combined(base.folders, tx.folders, latest.folders),
+            "marks": _combined(base.marks, tx.marks, latest.marks),
+        }
+        draft = f"_commits/draft-{uuid4().hex}"
+        self._root.write_text(draft, json.dumps(commit))
+        if not self._root.rename(draft, _commit_name(latest.version + 1)):
+            raise CommitConflict(f"{self.location} has moved on from version {latest.version}")
 
     def _latest_version(self) -> int:
         # Versions have no gaps, so a few probes do instead of listing an ever longer log.
@@ -180,5 +202,13 @@ class Warehouse:
         return version
 
 
+def _combined(base: dict, mine: dict, latest: dict) -> dict:
+    """The latest entries with a transaction's changes, which nobody else may have touched."""
+    changed = {name: value for name, value in mine.items() if value != base.get(name)}
+    if contested := [name for name in changed if latest.get(name) != base.get(name)]:
+        raise CommitConflict(f"another job has changed {', '.join(contested)}")
+    return latest | changed
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:010d}.json"

@@ -64,9 +64,9 @@ def by_month(date: str) -> str:
 BY_STORE_BUCKET = "pmod(xxhash64(store_id), 16)"
 
 MARKDOWNS = ("markdown1", "markdown2", "markdown3", "markdown4", "markdown5")
-OUTSIDE_FACTORS = ("fuel_price", "temperature", "unemployment", "cpi")
+OUTSIDE_FACTORS = ("fuel_price", "temperature", "cpi", "unemployment")
 # The order of the factors in the fact table and in its record hash.
-FACTORS = (*OUTSIDE_FACTORS, *MARKDOWNS)
+FACTORS = ("fuel_price", "temperature", "unemployment", "cpi", *MARKDOWNS)
 # Their order in the feed.
 FEED_FACTORS = ("temperature", "fuel_price", *MARKDOWNS, "cpi", "unemployment")
 
@@ -113,7 +113,6 @@ STG_SALES = Table(
     typed("bigint", *PAIR_KEY)
     | {"sales_date": "date", "weekly_sales": "bigint", "is_holiday": "boolean"}
     | LOAD_METADATA,
-    key=SALES_KEY,
 )
 STG_FEATURES = Table(
     "stg_features",
@@ -125,7 +124,6 @@ STG_FEATURES = Table(
 STG_STORES = Table(
     "stg_stores",
     {"store_id": "bigint", "store_type": "string", "store_size": "bigint"} | LOAD_METADATA,
-    key=("store_id",),
 )
 
 # Gold: the star schema. Current and closed fact versions are stored apart, so that reports and
@@ -153,5 +151,4 @@ FACT_COLUMNS = (
 )
 FACT_CURRENT = Table("fact_current", FACT_COLUMNS, key=FACT_KEY, partition="date_id div 100")
 FACT_CLOSED = Table("fact_closed", FACT_COLUMNS)
-FACT_CHANGES = Table("fact_changes", {"change_type": "string"} | FACT_COLUMNS)
 FACT_QUARANTINE = Table("fact_quarantine", STG_SALES.columns)
