@@ -1,10 +1,11 @@
 """Compare Spark's results with those of DuckDB on the same input tables."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -18,32 +19,31 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal columns, types and rows, in any order. Doubles may differ by rounding."""
-    found = _in_plain_utc(result.toArrow())
-    wanted = _in_plain_utc(expected if isinstance(expected, pa.Table) else expected.toArrow())
-    assert found.schema == wanted.schema
-    assert found.num_rows == wanted.num_rows
-    for found_row, wanted_row in zip(_sorted_rows(found), _sorted_rows(wanted)):
-        if not all(map(_is_same, found_row, wanted_row)):
-            assert found_row == wanted_row, f"{found_row} is not {wanted_row}"
+    found = _sorted(result.toArrow())
+    wanted = _sorted(expected if isinstance(expected, pa.Table) else expected.toArrow())
+    assert found.schema == wanted.schema, f"{found.schema}\nis not\n{wanted.schema}"
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    for name in found.column_names:
+        first = np.flatnonzero(~_is_same(found[name], wanted[name]))[:1]
+        found_row, wanted_row = (table.take(first).to_pylist() for table in (found, wanted))
+        assert not len(first), f"{name} differs: {found_row} is not {wanted_row}"
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls last and with naive times in UTC."""
-    return _sorted_rows(_in_plain_utc(result.select(*columns or "*").toArrow()))
+    table = _sorted(result.select(*columns or "*").toArrow())
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _in_plain_utc(table: pa.Table) -> pa.Table:
+def _sorted(table: pa.Table) -> pa.Table:
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
-    return table.cast(pa.schema(zip(table.column_names, kinds)))
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+    table = table.cast(pa.schema(zip(table.column_names, kinds)))
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _is_same(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-9)
-    return found == wanted
+def _is_same(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    both_null = pc.and_(found.is_null(), wanted.is_null()).to_numpy()
+    if pa.types.is_floating(found.type):
+        return both_null | np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-8, atol=1e-9)
+    return both_null | pc.equal(found, wanted).fill_null(False).to_numpy()

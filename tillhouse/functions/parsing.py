@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, also on long error texts.
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_DIGITS = r"\A[0-9]+\z"
-_DOLLARS_AND_CENTS = r"\A[0-9]+\.[0-9]+\z"
-_ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+_DOLLARS_AND_CENTS = r"\A\d+\.\d+\z"
+_ISO_DATE = r"\A *\d\d\d\d-\d\d-\d\d *\z"
+_POWERS_OF_TEN = f"array({', '.join(f'{10**digits}L' for digits in range(19))})"
 
 
 def whole_number(text: str) -> Column:
@@ -21,8 +21,11 @@ def whole_number(text: str) -> Column:
     An exponent and outer spaces are allowed, so ``12``, `` 12``, ``0012``, ``12.0`` and
     ``1.2e1`` are all 12.
     """
-    is_plain = f"octet_length({text}) <= 18 AND {text} RLIKE r'{_DIGITS}'"
-    return F.expr(f"IF({is_plain}, bigint({text}), {_rounded(text)})")
+    # A number with as many digits as its text has bytes was written plainly, and needs no pattern.
+    value = f"try_cast({text} AS bigint)"
+    plain = f"IF({value} >= get({_POWERS_OF_TEN}, octet_length({text}) - 1), {value}, NULL)"
+    looks_plain = f"{text} >= '1' AND {text} < ':' AND NOT contains({text}, '.')"
+    return F.expr(f"coalesce(IF({looks_plain}, {plain}, NULL), {_rounded(text)})")
 
 
 def whole_dollars(text: str) -> Column:
@@ -42,7 +45,8 @@ def real_number(text: str) -> Column:
 
 def iso_date(text: str) -> Column:
     """A real calendar date written as ``yyyy-MM-dd``; outer spaces are allowed."""
-    return F.expr(f"IF({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)")
+    is_date = f"{text} RLIKE r'{_ISO_DATE}' AND NOT contains({text}, '0000')"
+    return F.expr(f"IF({is_date}, try_cast({text} AS date), NULL)")
 
 
 def flag(text: str) -> Column:

@@ -3,6 +3,9 @@
 A version is one store, department and week with its sales and outside factors. A run opens a
 new one whenever their hash differs from the current version's, and closes that one at the same
 instant. All stamps derive from the run time passed in, so a repeated run gives the same rows.
+
+Throughout, ``sales`` are staged sales, and ``factors`` has one row per store and week, so that
+joining it never multiplies them.
 """
 
 from datetime import datetime
@@ -10,86 +13,98 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, instant, utc_text
+from tillhouse.functions.dates import date_key, date_of_key, instant, utc_text
 from tillhouse.functions.hashing import row_hash, row_text
 from tillhouse.models.staging import has_key
 from tillhouse.operators.joins import attach
-from tillhouse.tables import FACT_COLUMNS, FACT_KEY, FACTOR_KEY, FACTORS, SALES_KEY
+from tillhouse.tables import FACT, FACT_KEY, FACTOR_KEY, FACTORS, PAIR_KEY, SALES_KEY
 
 MEASURES = ("weekly_sales", *FACTORS)
 VALIDITY = ("vrsn_start_date", "vrsn_end_date", "is_current")
 # A version without its factors and audit stamps.
 OUTLINE = ("fact_row_id", *FACT_KEY, "weekly_sales", *VALIDITY, "record_hash")
 
+_OF_PREDECESSOR = ("fact_row_id", "weekly_sales", "vrsn_start_date", "record_hash")
+
 
 def record_hash() -> Column:
     """The hash by which a run tells whether a week has changed."""
     return row_hash(*FACT_KEY, *MEASURES)
 
 
-def source_rows(staged_sales: DataFrame, factors: DataFrame) -> DataFrame:
-    """What the fact should say now: each sales row that has a key, with its factors, if any.
+def source_rows(sales: DataFrame, factors: DataFrame) -> DataFrame:
+    """What the fact should say now: each sales row that has a key, with its factors, if any."""
+    rows = attach(sales.where(has_key()), factors.select(*FACTOR_KEY, *FACTORS), FACTOR_KEY)
+    return rows.withColumns({"date_id": date_key("sales_date"), "is_current": F.lit(True)})
 
-    ``factors`` has one row per store and week, so the join never multiplies sales.
-    """
-    sales = staged_sales.where(has_key()).select(*SALES_KEY, "weekly_sales")
-    return (
-        attach(sales, factors.select(*FACTOR_KEY, *FACTORS), FACTOR_KEY)
-        .withColumn("date_id", date_key("sales_date"))
-        .select(*FACT_KEY, *MEASURES, record_hash().alias("record_hash"))
-    )
 
+def as_versions(source: DataFrame, start: Column, start_text: Column, end: Column) -> DataFrame:
+    """Add both hashes and the stamps to rows valid from ``start`` until ``end``, null if open."""
+    hashes = {
+        "fact_row_id": F.md5(F.concat_ws("|", row_text(*FACT_KEY), start_text)),
+        "record_hash": record_hash(),
+    }
+    return source.withColumns(hashes | _stamps(start, end))
 
-def first_versions(source: DataFrame, run_ts: datetime) -> DataFrame:
-    """The fact after its first run."""
-    return source.select(*_opened_at(run_ts))
 
+def opened_at(source: DataFrame, run_ts: datetime) -> DataFrame:
+    """Source rows as the current versions that a run opens."""
+    still_open = F.lit(None).cast("timestamp")
+    return as_versions(source, instant(run_ts), F.lit(utc_text(run_ts)), still_open)
 
-def change_set(source: DataFrame, current: DataFrame, run_ts: datetime) -> DataFrame:
-    """The rows that a run writes, each with its ``change_type``.
 
-    A key that isn't in ``current`` gives a 'new' version. A key with another hash gives a
-    'changed' version and the 'expired' one that it replaces. Keys that the source lacks stay
-    current: purging old raw rows must not erase history.
+def new_versions(
+    sales: DataFrame, factors: DataFrame, current: DataFrame, run_ts: datetime
+) -> DataFrame:
+    """The versions that a run opens: for keys that ``current`` lacks or has with another hash.
+
+    Columns such as ``old_fact_row_id`` describe the version that each replaces, if any. Keys that
+    the sales lack stay current, because purging old raw rows must not erase history.
     """
-    stored = current.select(*FACT_KEY, F.struct(*FACT_COLUMNS).alias("stored"))
-    is_new = F.col("stored").isNull()
-    differing = source.join(stored, list(FACT_KEY), "left").where(
-        is_new | (F.col("record_hash") != F.col("stored.record_hash"))
+    old = current.select(
+        *PAIR_KEY,
+        date_of_key("date_id").alias("sales_date"),
+        *(F.col(name).alias(f"old_{name}") for name in _OF_PREDECESSOR),
     )
-    opened = F.struct(
-        F.when(is_new, "new").otherwise("changed").alias("change_type"), *_opened_at(run_ts)
+    # The factors join last, so their nine texts are never shuffled once per department.
+    source = source_rows(sales.join(old, list(SALES_KEY), "left"), factors)
+    return opened_at(source.where(~record_hash().eqNullSafe(F.col("old_record_hash"))), run_ts)
+
+
+def merged(current: DataFrame, opened: DataFrame) -> DataFrame:
+    """Add ``new_versions`` to current ones, and close those whose row ids they replace."""
+    closings = opened.selectExpr("old_fact_row_id AS fact_row_id", "vrsn_start_date AS closed_at")
+    stored = current.join(closings, "fact_row_id", "left").withColumns(
+        _stamps(F.col("vrsn_start_date"), F.col("closed_at"))
     )
-    closing = {
-        "update_ts": instant(run_ts),
-        "vrsn_end_date": instant(run_ts),
-        "is_current": F.lit(False),
-    }
+    return FACT.conform(stored).union(FACT.conform(opened))
+
+
+def change_set(opened: DataFrame) -> DataFrame:
+    """The ``OUTLINE`` of each row that merging ``new_versions`` writes, with its ``change_type``.
+
+    A version is 'new', or it is 'changed' and comes with the 'expired' one that it replaces.
+    """
+    is_new = F.col("old_fact_row_id").isNull()
+    version = F.struct(F.when(is_new, "new").otherwise("changed").alias("change_type"), *OUTLINE)
+    closed = {name: F.col(f"old_{name}") for name in _OF_PREDECESSOR}
+    closed |= _stamps(closed["vrsn_start_date"], F.col("vrsn_start_date"))
     expired = F.struct(
         F.lit("expired").alias("change_type"),
-        *(closing.get(name, F.col(f"stored.{name}")).alias(name) for name in FACT_COLUMNS),
+        *(closed.get(name, F.col(name)).alias(name) for name in OUTLINE),
     )
-    written = F.when(is_new, F.array(opened)).otherwise(F.array(opened, expired))
-    return differing.select(F.inline(written))
-
-
-def version_columns(start: Column, start_text: Column, end: Column) -> list[Column]:
-    """The fact's columns for source rows valid from ``start`` until ``end``, null if open."""
-    stamps = {
-        "fact_row_id": F.md5(F.concat_ws("|", row_text(*FACT_KEY), start_text)),
-        "insert_ts": start,
-        "update_ts": F.coalesce(end, start),
-        "vrsn_start_date": start,
-        "vrsn_end_date": end,
-        "is_current": end.isNull(),
-    }
-    return [stamps[name].alias(name) if name in stamps else F.col(name) for name in FACT_COLUMNS]
+    written = F.when(is_new, F.array(version)).otherwise(F.array(version, expired))
+    return opened.select(F.inline(written))
 
 
-def broken_keys(current: DataFrame) -> DataFrame:
-    """Keys of current versions that have a null part or more than one row."""
-    rows = current.groupBy(*FACT_KEY).agg(F.count("*").alias("current_rows"))
-    return rows.where((F.col("current_rows") > 1) | ~has_key(FACT_KEY))
+def broken_months(current: DataFrame) -> DataFrame:
+    """The months of a store and department in which a key is unfilled or has several rows."""
+    # A bit for each day counts the distinct dates, without shuffling a row for every key.
+    months = current.groupBy(*PAIR_KEY, F.expr("date_id div 100").alias("month")).agg(
+        F.expr("count(*) AS rows"),
+        F.expr("bit_count(bit_or(shiftleft(1L, int(date_id % 100)))) AS dates"),
+    )
+    return months.where(F.expr("rows > dates") | ~has_key((*PAIR_KEY, "month")))
 
 
 def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
@@ -98,5 +113,11 @@ def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     return versions.where((F.col("vrsn_start_date") <= then) & (end.isNull() | (end > then)))
 
 
-def _opened_at(run_ts: datetime) -> list[Column]:
-    return version_columns(instant(run_ts), F.lit(utc_text(run_ts)), F.lit(None).cast("timestamp"))
+def _stamps(start: Column, end: Column) -> dict[str, Column]:
+    return {
+        "insert_ts": start,
+        "update_ts": F.coalesce(end, start),
+        "vrsn_start_date": start,
+        "vrsn_end_date": end,
+        "is_current": end.isNull(),
+    }

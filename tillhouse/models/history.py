@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, from_micros, to_micros, utc_text
 from tillhouse.functions.hashing import row_text
 from tillhouse.models import staging
-from tillhouse.models.fact import record_hash, version_columns
+from tillhouse.models.fact import as_versions
 from tillhouse.operators.joins import attach
 from tillhouse.operators.timeline import with_cutoff_index
-from tillhouse.tables import FACTOR_KEY, FACTORS, SALES_KEY
+from tillhouse.tables import FACT, FACTOR_KEY, FACTORS, SALES_KEY
 
 # Run times travel inside the query plan. This allows for a run every hour over ten years.
 MAX_RUNS = 100_000
@@ -66,6 +66,17 @@ class Runs:
 
 def fact_history(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
     """All versions, as merging at each of the runs would have left them."""
+    return FACT.conform(stamped(version_spans(raw_sales, raw_features, runs), runs))
+
+
+def restated_history(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
+    """The ``fact_history`` of only the keys that have had more than one version."""
+    spans = version_spans(raw_sales, raw_features, runs)
+    return FACT.conform(stamped(spans.where("NOT (is_first AND is_current)"), runs))
+
+
+def version_spans(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
+    """Each version's key and measures, and the numbers of the runs that open and close it."""
     overlap = "sales_from < factors_until AND factors_from < sales_until"
     opens_version = "sales_from >= factors_from OR factors_changed"
     versions = attach(
@@ -76,26 +87,41 @@ def fact_history(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> D
     )
     start = F.greatest("sales_from", "factors_from")
     end = F.least("sales_until", "next_factor_change")
-    return (
-        versions.withColumn("date_id", date_key("sales_date"))
-        .withColumn("record_hash", record_hash())
-        .select(*version_columns(runs.time_of(start), runs.text_of(start), runs.time_of(end)))
+    return versions.withColumns(
+        {
+            "date_id": date_key("sales_date"),
+            "opened_by": start,
+            "closed_by": end,
+            "is_first": F.col("is_first") & (start == F.col("sales_from")),
+            "is_current": end == len(runs.times),
+        }
     )
 
 
+def stamped(spans: DataFrame, runs: Runs) -> DataFrame:
+    """Turn ``version_spans`` into rows of the fact table."""
+    start, end = runs.time_of("opened_by"), runs.time_of("closed_by")
+    return as_versions(spans, start, runs.text_of("opened_by"), end)
+
+
 def _sales_spans(raw_sales: DataFrame, runs: Runs) -> DataFrame:
     """Each amount that a key has had, and the runs from and until which it stood."""
     rows = _seen(staging.read_sales(raw_sales), SALES_KEY, runs)
     arrivals = staging.with_correction(staging.newest_sales(rows, (*SALES_KEY, "run")))
     timeline = Window.partitionBy(*SALES_KEY).orderBy("run")
-    is_first = F.lag("run").over(timeline).isNull()
     differs = ~F.lag("weekly_sales").over(timeline).eqNullSafe(F.col("weekly_sales"))
     return (
-        arrivals.withColumn("counts", is_first | (differs & ~_is_overruled(timeline)))
-        .where("counts")
+        arrivals.withColumns(
+            {
+                "is_first": F.lag("run").over(timeline).isNull(),
+                "restates": differs & ~_is_overruled(timeline),
+            }
+        )
+        .where("is_first OR restates")
         .select(
             *SALES_KEY,
             "weekly_sales",
+            "is_first",
             F.col("run").alias("sales_from"),
             F.lead("run", default=len(runs.times)).over(timeline).alias("sales_until"),
         )

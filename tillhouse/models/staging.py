@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import flag, iso_date, whole_dollars, whole_number
-from tillhouse.operators.joins import fence
+from tillhouse.operators.joins import fence, union_all
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.tables import FACTOR_KEY, FACTORS, FEED_FACTORS, LOAD_METADATA, PAIR_KEY, SALES_KEY
 
@@ -47,6 +47,14 @@ def stage_sales(raw: DataFrame) -> DataFrame:
     return fence(with_correction(newest_sales(read_sales(raw))))
 
 
+def restaged_sales(staged: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What staged sales become once more typed rows have arrived.
+
+    Those get the standing correction first, which leaves the order of rivals unchanged.
+    """
+    return newest_sales(staged.union(with_correction(arrivals)))
+
+
 def stage_features(raw: DataFrame) -> DataFrame:
     """Every raw factor row with its key and flag typed; the measures stay the texts they were."""
     return raw.select(
@@ -73,6 +81,17 @@ def sales_pairs(raw: DataFrame) -> DataFrame:
     return keyed(read_sales(raw).select(*PAIR_KEY), PAIR_KEY)
 
 
+def store_weeks(raw_sales: DataFrame, raw_features: DataFrame) -> DataFrame:
+    """The distinct readable stores and weeks of which either feed has a row."""
+    typed = (read_sales(raw_sales), stage_features(raw_features))
+    return keyed(union_all(rows.select(*FACTOR_KEY) for rows in typed).distinct(), FACTOR_KEY)
+
+
+def keyed_sales(raw: DataFrame) -> DataFrame:
+    """The staged sales rows that have a whole key. A join on it needn't shuffle them again."""
+    return with_correction(newest_sales(keyed(read_sales(raw))))
+
+
 def unkeyed_sales(raw: DataFrame) -> DataFrame:
     """The staged sales rows with a null in their key, without staging all the others."""
     return newest_sales(read_sales(raw).where(~has_key()))
@@ -116,4 +135,5 @@ def keyed(rows: DataFrame, key: Sequence[str] = SALES_KEY) -> DataFrame:
 
 def _newest(rows: DataFrame, key: Sequence[str], tie_breaks: Sequence[str]) -> DataFrame:
     order = [*map(F.desc_nulls_first, ("load_ts", "source_file_name")), *map(F.desc, tie_breaks)]
-    return first_per_key(rows, key, order)
+    # Rows are loaded week by week, so with the date first they are nearly sorted already.
+    return first_per_key(rows, sorted(key, key=lambda name: name != "sales_date"), order)

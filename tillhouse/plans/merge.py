@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import from_micros, to_micros
-from tillhouse.models import fact, staging
-from tillhouse.models.history import Runs, fact_history
+from tillhouse.models import fact, history, staging
+from tillhouse.operators.joins import attach
 from tillhouse.session import run_together
+from tillhouse.sources.facts import current_versions
 from tillhouse.sources.raw import RawTables
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
-from tillhouse.tables import FACT_CLOSED, FACT_CURRENT, FACT_QUARANTINE
+from tillhouse.tables import FACT, FACT_QUARANTINE, FACTOR_KEY, Table
 
 _LAST_MERGE = "last_merge"
 
@@ -21,21 +22,21 @@ class BrokenGrain(RuntimeError):
     """A merge would leave a key unfilled or with two current versions; it isn't committed."""
 
 
-def all_versions(snapshot: Snapshot) -> DataFrame:
-    """The whole fact table: current and closed versions."""
-    return snapshot.read(FACT_CURRENT).unionByName(snapshot.read(FACT_CLOSED))
-
-
 def last_merge(snapshot: Snapshot) -> datetime | None:
     """The run time of the latest merge, if there was one."""
     micros = snapshot.marks.get(_LAST_MERGE)
     return None if micros is None else from_micros(micros)
 
 
-def fact_source(raw: RawTables) -> DataFrame:
-    """The rows that a run on these raw tables compares with the stored fact."""
+def fact_inputs(raw: RawTables) -> tuple[DataFrame, DataFrame]:
+    """The sales and the weekly factors that a run on these raw tables sees."""
     factors = staging.weekly_factors(staging.stage_features(raw.features))
-    return fact.source_rows(staging.stage_sales(raw.sales), factors)
+    return staging.keyed_sales(raw.sales), factors
+
+
+def preview_merge(current: DataFrame, raw: RawTables, run_ts: datetime) -> DataFrame:
+    """The versions that a run would open and close. Nothing is written."""
+    return fact.change_set(fact.new_versions(*fact_inputs(raw), current, run_ts))
 
 
 def merge_fact(warehouse: Warehouse, raw: RawTables, run_ts: datetime) -> None:
@@ -49,55 +50,63 @@ def write_run(tx: Transaction, raw: RawTables, run_ts: datetime) -> None:
     """Merge the raw rows into the fact, and set the sales that lack a key aside."""
     run_together(
         tx.spark,
-        lambda: merge_versions(tx, fact_source(raw), run_ts),
+        lambda: merge_versions(tx, *fact_inputs(raw), run_ts),
         lambda: tx.replace(FACT_QUARANTINE, staging.unkeyed_sales(raw.sales)),
     )
 
 
 def merge_versions(
-    tx: Transaction, source: DataFrame, run_ts: datetime, months: Sequence[int] | None = None
+    tx: Transaction,
+    sales: DataFrame,
+    factors: DataFrame,
+    run_ts: datetime,
+    months: Sequence[int] | None = None,
 ) -> None:
-    """Open a version for each new or changed source row, and close the ones they replace.
+    """Open a version for each new or changed week, and close the ones they replace.
 
-    Only months with such rows are rewritten. If the source is known to lie within some
+    Only months with such weeks are rewritten. If the sales are known to lie within some
     ``months``, no others are even read.
     """
     previous = last_merge(tx)
     if previous is not None and run_ts <= previous:
         raise ValueError(f"the run time {run_ts} must be later than the last merge, {previous}")
-    if tx.has(FACT_CURRENT):
-        changes = fact.change_set(source, tx.read(FACT_CURRENT, months), run_ts)
-        written = _apply(tx, materialize(changes.drop("change_type")))
+    if tx.partitions(FACT):
+        opened = fact.new_versions(sales, factors, current_versions(tx, months), run_ts)
+        with Scratch(tx.spark) as scratch:
+            opened = scratch.store(FACT.conform(opened, "old_fact_row_id"))
+            written = current_versions(tx, tx.merge(FACT, opened, fact.merged))
     else:
-        written = tx.replace(FACT_CURRENT, fact.first_versions(source, run_ts))
-    if broken := fact.broken_keys(written).count():
-        raise BrokenGrain(f"{broken} keys are unfilled or have several current versions")
+        # Hashes don't compress, so they are added after the rows have been shuffled into place.
+        source = FACT.laid_out(fact.source_rows(sales, factors))
+        written = tx.replace(FACT, fact.opened_at(source, run_ts))
+    if broken := fact.broken_months(written).count():
+        raise BrokenGrain(f"keys are unfilled or current twice in {broken} months of a department")
     tx.marks[_LAST_MERGE] = to_micros(run_ts)
 
 
-def backfill_fact(warehouse: Warehouse, raw: RawTables, runs: Runs) -> None:
+def merge_arrivals(
+    tx: Transaction, arrivals: RawTables, sales: Table, features: Table, run_ts: datetime
+) -> None:
+    """A run for only the stores and weeks that new raw rows speak of.
+
+    ``sales`` and ``features`` are the stored staging tables, which already include those rows.
+    """
+    with Scratch(tx.spark) as scratch:
+        weeks = scratch.store(staging.store_weeks(arrivals.sales, arrivals.features))
+        months = sorted(sales.count_by_partition(weeks))
+
+        def in_weeks(table: Table) -> DataFrame:
+            rows = tx.read(table, months if table.partition else None)
+            return attach(rows, weeks, FACTOR_KEY, "left_semi")
+
+        factors = staging.newest_factors(in_weeks(features))
+        merge_versions(tx, in_weeks(sales), factors, run_ts, months)
+
+
+def backfill_fact(warehouse: Warehouse, raw: RawTables, runs: history.Runs) -> None:
     """Replace the fact by what the runs would have left. Later merges go on from there."""
-    versions = materialize(fact_history(raw.sales, raw.features, runs))
+    spans = history.version_spans(raw.sales, raw.features, runs)
     with warehouse.transaction() as tx:
-        run_together(
-            tx.spark,
-            lambda: tx.replace(FACT_CURRENT, versions.where("is_current")),
-            lambda: tx.replace(FACT_CLOSED, versions.where("NOT is_current")),
-        )
+        tx.replace(FACT, history.stamped(FACT.laid_out(spans), runs))
         if runs.times:
             tx.marks[_LAST_MERGE] = to_micros(runs.times[-1])
-
-
-def _apply(tx: Transaction, changes: DataFrame) -> DataFrame:
-    """Store a change set, and return the months of current versions that it rewrote."""
-    opened, closed = changes.where("is_current"), changes.where("NOT is_current")
-    months = FACT_CURRENT.partitions_of(opened)
-    if not months:
-        return opened
-    kept = tx.read(FACT_CURRENT, months).join(closed, "fact_row_id", "left_anti")
-    written, _ = run_together(
-        tx.spark,
-        lambda: tx.replace_partitions(FACT_CURRENT, months, kept.unionByName(opened)),
-        lambda: tx.append(FACT_CLOSED, closed),
-    )
-    return written

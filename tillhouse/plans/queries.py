@@ -22,6 +22,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     BUILD_RUNS,
     CORRECTIONS,
+    FACT,
     LOAD_METADATA,
     SALES_RAW,
     STG_FEATURES,
@@ -86,7 +87,7 @@ def fact_initial_load(spark: SparkSession, folder: str, run_ts: datetime = RUN_T
     """The fact table after its first run."""
     warehouse = Warehouse.temporary(spark)
     merge.merge_fact(warehouse, RawTables.in_folder(spark, folder), run_ts)
-    return merge.all_versions(warehouse.snapshot())
+    return warehouse.read(FACT)
 
 
 def fact_incremental_merge(
@@ -95,7 +96,7 @@ def fact_incremental_merge(
     """All fact versions after two runs."""
     raw, warehouse = _after_earlier_run(spark, folder, earlier)
     merge.merge_fact(warehouse, raw, run_ts)
-    return merge.all_versions(warehouse.snapshot())
+    return warehouse.read(FACT)
 
 
 def fact_merge_after_raw_purge(
@@ -104,7 +105,7 @@ def fact_merge_after_raw_purge(
     """All fact versions after two runs, if raw sales are kept only until a run has seen them."""
     raw, warehouse = _after_earlier_run(spark, folder, earlier)
     merge.merge_fact(warehouse, raw.purged(SALES_RAW, earlier), run_ts)
-    return merge.all_versions(warehouse.snapshot()).select(*fact.OUTLINE)
+    return warehouse.read(FACT).select(*fact.OUTLINE)
 
 
 def fact_merge_restart(
@@ -123,7 +124,7 @@ def fact_merge_restart(
     merge.merge_fact(warehouse, raw, run_ts + timedelta(days=1))
     seen["repeated"] = warehouse.snapshot()
     return union_all(
-        fact_status(merge.all_versions(snapshot)).select(F.lit(stage).alias("stage"), "*")
+        fact_status(snapshot.read(FACT)).select(F.lit(stage).alias("stage"), "*")
         for stage, snapshot in seen.items()
     )
 
@@ -133,9 +134,8 @@ def fact_change_set(
 ) -> DataFrame:
     """Preview the versions that the second of two runs would open and close; write nothing."""
     raw = RawTables.in_folder(spark, folder)
-    current = fact.first_versions(merge.fact_source(raw.as_of(earlier)), earlier)
-    changes = fact.change_set(merge.fact_source(raw), current, run_ts)
-    return changes.select("change_type", *fact.OUTLINE)
+    current = fact.opened_at(fact.source_rows(*merge.fact_inputs(raw.as_of(earlier))), earlier)
+    return merge.preview_merge(current, raw, run_ts)
 
 
 def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +143,7 @@ def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     runs = Runs.from_table(read_input(spark, folder, BUILD_RUNS))
     merge.backfill_fact(warehouse, RawTables.in_folder(spark, folder), runs)
-    return merge.all_versions(warehouse.snapshot())
+    return warehouse.read(FACT)
 
 
 def monthly_summary_upkeep(

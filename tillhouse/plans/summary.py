@@ -15,8 +15,9 @@ from tillhouse.functions.dates import (
 )
 from tillhouse.functions.measures import TALLY, sales_tally
 from tillhouse.plans.merge import last_merge
+from tillhouse.sources.facts import current_versions
 from tillhouse.sources.warehouse import Transaction, Warehouse
-from tillhouse.tables import FACT_CURRENT, Table, typed
+from tillhouse.tables import FACT, Table, typed
 
 MONTHLY_SUMMARY = Table(
     "monthly_summary",
@@ -36,11 +37,11 @@ def follow_fact(warehouse: Warehouse) -> None:
         merged_at = last_merge(tx)
         if merged_at is None:
             return
-        opened = tx.read(FACT_CURRENT)
+        opened = current_versions(tx)
         if _SUMMED_UNTIL in tx.marks:
             summed_until = instant(from_micros(tx.marks[_SUMMED_UNTIL]))
             opened = opened.where(F.col("vrsn_start_date") > summed_until)
-        facts = tx.read(FACT_CURRENT, FACT_CURRENT.partitions_of(opened))
+        facts = current_versions(tx, FACT.count_by_partition(opened))
         upsert_summary(tx, facts.withColumn("store_date", date_of_key("date_id")), merged_at)
         tx.marks[_SUMMED_UNTIL] = to_micros(merged_at)
 

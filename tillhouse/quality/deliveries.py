@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label, month_start, utc_date
 from tillhouse.functions.measures import total
 from tillhouse.models import staging
+from tillhouse.sources.raw import RawTables
 from tillhouse.tables import SALES_KEY
 
 # A week's sales are late if they are loaded more than this many days after it ends.
 DAYS_ALLOWED = 7
 
 
-def reconcile_files(raw_sales: DataFrame) -> DataFrame:
+def reconcile_files(raw: RawTables) -> DataFrame:
     """Account for each file's rows: without a key, superseded, or present in the fact."""
     loads = (
-        staging.read_sales(raw_sales)
+        staging.read_sales(raw.sales)
         .groupBy("source_file_name", "load_ts")
         .agg(
             F.count("*").alias("raw_rows"),
@@ -24,7 +25,7 @@ def reconcile_files(raw_sales: DataFrame) -> DataFrame:
         )
     )
     facts = (
-        staging.stage_sales(raw_sales)
+        staging.stage_sales(raw.sales)
         .where(staging.has_key())
         .selectExpr("source_file_name", "1 AS fact_rows", "weekly_sales AS fact_sales")
     )
@@ -42,14 +43,14 @@ def reconcile_files(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def lateness(raw_sales: DataFrame) -> DataFrame:
+def lateness(raw: RawTables) -> DataFrame:
     """Per month of sales, how many days its weeks took to be loaded first, and loaded last.
 
     The percentiles are exact. They are read off counts per delay, which the calendar bounds.
     """
     loaded = (*SALES_KEY, "load_ts")
     keys = (
-        staging.keyed(staging.read_sales(raw_sales).select(*loaded), loaded)
+        staging.keyed(staging.read_sales(raw.sales).select(*loaded), loaded)
         .groupBy(*SALES_KEY)
         .agg(F.min("load_ts").alias("first_load"), F.max("load_ts").alias("last_load"))
     )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import dimensions, staging
-from tillhouse.quality import column_tests, deliveries, feeds, raw_values, series
+from tillhouse.models.history import Runs, fact_history
+from tillhouse.quality import column_tests, deliveries, feeds, raw_values, series, versions
 from tillhouse.reports.star import RawStar
-from tillhouse.sources.raw import RawTables
+from tillhouse.sources.raw import RawTables, read_input
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import PAIR_KEY
+from tillhouse.tables import BUILD_RUNS, PAIR_KEY
 
 
 def gold_column_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +24,13 @@ def gold_column_tests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fact_version_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, whether the versions that the runs in ``build_runs`` leave are sound."""
+    raw = RawTables.in_folder(spark, folder)
+    runs = Runs.from_table(read_input(spark, folder, BUILD_RUNS))
+    return versions.version_audit(fact_history(raw.sales, raw.features, runs))
+
+
 def quarantine_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the raw rows whose keys or main values can't be read, and list them."""
     warehouse = Warehouse.temporary(spark)
@@ -52,12 +60,12 @@ def unmatched_store_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every raw sales row, file by file."""
-    return deliveries.reconcile_files(RawTables.in_folder(spark, folder).sales)
+    return deliveries.reconcile_files(RawTables.in_folder(spark, folder))
 
 
 def sales_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late each month's sales arrived, and how long they kept being delivered again."""
-    return deliveries.lateness(RawTables.in_folder(spark, folder).sales)
+    return deliveries.lateness(RawTables.in_folder(spark, folder))
 
 
 def missing_sales_weeks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,18 @@
 """What the checks must find, in DuckDB SQL. The tests compare ``queries`` with it."""
 
-from tillhouse.models.sql import FACTORS, HAS_KEY, day, each, real, statement, total, utc, whole
+from tillhouse.models.sql import (
+    BACKFILLED_FACT,
+    FACT_KEY,
+    FACTORS,
+    HAS_KEY,
+    day,
+    each,
+    real,
+    statement,
+    total,
+    utc,
+    whole,
+)
 
 _OUTSIDE_FACTORS = "fuel_price, temperature, cpi, unemployment"
 
@@ -56,6 +68,14 @@ COLUMN_TESTS = """(
 
 GOLD_COLUMN_TESTS = statement(COLUMN_TESTS)
 
+FACT_VERSION_AUDIT = statement(f"""
+    SELECT format('{{:04d}}-{{:02d}}', date_id // 10000, date_id // 100 % 100) AS year_month,
+        {total("copies")} AS versions, count(*) AS key_count,
+        count(*) FILTER (copies > 1) AS restated_keys,
+        {each("0::BIGINT AS @", "wrong_flags, broken_spans, needless_versions, wrong_hashes")}
+    FROM (SELECT {FACT_KEY}, count(*) AS copies FROM {BACKFILLED_FACT} GROUP BY ALL)
+    GROUP BY year_month""")
+
 QUARANTINE_RAW_ROWS = f"""
     {_bad_rows("department_sales_raw", "store_id, dept_id, store_date, weekly_sales")}
     UNION ALL {_bad_rows("fact_raw", "store_id, store_date")}

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import staging
-from tillhouse.models.history import Runs, fact_history
+from tillhouse.models.history import Runs, fact_history, restated_history
 from tillhouse.plans.build import build
 from tillhouse.plans.queries import EARLIER_RUN_TS, RUN_TS
 from tillhouse.reports import dashboard, dataset, factors, kpis, sales, versions
@@ -156,7 +156,7 @@ def fact_history_sample(
 def fact_restatement_log(spark: SparkSession, folder: str) -> DataFrame:
     """When and how each fact was restated over the runs in ``build_runs``."""
     raw, runs = RawTables.in_folder(spark, folder), _build_runs(spark, folder)
-    return versions.restatement_log(fact_history(raw.sales, raw.features, runs))
+    return versions.restatement_log(restated_history(raw.sales, raw.features, runs))
 
 
 def sales_as_of_each_run(spark: SparkSession, folder: str) -> DataFrame:

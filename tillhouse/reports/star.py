@@ -8,6 +8,7 @@ The same report runs on a stored warehouse (``StoredStar``) or straight on raw f
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of_key
 from tillhouse.functions.parsing import real_number
-from tillhouse.models import staging
+from tillhouse.models import fact, staging
 from tillhouse.models.dimensions import STORE_ATTRIBUTES
 from tillhouse.operators.joins import attach
 from tillhouse.reports.filters import Filters
+from tillhouse.sources.facts import current_versions
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Snapshot
-from tillhouse.tables import DATE_DIM, FACT_CURRENT, FACTORS, PAIR_KEY, STORE_DIM
+from tillhouse.tables import DATE_DIM, FACT, FACTORS, PAIR_KEY, STORE_DIM
 
 ROW_KEY = (*PAIR_KEY, "store_date")
 STORE_WEEK = ("store_id", "store_date")
@@ -94,10 +96,14 @@ class Star(ABC):
 
 @dataclass(frozen=True)
 class StoredStar(Star):
-    """The gold tables of one warehouse commit. Facts carry their own factors."""
+    """The gold tables of one warehouse commit. Facts carry their own factors.
+
+    With ``as_of`` they are the versions that were current then; the dimensions keep no history.
+    """
 
     snapshot: Snapshot
     filters: Filters = Filters()
+    as_of: datetime | None = None
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -111,7 +117,10 @@ class StoredStar(Star):
 
     def _all_sales(self) -> DataFrame:
         store_date = date_of_key("date_id").alias("store_date")
-        facts = self.snapshot.read(FACT_CURRENT)
+        if self.as_of is None:
+            facts = current_versions(self.snapshot)
+        else:
+            facts = fact.as_of(self.snapshot.read(FACT), self.as_of)
         return facts.select(*PAIR_KEY, store_date, "weekly_sales", *FACTORS)
 
     def _flags(self) -> DataFrame:

@@ -47,5 +47,10 @@ class Folder:
             raise FileExistsError(f"{self.location}/{name}")
         self._files.deleteOnExit(self._child(name))
 
+    def remove_temporary(self, name: str) -> None:
+        """Remove a subfolder that ``make_temporary`` made in this application, and no other."""
+        if self._files.cancelDeleteOnExit(self._child(name)):
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)

@@ -45,6 +45,11 @@ class RawTables:
     def in_warehouse(cls, snapshot: Snapshot) -> "RawTables":
         return cls(snapshot.read)
 
+    @classmethod
+    def appended(cls, snapshot: Snapshot, earlier: Snapshot) -> "RawTables":
+        """The rows that were loaded into a warehouse between two of its commits."""
+        return cls(lambda table: snapshot.read_appended(table, earlier))
+
     @property
     def sales(self) -> DataFrame:
         return self.read(SALES_RAW)

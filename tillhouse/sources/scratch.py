@@ -12,20 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.folder import Folder
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    shared = Folder(spark, _shared_location(spark))
-    name = f"tillhouse-{uuid4().hex}"
-    shared.make_temporary(name)
-    return f"{shared.location}/{name}"
+class Scratch:
+    """A new, empty folder that all executors can reach.
+
+    It is removed at the end of its ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, _shared_location(spark))
+        self._name = f"tillhouse-{uuid4().hex}"
+        self._shared.make_temporary(self._name)
+        self.location = f"{self._shared.location}/{self._name}"
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._shared.remove_temporary(self._name)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and once. The result has no lineage, and Spark knows its size."""
+        location = f"{self.location}/{uuid4().hex}"
+        rows.write.parquet(location)
+        return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and once. The result has no lineage, and Spark knows its size."""
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    """``Scratch.store`` for rows that must stay readable as long as the application runs."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 def _shared_location(spark: SparkSession) -> str:

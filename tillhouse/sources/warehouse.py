@@ -5,7 +5,7 @@ of every table, so readers see a whole run or none of it, what a stopped run lea
 never read, and a DataFrame stays valid while later runs commit::
 
     <warehouse>/_commits/0000000007.json
-    <warehouse>/fact_current/<write id>/part=201207/*.parquet
+    <warehouse>/fact_table/<write id>/part=201207/*.parquet
 
 Nothing is deleted. Jobs that write different tables can run side by side; of two that write the
 same table, the second is refused at its commit. Between applications that takes a file system
@@ -13,9 +13,10 @@ whose rename never overwrites, such as HDFS.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
+from itertools import accumulate
 from threading import Lock
 from uuid import uuid4
 
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.folder import Folder
-from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.tables import Table
+from tillhouse.sources.scratch import Scratch
+from tillhouse.tables import PARTITION, Table
+
+# A merge broadcasts the keys of at most this many rows, which it counts first.
+MAX_BROADCAST_KEYS = 500_000
 
-_PARTITION = "part"
 _WHOLE_TABLE = "all"
 _ONE_COMMIT_AT_A_TIME = Lock()
 
@@ -52,14 +55,28 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
+    def partitions(self, table: Table) -> list[int]:
+        """The partitions in which a partitioned table has rows."""
+        return sorted(map(int, self.folders.get(table.name, ())))
+
     def read(self, table: Table, partitions: Iterable[int] | None = None) -> DataFrame:
         """A table, or only some of its partitions. A table that was never written is empty."""
-        stored = self.folders.get(table.name, {})
+        return self._read(table, self.folders_of(table.name, partitions))
+
+    def read_appended(self, table: Table, earlier: "Snapshot") -> DataFrame:
+        """The rows that were appended to a table after an earlier commit."""
+        now, before = (set(state.folders_of(table.name)) for state in (self, earlier))
+        if not before <= now:
+            raise ValueError(f"{table.name} was rewritten after version {earlier.version}")
+        return self._read(table, sorted(now - before))
+
+    def folders_of(self, name: str, partitions: Iterable[int] | None = None) -> list[str]:
+        stored = self.folders.get(name, {})
         wanted = stored if partitions is None else map(str, partitions)
-        return self._read(table, (stored.get(partition, []) for partition in wanted))
+        return [folder for partition in wanted for folder in stored.get(partition, ())]
 
-    def _read(self, table: Table, partitions: Iterable[list[str]]) -> DataFrame:
-        locations = [self._location(folder) for folders in partitions for folder in folders]
+    def _read(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        locations = list(map(self._location, folders))
         if not locations:
             return table.empty(self.spark)
         return self.spark.read.schema(table.ddl).parquet(*locations)
@@ -77,66 +94,81 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole, and return it as stored."""
-        self.folders[table.name] = self._write(table, rows)
-        return self.read(table)
+        return self.replace_partitions(table, list(self.folders.get(table.name, ())), rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
+        return self.replace_partitions(table, (), rows)
+
+    def replace_partitions(
+        self, table: Table, partitions: Iterable[int | str], rows: DataFrame
+    ) -> DataFrame:
+        """Drop some partitions of a table and add ``rows``; return those as stored."""
         written = self._write(table, rows)
-        self._add(table, written)
+        stored = self.folders.setdefault(table.name, {})
+        for partition in partitions:
+            stored.pop(str(partition), None)
+        for partition, folder in written.items():
+            stored.setdefault(partition, []).append(folder)
         return self._read(table, written.values())
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet data part of an unpartitioned table, once and without a copy."""
         location = Folder(self.spark, location).location
-        if location not in self.folders.get(table.name, {}).get(_WHOLE_TABLE, []):
-            self._add(table, {_WHOLE_TABLE: [location]})
-
-    def replace_partitions(
-        self, table: Table, partitions: Iterable[int], rows: DataFrame
-    ) -> DataFrame:
-        """Replace some partitions by ``rows``, which must fall into them; return them as stored."""
-        replaced = set(map(str, partitions))
-        written = self._write(table, rows) if replaced else {}
-        if strays := written.keys() - replaced:
-            raise ValueError(f"{table.name}: rows fall into other partitions: {sorted(strays)}")
-        stored = self.folders.get(table.name, {})
-        self.folders[table.name] = {p: stored[p] for p in stored if p not in replaced} | written
-        return self._read(table, written.values())
+        if location not in self.folders_of(table.name):
+            self.folders.setdefault(table.name, {}).setdefault(_WHOLE_TABLE, []).append(location)
+
+    def merge(
+        self, table: Table, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> list[int]:
+        """Merge rows into a partitioned table by its key, and return the partitions rewritten.
+
+        ``resolve(stored, rows)`` says what becomes of both. It gets at least the stored rows
+        that share a key with ``rows``, and must hand back any others as they are.
+
+        A load fills the latest months and restates a few rows in many older ones. Partitions
+        with few incoming rows are therefore sifted against their broadcast keys, and all that
+        isn't matched goes from scan to write without a shuffle. The busy ones are shuffled.
+        """
+        if not self.partitions(table):
+            self.replace(table, resolve(self.read(table), rows))
+            return self.partitions(table)
+        counts = table.count_by_partition(rows)
+        if not counts:
+            return []
+        quiet = _quietest({p: counts[p] for p in self.partitions(table) if p in counts})
+        keys = rows.where(F.expr(table.partition).isin(quiet)).select(*table.key)
+        keys = F.broadcast(keys.toDF(*(f"_{name}" for name in table.key)))
+        same_key = [F.expr(f"{name} <=> _{name}") for name in table.key]
+        sifted, busy = self.read(table, quiet), self.read(table, counts.keys() - set(quiet))
+        resolved = resolve(sifted.join(keys, same_key, "left_semi").union(busy), rows)
+        untouched = sifted.join(keys, same_key, "left_anti")
+        self.replace_partitions(table, counts, table.laid_out(table.conform(resolved), untouched))
+        return sorted(counts)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, or replace those with the same key. Other partitions aren't touched."""
-        if not self.has(table):
+        """Insert rows, one per key, or replace the stored ones that have their keys."""
+
+        def overwrite(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return stored.join(incoming, list(table.key), "left_anti").unionByName(incoming)
+
+        if not self.partitions(table):
             self.replace(table, rows)
             return
-        rows = materialize(table.conform(rows))
-        partitions = table.partitions_of(rows)
-        kept = self.read(table, partitions).join(rows, list(table.key), "left_anti")
-        self.replace_partitions(table, partitions, kept.unionByName(rows))
-
-    def _add(self, table: Table, written: dict[str, list[str]]) -> None:
-        stored = self.folders.setdefault(table.name, {})
-        for partition, folders in written.items():
-            stored.setdefault(partition, []).extend(folders)
+        with Scratch(self.spark) as scratch:
+            self.merge(table, scratch.store(table.conform(rows)), overwrite)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/{uuid4().hex}"
-        rows = table.conform(rows)
         if table.partition is None:
-            rows.write.parquet(self._location(folder))
-            return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gives each partition few, even files and splits one that is hot. Sorting
-        # lets a lookup by key skip most of a file.
-        (
-            rows.withColumn(_PARTITION, F.expr(table.partition))
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *table.key)
-            .write.partitionBy(_PARTITION)
-            .parquet(self._location(folder))
-        )
-        prefix = f"{_PARTITION}="
+            table.conform(rows).write.parquet(self._location(folder))
+            return {_WHOLE_TABLE: folder}
+        if PARTITION not in rows.columns:
+            rows = table.laid_out(table.conform(rows))
+        table.conform(rows, PARTITION).write.partitionBy(PARTITION).parquet(self._location(folder))
+        prefix = f"{PARTITION}="
         names = [name for name in self.root.names(folder) if name.startswith(prefix)]
-        return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in sorted(names)}
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in sorted(names)}
 
 
 class Warehouse:
@@ -149,8 +181,8 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space."""
-        return cls(spark, scratch_folder(spark))
+        """An empty warehouse in scratch space, which lasts as long as the application."""
+        return cls(spark, Scratch(spark).location)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest state, or that after an earlier commit. Version 0 is the empty warehouse."""
@@ -180,6 +212,21 @@ class Warehouse:
             with _ONE_COMMIT_AT_A_TIME:
                 self._commit(base, tx)
 
+    def superseded_folders(self, keep: int) -> list[str]:
+        """The data folders that only commits before the last ``keep`` ones still use.
+
+        An operator can delete them once no reader is that far behind. Adopted data isn't listed.
+        """
+        if keep < 1:
+            raise ValueError("the latest commit must be kept")
+        latest, last_used = self._latest_version(), {}
+        for snapshot in map(self.snapshot, range(1, latest + 1)):
+            for name in snapshot.folders:
+                own = (f for f in snapshot.folders_of(name) if f.startswith(f"{name}/"))
+                last_used |= dict.fromkeys(own, snapshot.version)
+        superseded = (folder for folder, version in last_used.items() if version <= latest - keep)
+        return [f"{self.location}/{folder}" for folder in sorted(superseded)]
+
     def _commit(self, base: Snapshot, tx: Transaction) -> None:
         latest = self.snapshot()
         commit = {
@@ -202,6 +249,13 @@ class Warehouse:
         return version
 
 
+def _quietest(counts: Mapping[int, int]) -> list[int]:
+    """As many partitions as together have at most ``MAX_BROADCAST_KEYS`` incoming rows."""
+    ascending = sorted(counts, key=counts.get)
+    so_far = accumulate(map(counts.get, ascending))
+    return [partition for partition, rows in zip(ascending, so_far) if rows <= MAX_BROADCAST_KEYS]
+
+
 def _combined(base: dict, mine: dict, latest: dict) -> dict:
     """The latest entries with a transaction's changes, which nobody else may have touched."""
     changed = {name: value for name, value in mine.items() if value != base.get(name)}

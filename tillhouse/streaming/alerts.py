@@ -4,13 +4,12 @@ Unlike the other jobs, this one depends on order: loads must arrive by ascending
 all rows of one load in the same batch.
 """
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models import staging
-from tillhouse.session import run_together
 from tillhouse.sources.raw import RawTables
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.tables import PAIR_KEY, SALES_KEY, SALES_RAW, Table, by_month, typed
@@ -28,28 +27,29 @@ _LAST_REPORTED = Table(
 
 def raise_alerts(tx: Transaction, batch: RawTables) -> None:
     """Compare each load of a week with the one before, be it in the batch or long ago."""
-    rows = staging.read_sales(batch.sales)
-    months = _LAST_REPORTED.partitions_of(rows)
+    with Scratch(tx.spark) as scratch:
+
+        def alert_and_keep_last(reported: DataFrame, rows: DataFrame) -> DataFrame:
+            steps = scratch.store(_steps(reported, rows))
+            restated = steps.where("previous_load_ts IS NOT NULL")
+            restated = restated.withColumnRenamed("weekly_sales", "new_sales")
+            tx.append(RESTATEMENT_ALERTS, restated.where(_has_moved()))
+            return steps.where("is_last")
+
+        tx.merge(_LAST_REPORTED, staging.read_sales(batch.sales), alert_and_keep_last)
+
+
+def _steps(reported: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each load of a week beside the one before it."""
     # One row stands per key and load, so the number of loads bounds the window below.
     loads = staging.newest_sales(staging.keyed(rows, list(_LOAD)), list(_LOAD))
     timeline = Window.partitionBy(*SALES_KEY).orderBy("load_ts")
-    steps = materialize(
-        tx.read(_LAST_REPORTED, months)
-        .union(_LAST_REPORTED.conform(loads))
-        .withColumns(
-            {
-                "previous_load_ts": F.lag("load_ts").over(timeline),
-                "old_sales": F.lag("weekly_sales").over(timeline),
-                "is_last": F.lead("load_ts").over(timeline).isNull(),
-            }
-        )
-    )
-    restated = steps.where("previous_load_ts IS NOT NULL")
-    alerts = restated.withColumnRenamed("weekly_sales", "new_sales").where(_has_moved())
-    run_together(
-        tx.spark,
-        lambda: tx.append(RESTATEMENT_ALERTS, alerts),
-        lambda: tx.replace_partitions(_LAST_REPORTED, months, steps.where("is_last")),
+    return reported.union(_LAST_REPORTED.conform(loads)).withColumns(
+        {
+            "previous_load_ts": F.lag("load_ts").over(timeline),
+            "old_sales": F.lag("weekly_sales").over(timeline),
+            "is_last": F.lead("load_ts").over(timeline).isNull(),
+        }
     )
 
 

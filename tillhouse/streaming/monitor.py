@@ -1,5 +1,6 @@
 """Watch the sales feed: rows, files, unreadable rows and late rows per day of loading."""
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
@@ -39,12 +40,19 @@ def update_daily_loads(tx: Transaction, batch: RawTables) -> None:
         "late_rows": F.datediff("load_day", "sales_date") > DAYS_ALLOWED,
     }
     arrivals = rows.withColumns({name: flag.cast("bigint") for name, flag in counts.items()})
-    months = _FILE_LOADS.partitions_of(rows)
-    sums = [total(name).alias(name) for name in _COUNTS]
-    files = tx.read(_FILE_LOADS, months).union(_FILE_LOADS.conform(arrivals))
-    files = tx.replace_partitions(_FILE_LOADS, months, files.groupBy(*_FILE_LOADS.key).agg(*sums))
-    days = files.groupBy("load_day").agg(F.count("source_file_name").alias("files"), *sums)
-    tx.replace_partitions(DAILY_LOADS, months, days)
+    months = tx.merge(_FILE_LOADS, _FILE_LOADS.conform(arrivals), _added_up)
+    days = tx.read(_FILE_LOADS, months).groupBy("load_day")
+    tx.replace_partitions(
+        DAILY_LOADS, months, days.agg(F.count("source_file_name").alias("files"), *_sums())
+    )
+
+
+def _added_up(files: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return files.union(arrivals).groupBy(*_FILE_LOADS.key).agg(*_sums())
+
+
+def _sums() -> list[Column]:
+    return [total(name).alias(name) for name in _COUNTS]
 
 
 LOAD_MONITOR_JOB = StreamJob("load_monitor", (SALES_RAW,), update_daily_loads)

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The column that tells a writer each row's partition. Readers never see it.
+PARTITION = "part"
+
 
 class SchemaError(ValueError):
     """Rows lack a declared column or give it another type."""
@@ -28,8 +31,8 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows``, in order. Raises ``SchemaError`` on a mismatch."""
+    def conform(self, rows: DataFrame, *others: str) -> DataFrame:
+        """The declared columns in order, then ``others``. Raises ``SchemaError`` on a mismatch."""
         found = dict(rows.dtypes)
         problems = [
             f"{name} must be {kind} but is {found.get(name, 'missing')}"
@@ -38,17 +41,28 @@ class Table:
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
-        return rows.select(*self.columns)
+        return rows.select(*self.columns, *others)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that the optimizer removes from joins and unions."""
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions into which ``rows`` fall."""
-        values = rows.select(F.expr(self.partition)).distinct().dropna().collect()
-        return sorted(value for (value,) in values)
+    def count_by_partition(self, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` fall into each partition."""
+        return dict(rows.groupBy(F.expr(self.partition)).count().collect())
+
+    def laid_out(self, rows: DataFrame, in_place: DataFrame | None = None) -> DataFrame:
+        """Rows arranged for writing, along with stored ones that are ``in_place`` already.
+
+        Rebalancing gives each partition few, even files and splits one that is hot. Sorting lets
+        a lookup by key skip most of a file.
+        """
+        partition = F.expr(self.partition)
+        rows = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+        if in_place is not None:
+            rows = rows.unionByName(in_place.withColumn(PARTITION, partition))
+        return rows.sortWithinPartitions(PARTITION, *self.key)
 
 
 def typed(kind: str, *names: str) -> dict[str, str]:
@@ -57,8 +71,8 @@ def typed(kind: str, *names: str) -> dict[str, str]:
 
 
 def by_month(date: str) -> str:
-    """Partitioning by the ``yyyyMM`` of a date column."""
-    return f"year({date}) * 100 + month({date})"
+    """Partitioning by the ``yyyyMM`` of a date column, with 0 for rows that lack the date."""
+    return f"coalesce(year({date}) * 100 + month({date}), 0)"
 
 
 BY_STORE_BUCKET = "pmod(xxhash64(store_id), 16)"
@@ -113,6 +127,8 @@ STG_SALES = Table(
     typed("bigint", *PAIR_KEY)
     | {"sales_date": "date", "weekly_sales": "bigint", "is_holiday": "boolean"}
     | LOAD_METADATA,
+    key=SALES_KEY,
+    partition=by_month("sales_date"),
 )
 STG_FEATURES = Table(
     "stg_features",
@@ -126,8 +142,7 @@ STG_STORES = Table(
     {"store_id": "bigint", "store_type": "string", "store_size": "bigint"} | LOAD_METADATA,
 )
 
-# Gold: the star schema. Current and closed fact versions are stored apart, so that reports and
-# merges never read history.
+# Gold: the star schema.
 
 DATE_DIM = Table(
     "date_dim",
@@ -142,13 +157,19 @@ STORE_DIM = Table(
     key=PAIR_KEY,
     partition=BY_STORE_BUCKET,
 )
-FACT_COLUMNS = (
+# Current versions are stored by month and closed ones apart, so reports and merges skip history.
+CLOSED_PARTITION = 0
+FACT = Table(
+    "fact_table",
     {"fact_row_id": "string"}
     | typed("bigint", *FACT_KEY, "weekly_sales")
     | typed("string", *FACTORS)
     | typed("timestamp", "insert_ts", "update_ts", "vrsn_start_date", "vrsn_end_date")
-    | {"is_current": "boolean", "record_hash": "string"}
+    | {"is_current": "boolean", "record_hash": "string"},
+    key=FACT_KEY,
+    partition=f"IF(is_current, date_id div 100, {CLOSED_PARTITION})",
 )
-FACT_CURRENT = Table("fact_current", FACT_COLUMNS, key=FACT_KEY, partition="date_id div 100")
-FACT_CLOSED = Table("fact_closed", FACT_COLUMNS)
 FACT_QUARANTINE = Table("fact_quarantine", STG_SALES.columns)
+
+# The models that a build publishes.
+LAYERS = {"silver": (STG_SALES, STG_FEATURES, STG_STORES), "gold": (DATE_DIM, STORE_DIM, FACT)}
