@@ -24,8 +24,6 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Tiny jobs end before an optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -39,7 +39,8 @@ def listing(store, kind, size, file="a.csv", loaded=night(0)) -> tuple:
 
 def arrow_table(table: Table, rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema((name, _TYPES[kind]) for name, kind in table.columns.items())
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:
@@ -58,7 +59,7 @@ def write_tables(folder: Path, tables: Iterable[tuple[Table, Sequence[tuple]]])
     return str(folder)
 
 
-_ODD_AMOUNTS = ("100", "100.49", "100.50", "110", "111", "-0.5", "0", "1e3", "9999", "$12", "", None)
+_AMOUNTS = ("100", "100.49", "100.50", "110", "111", "-0.5", "0", "1e3", "9999", "$12", "", None)
 _ODD_VALUES = {
     "store_id": ("1", "1", " 1", "2", "002", "3.0", "77", "77", "-4", "S-12", "", None),
     "dept_id": ("1", "1", "1.4", "2", "2", "1e3", "NA", None),
@@ -66,8 +67,8 @@ _ODD_VALUES = {
         *("2010-02-05", " 2010-02-05", "2010-02-13", "2011-02-04", "2011-02-11", "2012-04-06"),
         *("2011-02-30", None),
     ),
-    "weekly_sales": _ODD_AMOUNTS,
-    "delta": _ODD_AMOUNTS,
+    "weekly_sales": _AMOUNTS,
+    "delta": _AMOUNTS,
     "is_holiday": (*["FALSE"] * 30, "true", " TRUE", "yes", "", None),
     "store_type": ("A", " A ", "a", "B", "\tB", "", None),
     "store_size": ("1000", "1000.4", "250000", "0", "-5", "NA", None),

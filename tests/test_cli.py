@@ -52,8 +52,8 @@ def test_reports_take_filters_and_a_past_time(ask):
 def test_sql_sees_what_the_nightly_flow_published(ask):
     assert ask("value", "sql", "SELECT * FROM dashboard_panels WHERE panel = 'store'") == [7, 170]
     assert ask("total_sales", "sql", "SELECT * FROM monthly_summary") == [7, 170]
-    closed = "SELECT * FROM fact_table JOIN store_dim USING (store_id, dept_id) WHERE NOT is_current"
-    assert ask("store_type", "sql", closed) == ["A"]
+    facts = "SELECT * FROM fact_table JOIN store_dim USING (store_id, dept_id)"
+    assert ask("store_type", "sql", f"{facts} WHERE NOT is_current") == ["A"]
 
 
 def test_versions_can_be_listed_and_explained(ask):

@@ -78,7 +78,8 @@ def test_sales_without_a_key_are_set_aside(three_runs):
 
 def test_the_restatement_log_knows_a_reversal(three_runs):
     log = restatement_log(three_runs.read(FACT))
-    assert rows_of(log, "dept_id", "version_no", "sales_delta", "changed_columns", "is_reversal") == [
+    columns = ("dept_id", "version_no", "sales_delta", "changed_columns", "is_reversal")
+    assert rows_of(log, *columns) == [
         (1, 2, 1, "weekly_sales", False),
         (1, 3, -1, "weekly_sales", True),
         (4, 2, None, "weekly_sales", False),
@@ -148,7 +149,8 @@ def test_the_monthly_summary_follows_the_merges(spark, warehouse):
     version = warehouse.snapshot().version
     summary.follow_fact(warehouse)
     assert warehouse.snapshot().version == version
-    assert [(*row[:-1], row[-1].day - 1) for row in rows_of(warehouse.read(summary.MONTHLY_SUMMARY))] == [
+    stored = rows_of(warehouse.read(summary.MONTHLY_SUMMARY))
+    assert [(*figures, updated.day - 1) for *figures, updated in stored] == [
         (7, "2010-01", 1, 0, 0, 2),
         (7, "2010-03", 1, 1, 50, 1),
         (8, "2010-01", 1, 1, 5, 1),

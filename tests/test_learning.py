@@ -34,7 +34,10 @@ def dummies(rows: pd.DataFrame, *keys: str) -> np.ndarray:
 
 def monthly_sales(amounts: np.ndarray) -> list[tuple]:
     """Sales of stores 2, 3 and so on, from a row of monthly amounts for each."""
-    return [sale(s + 2, 1, date(2011, m + 1, 1), amount) for (s, m), amount in np.ndenumerate(amounts)]
+    return [
+        sale(store + 2, 1, date(2011, month + 1, 1), amount)
+        for (store, month), amount in np.ndenumerate(amounts)
+    ]
 
 
 def test_the_regression_equals_one_with_an_intercept_per_series(spark, sample_folder):
@@ -73,7 +76,11 @@ def test_the_week_index_equals_a_fit_with_all_effects(spark, sample_folder):
 @pytest.mark.parametrize("max_matrix_dates", [0, 1000])
 def test_the_week_index_is_centred_in_each_set_of_linked_weeks(spark, max_matrix_dates):
     series = [{0: 10, 1: 20}, {1: 500, 2: 1000}, {3: 10, 4: 90, 2: -5}, {5: 7}]
-    sales = [sale(2, n, friday(week), amount) for n, s in enumerate(series) for week, amount in s.items()]
+    sales = [
+        sale(2, department, friday(week), amount)
+        for department, weeks in enumerate(series)
+        for week, amount in weeks.items()
+    ]
     found = rows_of(week_index(RawStar(raw_tables(spark, sales + UNUSABLE)), max_matrix_dates))
     assert [row[2] for row in found] == pytest.approx([1 / 2, 1, 2, 1 / 3, 3, 1])
 
@@ -106,7 +113,8 @@ def test_season_clusters_are_the_best_of_all_groupings(spark):
     profiles = amounts / amounts.mean(axis=1, keepdims=True)
 
     def cost(labels: np.ndarray) -> float:
-        return sum(profiles[labels == n].var(axis=0).sum() * (labels == n).sum() for n in set(labels))
+        clusters = (profiles[labels == label] for label in set(labels))
+        return sum(len(cluster) * cluster.var(axis=0).sum() for cluster in clusters)
 
     stores, labels, distances = map(np.array, zip(*rows_of(season_clusters(star))))
     assert list(stores) == list(range(2, 9))
@@ -145,7 +153,8 @@ def test_the_forecast_beats_its_baseline_on_held_out_weeks(spark, data_sets):
 
 def test_the_forecast_never_sees_later_sales(spark):
     def forecast(later_amount: int):
-        past = [sale(2, 1, friday(week), 100 + week) for week in range(9)] + [sale(2, 2, friday(0), -5)]
+        past = [sale(2, 1, friday(week), 100 + week) for week in range(9)]
+        past += [sale(2, 2, friday(0), -5)]
         later = [sale(2, department, friday(20), later_amount) for department in (1, 2, 3)]
         star = RawStar(raw_tables(spark, past + later + UNUSABLE))
         return backtest(star, friday(10)).select("dept_id", "predicted_sales")
@@ -187,7 +196,8 @@ def test_a_planted_markdown_uplift_is_told_from_the_season_that_it_follows(spark
         for department, uplift in uplifts.items():
             amount = usual * (1 + uplift * runs[0]) * random.lognormal(0, 0.02)
             sales.append(sale(store, department, friday(week), round(amount)))
-    found = {row[:2]: row for row in markdown_uplift(RawStar(raw_tables(spark, sales, features))).collect()}
+    star = RawStar(raw_tables(spark, sales, features))
+    found = {(row.dept_id, row.markdown): row for row in markdown_uplift(star).collect()}
     for key, planted in {(1, 1): 0.2, (1, 2): 0, (2, 1): 0, (2, 2): 0}.items():
         assert found[key].basis == "department"
         assert abs(found[key].uplift - planted) < 4 * found[key].std_error < 0.02

@@ -1,6 +1,7 @@
 """Every query against the SQL that states its result, on dirty tables and on empty ones."""
 
 from importlib import import_module
+from importlib.util import find_spec
 from inspect import getmembers, isfunction
 
 import pytest
@@ -12,7 +13,8 @@ def queries_and_sql():
     """Each public query, with the statement of the same name beside it if there is one."""
     for package in ("plans", "reports", "quality", "analytics", "learning"):
         queries = import_module(f"tillhouse.{package}.queries")
-        statements = {} if package == "learning" else vars(import_module(f"tillhouse.{package}.sql"))
+        sql_module = f"tillhouse.{package}.sql"
+        statements = vars(import_module(sql_module)) if find_spec(sql_module) else {}
         for name, query in getmembers(queries, isfunction):
             if query.__module__ == queries.__name__ and not name.startswith("_"):
                 yield query, statements.get(name.upper())

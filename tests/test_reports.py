@@ -77,5 +77,13 @@ def test_filters_keep_the_rows_with_all_chosen_values(spark, stored, odd_folder,
         assert_same_rows(dataset.dataset(replace(star, filters=Filters(**values))), expected)
 
 
+def test_all_panels_agree_after_a_purge_took_a_date_away(spark, warehouse):
+    sold = [sale(2, 1, friday(0), 10), sale(2, 1, friday(1), 7)]
+    for day in (0, 1):
+        build(warehouse, raw_tables(spark, sold[day:]), night(day))
+    panels = dict(rows_of(dashboard.refresh_dashboard(warehouse), "panel", "value"))
+    assert panels["total"] == panels["store"] == panels["department"] == 7
+
+
 def test_filters_that_match_nothing_give_no_panels(stored):
     assert dashboard.panels(replace(stored, filters=Filters(store_id=404))).isEmpty()

@@ -44,9 +44,11 @@ def test_unreadable_keys_share_a_row_and_one_week_is_corrected(spark):
 
 
 def test_the_newest_listing_stands_even_where_it_is_empty(spark):
-    rows = [listing(7, "A", 100), listing("007", None, "NA", loaded=night(1)), listing(8, " \tb ", 1.5)]
+    rows = [listing(7, "A", 100), listing("007", None, "NA", loaded=night(1))]
+    rows += [listing(8, " \tb ", 1.5)]
     staged = staging.stage_stores(raw_tables(spark, stores=rows).stores)
-    assert rows_of(staged, "store_id", "store_type", "store_size") == [(7, None, None), (8, "\tb", 2)]
+    found = rows_of(staged, "store_id", "store_type", "store_size")
+    assert found == [(7, None, None), (8, "\tb", 2)]
 
 
 def test_factors_stay_texts_and_one_row_stands_per_week(spark):
@@ -78,7 +80,7 @@ def test_an_upsert_stamps_only_new_and_changed_pairs(spark, warehouse):
     run(0, [1, 2, 3, 4], [listing(1, "A", 10), listing(4, "C", 10)])
     for day in (1, 2):
         run(day, [1, 2, 3, 5], [listing(1, "a", 10), listing(2, None, 10)])
-    stored = rows_of(warehouse.read(STORE_DIM), "store_id", "store_type", "insert_date", "update_date")
+    stored = rows_of(warehouse.read(STORE_DIM).drop("dept_id", "store_size"))
     assert [(store, kind, first.day, last.day) for store, kind, first, last in stored] == [
         (1, "a", 1, 2),
         (2, None, 1, 2),

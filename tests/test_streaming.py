@@ -6,15 +6,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of
 from tests.feeds import arrow_table, friday, night, odd_rows, sale
+from tillhouse.models import dimensions, fact, staging
+from tillhouse.plans.merge import fact_inputs
 from tillhouse.quality.versions import version_audit
 from tillhouse.sources.facts import closed_versions, current_versions
-from tillhouse.sources.raw import input_location
+from tillhouse.sources.raw import RawTables, input_location
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import alerts, gold, monitor, sales, sql
-from tillhouse.tables import FACT, SALES_RAW, STORE_DIM
+from tillhouse.streaming import alerts, gold, monitor, sales
+from tillhouse.tables import DATE_DIM, FACT, FACT_KEY, SALES_RAW, STORE_DIM
 
 
 def deliver(folder: Path, feed, number: int, rows: list[tuple]) -> None:
@@ -31,37 +34,58 @@ def stream_in_any_order(job, warehouse, folder: Path) -> None:
     assert warehouse.snapshot().version == 3
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "statement"),
-    [
-        pytest.param(sales.LATEST_SALES_JOB, sales.LATEST_SALES, sql.LATEST_SALES, id="latest"),
-        pytest.param(sales.WEEKLY_TOTALS_JOB, sales.WEEKLY_TOTALS, sql.WEEKLY_TOTALS, id="totals"),
-        pytest.param(monitor.LOAD_MONITOR_JOB, monitor.DAILY_LOADS, sql.DAILY_LOADS, id="loads"),
-        pytest.param(gold.STORE_DIM_JOB, STORE_DIM, sql.STORE_PAIRS, id="stores"),
-    ],
-)
-def test_the_order_of_arrival_plays_no_role(warehouse, tmp_path, odd_folder, job, table, statement):
-    stream_in_any_order(job, warehouse, tmp_path)
-    expected = run_sql(statement, odd_folder)
-    assert_same_rows(warehouse.read(table).select(expected.column_names), expected)
+@pytest.fixture
+def all_rows(spark, odd_folder) -> RawTables:
+    return RawTables.in_folder(spark, odd_folder)
 
 
-def test_the_streamed_fact_ends_like_a_batch_load_and_is_sound(warehouse, tmp_path, odd_folder):
+def test_the_latest_sales_are_the_staged_ones(warehouse, tmp_path, all_rows):
+    stream_in_any_order(sales.LATEST_SALES_JOB, warehouse, tmp_path)
+    assert_same_rows(warehouse.read(sales.LATEST_SALES), staging.keyed_sales(all_rows.sales))
+
+
+def test_weekly_totals_count_only_the_latest_sales(warehouse, tmp_path, all_rows):
+    stream_in_any_order(sales.WEEKLY_TOTALS_JOB, warehouse, tmp_path)
+    figures = map(F.expr, ("count(*)", "count(weekly_sales)", "sum(coalesce(weekly_sales, 0))"))
+    expected = staging.keyed_sales(all_rows.sales).groupBy("store_id", "sales_date").agg(*figures)
+    assert rows_of(warehouse.read(sales.WEEKLY_TOTALS)) == rows_of(expected)
+
+
+def test_a_restatement_takes_a_holiday_flag_back(warehouse, tmp_path):
+    first = [sale(2, 1, friday(0), 1, "TRUE"), sale(None, 1, friday(9), 1, "TRUE")]
+    deliver(tmp_path, SALES_RAW, 0, first)
+    gold.DATE_DIM_JOB.catch_up(warehouse, str(tmp_path))
+    deliver(tmp_path, SALES_RAW, 1, [sale(2, 1, friday(0), 1, loaded=night(1))])
+    gold.DATE_DIM_JOB.catch_up(warehouse, str(tmp_path))
+    dates = rows_of(warehouse.read(DATE_DIM), "date_id", "is_holiday")
+    assert dates == [(20100101, False), (20100305, True)]
+
+
+def test_stores_reach_their_pairs_whichever_come_first(warehouse, tmp_path, all_rows):
+    stream_in_any_order(gold.STORE_DIM_JOB, warehouse, tmp_path)
+    pairs, stores = staging.sales_pairs(all_rows.sales), staging.stage_stores(all_rows.stores)
+    expected = dimensions.store_rows(pairs, stores)
+    assert_same_rows(warehouse.read(STORE_DIM).select(expected.columns), expected)
+
+
+def test_the_streamed_fact_ends_like_a_batch_load_and_is_sound(warehouse, tmp_path, all_rows):
     stream_in_any_order(gold.FACT_VERSIONS_JOB, warehouse, tmp_path)
-    snapshot, expected = warehouse.snapshot(), run_sql(sql.CURRENT_FACTS, odd_folder)
-    assert_same_rows(current_versions(snapshot).select(expected.column_names), expected)
+    snapshot, values = warehouse.snapshot(), (*FACT_KEY, "weekly_sales", "record_hash")
+    expected = fact.opened_at(fact.source_rows(*fact_inputs(all_rows)), night(0))
+    assert rows_of(current_versions(snapshot), *values) == rows_of(expected, *values)
     assert not closed_versions(snapshot).isEmpty()
     assert {row[-4:] for row in rows_of(version_audit(snapshot.read(FACT)))} == {(0, 0, 0, 0)}
 
 
-def test_alerts_reach_back_over_batches_and_restarts(warehouse, tmp_path, odd_folder):
-    for number, (after, until) in enumerate([(-999, -1), (-1, 91), (91, 999)]):
-        rows = [r for r in odd_rows(SALES_RAW) if not r[-1] or night(after) < r[-1] <= night(until)]
-        deliver(tmp_path, SALES_RAW, number, rows)
+def test_alerts_reach_back_over_batches_and_restarts(warehouse, tmp_path):
+    batches = [[(0, 100), (1, 110), (1, 5)], [(2, 122), (3, "NA")], [(4, None), (5, 0), (6, 0)]]
+    for number, loads in enumerate(batches):
+        rows = [sale(1, 1, friday(5), amount, loaded=night(day)) for day, amount in loads]
+        ignored = [sale(1, 1, friday(5), 9999, loaded=None), sale(None, 1, friday(5), 10**number)]
+        deliver(tmp_path, SALES_RAW, number, rows + ignored)
         alerts.RESTATEMENT_ALERTS_JOB.catch_up(warehouse, str(tmp_path))
-    expected = run_sql(sql.RESTATEMENT_ALERTS, odd_folder)
-    assert len(expected) > 20
-    assert_same_rows(warehouse.read(alerts.RESTATEMENT_ALERTS), expected)
+    raised = rows_of(warehouse.read(alerts.RESTATEMENT_ALERTS), "old_sales", "new_sales")
+    assert raised == [(110, 122), (122, None), (None, 0)]
 
 
 def test_a_batch_counts_once_if_the_job_stops_before_or_after_its_commit(

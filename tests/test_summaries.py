@@ -51,8 +51,8 @@ def test_the_sample_has_real_rows_and_the_shape_of_each_stratum(spark, folder, f
     assert not sample.duplicated([*ROW_KEY]).any()
     assert len(sample.merge(facts, on=[*sample.columns.drop("weight")])) == len(sample)
     drawn, strata = (
-        rows.dropna(subset="weekly_sales").fillna({"store_type": "?"}).groupby(["year", "store_type"])
-        for rows in (sample, facts)
+        rows.fillna({"store_type": "?"}).groupby(["year", "store_type"])
+        for rows in (sample, facts.dropna(subset="weekly_sales"))
     )
     for stratum, rows in strata:
         some = drawn.get_group(stratum)
@@ -60,8 +60,11 @@ def test_the_sample_has_real_rows_and_the_shape_of_each_stratum(spark, folder, f
         assert some.weight.sum() == pytest.approx(len(rows))
         for column in ("weekly_sales", "store_date"):
             values = np.unique(rows[column])
-            shares = [np.sort(r[column]).searchsorted(values, "right") / len(r) for r in (some, rows)]
-            assert np.abs(shares[0] - shares[1]).max() <= 0.08
+            in_sample, in_stratum = (
+                np.sort(part[column]).searchsorted(values, "right") / len(part)
+                for part in (some, rows)
+            )
+            assert np.abs(in_sample - in_stratum).max() <= 0.08
 
 
 def test_the_sample_ignores_row_order(spark):

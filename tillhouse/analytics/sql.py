@@ -9,7 +9,8 @@ ROLLING_SALES_AVERAGE = statement("""
         count(f.weekly_sales) OVER recent AS weeks_used,
         coalesce(sum(f.weekly_sales) OVER this_year, 0)::BIGINT AS year_to_date
     FROM facts f LEFT JOIN facts prior
-        ON (f.store_id, f.dept_id, f.store_date - 7) = (prior.store_id, prior.dept_id, prior.store_date)
+        ON (f.store_id, f.dept_id, f.store_date - 7)
+            = (prior.store_id, prior.dept_id, prior.store_date)
     WINDOW this_year AS (PARTITION BY f.store_id, f.dept_id, f.year ORDER BY f.store_date),
         recent AS (
             PARTITION BY f.store_id, f.dept_id ORDER BY f.store_date
@@ -34,7 +35,8 @@ HOLIDAY_LIFT_BY_DEPARTMENT = statement(f"""
     WHERE is_holiday AND weekly_sales IS NOT NULL GROUP BY dept_id""")
 
 TOP_DEPARTMENTS_PER_STORE = statement(f"""
-    WITH totals AS (SELECT store_id, year, dept_id, {total()} AS total_sales FROM facts GROUP BY ALL)
+    WITH totals AS (
+        SELECT store_id, year, dept_id, {total()} AS total_sales FROM facts GROUP BY ALL)
     SELECT store_id, year,
         (row_number() OVER (store_year ORDER BY total_sales DESC, dept_id))::INT AS position,
         dept_id, total_sales,

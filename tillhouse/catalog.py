@@ -18,7 +18,7 @@ from tillhouse.quality.versions import version_audit
 from tillhouse.reports import dashboard, dataset, factors, kpis, sales, versions
 from tillhouse.sources.warehouse import Snapshot
 from tillhouse.streaming.alerts import RESTATEMENT_ALERTS, RESTATEMENT_ALERTS_JOB
-from tillhouse.streaming.gold import FACT_VERSIONS_JOB, STORE_DIM_JOB
+from tillhouse.streaming.gold import DATE_DIM_JOB, FACT_VERSIONS_JOB, STORE_DIM_JOB
 from tillhouse.streaming.monitor import DAILY_LOADS, LOAD_MONITOR_JOB
 from tillhouse.streaming.sales import (
     LATEST_SALES,
@@ -105,6 +105,8 @@ CHECKS = {
     "unmatched_stores": feeds.unmatched_stores,
     "reconciliation": deliveries.reconcile_files,
     "lateness": deliveries.lateness,
+    "rounding_loss": deliveries.rounding_loss,
+    "store_changes": feeds.store_changes,
 }
 
 STREAM_JOBS = {
@@ -112,6 +114,7 @@ STREAM_JOBS = {
     for job in (
         LATEST_SALES_JOB,
         WEEKLY_TOTALS_JOB,
+        DATE_DIM_JOB,
         STORE_DIM_JOB,
         FACT_VERSIONS_JOB,
         LOAD_MONITOR_JOB,

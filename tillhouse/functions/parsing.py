@@ -35,6 +35,13 @@ def whole_dollars(text: str) -> Column:
     return F.expr(f"IF({is_plain}, floor(double({text}) + 0.5D), {_rounded(text)})")
 
 
+def cents_rounded_away(text: str) -> Column:
+    """The cents, from -50 to 50, by which an amount exceeds its ``whole_dollars``."""
+    exact = F.expr(f"IF(abs(double({text})) < 0.001D, 0, try_cast({text} AS decimal(21, 2)))")
+    dollars = whole_dollars(text)
+    return F.when(dollars.isNotNull(), ((exact - dollars) * 100).cast("bigint"))
+
+
 def real_number(text: str) -> Column:
     """A finite double in the syntax of ``whole_number``, unrounded."""
     value = f"try_cast({text} AS double)"

@@ -55,7 +55,8 @@ class SalesModel:
         The baseline is the mean of a series' latest weeks. It also is the prediction for a series
         that never had positive sales.
         """
-        rows = attach(weeks, self.levels, PAIR_KEY, "inner").withColumn("month", F.month("store_date"))
+        rows = weeks.withColumn("month", F.month("store_date"))
+        rows = attach(rows, self.levels, PAIR_KEY, "inner")
         for keys, effects in self.effects.items():
             with_effect = F.expr("level + coalesce(effect, 0)")
             rows = attach(rows, effects, keys).withColumn("level", with_effect).drop("effect")
@@ -80,10 +81,11 @@ def _cells(sales: DataFrame) -> DataFrame:
     weeks = sales.withColumn("log_sales", F.ln("weekly_sales")).withColumns(
         {"age": F.row_number().over(newest_first), "mean": F.avg("log_sales").over(whole_series)}
     )
+    clipped = f"greatest(least(log_sales - mean, {_FARTHEST}), -{_FARTHEST})"
     weighted = weeks.selectExpr(
         "*",
         "month(store_date) AS month",
-        f"nvl2(log_sales, greatest(least(log_sales - mean, {_FARTHEST}), -{_FARTHEST}), NULL) AS rest",
+        f"nvl2(log_sales, {clipped}, NULL) AS rest",
         f"nvl2(log_sales, pow(0.5, age / {_HALF_LIFE}), NULL) AS recency",
     )
     return weighted.groupBy(*PAIR_KEY, "month", "is_holiday").agg(

@@ -30,9 +30,8 @@ def season_profiles(star: Star) -> DataFrame:
     months = star.sales.groupBy("store_id", F.month("store_date").alias("month")).agg(
         F.avg("weekly_sales").alias("mean")
     )
-    stores = months.groupBy("store_id").agg(
-        *(F.expr(f"max(IF(month = {n}, mean, NULL)) AS {name}") for n, name in enumerate(_MONTHS, 1))
-    )
+    means = (f"max(IF(month = {n}, mean, NULL)) AS {name}" for n, name in enumerate(_MONTHS, 1))
+    stores = months.groupBy("store_id").agg(*map(F.expr, means))
     return (
         stores.withColumn("average", F.expr(f"({' + '.join(_MONTHS)}) / 12"))
         .where("average > 0")

@@ -63,7 +63,8 @@ def _steps(star: Star) -> DataFrame:
         "ln(weekly_sales) AS log_sales",
     )
     series = Window.partitionBy(*PAIR_KEY).orderBy("store_date")
-    return weeks.withColumn("old", F.lag(F.struct("store_date", *_COLUMNS)).over(series)).selectExpr(
+    previous = F.lag(F.struct("store_date", *_COLUMNS)).over(series)
+    return weeks.withColumn("old", previous).selectExpr(
         "dept_id",
         "store_date",
         "old.store_date AS since",

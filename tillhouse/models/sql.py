@@ -76,9 +76,10 @@ def typed_stores(raw: str) -> str:
 
 def staged_sales(sales: str, per: str = "") -> str:
     is_corrected = "store_id = 1 AND dept_id = 1 AND sales_date = DATE '2010-02-05'"
+    newest = _newest(sales, f"{per} store_id, dept_id, sales_date", "weekly_sales, is_holiday")
     return f"""(
         SELECT * REPLACE (weekly_sales + IF({is_corrected}, 2000, 0) AS weekly_sales)
-        FROM {_newest(sales, f"{per} store_id, dept_id, sales_date", "weekly_sales, is_holiday")})"""
+        FROM {newest})"""
 
 
 def weekly_factors(features: str, per: str = "") -> str:

@@ -20,8 +20,8 @@ CORRECTED_WEEK = "store_id = 1 AND dept_id = 1 AND sales_date = DATE '2010-02-05
 CORRECTION = 2000
 
 
-def read_sales(raw: DataFrame) -> DataFrame:
-    """Every raw sales row, typed. Amounts are whole dollars."""
+def read_sales(raw: DataFrame, *more: Column) -> DataFrame:
+    """Every raw sales row, typed, and ``more`` read from its texts. Amounts are whole dollars."""
     return raw.select(
         whole_number("store_id").alias("store_id"),
         whole_number("dept_id").alias("dept_id"),
@@ -29,6 +29,7 @@ def read_sales(raw: DataFrame) -> DataFrame:
         whole_dollars("weekly_sales").alias("weekly_sales"),
         flag("is_holiday").alias("is_holiday"),
         *LOAD_METADATA,
+        *more,
     )
 
 
@@ -102,9 +103,11 @@ def weekly_factors(staged_features: DataFrame) -> DataFrame:
     return newest_factors(keyed(staged_features, FACTOR_KEY)).drop(*LOAD_METADATA)
 
 
-def newest_sales(sales: DataFrame, per: Sequence[str] = SALES_KEY) -> DataFrame:
+def newest_sales(
+    sales: DataFrame, per: Sequence[str] = SALES_KEY, then: Sequence[str] = ()
+) -> DataFrame:
     """The winner among typed sales rows; ties go to the greatest amount, then to holidays."""
-    return _newest(sales, per, ("weekly_sales", "is_holiday"))
+    return _newest(sales, per, ("weekly_sales", "is_holiday", *then))
 
 
 def newest_factors(features: DataFrame, per: Sequence[str] = FACTOR_KEY) -> DataFrame:

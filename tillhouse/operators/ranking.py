@@ -65,10 +65,9 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    totals = {name: F.col(f"_{name}") + F.sum(amounts[name]).over(so_far) for name in amounts}
     return (
         attach(ranges, offsets, (*by, "_range"), "inner", match_nulls=True)
-        .withColumns(
-            {name: F.col(f"_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        )
+        .withColumns(totals)
         .drop("_whole", "_range", *(f"_{name}" for name in amounts))
     )

@@ -23,7 +23,8 @@ from tillhouse.quality.sql import COLUMN_TESTS
 _STAMPS = f"{RUN_TS} AS insert_date, {RUN_TS} AS update_date"
 _EARLIER_DIMENSION_RUN_TS = "TIMESTAMP '2011-01-01'"
 _OUTLINE = f"""
-    fact_row_id, {FACT_KEY}, weekly_sales, vrsn_start_date, vrsn_end_date, is_current, record_hash"""
+    fact_row_id, {FACT_KEY}, weekly_sales,
+    vrsn_start_date, vrsn_end_date, is_current, record_hash"""
 _LEDGER = f"""(
     SELECT c AS written, {whole("c.store_id")} AS store_id, {whole("c.dept_id")} AS dept_id,
         {day("store_date")} AS sales_date, {whole("c.delta")} AS delta
@@ -60,7 +61,10 @@ STORE_DIM_UPSERT = statement(f"""
     WHERE d.store_id IS NOT NULL AND d.dept_id IS NOT NULL""")
 
 FACT_INITIAL_LOAD = statement(
-    fact_versions(*(f"(SELECT *, {RUN_TS} AS run_ts FROM {rows})" for rows in ("sales", "features")))
+    fact_versions(
+        f"(SELECT *, {RUN_TS} AS run_ts FROM sales)",
+        f"(SELECT *, {RUN_TS} AS run_ts FROM features)",
+    )
 )
 
 FACT_INCREMENTAL_MERGE = statement(MERGED_FACT)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_start, utc_date
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import total, total_sales
+from tillhouse.functions.parsing import cents_rounded_away
 from tillhouse.models import staging
 from tillhouse.sources.raw import RawTables
 from tillhouse.tables import SALES_KEY
@@ -43,6 +44,24 @@ def reconcile_files(raw: RawTables) -> DataFrame:
     )
 
 
+def rounding_loss(raw: RawTables) -> DataFrame:
+    """Per month, the cents by which the facts' whole dollars fall short of what was delivered.
+
+    This is the difference to expect when the warehouse is reconciled with the books. Among rival
+    rows that staging can't tell apart, the one with the greatest amount in cents counts.
+    """
+    rows = staging.read_sales(raw.sales, cents_rounded_away("weekly_sales").alias("cents"))
+    facts = staging.with_correction(staging.newest_sales(staging.keyed(rows), then=["cents"]))
+    months = facts.groupBy(month_start("sales_date").alias("year_month")).agg(
+        F.count("weekly_sales").alias("valued_rows"),
+        F.expr("count_if(cents != 0) AS rounded_rows"),
+        total_sales(),
+        total("cents").alias("net_cents_lost"),
+        total(F.abs("cents")).alias("gross_cents_moved"),
+    )
+    return months.withColumn("year_month", month_label("year_month"))
+
+
 def lateness(raw: RawTables) -> DataFrame:
     """Per month of sales, how many days its weeks took to be loaded first, and loaded last.
 

@@ -1,9 +1,10 @@
 """Checks of the feeds against themselves and one another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models import staging
+from tillhouse.models.dimensions import STORE_ATTRIBUTES
 from tillhouse.sources.raw import RawTables
 from tillhouse.tables import FACTOR_KEY, FACTORS
 
@@ -51,6 +52,28 @@ def holiday_flag_conflicts(raw: RawTables) -> DataFrame:
     )
 
 
+def store_changes(raw: RawTables) -> DataFrame:
+    """Each load that gave a listed store another type or size: what the dimension overwrites.
+
+    A store with a hand-typed row has none, because no load ever replaces that row. One row
+    stands per store and load, so the number of loads bounds the window.
+    """
+    timeline = Window.partitionBy("store_id").orderBy("load_ts")
+    listings = staging.keyed(staging.read_stores(raw.stores), ["store_id"])
+    loads = staging.newest_stores(listings, ("store_id", "load_ts")).select(
+        "store_id",
+        F.col("load_ts").alias("changed_at"),
+        F.struct(*STORE_ATTRIBUTES).alias("new"),
+        F.lag(F.struct(*STORE_ATTRIBUTES)).over(timeline).alias("old"),
+        F.first("load_ts").over(timeline).isNull().alias("is_hand_typed"),
+    )
+    return loads.where("old != new AND NOT is_hand_typed").selectExpr(
+        "store_id",
+        "changed_at",
+        *(f"{age}.{name} AS {age}_{name}" for name in STORE_ATTRIBUTES for age in ("old", "new")),
+    )
+
+
 def unmatched_stores(raw: RawTables) -> DataFrame:
     """Stores that aren't listed, never sell, or lack factors for some of their weeks."""
     sales = staging.sales_keys(raw.sales).selectExpr(*FACTOR_KEY, "true AS is_sale")

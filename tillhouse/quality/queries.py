@@ -63,6 +63,16 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.reconcile_files(RawTables.in_folder(spark, folder))
 
 
+def sales_rounding_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """The cents that each month's facts lose by being kept in whole dollars."""
+    return deliveries.rounding_loss(RawTables.in_folder(spark, folder))
+
+
+def store_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes of store type and size, of which the type 1 dimension keeps no trace."""
+    return feeds.store_changes(RawTables.in_folder(spark, folder))
+
+
 def sales_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late each month's sales arrived, and how long they kept being delivered again."""
     return deliveries.lateness(RawTables.in_folder(spark, folder))

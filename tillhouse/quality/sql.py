@@ -5,9 +5,11 @@ from tillhouse.models.sql import (
     FACT_KEY,
     FACTORS,
     HAS_KEY,
+    NEWEST,
     day,
     each,
     real,
+    staged_stores,
     statement,
     total,
     utc,
@@ -15,6 +17,7 @@ from tillhouse.models.sql import (
 )
 
 _OUTSIDE_FACTORS = "fuel_price, temperature, cpi, unemployment"
+_AGE = "min(IF(f.@ IS NULL, NULL, w.store_date - f.store_date))::INT"
 
 
 def _read(column: str) -> str:
@@ -133,6 +136,34 @@ LAYER_RECONCILIATION = statement(f"""
         coalesce(kept_rows, 0) AS fact_rows, raw_sales, coalesce(kept_sales, 0) AS fact_sales
     FROM delivered LEFT JOIN kept ON source_file_name IS NOT DISTINCT FROM file""")
 
+SALES_ROUNDING_LOSS = statement(f"""
+    WITH delivered AS (
+        SELECT {whole("store_id")} AS store, {whole("dept_id")} AS dept, {day("store_date")} AS day,
+            {whole("weekly_sales")} AS dollars, try_cast(weekly_sales AS DECIMAL(38, 18)) AS exact
+        FROM department_sales_raw
+        QUALIFY row_number() OVER (
+            PARTITION BY store, dept, day
+            ORDER BY {NEWEST}, dollars DESC NULLS LAST,
+                coalesce(upper(is_holiday) = 'TRUE', false) DESC, exact DESC) = 1),
+    compared AS (
+        SELECT *, 100 * (round(exact, 2) - dollars) AS cents
+        FROM facts JOIN delivered ON (store_id, dept_id, store_date) = (store, dept, day))
+    SELECT year_month, count(weekly_sales) AS valued_rows,
+        count(*) FILTER (cents != 0) AS rounded_rows, {total()} AS total_sales,
+        {total("cents")} AS net_cents_lost, {total("abs(cents)")} AS gross_cents_moved
+    FROM compared GROUP BY year_month""")
+
+STORE_ATTRIBUTE_CHANGES = statement(f"""
+    WITH known AS (
+        FROM (SELECT DISTINCT store_id, load_ts AS changed_at FROM listings)
+        JOIN listings USING (store_id) WHERE load_ts IS NULL OR load_ts <= changed_at)
+    SELECT store_id, changed_at,
+        {each("lag(@) OVER loads AS old_@, @ AS new_@", "store_type, store_size")}
+    FROM {staged_stores("known", "changed_at,")}
+    WINDOW loads AS (PARTITION BY store_id ORDER BY changed_at)
+    QUALIFY row_number() OVER loads > 1
+        AND (old_store_type, old_store_size) IS DISTINCT FROM (store_type, store_size)""")
+
 SALES_FEED_LATENESS = statement(f"""
     WITH delays AS (
         SELECT sales_date, count(DISTINCT load_ts) AS loads,
@@ -170,7 +201,7 @@ SALES_OUTLIER_WEEKS = statement("""
 FILL_MISSING_FACTORS = statement(f"""
     SELECT w.store_id, w.store_date,
         {each("arg_max(f.@, f.store_date) FILTER (f.@ IS NOT NULL) AS @", _OUTSIDE_FACTORS)},
-        {each("min(IF(f.@ IS NULL, NULL, w.store_date - f.store_date))::INT AS @_age", _OUTSIDE_FACTORS)}
+        {each(f"{_AGE} AS @_age", _OUTSIDE_FACTORS)}
     FROM (SELECT DISTINCT store_id, store_date FROM facts) w
     LEFT JOIN factors f ON f.store_id = w.store_id AND f.store_date <= w.store_date
     GROUP BY w.store_id, w.store_date""")

@@ -84,6 +84,7 @@ def fuel_price_by_year_and_type(star: Star) -> DataFrame:
         .where("store_type IS NOT NULL")
         .groupBy(F.year("store_date").alias("year"), "store_type")
         .agg(_weighted_mean("fuel_price", "fact_rows").alias("avg_fuel_price"))
+        .orderBy("year", "store_type")
     )
 
 
@@ -124,8 +125,8 @@ def _point_columns(star: Star) -> DataFrame:
 
 def _per_factor(rows: DataFrame) -> DataFrame:
     """Each row once per outside factor that it has, with the series that colours its points."""
-    factor = F.col("factor")
-    series = F.when(factor == "temperature", year_label("store_date")).otherwise(F.col("store_type"))
+    is_by_year = F.col("factor") == "temperature"
+    series = F.when(is_by_year, year_label("store_date")).otherwise(F.col("store_type"))
     others = [name for name in rows.columns if name not in OUTSIDE_FACTORS]
     points = rows.unpivot(others, list(OUTSIDE_FACTORS), "factor", "factor_value")
     return points.where("factor_value IS NOT NULL").withColumn("series", series)

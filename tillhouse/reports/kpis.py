@@ -10,7 +10,7 @@ from tillhouse.operators.joins import attach, union_all
 from tillhouse.reports.star import Star
 from tillhouse.tables import PAIR_KEY, Table, typed
 
-_FILTERS = {"store_id": "bigint", "dept_id": "bigint", "is_holiday": "boolean", "store_size": "bigint"}
+_FILTERS = typed("bigint", *PAIR_KEY) | {"is_holiday": "boolean", "store_size": "bigint"}
 _FIGURES = (
     typed("bigint", "fact_rows", "total_sales")
     | {"avg_weekly_sales": "double"}
@@ -18,7 +18,11 @@ _FIGURES = (
 )
 KPI_CUBE = Table("kpi_cube", _FILTERS | _FIGURES)
 
-_NUMBER_CHOICES = {"store_id": "store_choice", "dept_id": "dept_choice", "store_size": "size_choice"}
+_NUMBER_CHOICES = {
+    "store_id": "store_choice",
+    "dept_id": "dept_choice",
+    "store_size": "size_choice",
+}
 
 
 def overview(star: Star) -> DataFrame:

@@ -65,12 +65,14 @@ def by_type_and_month(star: Star) -> DataFrame:
     """Sales per month and store type."""
     months = star.sales.groupBy("store_id", month_start("store_date").alias("month"))
     labelled = months.agg(total_sales()).withColumn("year_month", month_label("month"))
-    return _regrouped(star.with_store(labelled), "year_month", "store_type")
+    keys = ("year_month", "store_type")
+    return _regrouped(star.with_store(labelled), *keys).orderBy(*keys)
 
 
 def by_size_and_type(star: Star) -> DataFrame:
     """Sales per store size and type."""
-    return _regrouped(star.with_store(_totals(star, "store_id")), "store_size", "store_type")
+    keys = ("store_size", "store_type")
+    return _regrouped(star.with_store(_totals(star, "store_id")), *keys).orderBy(*keys)
 
 
 def _totals(star: Star, key: str) -> DataFrame:
@@ -82,7 +84,7 @@ def _regrouped(totals: DataFrame, *keys: str) -> DataFrame:
 
 
 def _ranking(star: Star, key: str) -> DataFrame:
-    return numbered(_totals(star, key), [F.desc("total_sales"), key])
+    return numbered(_totals(star, key), [F.desc("total_sales"), key]).orderBy("position")
 
 
 def _labelled_dates(star: Star) -> DataFrame:

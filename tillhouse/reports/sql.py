@@ -14,6 +14,7 @@ from tillhouse.models.sql import (
     whole,
 )
 
+_MEASURES = f"weekly_sales, {FACTORS}"
 _ROW = f"{FACT_KEY}, store_date, is_holiday, weekly_sales, {FACTORS}, store_type, store_size"
 _KPIS = f"""
     {total()} AS total_sales, avg(weekly_sales) AS avg_weekly_sales,
@@ -115,7 +116,8 @@ KPI_PER_REQUEST = statement(f"""
         SELECT store_choice, dept_choice, holiday_choice, size_choice,
             count(store_id) AS fact_rows, {_KPIS}
         FROM choices LEFT JOIN report
-            ON (store_choice = 'All' OR store = store_id) AND (dept_choice = 'All' OR dept = dept_id)
+            ON (store_choice = 'All' OR store = store_id)
+            AND (dept_choice = 'All' OR dept = dept_id)
             AND (size_choice = 'All' OR size = store_size)
             AND (holiday_choice = 'All' OR is_holiday = (holiday_choice = 'True'))
         GROUP BY ALL)
@@ -206,7 +208,7 @@ FACT_RESTATEMENT_LOG = statement(f"""
         WINDOW history AS (PARTITION BY {FACT_KEY} ORDER BY vrsn_start_date))
     SELECT {FACT_KEY}, vrsn_start_date AS changed_at, version_no, old.weekly_sales AS old_sales,
         weekly_sales AS new_sales, new_sales - old_sales AS sales_delta,
-        concat_ws(',', {each("IF(concat(@) = concat(old.@), NULL, '@')", f"weekly_sales, {FACTORS}")})
+        concat_ws(',', {each("IF(concat(@) = concat(old.@), NULL, '@')", _MEASURES)})
             AS changed_columns,
         is_reversal
     FROM steps WHERE version_no > 1""")

@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_of_key
 from tillhouse.functions.parsing import real_number
 from tillhouse.models import fact, staging
 from tillhouse.models.dimensions import STORE_ATTRIBUTES
@@ -99,6 +98,7 @@ class StoredStar(Star):
     """The gold tables of one warehouse commit. Facts carry their own factors.
 
     With ``as_of`` they are the versions that were current then; the dimensions keep no history.
+    Facts whose date has left the date dimension, after a purge of raw sales, are in no report.
     """
 
     snapshot: Snapshot
@@ -116,12 +116,13 @@ class StoredStar(Star):
         return _as_numbers(self.sales.groupBy(*STORE_WEEK, *factors).agg(*measures), factors)
 
     def _all_sales(self) -> DataFrame:
-        store_date = date_of_key("date_id").alias("store_date")
         if self.as_of is None:
             facts = current_versions(self.snapshot)
         else:
             facts = fact.as_of(self.snapshot.read(FACT), self.as_of)
-        return facts.select(*PAIR_KEY, store_date, "weekly_sales", *FACTORS)
+        # One row per date, so as small as the calendar.
+        dates = F.broadcast(self._flags().select("date_id", "store_date").distinct())
+        return facts.join(dates, "date_id").select(*ROW_KEY, "weekly_sales", *FACTORS)
 
     def _flags(self) -> DataFrame:
         return self.snapshot.read(DATE_DIM)
