@@ -17,10 +17,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any order. Doubles may differ by rounding."""
-    found = _sorted(result.toArrow())
-    wanted = _sorted(expected if isinstance(expected, pa.Table) else expected.toArrow())
+    found, wanted = _sorted(result), _sorted(expected)
     assert found.schema == wanted.schema, f"{found.schema}\nis not\n{wanted.schema}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for name in found.column_names:
@@ -31,11 +30,12 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls last and with naive times in UTC."""
-    table = _sorted(result.select(*columns or "*").toArrow())
+    table = _sorted(result.select(*columns or "*"))
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     table = table.cast(pa.schema(zip(table.column_names, kinds)))
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

@@ -21,11 +21,13 @@ def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = get_session("local[4]", settings)
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -92,6 +92,13 @@ def test_a_backfill_and_a_stream_can_fill_a_new_warehouse(spark, ask, tmp_path,
     assert ask("weekly_sales", "sql", "SELECT * FROM latest_sales", root=tmp_path) == [5]
 
 
+def test_a_wrong_location_is_an_error(ask, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        ask("total_sales", "report", "kpis", root=tmp_path)
+    with pytest.raises(LookupError, match="no raw tables"):
+        ask("model", "build", root=tmp_path)
+
+
 def test_superseded_folders_are_printed(spark, chain, capsys):
     main(["superseded", f"{chain}/warehouse", "--keep", "1"], spark)
     assert f"{chain}/warehouse/fact_table/" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Every query against the SQL that states its result, on dirty tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 from inspect import getmembers, isfunction
@@ -24,18 +25,30 @@ EXACT = [pytest.param(query, sql, id=query.__name__) for query, sql in queries_a
 ESTIMATED = [query for query, sql in queries_and_sql() if not sql]
 
 
-@pytest.mark.parametrize(("query", "sql"), EXACT)
-def test_a_query_matches_its_sql(spark, sample_folder, query, sql):
-    expected = run_sql(sql, sample_folder)
-    assert len(expected) > 0
-    assert_same_rows(query(spark, sample_folder), expected)
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_folder, empty_folder):
+    """The queries of all selected tests, run a few at a time, as none alone fills the cores."""
+    folders = {"sample": sample_folder, "empty": empty_folder}
+
+    def run(query, tables: str):
+        return query(spark, folders[tables]).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "empty"])
 @pytest.mark.parametrize(("query", "sql"), EXACT)
-def test_a_query_matches_its_sql_on_empty_tables(spark, empty_folder, query, sql):
-    assert_same_rows(query(spark, empty_folder), run_sql(sql, empty_folder))
+def test_a_query_matches_its_sql(request, runs, query, sql, tables):
+    expected = run_sql(sql, request.getfixturevalue(f"{tables}_folder"))
+    assert len(expected) > 0 or tables == "empty"
+    assert_same_rows(runs[query, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("query", ESTIMATED)
-def test_nothing_is_estimated_from_empty_tables(spark, empty_folder, query):
-    assert query(spark, empty_folder).collect() == []
+def test_nothing_is_estimated_without_rows(runs, query, tables):
+    assert len(runs[query, tables].result()) == 0

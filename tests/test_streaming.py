@@ -88,6 +88,14 @@ def test_alerts_reach_back_over_batches_and_restarts(warehouse, tmp_path):
     assert raised == [(110, 122), (122, None), (None, 0)]
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_rows(warehouse, tmp_path):
+    with warehouse.transaction() as tx:
+        tx.marks["latest_sales_batch"] = 5
+    deliver(tmp_path, SALES_RAW, 0, [sale(1, 1, friday(0), 5)])
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        sales.LATEST_SALES_JOB.catch_up(warehouse, str(tmp_path))
+
+
 def test_a_batch_counts_once_if_the_job_stops_before_or_after_its_commit(
     warehouse, tmp_path, monkeypatch
 ):

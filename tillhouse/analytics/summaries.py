@@ -59,7 +59,7 @@ def sales_quantiles(star: Star) -> DataFrame:
     """Approximate ``PERCENTILES`` of weekly sales per year and store type."""
     fractions = [percentile / 100 for percentile in PERCENTILES]
     groups = (
-        _by_year_and_type(star)
+        star.with_store(_amounts_by_year(star))
         .where("store_type IS NOT NULL")
         .groupBy("year", "store_type")
         .agg(
@@ -79,15 +79,16 @@ def stratified_sample(star: Star, size: int = 1000, seed: int = 0) -> DataFrame:
     The facts with the smallest hashes of their keys are drawn, so row order plays no role.
     """
     stratum = ("year", "store_type")
-    sales = _by_year_and_type(star)
-    weights = sales.groupBy(*stratum).agg(F.expr(f"count(*) / least(count(*), {size}) AS weight"))
-    lots = sales.withColumn("lot", F.xxhash64(F.lit(seed), *ROW_KEY))
+    sales = _amounts_by_year(star)
+    stores = star.with_store(sales.groupBy("store_id", "year").count())
+    weight = F.sum("count") / F.least(F.sum("count"), F.lit(size))
+    weights = stores.groupBy(*stratum).agg(weight.alias("weight"))
+    lots = star.with_store(sales).withColumn("lot", F.xxhash64(F.lit(seed), *ROW_KEY))
     drawn = star.with_factors(top_per_key(lots, stratum, ("lot", *ROW_KEY), size), OUTSIDE_FACTORS)
     return attach(drawn, weights, stratum, match_nulls=True).select(
         *ROW_KEY, *stratum, "weekly_sales", *OUTSIDE_FACTORS, "weight"
     )
 
 
-def _by_year_and_type(star: Star) -> DataFrame:
-    sales = star.sales.where("weekly_sales IS NOT NULL")
-    return star.with_store(sales).withColumn("year", F.year("store_date"))
+def _amounts_by_year(star: Star) -> DataFrame:
+    return star.sales.where("weekly_sales IS NOT NULL").withColumn("year", F.year("store_date"))

@@ -20,7 +20,7 @@ from tillhouse.session import get_session
 from tillhouse.sources.facts import current_versions
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import RawTables, check_feeds
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Snapshot, Warehouse
 from tillhouse.tables import CORRECTIONS, FACT
 
 
@@ -109,17 +109,17 @@ def _forecast(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _versions(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Report on all versions of the fact, current and closed."""
-    return catalog.VERSION_REPORTS[args.name](warehouse.read(FACT))
+    return catalog.VERSION_REPORTS[args.name](_existing(warehouse).read(FACT))
 
 
 def _history(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the versions of one store and department, by week and start."""
-    return pair_history(warehouse.read(FACT), args.store, args.department, args.limit)
+    return pair_history(_existing(warehouse).read(FACT), args.store, args.department, args.limit)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run Spark SQL on the warehouse's tables, all as of the same commit."""
-    catalog.create_views(warehouse.snapshot(args.version))
+    catalog.create_views(_existing(warehouse, args.version))
     return warehouse.spark.sql(args.statement)
 
 
@@ -135,6 +135,14 @@ def _superseded(warehouse: Warehouse, args: Namespace) -> None:
         print(location)
 
 
+def _existing(warehouse: Warehouse, version: int | None = None) -> Snapshot:
+    """A snapshot to report on. A mistyped location must not pass for a chain without sales."""
+    snapshot = warehouse.snapshot(version)
+    if not snapshot.version:
+        raise SystemExit(f"there is no warehouse at {warehouse.location}")
+    return snapshot
+
+
 def _raw(warehouse: Warehouse, args: Namespace) -> RawTables:
     if not args.input:
         return RawTables.in_warehouse(warehouse.snapshot())
@@ -145,7 +153,7 @@ def _raw(warehouse: Warehouse, args: Namespace) -> RawTables:
 def _star(warehouse: Warehouse, args: Namespace) -> StoredStar:
     is_holiday = None if args.holiday is None else args.holiday == "true"
     filters = Filters(args.store, args.department, is_holiday, args.size)
-    return StoredStar(warehouse.snapshot(), filters, args.as_of)
+    return StoredStar(_existing(warehouse), filters, args.as_of)
 
 
 def _parser() -> ArgumentParser:

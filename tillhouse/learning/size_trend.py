@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach, union_all
+from tillhouse.operators.joins import attach, fence, union_all
 from tillhouse.reports.star import Star
 from tillhouse.sources.scratch import materialize
 
@@ -51,8 +51,9 @@ def _cells(points: DataFrame, tried: DataFrame) -> DataFrame:
         for axis, cells in _CELLS_PER_LOG_UNIT.items()
     )
     sides = F.expr("transform(lines, line -> y > line.intercept + line.slope * x)")
+    # Without the fence the cells would be summed where the join leaves a type: in a single task.
     cells = (
-        attach(points, tried, ["store_type"], "inner")
+        fence(attach(points, tried, ["store_type"], "inner"))
         .groupBy("store_type", *grid, sides)
         .agg(F.count("*").alias("weight"), F.avg("x").alias("x"), F.avg("y").alias("y"))
     )

@@ -14,7 +14,7 @@ def fence(rows: DataFrame) -> DataFrame:
     would parse raw texts twice. Behind a fence they are parsed once, and as every branch of a
     query then shares the very same subplan, Spark runs its scan and shuffle only once.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def attach(

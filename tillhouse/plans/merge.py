@@ -84,23 +84,17 @@ def merge_versions(
     tx.marks[_LAST_MERGE] = to_micros(run_ts)
 
 
-def merge_arrivals(
-    tx: Transaction, arrivals: RawTables, sales: Table, features: Table, run_ts: datetime
+def merge_weeks(
+    tx: Transaction, weeks: DataFrame, sales: Table, features: Table, run_ts: datetime
 ) -> None:
-    """A run for only the stores and weeks that new raw rows speak of.
+    """A run for only some stores and weeks of the stored, staged ``sales`` and ``features``."""
+    months = sorted(sales.count_by_partition(weeks))
 
-    ``sales`` and ``features`` are the stored staging tables, which already include those rows.
-    """
-    with Scratch(tx.spark) as scratch:
-        weeks = scratch.store(staging.store_weeks(arrivals.sales, arrivals.features))
-        months = sorted(sales.count_by_partition(weeks))
-
-        def in_weeks(table: Table) -> DataFrame:
-            rows = tx.read(table, months if table.partition else None)
-            return attach(rows, weeks, FACTOR_KEY, "left_semi")
+    def in_weeks(table: Table) -> DataFrame:
+        rows = tx.read(table, months if table.partition else None)
+        return attach(rows, weeks, FACTOR_KEY, "left_semi")
 
-        factors = staging.newest_factors(in_weeks(features))
-        merge_versions(tx, in_weeks(sales), factors, run_ts, months)
+    merge_versions(tx, in_weeks(sales), staging.newest_factors(in_weeks(features)), run_ts, months)
 
 
 def backfill_fact(warehouse: Warehouse, raw: RawTables, runs: history.Runs) -> None:

@@ -43,6 +43,9 @@ class RawTables:
 
     @classmethod
     def in_warehouse(cls, snapshot: Snapshot) -> "RawTables":
+        """A warehouse's own raw tables. Without any, a build would empty its dimensions."""
+        if not any(map(snapshot.has, FEEDS.values())):
+            raise LookupError(f"{snapshot.root.location} has no raw tables; load or adopt some")
         return cls(snapshot.read)
 
     @classmethod

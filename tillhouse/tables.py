@@ -41,7 +41,8 @@ class Table:
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
-        return rows.select(*self.columns, *others)
+        wanted = [*self.columns, *others]
+        return rows if rows.columns == wanted else rows.selectExpr(*wanted)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that the optimizer removes from joins and unions."""
