@@ -48,6 +48,13 @@ def utc_date(timestamp: str) -> Column:
     return F.date_from_unix_date(F.expr(f"{midnight} div {_MICROS_PER_DAY}").cast("int"))
 
 
+def utc_text(timestamp: str) -> Column:
+    """A timestamp in UTC as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
+    second = f"timestampadd(SECOND, unix_seconds({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
+    fraction = f"lpad(string(pmod(unix_micros({timestamp}), 1000000)), 6, '0')"
+    return F.expr(f"concat(string({second}), '.', {fraction})")
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.expr(f"timestamp_micros({to_micros(moment)}L)")
@@ -63,8 +70,3 @@ def to_micros(moment: datetime) -> int:
 def from_micros(micros: int) -> datetime:
     """The UTC time that lies so many microseconds after the epoch."""
     return _EPOCH + micros * _MICROSECOND
-
-
-def utc_text(moment: datetime) -> str:
-    """The time in UTC as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
-    return from_micros(to_micros(moment)).replace(tzinfo=None).isoformat(" ", "microseconds")

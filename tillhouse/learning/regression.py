@@ -1,5 +1,6 @@
 """How holidays, markdowns and outside factors go with sales within a store and department."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,6 @@ def factor_regression(star: Star) -> DataFrame:
     products = (f"coalesce(sum({a} * {b}), 0)" for a, b in column_pairs(columns))
     training_rows, *sums = centred.selectExpr("count(*)", *products).first()
     coefficients, _, _ = solve(sums, len(TERMS))
-    fitted = [(*term, training_rows) for term in zip(TERMS, coefficients.tolist())]
-    return rows.sparkSession.createDataFrame(
-        fitted if training_rows else [], "term string, coefficient double, training_rows bigint"
-    )
+    terms = pa.table({"term": TERMS, "coefficient": coefficients})
+    fitted = rows.sparkSession.createDataFrame(terms)
+    return fitted.selectExpr("*", f"{training_rows}L AS training_rows").where("training_rows > 0")

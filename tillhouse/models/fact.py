@@ -24,33 +24,32 @@ VALIDITY = ("vrsn_start_date", "vrsn_end_date", "is_current")
 # A version without its factors and audit stamps.
 OUTLINE = ("fact_row_id", *FACT_KEY, "weekly_sales", *VALIDITY, "record_hash")
 
-_OF_PREDECESSOR = ("fact_row_id", "weekly_sales", "vrsn_start_date", "record_hash")
-
 
 def record_hash() -> Column:
     """The hash by which a run tells whether a week has changed."""
     return row_hash(*FACT_KEY, *MEASURES)
 
 
+def row_id(start: str) -> Column:
+    """The id of the version of a row's key that starts at a given time; null without one."""
+    return F.md5(F.concat(row_text(*FACT_KEY), F.lit("|"), utc_text(start)))
+
+
 def source_rows(sales: DataFrame, factors: DataFrame) -> DataFrame:
     """What the fact should say now: each sales row that has a key, with its factors, if any."""
     rows = attach(sales.where(has_key()), factors.select(*FACTOR_KEY, *FACTORS), FACTOR_KEY)
     return rows.withColumns({"date_id": date_key("sales_date"), "is_current": F.lit(True)})
 
 
-def as_versions(source: DataFrame, start: Column, start_text: Column, end: Column) -> DataFrame:
-    """Add both hashes and the stamps to rows valid from ``start`` until ``end``, null if open."""
-    hashes = {
-        "fact_row_id": F.md5(F.concat_ws("|", row_text(*FACT_KEY), start_text)),
-        "record_hash": record_hash(),
-    }
-    return source.withColumns(hashes | _stamps(start, end))
+def as_versions(source: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Add the stamps and both hashes to rows valid from ``start`` until ``end``, null if open."""
+    hashes = {"fact_row_id": row_id("vrsn_start_date"), "record_hash": record_hash()}
+    return source.withColumns(_stamps(start, end)).withColumns(hashes)
 
 
 def opened_at(source: DataFrame, run_ts: datetime) -> DataFrame:
     """Source rows as the current versions that a run opens."""
-    still_open = F.lit(None).cast("timestamp")
-    return as_versions(source, instant(run_ts), F.lit(utc_text(run_ts)), still_open)
+    return as_versions(source, instant(run_ts), F.expr("timestamp(NULL)"))
 
 
 def new_versions(
@@ -61,14 +60,20 @@ def new_versions(
     Columns such as ``old_fact_row_id`` describe the version that each replaces, if any. Keys that
     the sales lack stay current, because purging old raw rows must not erase history.
     """
+    # Most weeks are unchanged, so as little as possible travels with them: the stored hash as
+    # bytes, the start in place of the row id, and the factor texts only after the last shuffle.
     old = current.select(
         *PAIR_KEY,
         date_of_key("date_id").alias("sales_date"),
-        *(F.col(name).alias(f"old_{name}") for name in _OF_PREDECESSOR),
+        F.expr("weekly_sales AS old_weekly_sales"),
+        F.expr("vrsn_start_date AS old_start"),
+        F.expr("unhex(record_hash) AS old_digest"),
     )
-    # The factors join last, so their nine texts are never shuffled once per department.
     source = source_rows(sales.join(old, list(SALES_KEY), "left"), factors)
-    return opened_at(source.where(~record_hash().eqNullSafe(F.col("old_record_hash"))), run_ts)
+    differing = source.where(~F.equal_null(F.unhex(record_hash()), "old_digest"))
+    return opened_at(differing, run_ts).withColumns(
+        {"old_fact_row_id": row_id("old_start"), "old_record_hash": F.lower(F.hex("old_digest"))}
+    )
 
 
 def merged(current: DataFrame, opened: DataFrame) -> DataFrame:
@@ -87,8 +92,8 @@ def change_set(opened: DataFrame) -> DataFrame:
     """
     is_new = F.col("old_fact_row_id").isNull()
     version = F.struct(F.when(is_new, "new").otherwise("changed").alias("change_type"), *OUTLINE)
-    closed = {name: F.col(f"old_{name}") for name in _OF_PREDECESSOR}
-    closed |= _stamps(closed["vrsn_start_date"], F.col("vrsn_start_date"))
+    closed = {name: F.col(f"old_{name}") for name in ("fact_row_id", "weekly_sales", "record_hash")}
+    closed |= _stamps(F.col("old_start"), F.col("vrsn_start_date"))
     expired = F.struct(
         F.lit("expired").alias("change_type"),
         *(closed.get(name, F.col(name)).alias(name) for name in OUTLINE),

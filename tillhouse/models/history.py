@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, from_micros, to_micros, utc_text
+from tillhouse.functions.dates import date_key, from_micros, to_micros
 from tillhouse.functions.hashing import row_text
 from tillhouse.models import staging
 from tillhouse.models.fact import as_versions
@@ -57,11 +57,8 @@ class Runs:
 
     def time_of(self, run: Column | str) -> Column:
         """The time of a run, by its number; null beyond the last."""
-        return F.get(_array_of("timestamp", (f"{utc_text(time)}Z" for time in self.times)), run)
-
-    def text_of(self, run: Column | str) -> Column:
-        """The time of a run as the text that enters row ids."""
-        return F.get(_array_of("string", map(utc_text, self.times)), run)
+        micros = ", ".join(f"{to_micros(time)}L" for time in self.times)
+        return F.timestamp_micros(F.get(F.expr(f"CAST(array({micros}) AS array<bigint>)"), run))
 
 
 def fact_history(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
@@ -100,8 +97,7 @@ def version_spans(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) ->
 
 def stamped(spans: DataFrame, runs: Runs) -> DataFrame:
     """Turn ``version_spans`` into rows of the fact table."""
-    start, end = runs.time_of("opened_by"), runs.time_of("closed_by")
-    return as_versions(spans, start, runs.text_of("opened_by"), end)
+    return as_versions(spans, runs.time_of("opened_by"), runs.time_of("closed_by"))
 
 
 def _sales_spans(raw_sales: DataFrame, runs: Runs) -> DataFrame:
@@ -171,7 +167,3 @@ def _seen(rows: DataFrame, key: Sequence[str], runs: Runs) -> DataFrame:
 def _is_overruled(timeline: WindowSpec) -> Column:
     """A hand-typed row is there from the first run, and no loaded row ever replaces it."""
     return F.first("load_ts").over(timeline).isNull() & F.col("load_ts").isNotNull()
-
-
-def _array_of(kind: str, texts: Iterable[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(repr, texts))}) AS array<{kind}>)")
