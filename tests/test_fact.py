@@ -9,12 +9,13 @@ from tests.compare import assert_same_rows, rows_of
 from tests.feeds import feature, friday, night, raw_tables, sale
 from tillhouse.models import fact
 from tillhouse.models.history import Runs, fact_history
+from tillhouse.operators import sieve
 from tillhouse.plans import merge, summary
 from tillhouse.quality.versions import version_audit
 from tillhouse.reports.versions import restatement_log
-from tillhouse.sources import warehouse as storage
 from tillhouse.sources.facts import closed_versions, current_versions
 from tillhouse.sources.raw import RawTables
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import FACT, FACT_QUARANTINE
 
 JANUARY, MARCH = friday(1), friday(10)
@@ -28,9 +29,9 @@ def spans(versions) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def three_runs(spark) -> storage.Warehouse:
+def three_runs(spark) -> Warehouse:
     """Departments that change and go back, change only in cents, vanish, and get an amount."""
-    warehouse = storage.Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
     amounts = [{1: 10, 2: "20.10", 3: 30, 4: "NA"}, {1: 11, 2: "20.40", 4: 40}, {1: 10, 2: 20}]
     for number, departments in enumerate(amounts, 1):
         sales = [sale(7, department, JANUARY, amount) for department, amount in departments.items()]
@@ -119,9 +120,9 @@ def test_a_merge_that_would_double_a_key_is_not_committed(spark, three_runs):
 
 def test_a_backfill_equals_the_merges_and_can_be_continued(spark, odd_folder, monkeypatch):
     # Few enough keys that some months are sifted and others shuffled.
-    monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", 25)
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_KEYS", 25)
     raw, times = RawTables.in_folder(spark, odd_folder), list(map(night, (-365, 0, 91, 213)))
-    merged, backfilled = storage.Warehouse.temporary(spark), storage.Warehouse.temporary(spark)
+    merged, backfilled = Warehouse.temporary(spark), Warehouse.temporary(spark)
     for time in times:
         merge.merge_fact(merged, raw.as_of(time), time)
     assert_same_rows(fact_history(raw.sales, raw.features, Runs.at(times)), merged.read(FACT))

@@ -7,9 +7,10 @@ import pytest
 
 from tests.compare import rows_of
 from tests.feeds import frame
-from tillhouse.sources import warehouse as storage
+from tillhouse.operators import sieve
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.warehouse import CommitConflict
 from tillhouse.tables import SchemaError, Table
 
 ITEMS = Table("items", {"id": "bigint", "name": "string"}, key=("id",), partition="id div 10")
@@ -56,7 +57,7 @@ def test_only_jobs_that_write_the_same_table_conflict(spark, warehouse):
     with warehouse.transaction() as tx:
         tx.replace(ITEMS, items(spark, "mine", 1))
         warehouse.publish(LOG, items(spark, "theirs", 1))
-    with pytest.raises(storage.CommitConflict, match="log"), warehouse.transaction() as tx:
+    with pytest.raises(CommitConflict, match="log"), warehouse.transaction() as tx:
         tx.append(LOG, items(spark, "mine", 2))
         warehouse.publish(LOG, items(spark, "theirs", 3))
     assert rows_of(warehouse.read(ITEMS)) == [(1, "mine")]
@@ -73,7 +74,7 @@ def test_the_latest_of_many_commits_is_found(warehouse):
 
 @pytest.mark.parametrize("broadcast_keys", [0, 1, 100], ids=["shuffled", "mixed", "sifted"])
 def test_an_upsert_rewrites_only_its_partitions(spark, warehouse, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_KEYS", broadcast_keys)
     warehouse.publish(ITEMS, items(spark, "old", 1, 2, 11, 12, 13, 21))
     untouched = warehouse.snapshot().folders_of(ITEMS.name, [2])
     with warehouse.transaction() as tx:
@@ -84,7 +85,7 @@ def test_an_upsert_rewrites_only_its_partitions(spark, warehouse, monkeypatch, b
 
 
 def test_a_merge_sifts_quiet_partitions_up_to_the_broadcast_limit(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", 2)
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_KEYS", 2)
     table, offered = replace(ITEMS, partition="coalesce(id div 10, 0)"), []
 
     def keep_both(stored, rows):

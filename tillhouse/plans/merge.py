@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import from_micros, to_micros
+from tillhouse.functions.dates import date_of_key, from_micros, to_micros
 from tillhouse.models import fact, history, staging
-from tillhouse.operators.joins import attach
+from tillhouse.operators.sieve import Sieve
 from tillhouse.session import run_together
 from tillhouse.sources.facts import current_versions
 from tillhouse.sources.raw import RawTables
@@ -60,18 +62,19 @@ def merge_versions(
     sales: DataFrame,
     factors: DataFrame,
     run_ts: datetime,
-    months: Sequence[int] | None = None,
+    current: DataFrame | None = None,
 ) -> None:
     """Open a version for each new or changed week, and close the ones they replace.
 
-    Only months with such weeks are rewritten. If the sales are known to lie within some
-    ``months``, no others are even read.
+    Only months with such weeks are rewritten. The sales are compared with all current versions,
+    unless those are narrowed down in ``current``.
     """
     previous = last_merge(tx)
     if previous is not None and run_ts <= previous:
         raise ValueError(f"the run time {run_ts} must be later than the last merge, {previous}")
     if tx.partitions(FACT):
-        opened = fact.new_versions(sales, factors, current_versions(tx, months), run_ts)
+        current = current_versions(tx) if current is None else current
+        opened = fact.new_versions(sales, factors, current, run_ts)
         with Scratch(tx.spark) as scratch:
             opened = scratch.store(FACT.conform(opened, "old_fact_row_id"))
             written = current_versions(tx, tx.merge(FACT, opened, fact.merged))
@@ -87,14 +90,22 @@ def merge_versions(
 def merge_weeks(
     tx: Transaction, weeks: DataFrame, sales: Table, features: Table, run_ts: datetime
 ) -> None:
-    """A run for only some stores and weeks of the stored, staged ``sales`` and ``features``."""
-    months = sorted(sales.count_by_partition(weeks))
+    """A run on the stored, staged ``sales`` and ``features``, if only some weeks have changed.
 
-    def in_weeks(table: Table) -> DataFrame:
-        rows = tx.read(table, months if table.partition else None)
-        return attach(rows, weeks, FACTOR_KEY, "left_semi")
+    ``weeks`` has their store_id and sales_date. Months with many of them are compared whole.
+    """
+
+    def staged(table: Table, months: Sequence[int]) -> DataFrame:
+        if table.partition:
+            return tx.read(table, months)
+        return tx.read(table).where(F.expr(sales.partition).isin(months))
+
+    def versions(months: Sequence[int]) -> DataFrame:
+        return current_versions(tx, months).withColumn("sales_date", date_of_key("date_id"))
 
-    merge_versions(tx, in_weeks(sales), staging.newest_factors(in_weeks(features)), run_ts, months)
+    concerned = Sieve(weeks, FACTOR_KEY, sales.partition, tx.partitions(FACT)).concerned
+    factors = staging.newest_factors(concerned(partial(staged, features)))
+    merge_versions(tx, concerned(partial(staged, sales)), factors, run_ts, concerned(versions))
 
 
 def backfill_fact(warehouse: Warehouse, raw: RawTables, runs: history.Runs) -> None:

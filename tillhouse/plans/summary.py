@@ -14,6 +14,7 @@ from tillhouse.functions.dates import (
     to_micros,
 )
 from tillhouse.functions.measures import TALLY, sales_tally
+from tillhouse.operators.sieve import count_by_partition
 from tillhouse.plans.merge import last_merge
 from tillhouse.sources.facts import current_versions
 from tillhouse.sources.warehouse import Transaction, Warehouse
@@ -41,7 +42,7 @@ def follow_fact(warehouse: Warehouse) -> None:
         if _SUMMED_UNTIL in tx.marks:
             summed_until = instant(from_micros(tx.marks[_SUMMED_UNTIL]))
             opened = opened.where(F.col("vrsn_start_date") > summed_until)
-        facts = current_versions(tx, FACT.count_by_partition(opened))
+        facts = current_versions(tx, count_by_partition(opened, FACT.partition))
         upsert_summary(tx, facts.withColumn("store_date", date_of_key("date_id")), merged_at)
         tx.marks[_SUMMED_UNTIL] = to_micros(merged_at)
 

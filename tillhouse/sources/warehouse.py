@@ -13,23 +13,20 @@ whose rename never overwrites, such as HDFS.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from itertools import accumulate
+from functools import partial
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.operators.sieve import Sieve
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import PARTITION, Table
 
-# A merge broadcasts the keys of at most this many rows, which it counts first.
-MAX_BROADCAST_KEYS = 500_000
-
 _WHOLE_TABLE = "all"
 _ONE_COMMIT_AT_A_TIME = Lock()
 
@@ -124,27 +121,19 @@ class Transaction(Snapshot):
         """Merge rows into a partitioned table by its key, and return the partitions rewritten.
 
         ``resolve(stored, rows)`` says what becomes of both. It gets at least the stored rows
-        that share a key with ``rows``, and must hand back any others as they are.
-
-        A load fills the latest months and restates a few rows in many older ones. Partitions
-        with few incoming rows are therefore sifted against their broadcast keys, and all that
-        isn't matched goes from scan to write without a shuffle. The busy ones are shuffled.
+        that share a key with ``rows``, and must hand back any others as they are. The stored rows
+        that it doesn't get go from scan to write without a shuffle.
         """
         if not self.partitions(table):
             self.replace(table, resolve(self.read(table), rows))
             return self.partitions(table)
-        counts = table.count_by_partition(rows)
-        if not counts:
-            return []
-        quiet = _quietest({p: counts[p] for p in self.partitions(table) if p in counts})
-        keys = rows.where(F.expr(table.partition).isin(quiet)).select(*table.key)
-        keys = F.broadcast(keys.toDF(*(f"_{name}" for name in table.key)))
-        same_key = [F.expr(f"{name} <=> _{name}") for name in table.key]
-        sifted, busy = self.read(table, quiet), self.read(table, counts.keys() - set(quiet))
-        resolved = resolve(sifted.join(keys, same_key, "left_semi").union(busy), rows)
-        untouched = sifted.join(keys, same_key, "left_anti")
-        self.replace_partitions(table, counts, table.laid_out(table.conform(resolved), untouched))
-        return sorted(counts)
+        sieve = Sieve(rows, table.key, table.partition, self.partitions(table))
+        if sieve.partitions:
+            read = partial(self.read, table)
+            resolved = table.conform(resolve(sieve.concerned(read), rows))
+            merged = table.laid_out(resolved, in_place=sieve.unconcerned(read))
+            self.replace_partitions(table, sieve.partitions, merged)
+        return sieve.partitions
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, one per key, or replace the stored ones that have their keys."""
@@ -249,13 +238,6 @@ class Warehouse:
         return version
 
 
-def _quietest(counts: Mapping[int, int]) -> list[int]:
-    """As many partitions as together have at most ``MAX_BROADCAST_KEYS`` incoming rows."""
-    ascending = sorted(counts, key=counts.get)
-    so_far = accumulate(map(counts.get, ascending))
-    return [partition for partition, rows in zip(ascending, so_far) if rows <= MAX_BROADCAST_KEYS]
-
-
 def _combined(base: dict, mine: dict, latest: dict) -> dict:
     """The latest entries with a transaction's changes, which nobody else may have touched."""
     changed = {name: value for name, value in mine.items() if value != base.get(name)}

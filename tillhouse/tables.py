@@ -49,10 +49,6 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
-    def count_by_partition(self, rows: DataFrame) -> dict[int, int]:
-        """How many of ``rows`` fall into each partition."""
-        return dict(rows.groupBy(F.expr(self.partition)).count().collect())
-
     def laid_out(self, rows: DataFrame, in_place: DataFrame | None = None) -> DataFrame:
         """Rows arranged for writing, along with stored ones that are ``in_place`` already.
 
