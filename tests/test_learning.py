@@ -164,6 +164,14 @@ def test_the_forecast_never_sees_later_sales(spark):
     assert rows_of(predicted) == [(1, pytest.approx(104, rel=0.05)), (2, -5)]
 
 
+def test_the_forecast_expects_more_in_a_week_with_a_planned_markdown(spark):
+    sales = [sale(2, 1, friday(week), 1500 if week % 2 else 1000) for week in range(100)]
+    features = [feature(2, friday(week), markdown3=week % 2) for week in range(100)]
+    predicted = backtest(RawStar(raw_tables(spark, sales + UNUSABLE, features)), friday(97))
+    found = dict(rows_of(predicted, "actual_sales", "predicted_sales"))
+    assert found == pytest.approx({1000: 1000, 1500: 1500}, rel=0.03)
+
+
 def test_most_store_types_are_predicted_right(spark, data_sets):
     found = queries.store_type_prediction(spark, str(data_sets / "sf0.01")).collect()
     hits = [row.known_type == row.predicted_type for row in found if row.known_type]

@@ -1,8 +1,9 @@
 """Forecast each store and department's weekly sales.
 
-Log sales are a series' recent level plus seasonal effects, which are learned across series:
-how each department answers to holidays and months, and each store to months. Every effect is a
-mean of what the ones before it leave unexplained, so training is a chain of aggregations.
+Log sales are a series' recent level plus effects that are learned across series: how each
+department answers to holidays and months, each store to months, and the chain to each mix of
+markdowns, which are planned ahead. Every effect is a mean of what the ones before it leave
+unexplained, so training is a chain of aggregations.
 """
 
 from dataclasses import dataclass
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import attach
 from tillhouse.reports.star import ROW_KEY, Star
 from tillhouse.sources.scratch import materialize
-from tillhouse.tables import PAIR_KEY
+from tillhouse.tables import MARKDOWNS, PAIR_KEY
 
 BASELINE_WEEKS = 13
 
-_EFFECTS = (("dept_id", "is_holiday"), ("store_id", "month"), ("dept_id", "month"))
+_EFFECTS = (("dept_id", "is_holiday"), ("markdowns",), ("store_id", "month"), ("dept_id", "month"))
 # An effect is drawn towards zero as if so many more weeks had shown none.
 _PRIOR_WEEKS = 2
 # A week counts half as much towards the level as one that is this many weeks younger.
@@ -29,14 +30,14 @@ _FARTHEST = 0.9
 
 @dataclass(frozen=True)
 class SalesModel:
-    """Each series' ``levels``, and a table for each of the seasonal ``effects``."""
+    """Each series' ``levels``, and a table for each of the ``effects``."""
 
     levels: DataFrame
     effects: dict[tuple[str, ...], DataFrame]
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "SalesModel":
-        """Train on rows of store_id, dept_id, store_date, is_holiday and non-null weekly_sales."""
+        """Train on rows of ``observed_weeks``."""
         cells, effects = materialize(_cells(sales)), {}
         for keys in _EFFECTS:
             effect = F.expr(f"sum(weeks * rest) / (sum(weeks) + {_PRIOR_WEEKS}) AS effect")
@@ -64,10 +65,18 @@ class SalesModel:
         return rows.withColumn("predicted_sales", prediction).drop("level", "month")
 
 
+def observed_weeks(star: Star) -> DataFrame:
+    """The facts with an amount, with is_holiday and a bit in ``markdowns`` for each that ran."""
+    sales = star.with_holiday(star.sales.where("weekly_sales IS NOT NULL"))
+    bits = " + ".join(f"IF({name} > 0, {1 << bit}, 0)" for bit, name in enumerate(MARKDOWNS))
+    return star.with_factors(sales, MARKDOWNS).selectExpr(
+        *ROW_KEY, "is_holiday", f"{bits} AS markdowns", "weekly_sales"
+    )
+
+
 def backtest(star: Star, trained_until: date) -> DataFrame:
     """Train on the weeks up to a date, and set predictions beside the actual sales after it."""
-    sales = star.with_holiday(star.sales.where("weekly_sales IS NOT NULL"))
-    sales = materialize(sales.select(*ROW_KEY, "is_holiday", "weekly_sales"))
+    sales = materialize(observed_weeks(star))
     is_past = F.col("store_date") <= F.lit(trained_until.isoformat()).cast("date")
     later = sales.where(~is_past).withColumnRenamed("weekly_sales", "actual_sales")
     predicted = SalesModel.fit(sales.where(is_past)).predict(later)
@@ -75,7 +84,7 @@ def backtest(star: Star, trained_until: date) -> DataFrame:
 
 
 def _cells(sales: DataFrame) -> DataFrame:
-    """Each series summed up by month and holiday: 24 rows at most, which is all training needs."""
+    """Each series summed up by month, holiday and markdowns. The calendar bounds its window."""
     newest_first = Window.partitionBy(*PAIR_KEY).orderBy(F.desc("store_date"))
     whole_series = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     weeks = sales.withColumn("log_sales", F.ln("weekly_sales")).withColumns(
@@ -88,7 +97,7 @@ def _cells(sales: DataFrame) -> DataFrame:
         f"nvl2(log_sales, {clipped}, NULL) AS rest",
         f"nvl2(log_sales, pow(0.5, age / {_HALF_LIFE}), NULL) AS recency",
     )
-    return weighted.groupBy(*PAIR_KEY, "month", "is_holiday").agg(
+    return weighted.groupBy(*PAIR_KEY, "month", "is_holiday", "markdowns").agg(
         F.max("mean").alias("mean"),
         F.count("rest").alias("weeks"),
         F.avg("rest").alias("rest"),

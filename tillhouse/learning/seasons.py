@@ -64,10 +64,8 @@ def season_clusters(star: Star, clusters: int = 4, sample_size: int = 4096) -> D
             centres = means
         else:
             cluster_id = F.array_position(F.lit(numbers), F.col("nearest")).cast("int")
-            distance = F.element_at(_distances(means), cluster_id)
-            return assigned.select(
-                "store_id", cluster_id.alias("cluster_id"), distance.alias("distance")
-            )
+            distance = F.array_min("distances").alias("distance")
+            return assigned.select("store_id", cluster_id.alias("cluster_id"), distance)
 
 
 def _distances(centres: Sequence[Sequence[float]]) -> Column:
