@@ -8,7 +8,7 @@ import pytest
 
 from tests.feeds import arrow_table, friday, night, sale, write_tables
 from tillhouse.cli import main
-from tillhouse.tables import BUILD_RUNS, CORRECTIONS, SALES_RAW
+from tillhouse.tables import BUILD_RUNS, CORRECTIONS, FEATURES_RAW, SALES_RAW, STORES_RAW
 
 NIGHTS = {
     "2030-01-01": {
@@ -49,6 +49,16 @@ def test_reports_take_filters_and_a_past_time(ask):
     assert ask("total_sales", "report", "kpis", "--as-of", "2030-01-01T12:00") == [150]
 
 
+def test_the_forecast_runs_on_an_adopted_and_built_warehouse(spark, ask, tmp_path):
+    sales = [sale(2, 1, friday(week), 100) for week in range(3)]
+    folder = write_tables(tmp_path, [(SALES_RAW, sales), (FEATURES_RAW, []), (STORES_RAW, [])])
+    for _ in range(2):
+        main(["adopt", f"{tmp_path}/warehouse", folder], spark)
+    assert ask("raw_rows", "check", "reconciliation", root=tmp_path) == [3]
+    assert ask("failed_tests", "build", root=tmp_path) == [0] * 6
+    assert ask("predicted_sales", "forecast", str(friday(1)), root=tmp_path) == [100]
+
+
 def test_sql_sees_what_the_nightly_flow_published(ask):
     assert ask("value", "sql", "SELECT * FROM dashboard_panels WHERE panel = 'store'") == [7, 170]
     assert ask("total_sales", "sql", "SELECT * FROM monthly_summary") == [7, 170]
@@ -58,6 +68,7 @@ def test_sql_sees_what_the_nightly_flow_published(ask):
 
 def test_versions_can_be_listed_and_explained(ask):
     assert ask("weekly_sales", "history", "1", "1") == ["$100.00", "$120.00"]
+    assert ask("historical_fact_text", "counts") == ["1"]
     assert ask("sales_delta", "versions", "restatements") == [20]
     assert ask("change_type", "preview") == []
 

@@ -15,13 +15,13 @@ from tillhouse.quality import raw_values
 from tillhouse.reports.dashboard import refresh_dashboard
 from tillhouse.reports.filters import Filters
 from tillhouse.reports.star import StoredStar
-from tillhouse.reports.versions import pair_history
+from tillhouse.reports.versions import pair_history, version_counts
 from tillhouse.session import get_session
 from tillhouse.sources.facts import current_versions
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import RawTables, check_feeds
 from tillhouse.sources.warehouse import Snapshot, Warehouse
-from tillhouse.tables import CORRECTIONS, FACT
+from tillhouse.tables import CORRECTIONS, FACT, STORE_DIM
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -107,6 +107,12 @@ def _forecast(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return backtest(_star(warehouse, args), args.trained_until)
 
 
+def _counts(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Count the store dimension's rows, and the fact's current and closed versions."""
+    snapshot = _existing(warehouse)
+    return version_counts(snapshot.read(STORE_DIM), snapshot.read(FACT))
+
+
 def _versions(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Report on all versions of the fact, current and closed."""
     return catalog.VERSION_REPORTS[args.name](_existing(warehouse).read(FACT))
@@ -186,6 +192,7 @@ def _parser() -> ArgumentParser:
     command(_check, _one_of(catalog.CHECKS), _input, _result)
     command(_report, _one_of(catalog.REPORTS), _filters, _result)
     command(_forecast, _filters, _result).add_argument("trained_until", type=date.fromisoformat)
+    command(_counts, _result)
     command(_versions, _one_of(catalog.VERSION_REPORTS), _result)
 
     history = command(_history, _result)
