@@ -37,6 +37,8 @@ def test_headline_figures_skip_missing_amounts_but_count_their_stores(small):
 
 def test_a_date_flagged_by_any_row_is_a_holiday_for_all_and_counts_once(small):
     assert rows_of(sales.by_holiday(small)) == [("Holiday", 700), ("Non-Holiday", 500)]
+    of_one_store = replace(small, filters=Filters(store_id=3))
+    assert rows_of(sales.by_holiday(of_one_store)) == [("Holiday", -300)]
 
 
 def test_unlisted_stores_drop_out_by_type_and_a_type_without_amounts_totals_zero(small):

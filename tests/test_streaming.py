@@ -88,6 +88,17 @@ def test_alerts_reach_back_over_batches_and_restarts(warehouse, tmp_path):
     assert raised == [(110, 122), (122, None), (None, 0)]
 
 
+def test_a_job_with_an_interval_keeps_running(warehouse, tmp_path):
+    deliver(tmp_path, SALES_RAW, 0, [sale(2, 1, friday(0), 5)])
+    query = sales.LATEST_SALES_JOB.start(warehouse, str(tmp_path), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert rows_of(warehouse.read(sales.LATEST_SALES), "weekly_sales") == [(5,)]
+
+
 def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_rows(warehouse, tmp_path):
     with warehouse.transaction() as tx:
         tx.marks["latest_sales_batch"] = 5

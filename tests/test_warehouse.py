@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -128,6 +129,12 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_block(spark):
     assert not local(scratch.location).exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        Scratch(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     folder = Folder(spark, str(tmp_path))

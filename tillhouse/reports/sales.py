@@ -88,5 +88,5 @@ def _ranking(star: Star, key: str) -> DataFrame:
 
 
 def _labelled_dates(star: Star) -> DataFrame:
-    dates = star.with_holiday(_totals(star, "store_date"))
+    dates = star.sales_by_date()
     return dates.select("store_date", holiday_label().alias("holiday_label"), "total_sales")

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total_sales
 from tillhouse.functions.parsing import real_number
 from tillhouse.models import fact, staging
 from tillhouse.models.dimensions import STORE_ATTRIBUTES
@@ -67,6 +68,10 @@ class Star(ABC):
         """Add store_type and store_size, null for unlisted stores, to rows that have a store_id."""
         return attach(rows, self.stores, ["store_id"])
 
+    def sales_by_date(self) -> DataFrame:
+        """The total_sales of each store_date that has facts, with is_holiday."""
+        return self.with_holiday(self.sales.groupBy("store_date").agg(total_sales()))
+
     @abstractmethod
     def with_factors(self, rows: DataFrame, factors: Sequence[str]) -> DataFrame:
         """Add some factors, as numbers, to rows of ``sales`` that still have all columns."""
@@ -152,6 +157,16 @@ class RawStar(Star):
         trading = staging.read_sales(self.raw.sales).select("store_id").distinct()
         return attach(self.stores, trading, ["store_id"], "left_semi")
 
+    def sales_by_date(self) -> DataFrame:
+        if self.filters != Filters():
+            return super().sales_by_date()
+        # Totals and flags come from the same rows, so one pass gives both.
+        amounts = F.when(staging.has_key(ROW_KEY), F.coalesce("weekly_sales", F.lit(0)))
+        dates = self._staged.groupBy("store_date").agg(
+            F.sum(amounts).alias("total_sales"), F.bool_or("is_holiday").alias("is_holiday")
+        )
+        return dates.where("total_sales IS NOT NULL")
+
     def factor_feed(self, factors: Sequence[str]) -> DataFrame:
         """Some factors, as numbers, for every store and week in the feed, with or without sales."""
         texts = _dated(staging.weekly_factors(staging.stage_features(self.raw.features)))
