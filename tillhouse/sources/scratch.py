@@ -47,7 +47,7 @@ def _shared_location(spark: SparkSession) -> str:
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if location:
         return location
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    # A local session is one process, so it shares its temporary folder with all its tasks.
+    return f"file://{tempfile.gettempdir()}"
