@@ -8,6 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._uri = spark._jvm.java.net.URI
         path = self._hadoop_path(location)
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(path)
@@ -20,6 +21,12 @@ class Folder:
         """The entries of a subfolder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
 
+    def describe(self, url: str) -> tuple[str, int]:
+        """The name within this folder of the file at a URL, and its time in milliseconds."""
+        status = self._files.getFileStatus(self._hadoop_path(self._uri(url)))
+        name = self._files.makeQualified(status.getPath()).toString()[len(self.location) + 1 :]
+        return name, status.getModificationTime()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
