@@ -6,8 +6,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.warehouse import Warehouse
+
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a statement over the Parquet tables in a folder."""
@@ -34,6 +37,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_written(warehouse: Warehouse) -> dict[str, int]:
+    """How many rows the last commit wrote to each table."""
+    now = warehouse.snapshot()
+    before, root = warehouse.snapshot(now.version - 1), warehouse.location.removeprefix("file:")
+    added = {name: {*now.folders_of(name)} - {*before.folders_of(name)} for name in now.folders}
+    return {
+        name: sum(ds.dataset(Path(root, folder)).count_rows() for folder in folders)
+        for name, folders in added.items()
+        if folders
+    }
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.models.runs import Runs
 from tillhouse.sources.raw import RawTables
-from tillhouse.tables import FEATURES_RAW, FEED_FACTORS, SALES_RAW, STORES_RAW, Table
+from tillhouse.tables import BUILD_RUNS, FEATURES_RAW, FEED_FACTORS, SALES_RAW, STORES_RAW, Table
 
 _TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
@@ -52,6 +53,10 @@ def raw_tables(spark: SparkSession, sales=(), features=(), stores=()) -> RawTabl
     return RawTables(lambda table: frame(spark, table, rows[table.name]))
 
 
+def runs_at(spark: SparkSession, times: Iterable[datetime]) -> Runs:
+    return Runs.from_table(frame(spark, BUILD_RUNS, enumerate(times)))
+
+
 def write_tables(folder: Path, tables: Iterable[tuple[Table, Sequence[tuple]]]) -> str:
     folder.mkdir(exist_ok=True)
     for table, rows in tables:

@@ -110,9 +110,11 @@ def test_a_wrong_location_is_an_error(ask, tmp_path):
         ask("model", "build", root=tmp_path)
 
 
-def test_superseded_folders_are_printed(spark, chain, capsys):
+def test_compaction_supersedes_folders_and_changes_no_report(spark, chain, capsys, ask):
+    main(["compact", f"{chain}/warehouse"], spark)
     main(["superseded", f"{chain}/warehouse", "--keep", "1"], spark)
     assert f"{chain}/warehouse/fact_table/" in capsys.readouterr().out
+    assert ask("total_sales", "report", "kpis") == [177]
 
 
 @pytest.mark.parametrize("command", ["report", "check", "versions", "stream"])

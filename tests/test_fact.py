@@ -5,10 +5,11 @@ from hashlib import md5
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
-from tests.feeds import feature, friday, night, raw_tables, sale
+from tests.compare import assert_same_rows, rows_of, rows_written
+from tests.feeds import feature, friday, night, raw_tables, runs_at, sale
 from tillhouse.models import fact
-from tillhouse.models.history import Runs, fact_history
+from tillhouse.models.history import fact_history
+from tillhouse.models.runs import Runs
 from tillhouse.operators import sieve
 from tillhouse.plans import merge, summary
 from tillhouse.quality.versions import version_audit
@@ -125,8 +126,9 @@ def test_a_backfill_equals_the_merges_and_can_be_continued(spark, odd_folder, mo
     merged, backfilled = Warehouse.temporary(spark), Warehouse.temporary(spark)
     for time in times:
         merge.merge_fact(merged, raw.as_of(time), time)
-    assert_same_rows(fact_history(raw.sales, raw.features, Runs.at(times)), merged.read(FACT))
-    merge.backfill_fact(backfilled, raw, Runs.at(times[:-1]))
+    derived = fact_history(raw.sales, raw.features, runs_at(spark, times))
+    assert_same_rows(derived, merged.read(FACT))
+    merge.backfill_fact(backfilled, raw, runs_at(spark, times[:-1]))
     merge.merge_fact(backfilled, raw.as_of(times[-1]), times[-1])
     assert_same_rows(backfilled.read(FACT), merged.read(FACT))
     assert set(rows_of(version_audit(merged.read(FACT)), *FAULTS)) == {(0, 0, 0, 0)}
@@ -137,7 +139,7 @@ def test_factors_that_hash_alike_open_no_version_but_show_in_the_next(spark):
     revisions = {2: "", 4: "9", 4.5: "8"}
     features = [feature(7, JANUARY, loaded=night(day), cpi=cpi) for day, cpi in revisions.items()]
     raw = raw_tables(spark, sales, features)
-    history = fact_history(raw.sales, raw.features, Runs.at(map(night, (1, 2, 3, 5))))
+    history = fact_history(raw.sales, raw.features, runs_at(spark, map(night, (1, 2, 3, 5))))
     assert spans(history) == [(1, 10, 1, 3), (1, 11, 3, 5), (1, 11, 5, None)]
     assert [cpi for _, cpi in rows_of(history, "vrsn_start_date", "cpi")] == [None, "", "8"]
 
@@ -156,3 +158,49 @@ def test_the_monthly_summary_follows_the_merges(spark, warehouse):
         (7, "2010-03", 1, 1, 50, 1),
         (8, "2010-01", 1, 1, 5, 1),
     ]
+
+
+def test_one_restated_row_writes_only_its_versions_and_its_summary_row(spark, warehouse):
+    sales = [sale(store, department, JANUARY, 10) for store in (7, 8) for department in range(50)]
+    merge.merge_fact(warehouse, raw_tables(spark, sales), night(1))
+    summary.follow_fact(warehouse)
+    restated = sale(7, 3, JANUARY, 17, loaded=night(2))
+    merge.merge_fact(warehouse, raw_tables(spark, [*sales, restated]), night(2))
+    written = {"fact_table": 2, "fact_table_replaced": 1, "fact_quarantine": 0}
+    assert rows_written(warehouse) == written
+    summary.follow_fact(warehouse)
+    assert rows_written(warehouse) == {"monthly_summary": 1, "monthly_summary_replaced": 1}
+    assert rows_of(warehouse.read(summary.MONTHLY_SUMMARY), "total_sales") == [(500,), (507,)]
+    merged = warehouse.read(FACT)
+    with warehouse.transaction() as tx:
+        assert tx.compact(FACT) == [201001]
+    assert_same_rows(warehouse.read(FACT), merged)
+
+
+def test_the_monthly_summary_catches_up_after_several_merges_and_a_backfill(spark, warehouse):
+    def totals() -> list[tuple]:
+        summary.follow_fact(warehouse)
+        return rows_of(warehouse.read(summary.MONTHLY_SUMMARY), "fact_rows", "total_sales")
+
+    for day in (1, 2, 3):
+        merge.merge_fact(warehouse, raw_tables(spark, [sale(7, 1, JANUARY, day)]), night(day))
+        assert day == 2 or totals() == [(1, day)]
+    corrected = raw_tables(spark, [sale(7, 1, MARCH, 17)])
+    merge.backfill_fact(warehouse, corrected, runs_at(spark, [night(3)]))
+    assert totals() == [(1, 17)]
+
+
+def test_the_audit_finds_a_row_that_was_stored_twice(spark, warehouse):
+    merge.merge_fact(warehouse, raw_tables(spark, [sale(7, 1, JANUARY, 10)]), night(1))
+    with warehouse.transaction() as tx:
+        tx.append(FACT, tx.read(FACT))
+    assert rows_of(version_audit(warehouse.read(FACT)), *FAULTS) == [(1, 1, 1, 0)]
+
+
+def test_a_backfill_takes_any_number_of_runs(spark):
+    start = int(night(0).timestamp())
+    seconds = spark.range(start + 1, start + 200_000).select(F.timestamp_seconds("id"))
+    sales = [sale(7, 1, JANUARY, day, loaded=night(day)) for day in (1, 2, 3)]
+    raw = raw_tables(spark, sales)
+    history = fact_history(raw.sales, raw.features, Runs.from_table(seconds.toDF("run_ts")))
+    assert spans(history) == [(1, 1, 1, 2), (1, 2, 2, None)]

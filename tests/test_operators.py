@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ranking import running_totals, top_per_key
-from tillhouse.operators.timeline import as_of_join, with_cutoff_index
+from tillhouse.operators.timeline import as_of_join, next_cutoffs
 from tillhouse.session import run_together
 
 
@@ -56,12 +56,13 @@ def test_as_of_join_looks_back_per_column_and_never_ahead(spark):
     ]
 
 
-@pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 11])
-def test_the_cutoff_index_is_a_binary_search(spark, count):
-    cutoffs = [3 * number for number in range(count)]
-    values = spark.range(-2, 36).selectExpr("nullif(id, -2) AS value")
-    found = dict(with_cutoff_index(values, F.col("value"), cutoffs, "index").collect())
-    assert found == {value: bisect_left(cutoffs, value) for value in range(-1, 36)} | {None: 0}
+@pytest.mark.parametrize("count", [0, 1, 11])
+def test_the_next_cutoff_is_that_of_a_binary_search(spark, configure, count):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    cutoffs, values = range(0, 3 * count, 3), spark.range(-1, 36)
+    found = rows_of(next_cutoffs(values.union(values), spark.range(0, 3 * count, 3)))
+    places = {value: bisect_left(cutoffs, value) for value in range(-1, 36)}
+    assert found == [(value, cutoffs[place]) for value, place in places.items() if place < count]
 
 
 def test_steps_run_together_all_end_before_an_error_is_raised(spark):

@@ -5,13 +5,15 @@ from dataclasses import replace
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.feeds import feature, friday, listing, night, raw_tables, sale
+from tests.feeds import feature, frame, friday, listing, night, raw_tables, sale
 from tillhouse.plans.build import build
-from tillhouse.reports import dashboard, dataset, factors, kpis, sales, sql
+from tillhouse.plans.dimensions import upsert_store_dim
+from tillhouse.reports import dashboard, dataset, factors, kpis, sales, sql, versions
 from tillhouse.reports.filters import Filters
 from tillhouse.reports.star import RawStar, StoredStar
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import DASHBOARD_REQUESTS
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +91,36 @@ def test_all_panels_agree_after_a_purge_took_a_date_away(spark, warehouse):
 
 def test_filters_that_match_nothing_give_no_panels(stored):
     assert dashboard.panels(replace(stored, filters=Filters(store_id=404))).isEmpty()
+
+
+def test_a_fact_takes_the_attributes_of_its_own_store_and_department(spark, warehouse):
+    sold = [sale(2, 1, friday(0), 10), sale(2, 2, friday(0), 5), sale(2, 2, friday(1), 1, "TRUE")]
+    build(warehouse, raw_tables(spark, sold, stores=[listing(2, "A", 100)]), night(1))
+    upsert_store_dim(warehouse, raw_tables(spark, sold[:1], stores=[listing(2, "B", 7)]), night(2))
+    shown = "panel IN ('total', 'stores', 'type')"
+    of_all = [("stores", None, 1), ("total", None, 16), ("type", "A", 6), ("type", "B", 10)]
+    of_some = [("stores", None, 1), ("total", None, 5), ("type", "A", 5)]
+    for filters, expected in ((Filters(), of_all), (Filters(2, None, False, 100), of_some)):
+        panels = dashboard.refresh_dashboard(warehouse, filters).where(shown)
+        assert rows_of(panels, "panel", "key1", "value") == expected
+    by_type = sales.by_store_type(StoredStar(warehouse.snapshot()))
+    assert rows_of(by_type) == [("A", 6, 6 / 16), ("B", 10, 10 / 16)]
+
+    choices = [("All",) * 4, ("2.0", "All", "False", "100"), ("All",) * 4, ("nan", *["All"] * 3)]
+    requests = frame(spark, DASHBOARD_REQUESTS, [(n, *chosen) for n, chosen in enumerate(choices)])
+    served = dashboard.serve_selections(warehouse, requests).where(shown)
+    expected = [(0, *row) for row in of_all] + [(1, *row) for row in of_some]
+    assert rows_of(served, "selection_id", "panel", "key1", "value") == expected
+
+
+def test_a_purged_pair_still_counts_but_has_no_store_type(spark, warehouse):
+    sold = [sale(2, 1, friday(0), 10), sale(2, 2, friday(0), 5), sale(2, 1, friday(1), 3)]
+    for day, rows in enumerate((sold, sold[:1])):
+        build(warehouse, raw_tables(spark, rows, stores=[listing(2, "A", 100)]), night(day))
+    rows = dataset.dataset(StoredStar(warehouse.snapshot()))
+    assert rows_of(rows, "weekly_sales", "store_type") == [(5, None), (10, "A")]
+    assert rows_of(versions.fact_coverage(warehouse.snapshot())) == [
+        (2, 1, 20100101, 10, True, False, True, "A", 100),
+        (2, 1, 20100108, 3, False, None, True, "A", 100),
+        (2, 2, 20100101, 5, True, False, False, None, None),
+    ]

@@ -8,16 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
-from tests.feeds import arrow_table, friday, night, odd_rows, sale
+from tests.compare import assert_same_rows, rows_of, rows_written
+from tests.feeds import arrow_table, friday, listing, night, odd_rows, raw_tables, sale
+from tillhouse.catalog import STREAM_JOBS
 from tillhouse.models import dimensions, fact, staging
+from tillhouse.plans.build import build
 from tillhouse.plans.merge import fact_inputs
 from tillhouse.quality.versions import version_audit
 from tillhouse.sources.facts import closed_versions, current_versions
 from tillhouse.sources.raw import RawTables, input_location
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import alerts, gold, monitor, sales
-from tillhouse.tables import DATE_DIM, FACT, FACT_KEY, SALES_RAW, STORE_DIM
+from tillhouse.streaming.runner import StreamJob
+from tillhouse.tables import DATE_DIM, FACT, FACT_KEY, SALES_RAW, STORE_DIM, STORES_RAW
 
 
 def deliver(folder: Path, feed, number: int, rows: list[tuple]) -> None:
@@ -30,7 +33,7 @@ def stream_in_any_order(job, warehouse, folder: Path) -> None:
     for feed in job.feeds:
         for number in range(3):
             deliver(folder, feed, number, odd_rows(feed)[number::3])
-    job.catch_up(warehouse, str(folder), max_files=1)
+    replace(job, compact_every=2).catch_up(warehouse, str(folder), max_files=1)
     assert warehouse.snapshot().version == 3
 
 
@@ -129,3 +132,52 @@ def test_a_batch_counts_once_if_the_job_stops_before_or_after_its_commit(
     deliver(tmp_path, SALES_RAW, 1, [sale(1, "NA", None, "NA")])
     job.catch_up(warehouse, str(tmp_path))
     assert rows_of(warehouse.read(monitor.DAILY_LOADS)) == [(night(0).date(), 3, 1, 1, 1, 2)]
+
+
+def test_a_checkpoint_lost_after_the_first_batch_is_noticed(warehouse, tmp_path, monkeypatch):
+    deliver(tmp_path, SALES_RAW, 0, [sale(2, 1, friday(0), 5)])
+    sales.LATEST_SALES_JOB.catch_up(warehouse, str(tmp_path))
+    monkeypatch.setattr(StreamJob, "_checkpoint", lambda *_: str(tmp_path / "new checkpoint"))
+    deliver(tmp_path, SALES_RAW, 1, [sale(2, 2, friday(0), 5)])
+    with pytest.raises(StreamingQueryException, match="lost checkpoint"):
+        sales.LATEST_SALES_JOB.catch_up(warehouse, str(tmp_path))
+
+
+def test_gold_streams_refuse_tables_that_a_build_has_written(spark, warehouse, tmp_path):
+    jobs = (gold.DATE_DIM_JOB, gold.STORE_DIM_JOB, gold.FACT_VERSIONS_JOB)
+    for feed in {feed.name: feed for job in jobs for feed in job.feeds}.values():
+        deliver(tmp_path, feed, 0, odd_rows(feed)[:3])
+    gold.DATE_DIM_JOB.catch_up(warehouse, str(tmp_path))
+    build(warehouse, raw_tables(spark, [sale(2, 1, friday(0), 10, loaded=night(5))]), night(6))
+    deliver(tmp_path, SALES_RAW, 1, [sale(2, 1, friday(0), 99)])
+    for job in jobs:
+        with pytest.raises(StreamingQueryException, match="another job has written"):
+            job.catch_up(warehouse, str(tmp_path))
+    assert warehouse.snapshot().version == 2
+
+
+def test_a_load_split_over_two_batches_raises_no_alert(warehouse, tmp_path):
+    job = alerts.RESTATEMENT_ALERTS_JOB
+    deliver(tmp_path, SALES_RAW, 0, [sale(2, 1, friday(0), 100)])
+    with pytest.raises(ValueError, match="takes no max_files"):
+        job.catch_up(warehouse, str(tmp_path), max_files=1)
+    job.catch_up(warehouse, str(tmp_path))
+    deliver(tmp_path, SALES_RAW, 1, [sale(2, 1, friday(0), 500)])
+    with pytest.raises(StreamingQueryException, match="no later than its last report"):
+        job.catch_up(warehouse, str(tmp_path))
+    assert warehouse.read(alerts.RESTATEMENT_ALERTS).isEmpty()
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_batch_of_one_row_writes_a_handful(warehouse, tmp_path, name):
+    first = {
+        SALES_RAW.name: [sale(n, 1, friday(0), 5, file=f"{n}.csv") for n in range(200)],
+        STORES_RAW.name: [listing(n, "A", 10) for n in range(200)],
+    }
+    for feed in STREAM_JOBS[name].feeds:
+        deliver(tmp_path, feed, 0, first.get(feed.name, []))
+    STREAM_JOBS[name].catch_up(warehouse, str(tmp_path))
+    department = 2 if name == "store_dim" else 1
+    deliver(tmp_path, SALES_RAW, 1, [sale(7, department, friday(0), 50, "TRUE", loaded=night(0.5))])
+    STREAM_JOBS[name].catch_up(warehouse, str(tmp_path))
+    assert 0 < sum(rows_written(warehouse).values()) <= 7

@@ -1,12 +1,13 @@
 """Commits, merges and scratch space."""
 
+import tempfile
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import rows_of, rows_written
 from tests.feeds import frame
 from tillhouse.operators import sieve
 from tillhouse.sources.folder import Folder
@@ -74,30 +75,43 @@ def test_the_latest_of_many_commits_is_found(warehouse):
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 1, 100], ids=["shuffled", "mixed", "sifted"])
-def test_an_upsert_rewrites_only_its_partitions(spark, warehouse, monkeypatch, broadcast_keys):
+def test_an_upsert_rewrites_nothing(spark, warehouse, monkeypatch, broadcast_keys):
     monkeypatch.setattr(sieve, "MAX_BROADCAST_KEYS", broadcast_keys)
     warehouse.publish(ITEMS, items(spark, "old", 1, 2, 11, 12, 13, 21))
-    untouched = warehouse.snapshot().folders_of(ITEMS.name, [2])
     with warehouse.transaction() as tx:
         tx.upsert(ITEMS, items(spark, "new", 2, 12, 13, 14, 31))
     expected = dict.fromkeys([1, 11, 21], "old") | dict.fromkeys([2, 12, 13, 14, 31], "new")
     assert rows_of(warehouse.read(ITEMS)) == sorted(expected.items())
-    assert warehouse.snapshot().folders_of(ITEMS.name, [2]) == untouched
+    assert rows_written(warehouse) == {"items": 5, "items_replaced": 3}
 
 
-def test_a_merge_sifts_quiet_partitions_up_to_the_broadcast_limit(spark, warehouse, monkeypatch):
+def test_a_merge_is_offered_just_the_rows_of_its_keys(spark, warehouse, monkeypatch):
     monkeypatch.setattr(sieve, "MAX_BROADCAST_KEYS", 2)
-    table, offered = replace(ITEMS, partition="coalesce(id div 10, 0)"), []
+    table = replace(ITEMS, partition="coalesce(id div 10, 0)")
+    warehouse.publish(table, items(spark, "old", None, 1, 11, 12, 13))
+    with warehouse.transaction() as tx:
+        merged = tx.merge(table, items(spark, "new", None, 12, 12), lambda old, new: old.union(new))
+    assert rows_of(merged.replaced) == [(12, "old"), (None, "old")]
+    assert (merged.written.count(), warehouse.read(table).count()) == (5, 8)
 
-    def keep_both(stored, rows):
-        offered.extend(rows_of(stored, "id"))
-        return stored.union(rows)
 
-    warehouse.publish(table, items(spark, "old", None, 1, 11, 12, 13))
+def test_compaction_changes_no_row_and_merges_go_on_after_it(spark, warehouse):
+    warehouse.publish(ITEMS, items(spark, "first", 1, 2, 11))
+    with warehouse.transaction() as tx:
+        tx.upsert(ITEMS, items(spark, "second", 1, 3))
+        tx.upsert(ITEMS, items(spark, "third", 1))
+    before = warehouse.read(ITEMS)
+    for pieced in ([0], []):
+        with warehouse.transaction() as tx:
+            assert tx.compact(ITEMS) == pieced
+    assert warehouse.snapshot().version == 3
+    assert [len(tx.folders_of(name)) for name in ("items", "items_replaced")] == [2, 0]
+    expected = [(1, "third"), (2, "first"), (3, "second"), (11, "first")]
+    assert rows_of(before) == rows_of(warehouse.read(ITEMS)) == expected
     with warehouse.transaction() as tx:
-        assert tx.merge(table, items(spark, "new", None, 12, 12), keep_both) == [0, 1]
-    assert offered == [(11,), (12,), (13,), (None,)]
-    assert warehouse.read(table).count() == 8
+        tx.upsert(ITEMS, items(spark, "fourth", 1))
+    assert rows_of(warehouse.read(ITEMS)) == [(1, "fourth"), *expected[1:]]
+    assert rows_of(warehouse.publish(ITEMS, before)) == rows_of(warehouse.read(ITEMS)) == expected
 
 
 def test_appended_rows_can_be_read_alone_unless_the_table_was_rewritten(spark, warehouse):
@@ -121,16 +135,24 @@ def test_superseded_folders_are_listed_but_never_adopted_ones(spark, warehouse,
     assert (local(warehouse.location) / replaced).exists()
 
 
-def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_block(spark):
+@pytest.mark.parametrize("is_set", [True, False])
+def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_block(
+    spark, tmp_path, monkeypatch, is_set
+):
+    if is_set:
+        monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
+    before = spark.sparkContext.getCheckpointDir()
     with Scratch(spark) as scratch:
         assert rows_of(scratch.store(spark.range(2))) == [(0,), (1,)]
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or before or tempfile.gettempdir()
     assert local(scratch.location).parent == local(shared)
     assert not local(scratch.location).exists()
+    assert spark.sparkContext.getCheckpointDir() == before
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
         Scratch(SimpleNamespace(conf={}, sparkContext=context))
 

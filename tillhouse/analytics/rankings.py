@@ -46,7 +46,7 @@ def space_productivity(star: Star) -> DataFrame:
         .agg(F.count_distinct("store_date").alias("weeks"), total_sales())
     )
     stores = materialize(
-        star.with_store(totals)
+        star.with_listing(totals)
         .where("store_type IS NOT NULL AND store_size > 0")
         .select("store_id", "store_type", "store_size", "weeks", "total_sales")
         .withColumn("sales_per_square_foot", F.expr("total_sales / (double(weeks) * store_size)"))

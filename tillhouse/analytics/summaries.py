@@ -59,7 +59,7 @@ def sales_quantiles(star: Star) -> DataFrame:
     """Approximate ``PERCENTILES`` of weekly sales per year and store type."""
     fractions = [percentile / 100 for percentile in PERCENTILES]
     groups = (
-        star.with_store(_amounts_by_year(star))
+        star.with_details(_amounts_by_year(star))
         .where("store_type IS NOT NULL")
         .groupBy("year", "store_type")
         .agg(
@@ -80,10 +80,10 @@ def stratified_sample(star: Star, size: int = 1000, seed: int = 0) -> DataFrame:
     """
     stratum = ("year", "store_type")
     sales = _amounts_by_year(star)
-    stores = star.with_store(sales.groupBy("store_id", "year").count())
+    stores = star.with_store(sales.groupBy(*star.store_key, "year").count())
     weight = F.sum("count") / F.least(F.sum("count"), F.lit(size))
     weights = stores.groupBy(*stratum).agg(weight.alias("weight"))
-    lots = star.with_store(sales).withColumn("lot", F.xxhash64(F.lit(seed), *ROW_KEY))
+    lots = star.with_details(sales).withColumn("lot", F.xxhash64(F.lit(seed), *ROW_KEY))
     drawn = star.with_factors(top_per_key(lots, stratum, ("lot", *ROW_KEY), size), OUTSIDE_FACTORS)
     return attach(drawn, weights, stratum, match_nulls=True).select(
         *ROW_KEY, *stratum, "weekly_sales", *OUTSIDE_FACTORS, "weight"

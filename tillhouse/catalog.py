@@ -45,6 +45,7 @@ TABLES = (
     summaries.MONTHLY_SKETCHES,
     kpis.KPI_CUBE,
     dashboard.DASHBOARD_PANELS,
+    dashboard.SELECTION_PANELS,
     LATEST_SALES,
     WEEKLY_TOTALS,
     DAILY_LOADS,

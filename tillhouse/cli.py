@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
 from tillhouse.learning.forecast import backtest
-from tillhouse.models.history import Runs
+from tillhouse.models.runs import Runs
 from tillhouse.plans import build, ingest, merge, summary
 from tillhouse.plans.corrections import UNAPPLIED_CORRECTIONS, apply_ledger
 from tillhouse.quality import raw_values
-from tillhouse.reports.dashboard import refresh_dashboard
+from tillhouse.reports.dashboard import refresh_dashboard, serve_selections
 from tillhouse.reports.filters import Filters
 from tillhouse.reports.star import StoredStar
 from tillhouse.reports.versions import pair_history, version_counts
@@ -21,7 +21,7 @@ from tillhouse.sources.facts import current_versions
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import RawTables, check_feeds
 from tillhouse.sources.warehouse import Snapshot, Warehouse
-from tillhouse.tables import CORRECTIONS, FACT, STORE_DIM
+from tillhouse.tables import CORRECTIONS, DASHBOARD_REQUESTS, FACT, STORE_DIM
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -135,6 +135,21 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     job.start(warehouse, args.folder, args.interval, args.max_files).awaitTermination()
 
 
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Fold the small folders that merges have added into their partitions. No row changes."""
+    for table in filter(_existing(warehouse).has, catalog.TABLES):
+        with warehouse.transaction() as tx:
+            if partitions := tx.compact(table):
+                print(f"{table.name}: {len(partitions)} partitions")
+
+
+def _selections(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Publish the dashboard's panels for every selection in a table of sidebar requests."""
+    _existing(warehouse)
+    requests = DASHBOARD_REQUESTS.conform(warehouse.spark.read.parquet(args.requests))
+    return serve_selections(warehouse, requests)
+
+
 def _superseded(warehouse: Warehouse, args: Namespace) -> None:
     """List the data folders that the latest commits no longer use. Nothing is deleted."""
     for location in warehouse.superseded_folders(args.keep):
@@ -209,6 +224,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="such as '5 minutes' (default: catch up and stop)")
     stream.add_argument("--max-files", type=int, help="the most files per feed and batch")
 
+    command(_selections, _result).add_argument("requests", help="a Parquet table of requests")
+    command(_compact)
     command(_superseded).add_argument(
         "--keep", type=int, default=10, help="commits that must stay readable (default: 10)"
     )

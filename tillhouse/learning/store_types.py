@@ -49,7 +49,7 @@ def _features(star: Star) -> DataFrame:
         F.expr(f"bigint(round({_UNIT} * coalesce(avg(level), 0))) AS level"),
     )
     known_type = F.when(F.col("store_type").isin(*TYPES), F.col("store_type"))
-    return star.with_store(stores).select("store_id", known_type.alias("known_type"), *_FEATURES)
+    return star.with_listing(stores).select("store_id", known_type.alias("known_type"), *_FEATURES)
 
 
 def _score(kind: str) -> Column:

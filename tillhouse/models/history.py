@@ -5,81 +5,43 @@ given the first run that sees it. That turns a week's sales, and its store's fac
 of runs during which they stand, and each overlap of two such spans is a version.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, from_micros, to_micros
+from tillhouse.functions.dates import date_key
 from tillhouse.functions.hashing import row_text
 from tillhouse.models import staging
 from tillhouse.models.fact import as_versions
+from tillhouse.models.runs import BEFORE_ALL, NEVER, Runs, time_of
 from tillhouse.operators.joins import attach
-from tillhouse.operators.timeline import with_cutoff_index
 from tillhouse.tables import FACT, FACTOR_KEY, FACTORS, SALES_KEY
 
-# Run times travel inside the query plan. This allows for a run every hour over ten years.
-MAX_RUNS = 100_000
-
-
-@dataclass(frozen=True)
-class Runs:
-    """Distinct run times in ascending order; a run sees the rows loaded up to its time.
-
-    With ``last_sees_all`` the last run also sees later rows, like a build that is run today.
-    """
-
-    times: tuple[datetime, ...]
-    last_sees_all: bool = False
-
-    @classmethod
-    def at(cls, times: Iterable[datetime], last_sees_all: bool = False) -> "Runs":
-        return cls(tuple(sorted(set(times))), last_sees_all)
-
-    @classmethod
-    def from_table(cls, runs: DataFrame) -> "Runs":
-        """The runs in a table's ``run_ts`` column."""
-        micros = runs.select(F.unix_micros("run_ts").alias("at")).distinct().dropna()
-        times = micros.orderBy("at").take(MAX_RUNS + 1)
-        if len(times) > MAX_RUNS:
-            raise ValueError(f"backfill at most {MAX_RUNS} runs, and merge the later ones")
-        return cls.at(from_micros(row.at) for row in times)
-
-    def with_first_run(self, rows: DataFrame, timestamp: str) -> DataFrame:
-        """Add ``run``: the number, from 0, of the first run that sees a row's timestamp.
-
-        It is the number of runs if none does.
-        """
-        cutoffs = [to_micros(time) for time in self.times[: -1 if self.last_sees_all else None]]
-        return with_cutoff_index(rows, F.unix_micros(timestamp), cutoffs, "run")
-
-    def time_of(self, run: Column | str) -> Column:
-        """The time of a run, by its number; null beyond the last."""
-        micros = ", ".join(f"{to_micros(time)}L" for time in self.times)
-        return F.timestamp_micros(F.get(F.expr(f"CAST(array({micros}) AS array<bigint>)"), run))
+# A store's departments meet its factors in ranges of ids, so no store and week is a hot key.
+_DEPARTMENT_RANGE = "dept_id div 256"
 
 
 def fact_history(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
     """All versions, as merging at each of the runs would have left them."""
-    return FACT.conform(stamped(version_spans(raw_sales, raw_features, runs), runs))
+    return FACT.conform(stamped(version_spans(raw_sales, raw_features, runs)))
 
 
 def restated_history(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
     """The ``fact_history`` of only the keys that have had more than one version."""
     spans = version_spans(raw_sales, raw_features, runs)
-    return FACT.conform(stamped(spans.where("NOT (is_first AND is_current)"), runs))
+    return FACT.conform(stamped(spans.where("NOT (is_first AND is_current)")))
 
 
 def version_spans(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
-    """Each version's key and measures, and the numbers of the runs that open and close it."""
+    """Each version's key and measures, and the runs that open and close it."""
     overlap = "sales_from < factors_until AND factors_from < sales_until"
     opens_version = "sales_from >= factors_from OR factors_changed"
+    ranges = staging.sales_pairs(raw_sales).selectExpr("store_id", f"{_DEPARTMENT_RANGE} AS ids")
     versions = attach(
-        _sales_spans(raw_sales, runs),
-        _factor_spans(raw_features, runs),
-        FACTOR_KEY,
+        _sales_spans(raw_sales, runs).withColumn("ids", F.expr(_DEPARTMENT_RANGE)),
+        attach(_factor_spans(raw_features, runs), ranges.distinct(), ["store_id"], "inner"),
+        (*FACTOR_KEY, "ids"),
         where=F.expr(f"{overlap} AND ({opens_version})"),
     )
     start = F.greatest("sales_from", "factors_from")
@@ -90,14 +52,14 @@ def version_spans(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) ->
             "opened_by": start,
             "closed_by": end,
             "is_first": F.col("is_first") & (start == F.col("sales_from")),
-            "is_current": end == len(runs.times),
+            "is_current": end == NEVER,
         }
     )
 
 
-def stamped(spans: DataFrame, runs: Runs) -> DataFrame:
+def stamped(spans: DataFrame) -> DataFrame:
     """Turn ``version_spans`` into rows of the fact table."""
-    return as_versions(spans, runs.time_of("opened_by"), runs.time_of("closed_by"))
+    return as_versions(spans, time_of("opened_by"), time_of("closed_by"))
 
 
 def _sales_spans(raw_sales: DataFrame, runs: Runs) -> DataFrame:
@@ -119,7 +81,7 @@ def _sales_spans(raw_sales: DataFrame, runs: Runs) -> DataFrame:
             "weekly_sales",
             "is_first",
             F.col("run").alias("sales_from"),
-            F.lead("run", default=len(runs.times)).over(timeline).alias("sales_until"),
+            F.lead("run", default=NEVER).over(timeline).alias("sales_until"),
         )
     )
 
@@ -142,15 +104,15 @@ def _factor_spans(raw_features: DataFrame, runs: Runs) -> DataFrame:
     )
     standing = arrivals.where("NOT overruled").withColumns(
         {
-            "next_run": F.lead("run", default=len(runs.times)).over(timeline),
+            "next_run": F.lead("run", default=NEVER).over(timeline),
             "next_change": F.expr("lead(IF(changed, run, NULL)) IGNORE NULLS").over(timeline),
             "factors": F.struct(*FACTORS),
         }
     )
-    waiting = F.expr("explode(IF(is_first AND run > 0, array(true, false), array(false)))")
+    waiting = F.expr("explode(IF(is_first, array(true, false), array(false)))")
     spans = standing.withColumn("waiting", waiting).selectExpr(
         *FACTOR_KEY,
-        "IF(waiting, 0, run) AS factors_from",
+        f"IF(waiting, {BEFORE_ALL}L, run) AS factors_from",
         "IF(waiting, run, next_run) AS factors_until",
         "IF(waiting AND changed, run, next_change) AS next_factor_change",
         "changed AS factors_changed",
@@ -160,8 +122,7 @@ def _factor_spans(raw_features: DataFrame, runs: Runs) -> DataFrame:
 
 
 def _seen(rows: DataFrame, key: Sequence[str], runs: Runs) -> DataFrame:
-    rows = staging.keyed(runs.with_first_run(rows, "load_ts"), key)
-    return rows.where(F.col("run") < len(runs.times))
+    return staging.keyed(runs.with_first_run(rows, "load_ts"), key)
 
 
 def _is_overruled(timeline: WindowSpec) -> Column:

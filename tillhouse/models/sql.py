@@ -126,6 +126,11 @@ def two_runs(rows: str, later_rows: str | None = None) -> str:
         UNION ALL SELECT *, {RUN_TS} FROM {later_rows or rows})"""
 
 
+def at_each_run(rows: str, runs: str) -> str:
+    """Typed rows as each of a table of runs sees them."""
+    return f"(FROM {rows} JOIN {runs} ON load_ts IS NULL OR load_ts <= run_ts)"
+
+
 def statement(query: str) -> str:
     """A complete statement, in which ``query`` can use the models by name."""
     return f"WITH {_MODELS} SELECT * FROM ({query})"
@@ -136,13 +141,11 @@ def _newest(rows: str, key: str, tie_breaks: str) -> str:
     return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
 
 
-def _at_each_run(rows: str) -> str:
-    return f"(FROM {rows} JOIN {BUILD_RUNS} ON load_ts IS NULL OR load_ts <= run_ts)"
-
-
 BUILD_RUNS = f"(SELECT DISTINCT {utc('b.run_ts')} AS run_ts FROM build_runs b)"
 MERGED_FACT = fact_versions(two_runs("sales"), two_runs("features"))
-BACKFILLED_FACT = fact_versions(_at_each_run("sales"), _at_each_run("features"))
+BACKFILLED_FACT = fact_versions(*(at_each_run(rows, BUILD_RUNS) for rows in ("sales", "features")))
+UNPURGED_SALES = f"(FROM sales WHERE load_ts > {EARLIER_RUN_TS})"
+FACT_AFTER_PURGE = fact_versions(two_runs("sales", UNPURGED_SALES), two_runs("features"))
 
 _MODELS = f"""
     sales AS {typed_sales("department_sales_raw")},

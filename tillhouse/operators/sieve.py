@@ -2,7 +2,7 @@
 
 A load fills the latest months and restates a few rows in many older ones. The partitions with few
 incoming rows are quiet: they are sifted against those rows' broadcast keys. The others are busy,
-and are taken whole.
+and are shuffled.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The quiet partitions together have at most this many incoming rows, which are counted first.
+# Keys of a fixed width are broadcast up to this many. They are always counted first.
 MAX_BROADCAST_KEYS = 500_000
 
 PartitionReader = Callable[[Sequence[int]], DataFrame]
@@ -22,6 +22,11 @@ def count_by_partition(rows: DataFrame, partition: str) -> dict[int, int]:
     return dict(rows.groupBy(F.expr(partition)).count().collect())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Rows of a small, fixed width, marked for broadcast if their count allows it."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 class Sieve:
     """Splits the ``partitions`` that incoming rows fall into. Null matches null in a key."""
 
@@ -34,15 +39,23 @@ class Sieve:
         self.partitions = sorted(counts)
         self._quiet = [p for p, rows in zip(ascending, so_far) if rows <= MAX_BROADCAST_KEYS]
         self._busy = sorted(counts.keys() - set(self._quiet))
-        few = incoming.where(F.expr(partition).isin(self._quiet))
-        self._keys = F.broadcast(few.selectExpr(*(f"{name} AS _{name}" for name in key)))
-        self._same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in key))
+        self._incoming, self._key, self._partition = incoming, key, partition
+
+    def matching(self, read: PartitionReader) -> DataFrame:
+        """The stored rows that share a key with an incoming one."""
+        return self._sifted(read).union(self._sharing(read(self._busy), self._keys(self._busy)))
 
     def concerned(self, read: PartitionReader) -> DataFrame:
-        """All stored rows that share a key with an incoming one, and all of busy partitions."""
-        matched = read(self._quiet).join(self._keys, self._same_key, "left_semi")
-        return matched.union(read(self._busy))
+        """The ``matching`` rows and all others of busy partitions, for a job that joins anyway."""
+        return self._sifted(read).union(read(self._busy))
+
+    def _sifted(self, read: PartitionReader) -> DataFrame:
+        return self._sharing(read(self._quiet), F.broadcast(self._keys(self._quiet)))
+
+    def _keys(self, partitions: Sequence[int]) -> DataFrame:
+        rows = self._incoming.where(F.expr(self._partition).isin(partitions))
+        return rows.selectExpr(*(f"{name} AS _{name}" for name in self._key))
 
-    def unconcerned(self, read: PartitionReader) -> DataFrame:
-        """The other stored rows of the ``partitions``."""
-        return read(self._quiet).join(self._keys, self._same_key, "left_anti")
+    def _sharing(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in self._key))
+        return stored.join(keys, same_key, "left_semi")

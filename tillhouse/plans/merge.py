@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of_key, from_micros, to_micros
 from tillhouse.models import fact, history, staging
+from tillhouse.models.runs import Runs
 from tillhouse.operators.sieve import Sieve
 from tillhouse.session import run_together
 from tillhouse.sources.facts import current_versions
@@ -18,6 +19,7 @@ from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillhouse.tables import FACT, FACT_QUARANTINE, FACTOR_KEY, Table
 
 _LAST_MERGE = "last_merge"
+_BACKFILLS = "backfills"
 
 
 class BrokenGrain(RuntimeError):
@@ -30,6 +32,11 @@ def last_merge(snapshot: Snapshot) -> datetime | None:
     return None if micros is None else from_micros(micros)
 
 
+def backfills(snapshot: Snapshot) -> int:
+    """How often the fact's history was replaced, which outdates whatever was derived from it."""
+    return snapshot.marks.get(_BACKFILLS, 0)
+
+
 def fact_inputs(raw: RawTables) -> tuple[DataFrame, DataFrame]:
     """The sales and the weekly factors that a run on these raw tables sees."""
     factors = staging.weekly_factors(staging.stage_features(raw.features))
@@ -66,8 +73,8 @@ def merge_versions(
 ) -> None:
     """Open a version for each new or changed week, and close the ones they replace.
 
-    Only months with such weeks are rewritten. The sales are compared with all current versions,
-    unless those are narrowed down in ``current``.
+    Only those versions are written. The sales are compared with all current versions, unless
+    those are narrowed down in ``current``.
     """
     previous = last_merge(tx)
     if previous is not None and run_ts <= previous:
@@ -77,7 +84,7 @@ def merge_versions(
         opened = fact.new_versions(sales, factors, current, run_ts)
         with Scratch(tx.spark) as scratch:
             opened = scratch.store(FACT.conform(opened, "old_fact_row_id"))
-            written = current_versions(tx, tx.merge(FACT, opened, fact.merged))
+            written = tx.merge(FACT, opened, fact.merged).written.where("is_current")
     else:
         # Hashes don't compress, so they are added after the rows have been shuffled into place.
         source = FACT.laid_out(fact.source_rows(sales, factors))
@@ -108,10 +115,11 @@ def merge_weeks(
     merge_versions(tx, concerned(partial(staged, sales)), factors, run_ts, concerned(versions))
 
 
-def backfill_fact(warehouse: Warehouse, raw: RawTables, runs: history.Runs) -> None:
+def backfill_fact(warehouse: Warehouse, raw: RawTables, runs: Runs) -> None:
     """Replace the fact by what the runs would have left. Later merges go on from there."""
     spans = history.version_spans(raw.sales, raw.features, runs)
     with warehouse.transaction() as tx:
-        tx.replace(FACT, history.stamped(FACT.laid_out(spans), runs))
-        if runs.times:
-            tx.marks[_LAST_MERGE] = to_micros(runs.times[-1])
+        tx.replace(FACT, history.stamped(FACT.laid_out(spans)))
+        tx.marks[_BACKFILLS] = backfills(tx) + 1
+        if (last_run := runs.last()) is not None:
+            tx.marks[_LAST_MERGE] = to_micros(last_run)

@@ -4,6 +4,7 @@ They show what a job makes of some data without touching a real warehouse. Jobs
 first replay an earlier run, on the raw rows loaded by then, and then run on all rows.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 
@@ -11,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import corrections, fact, staging
-from tillhouse.models.history import Runs
+from tillhouse.models.runs import Runs
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import build, dimensions, merge, summary
 from tillhouse.plans.corrections import CORRECTED_SALES, apply_ledger
-from tillhouse.reports.star import RawStar
 from tillhouse.reports.versions import fact_status
 from tillhouse.sources.raw import RawTables, read_input
 from tillhouse.sources.warehouse import Warehouse
@@ -23,6 +23,7 @@ from tillhouse.tables import (
     BUILD_RUNS,
     CORRECTIONS,
     FACT,
+    LAYERS,
     LOAD_METADATA,
     SALES_RAW,
     STG_FEATURES,
@@ -34,6 +35,7 @@ from tillhouse.tables import (
 RUN_TS = datetime(2012, 8, 1, tzinfo=UTC)
 EARLIER_RUN_TS = datetime(2012, 4, 1, tzinfo=UTC)
 EARLIER_DIMENSION_RUN_TS = datetime(2011, 1, 1, tzinfo=UTC)
+REFRESH_TIMES = (EARLIER_RUN_TS, datetime(2012, 7, 1, tzinfo=UTC), RUN_TS)
 
 
 class _Stopped(Exception):
@@ -149,11 +151,11 @@ def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_summary_upkeep(
     spark: SparkSession, folder: str, earlier: datetime = EARLIER_RUN_TS, run_ts: datetime = RUN_TS
 ) -> DataFrame:
-    """The store-by-month summary after two runs."""
-    raw, warehouse = RawTables.in_folder(spark, folder), Warehouse.temporary(spark)
-    for seen, moment in ((raw.as_of(earlier), earlier), (raw, run_ts)):
-        with warehouse.transaction() as tx:
-            summary.upsert_summary(tx, RawStar(seen).sales, moment)
+    """The store-by-month summary, made after one merge and moved by the changes of the next."""
+    raw, warehouse = _after_earlier_run(spark, folder, earlier)
+    summary.follow_fact(warehouse)
+    merge.merge_fact(warehouse, raw, run_ts)
+    summary.follow_fact(warehouse)
     return warehouse.read(summary.MONTHLY_SUMMARY)
 
 
@@ -176,6 +178,23 @@ def warehouse_build(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS)
     return build.build_warehouse(spark, folder, Warehouse.temporary(spark).location, run_ts)
 
 
+def incremental_refresh(
+    spark: SparkSession, folder: str, times: Sequence[datetime] = REFRESH_TIMES
+) -> DataFrame:
+    """The rows of all models after one build and then refreshes from the newly loaded rows."""
+    raw, warehouse = RawTables.in_folder(spark, folder), Warehouse.temporary(spark)
+    for run_ts in times:
+        build.refresh_from(warehouse, raw, run_ts)
+    snapshot = warehouse.snapshot()
+    models = {table.name: snapshot.read(table) for tables in LAYERS.values() for table in tables}
+    models[STG_FEATURES.name] = models[STG_FEATURES.name].drop(*LOAD_METADATA)
+    return union_all(rows.withColumn("model", F.lit(name)) for name, rows in models.items()).select(
+        *("model", "store_id", "dept_id", "sales_date", "date_id", "weekly_sales", "is_holiday"),
+        *("store_type", "store_size", "load_ts", "update_date", "fact_row_id"),
+        *(*fact.VALIDITY, "record_hash"),
+    )
+
+
 def strict_build_gate(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Check the raw tables, build only if they pass, and return the verdict."""
     raw = RawTables.in_folder(spark, folder)

@@ -3,10 +3,12 @@
 from tillhouse.models.sql import (
     BACKFILLED_FACT,
     EARLIER_RUN_TS,
+    FACT_AFTER_PURGE,
     FACT_KEY,
     HAS_KEY,
     MERGED_FACT,
     RUN_TS,
+    at_each_run,
     day,
     fact_versions,
     seen_by,
@@ -15,13 +17,13 @@ from tillhouse.models.sql import (
     statement,
     store_rows,
     total,
-    two_runs,
     whole,
 )
 from tillhouse.quality.sql import COLUMN_TESTS
 
 _STAMPS = f"{RUN_TS} AS insert_date, {RUN_TS} AS update_date"
 _EARLIER_DIMENSION_RUN_TS = "TIMESTAMP '2011-01-01'"
+_REFRESHES = f"(SELECT unnest([{EARLIER_RUN_TS}, TIMESTAMP '2012-07-01', {RUN_TS}]) AS run_ts)"
 _OUTLINE = f"""
     fact_row_id, {FACT_KEY}, weekly_sales,
     vrsn_start_date, vrsn_end_date, is_current, record_hash"""
@@ -71,9 +73,7 @@ FACT_INCREMENTAL_MERGE = statement(MERGED_FACT)
 
 FACT_HISTORY_BACKFILL = statement(BACKFILLED_FACT)
 
-FACT_MERGE_AFTER_RAW_PURGE = statement(f"""
-    WITH unpurged AS (FROM sales WHERE load_ts > {EARLIER_RUN_TS})
-    SELECT {_OUTLINE} FROM {fact_versions(two_runs("sales", "unpurged"), two_runs("features"))}""")
+FACT_MERGE_AFTER_RAW_PURGE = statement(f"SELECT {_OUTLINE} FROM {FACT_AFTER_PURGE}")
 
 FACT_MERGE_RESTART = statement(f"""
     WITH stages(stage, moment) AS (
@@ -123,6 +123,25 @@ WAREHOUSE_BUILD = statement(f"""
     SELECT model, layer, row_count, count(*) FILTER (NOT passed) AS failed_tests
     FROM models LEFT JOIN {COLUMN_TESTS} USING (model) GROUP BY ALL""")
 
+INCREMENTAL_REFRESH = statement(f"""
+    WITH seen AS {staged_sales(seen_by("sales", RUN_TS))}
+    SELECT model, store_id, dept_id, sales_date, date_id, weekly_sales, is_holiday, store_type,
+        store_size, load_ts, update_date, fact_row_id, vrsn_start_date, vrsn_end_date, is_current,
+        record_hash
+    FROM (
+        SELECT 'stg_department_sales' AS model, * FROM seen
+        UNION ALL BY NAME SELECT 'stg_features' AS model, * EXCLUDE load_ts
+        FROM {seen_by("features", RUN_TS)}
+        UNION ALL BY NAME SELECT 'stg_stores' AS model, *
+        FROM {staged_stores(seen_by("listings", RUN_TS))}
+        UNION ALL BY NAME SELECT DISTINCT 'date_dim' AS model, is_holiday, {_STAMPS},
+            strftime(sales_date, '%Y%m%d')::BIGINT AS date_id
+        FROM seen
+        UNION ALL BY NAME SELECT 'store_dim' AS model, *, {_STAMPS}
+        FROM {store_rows("seen", seen_by("listings", RUN_TS))}
+        UNION ALL BY NAME SELECT 'fact_table' AS model, *
+        FROM {fact_versions(*(at_each_run(rows, _REFRESHES) for rows in ("sales", "features")))})""")
+
 STRICT_BUILD_GATE = statement(f"""
     WITH checks(check_name, failures) AS (
         SELECT 'malformed_sales_date', count(store_date) - count({day("store_date")})

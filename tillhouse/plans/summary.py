@@ -5,18 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import (
-    date_of_key,
-    from_micros,
-    instant,
-    month_label,
-    month_start,
-    to_micros,
-)
-from tillhouse.functions.measures import TALLY, sales_tally
-from tillhouse.operators.sieve import count_by_partition
-from tillhouse.plans.merge import last_merge
-from tillhouse.sources.facts import current_versions
+from tillhouse.functions.dates import date_of_key, from_micros, instant, month_label, to_micros
+from tillhouse.functions.measures import TALLY, merged_tally
+from tillhouse.operators.changes import net_change
+from tillhouse.plans.merge import backfills, last_merge
+from tillhouse.sources.facts import closed_versions, current_versions
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.tables import FACT, Table, typed
 
@@ -30,33 +24,48 @@ MONTHLY_SUMMARY = Table(
 )
 
 _SUMMED_UNTIL = "summary_until"
+_SUMMED_BACKFILLS = "summary_backfills"
 
 
 def follow_fact(warehouse: Warehouse) -> None:
-    """Catch up with the fact's merges, summing only the months in which they opened versions."""
+    """Catch up with the fact: add the versions opened since last time, less those closed since.
+
+    Only rows whose figures change are written, stamped with the time of the last merge. How far
+    the summary has come is committed with them, so a repeated call changes nothing. At first,
+    and after a backfill, all current facts are summed.
+    """
     with warehouse.transaction() as tx:
         merged_at = last_merge(tx)
         if merged_at is None:
             return
-        opened = current_versions(tx)
-        if _SUMMED_UNTIL in tx.marks:
-            summed_until = instant(from_micros(tx.marks[_SUMMED_UNTIL]))
-            opened = opened.where(F.col("vrsn_start_date") > summed_until)
-        facts = current_versions(tx, count_by_partition(opened, FACT.partition))
-        upsert_summary(tx, facts.withColumn("store_date", date_of_key("date_id")), merged_at)
-        tx.marks[_SUMMED_UNTIL] = to_micros(merged_at)
+        if tx.marks.get(_SUMMED_BACKFILLS) != backfills(tx):
+            nothing = FACT.empty(tx.spark)
+            tx.replace(MONTHLY_SUMMARY, _moves(nothing, current_versions(tx), merged_at))
+        elif (summed_until := from_micros(tx.marks[_SUMMED_UNTIL])) != merged_at:
+            _add_changes(tx, summed_until, merged_at)
+        tx.marks |= {_SUMMED_UNTIL: to_micros(merged_at), _SUMMED_BACKFILLS: backfills(tx)}
 
 
-def upsert_summary(tx: Transaction, sales: DataFrame, run_ts: datetime) -> None:
-    """Write the summary rows that are new or differ, stamped with the run time.
+def _add_changes(tx: Transaction, since: datetime, run_ts: datetime) -> None:
+    is_new = F.col("vrsn_start_date") > instant(since)
+    closed = closed_versions(tx).where(~is_new & (F.col("vrsn_end_date") > instant(since)))
 
-    ``sales`` holds all current facts of the months concerned. Figures are replaced rather than
-    added to, so applying a run twice changes nothing.
-    """
-    fresh = (
-        sales.groupBy("store_id", month_start("store_date").alias("month"))
-        .agg(*sales_tally())
-        .select("store_id", month_label("month").alias("year_month"), *TALLY)
+    def added_up(stored: DataFrame, moves: DataFrame) -> DataFrame:
+        months = stored.unionByName(moves).groupBy(*MONTHLY_SUMMARY.key)
+        return months.agg(*merged_tally(), F.max("update_ts").alias("update_ts"))
+
+    with Scratch(tx.spark) as scratch:
+        moves = scratch.store(_moves(closed, current_versions(tx).where(is_new), run_ts))
+        tx.merge(MONTHLY_SUMMARY, moves, added_up)
+
+
+def _moves(closed: DataFrame, opened: DataFrame, run_ts: datetime) -> DataFrame:
+    month = F.expr("date_id div 100 * 100 + 1 AS month")
+    amounts = dict(zip(TALLY, ("1", "nvl2(weekly_sales, 1, 0)", "weekly_sales")))
+    moves = net_change(closed, opened, ["store_id", month], amounts)
+    return moves.withColumn("month", date_of_key("month")).select(
+        "store_id",
+        month_label("month").alias("year_month"),
+        *TALLY,
+        instant(run_ts).alias("update_ts"),
     )
-    changed = fresh.join(tx.read(MONTHLY_SUMMARY), fresh.columns, "left_anti")
-    tx.upsert(MONTHLY_SUMMARY, changed.withColumn("update_ts", instant(run_ts)))

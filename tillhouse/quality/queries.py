@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import dimensions, staging
-from tillhouse.models.history import Runs, fact_history
+from tillhouse.models.runs import Runs
+from tillhouse.plans.merge import merge_fact
 from tillhouse.quality import column_tests, deliveries, feeds, raw_values, series, versions
 from tillhouse.reports.star import RawStar
 from tillhouse.sources.raw import RawTables, read_input
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import BUILD_RUNS, PAIR_KEY
+from tillhouse.tables import BUILD_RUNS, FACT, PAIR_KEY
 
 
 def gold_column_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,10 +26,11 @@ def gold_column_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_version_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Month by month, whether the versions that the runs in ``build_runs`` leave are sound."""
-    raw = RawTables.in_folder(spark, folder)
-    runs = Runs.from_table(read_input(spark, folder, BUILD_RUNS))
-    return versions.version_audit(fact_history(raw.sales, raw.features, runs))
+    """Merge at each time in ``build_runs``, and check the stored versions month by month."""
+    raw, warehouse = RawTables.in_folder(spark, folder), Warehouse.temporary(spark)
+    for run_ts in Runs.from_table(read_input(spark, folder, BUILD_RUNS)):
+        merge_fact(warehouse, raw.as_of(run_ts), run_ts)
+    return versions.version_audit(warehouse.read(FACT))
 
 
 def quarantine_raw_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """All aggregate panels of the dashboard, in one job and one table.
 
-The facts are summed up three ways, each reading only a few columns: by date and store type, by
-store, and by department. Every panel is a regrouping of one of these.
+The facts are summed up two ways, each reading only a few columns: by date and store type, and by
+store and department. Every panel is a regrouping of one of these.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import holiday_label, month_label
 from tillhouse.functions.measures import merged_tally, sales_tally, total_sales
-from tillhouse.operators.joins import union_all
-from tillhouse.reports.filters import Filters
+from tillhouse.models.dimensions import STORE_ATTRIBUTES
+from tillhouse.operators.joins import attach, union_all
+from tillhouse.reports.filters import CHOICES, Filters, read_choices
 from tillhouse.reports.star import Star, StoredStar
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import Table, typed
+from tillhouse.tables import PAIR_KEY, Table, typed
 
 DASHBOARD_PANELS = Table(
     "dashboard_panels", typed("string", "panel", "key1", "key2") | {"value": "double"}
 )
+SELECTION_PANELS = Table(
+    "selection_panels",
+    {"selection_id": "bigint"} | typed("string", *CHOICES) | DASHBOARD_PANELS.columns,
+)
+
+# The filters that a store and department passes or fails as a whole.
+_SCOPE = (*PAIR_KEY, "store_size")
 
 
 def refresh_dashboard(warehouse: Warehouse, filters: Filters = Filters()) -> DataFrame:
@@ -26,28 +34,79 @@ def refresh_dashboard(warehouse: Warehouse, filters: Filters = Filters()) -> Dat
         return tx.replace(DASHBOARD_PANELS, panels(StoredStar(tx, filters)))
 
 
-def panels(star: Star) -> DataFrame:
-    """One row per panel and group: its keys as text, and its value."""
-    shares = union_all([_date_shares(star), _store_shares(star), _department_shares(star)])
-    value = F.try_divide(F.sum("amount"), F.coalesce(F.sum("divisor"), F.lit(1)))
-    return shares.where("has_keys").groupBy("panel", "key1", "key2").agg(value.alias("value"))
+def serve_selections(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Publish the panels of every distinct selection in the requests, and return them as stored.
+
+    A selection goes by its smallest request_id. One that matches nothing has no panels.
+    """
+    selections = requests.groupBy(*CHOICES).agg(F.min("request_id").alias("selection_id"))
+    with warehouse.transaction() as tx:
+        rows = panels_per_selection(StoredStar(tx), selections)
+        return tx.replace(SELECTION_PANELS, attach(rows, selections, ["selection_id"]))
 
 
-def _date_shares(star: Star) -> DataFrame:
-    weeks = star.with_store(star.store_weeks(["fuel_price"], *sales_tally()))
+def panels(star: Star) -> DataFrame:
+    """One row per panel and group: its keys as text, and its value."""
+    weeks = star.typed_weeks(["fuel_price"], *sales_tally())
     dates = weeks.groupBy("store_date", "store_type").agg(
         *merged_tally(),
         F.expr("sum(fuel_price * fact_rows) AS fuel_prices"),
         F.expr("sum(IF(fuel_price IS NULL, 0, fact_rows)) AS priced_rows"),
     )
+    pairs = star.sales.groupBy(*PAIR_KEY).agg(total_sales())
+    return _panels(star.with_holiday(dates), star.with_store(pairs))
+
+
+def panels_per_selection(star: Star, selections: DataFrame) -> DataFrame:
+    """The ``panels`` of any number of selections, each a selection_id with its ``CHOICES``.
+
+    A store and department lies in at most eight scopes, as each of three filters names it or is
+    All. Facts are summed per scope that someone chose, and only those sums meet the selections.
+    """
+    chosen = read_choices(selections).where("NOT unreadable")
+    chosen = chosen.select(
+        "selection_id", F.struct(*_SCOPE).alias("scope"), F.col("is_holiday").alias("holidays")
+    )
+
+    def selected(rows: DataFrame) -> DataFrame:
+        is_wanted = F.expr("holidays IS NULL OR holidays = is_holiday")
+        return attach(rows, chosen, ["scope"], "inner", where=is_wanted)
+
+    halves = star.with_holiday(star.sales).groupBy(*PAIR_KEY, "is_holiday").agg(total_sales())
+    halves = star.with_store(halves).withColumn("scope", F.explode(_scopes()))
+    halves = attach(halves, chosen.select("scope"), ["scope"], "left_semi")
+    scopes = halves.groupBy(*PAIR_KEY, "store_type").agg(F.collect_set("scope").alias("scopes"))
+    facts = attach(star.with_factors(star.sales, ["fuel_price"]), scopes, PAIR_KEY, "inner")
+    dates = facts.withColumn("scope", F.explode("scopes"))
+    dates = dates.groupBy("scope", "store_date", "store_type").agg(
+        *sales_tally(),
+        F.sum("fuel_price").alias("fuel_prices"),
+        F.count("fuel_price").alias("priced_rows"),
+    )
+    return _panels(selected(star.with_holiday(dates)), selected(halves), "selection_id")
+
+
+def _scopes() -> Column:
+    def scope(named: int) -> Column:
+        values = (F.when(F.lit(bool(named >> n & 1)), F.col(name)) for n, name in enumerate(_SCOPE))
+        return F.struct(*(value.alias(name) for value, name in zip(values, _SCOPE)))
+
+    return F.array_distinct(F.array(*map(scope, range(2 ** len(_SCOPE)))))
+
+
+def _panels(dates: DataFrame, pairs: DataFrame, *per: str) -> DataFrame:
+    """All panels from the sums by date and type, and by store and department."""
+
+    def totals(*keys: str) -> DataFrame:
+        return pairs.groupBy(*per, *keys).agg(total_sales("total_sales"))
+
     labels = {
         "holiday_label": holiday_label(),
         "year": F.year("store_date"),
         "month_name": F.monthname("store_date"),
         "year_month": month_label("store_date"),
     }
-    return _shares(
-        star.with_holiday(dates).withColumns(labels),
+    by_date = (
         _share("total"),
         _share("average", divisor="valued_rows"),
         _share("trend", "store_date", "holiday_label"),
@@ -59,27 +118,15 @@ def _date_shares(star: Star) -> DataFrame:
         _share("type_month", "year_month", "store_type"),
         _share("fuel", "year", "store_type", amount="fuel_prices", divisor="priced_rows"),
     )
-
-
-def _store_shares(star: Star) -> DataFrame:
-    return _shares(
-        star.with_store(star.sales.groupBy("store_id").agg(total_sales())),
-        _share("store", "store_id"),
-        _share("size", "store_size", "store_type"),
-        _share("stores", amount="1"),
-    )
-
-
-def _department_shares(star: Star) -> DataFrame:
-    return _shares(
-        star.sales.groupBy("dept_id").agg(total_sales()),
-        _share("department", "dept_id"),
-        _share("departments", amount="1"),
+    sources = (
+        (dates.withColumns(labels), by_date),
+        (totals("store_id"), (_share("store", "store_id"), _share("stores", amount="1"))),
+        (totals("dept_id"), (_share("department", "dept_id"), _share("departments", amount="1"))),
+        (totals(*STORE_ATTRIBUTES), (_share("size", "store_size", "store_type"),)),
     )
-
-
-def _shares(rows: DataFrame, *shares: Column) -> DataFrame:
-    return rows.select(F.inline(F.array(*shares)))
+    shares = union_all(rows.select(*per, F.inline(F.array(*some))) for rows, some in sources)
+    value = F.try_divide(F.sum("amount"), F.coalesce(F.sum("divisor"), F.lit(1)))
+    return shares.where("has_keys").groupBy(*per, "panel", "key1", "key2").agg(value.alias("value"))
 
 
 def _share(panel: str, *keys: str, amount: str = "total_sales", divisor: str = "NULL") -> Column:

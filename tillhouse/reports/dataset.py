@@ -17,7 +17,7 @@ _COLUMNS = (*FACT_KEY, "store_date", "is_holiday", "weekly_sales", *FACTORS, *ST
 
 def dataset(star: Star) -> DataFrame:
     """Each current fact with both dimensions, numeric factors and calendar labels."""
-    rows = _completed(star, star.with_store(star.with_holiday(star.sales)))
+    rows = _completed(star, star.with_holiday(star.sales))
     return rows.select(
         *_COLUMNS,
         F.year("store_date").alias("year"),
@@ -31,10 +31,12 @@ def dataset(star: Star) -> DataFrame:
 def selected_rows(star: Star, selections: Mapping[int, Filters]) -> DataFrame:
     """The rows of several numbered filter selections, by selection and date, in one pass."""
     matching = (F.when(filters.matches(), number) for number, filters in selections.items())
+    sizes = {filters.store_size for filters in selections.values()} - {None}
     rows = (
-        star.with_store(star.with_holiday(star.sales))
+        star.with_size_among(star.with_holiday(star.sales), sizes)
         .withColumn("selection", F.explode(F.array(*matching).cast("array<int>")))
         .where("selection IS NOT NULL")
+        .drop("store_size")
     )
     return (
         _completed(star, rows)
@@ -53,4 +55,4 @@ def filter_options(star: Star) -> DataFrame:
 
 
 def _completed(star: Star, rows: DataFrame) -> DataFrame:
-    return star.with_factors(rows, FACTORS).withColumn("date_id", date_key("store_date"))
+    return star.with_details(rows, FACTORS).withColumn("date_id", date_key("store_date"))

@@ -18,8 +18,8 @@ BINS = 20
 
 def scatter_points(star: Star) -> DataFrame:
     """A point for each fact with an amount and each outside factor that it has."""
-    sales = star.with_store(star.sales.where("weekly_sales IS NOT NULL"))
-    points = _per_factor(star.with_factors(sales, OUTSIDE_FACTORS))
+    sales = star.sales.where("weekly_sales IS NOT NULL")
+    points = _per_factor(star.with_details(sales, OUTSIDE_FACTORS))
     return points.select("factor", *ROW_KEY, "factor_value", "weekly_sales", "series")
 
 
@@ -78,9 +78,8 @@ def trendlines(star: Star) -> DataFrame:
 
 def fuel_price_by_year_and_type(star: Star) -> DataFrame:
     """The mean fuel price over the facts of each year and store type."""
-    weeks = star.store_weeks(["fuel_price"], F.count("*").alias("fact_rows"))
     return (
-        star.with_store(weeks)
+        star.typed_weeks(["fuel_price"], F.count("*").alias("fact_rows"))
         .where("store_type IS NOT NULL")
         .groupBy(F.year("store_date").alias("year"), "store_type")
         .agg(_weighted_mean("fuel_price", "fact_rows").alias("avg_fuel_price"))
@@ -112,7 +111,7 @@ def markdown_impact(star: Star) -> DataFrame:
 
 def _point_columns(star: Star) -> DataFrame:
     """The scatter points of each store and week, which lie above one another, as one row."""
-    weeks = star.store_weeks(
+    weeks = star.typed_weeks(
         OUTSIDE_FACTORS,
         F.count("weekly_sales").alias("points"),
         F.sum(F.col("weekly_sales").cast("double")).alias("sales"),
@@ -120,7 +119,7 @@ def _point_columns(star: Star) -> DataFrame:
         F.min("weekly_sales").alias("min_sales"),
         F.max("weekly_sales").alias("max_sales"),
     )
-    return _per_factor(fence(star.with_store(weeks.where("points > 0"))))
+    return _per_factor(fence(weeks.where("points > 0")))
 
 
 def _per_factor(rows: DataFrame) -> DataFrame:

@@ -4,9 +4,19 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import whole_number
+
+CHOICES = ("store_choice", "dept_choice", "holiday_choice", "size_choice")
+
+_NUMBER_CHOICES = {
+    "store_id": "store_choice",
+    "dept_id": "dept_choice",
+    "store_size": "size_choice",
+}
+
 
 @dataclass(frozen=True)
 class Filters:
@@ -25,3 +35,21 @@ class Filters:
             if value is not None and (not only or name in only)
         )
         return reduce(and_, tests, F.lit(True))
+
+
+def read_choices(requests: DataFrame) -> DataFrame:
+    """Add the value of each filter, null for All, from the sidebar's ``CHOICES``.
+
+    A request is ``unreadable``, and matches nothing, if one of its numbers is.
+    """
+    unreadable = [_is_set(text) & whole_number(text).isNull() for text in _NUMBER_CHOICES.values()]
+    return requests.select(
+        "*",
+        *(whole_number(text).alias(name) for name, text in _NUMBER_CHOICES.items()),
+        F.when(_is_set("holiday_choice"), F.col("holiday_choice") == "True").alias("is_holiday"),
+        F.greatest(*unreadable).alias("unreadable"),
+    )
+
+
+def _is_set(choice: str) -> Column:
+    return F.col(choice) != "All"

@@ -1,12 +1,12 @@
 """The headline figures: total and mean sales, and the numbers of stores and departments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.formatting import short_count, short_money
 from tillhouse.functions.measures import TALLY, mean_sales, merged_tally, sales_tally, total
-from tillhouse.functions.parsing import whole_number
 from tillhouse.operators.joins import attach, union_all
+from tillhouse.reports.filters import read_choices
 from tillhouse.reports.star import Star
 from tillhouse.tables import PAIR_KEY, Table, typed
 
@@ -18,12 +18,6 @@ _FIGURES = (
 )
 KPI_CUBE = Table("kpi_cube", _FILTERS | _FIGURES)
 
-_NUMBER_CHOICES = {
-    "store_id": "store_choice",
-    "dept_id": "dept_choice",
-    "store_size": "size_choice",
-}
-
 
 def overview(star: Star) -> DataFrame:
     """One row with the four figures and their short texts; no row if there are no facts."""
@@ -76,13 +70,7 @@ def answer_requests(cube: DataFrame, requests: DataFrame) -> DataFrame:
 
     A request that matches nothing, or has an unreadable choice, gets zeros and no mean.
     """
-    unreadable = [_is_set(text) & whole_number(text).isNull() for text in _NUMBER_CHOICES.values()]
-    wanted = requests.select(
-        "request_id",
-        *(whole_number(text).alias(name) for name, text in _NUMBER_CHOICES.items()),
-        F.when(_is_set("holiday_choice"), F.col("holiday_choice") == "True").alias("is_holiday"),
-        F.greatest(*unreadable).alias("unreadable"),
-    )
+    wanted = read_choices(requests)
     answers = attach(wanted, cube, list(_FILTERS), match_nulls=True, where=~F.col("unreadable"))
     counts = [name for name, kind in _FIGURES.items() if kind == "bigint"]
     return answers.select("request_id", *_FIGURES).fillna(0, counts)
@@ -95,7 +83,3 @@ def _pair_cells(star: Star) -> DataFrame:
     cells = halves.groupingSets(choices, *PAIR_KEY, "is_holiday").agg(*merged_tally())
     sizes = F.explode(F.expr("array_distinct(array(store_size, NULL))"))
     return star.with_store(cells).select(*cells.columns, sizes.alias("store_size"))
-
-
-def _is_set(choice: str) -> Column:
-    return F.col(choice) != "All"

@@ -4,16 +4,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import staging
-from tillhouse.models.history import Runs, fact_history, restated_history
-from tillhouse.plans.build import build
+from tillhouse.functions.dates import instant
+from tillhouse.models.history import fact_history, restated_history
+from tillhouse.models.runs import Runs
+from tillhouse.operators.joins import union_all
+from tillhouse.plans.build import build, refresh_from
+from tillhouse.plans.dimensions import rebuild_store_dim
+from tillhouse.plans.merge import merge_fact
 from tillhouse.plans.queries import EARLIER_RUN_TS, RUN_TS
 from tillhouse.reports import dashboard, dataset, factors, kpis, sales, versions
-from tillhouse.reports.filters import Filters
+from tillhouse.reports.filters import CHOICES, Filters
 from tillhouse.reports.star import RawStar
+from tillhouse.session import run_together
 from tillhouse.sources.raw import RawTables, read_input
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import BUILD_RUNS, DASHBOARD_REQUESTS, PAIR_KEY
+from tillhouse.tables import BUILD_RUNS, DASHBOARD_REQUESTS, FACT, SALES_RAW, STORE_DIM
 
 
 def report_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +57,24 @@ def dashboard_refresh(spark: SparkSession, folder: str, filters: Filters = Filte
     return dashboard.refresh_dashboard(warehouse, filters)
 
 
+def dashboard_per_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a scratch warehouse, and publish the panels of each selection that users made."""
+    warehouse = Warehouse.temporary(spark)
+    build(warehouse, RawTables.in_folder(spark, folder), RUN_TS)
+    requests = read_input(spark, folder, DASHBOARD_REQUESTS)
+    return dashboard.serve_selections(warehouse, requests).drop(*CHOICES)
+
+
+def dashboard_after_raw_purge(
+    spark: SparkSession, folder: str, earlier: datetime = EARLIER_RUN_TS, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """Which facts the dashboard counts if raw sales are kept only until a build has seen them."""
+    raw, warehouse = RawTables.in_folder(spark, folder), Warehouse.temporary(spark)
+    build(warehouse, raw.as_of(earlier), earlier)
+    build(warehouse, raw.purged(SALES_RAW, earlier), run_ts)
+    return versions.fact_coverage(warehouse.snapshot())
+
+
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The four headline figures, as numbers and short texts."""
     return kpis.overview(RawStar.in_folder(spark, folder))
@@ -137,11 +160,33 @@ def markdown_impact(spark: SparkSession, folder: str) -> DataFrame:
 def scd_summary(
     spark: SparkSession, folder: str, earlier: datetime = EARLIER_RUN_TS, run_ts: datetime = RUN_TS
 ) -> DataFrame:
-    """Rows of the store dimension, and current and closed fact versions, after two runs."""
-    raw = RawTables.in_folder(spark, folder)
-    runs = Runs.at([earlier, run_ts], last_sees_all=True)
-    pairs = staging.read_sales(raw.sales).select(*PAIR_KEY).distinct()
-    return versions.version_counts(pairs, fact_history(raw.sales, raw.features, runs))
+    """The stored store dimension's rows, and current and closed fact versions, after two runs."""
+    raw, warehouse = RawTables.in_folder(spark, folder), Warehouse.temporary(spark)
+    merge_fact(warehouse, raw.as_of(earlier), earlier)
+    run_together(
+        spark,
+        lambda: merge_fact(warehouse, raw, run_ts),
+        lambda: rebuild_store_dim(warehouse, raw, run_ts),
+    )
+    snapshot = warehouse.snapshot()
+    return versions.version_counts(snapshot.read(STORE_DIM), snapshot.read(FACT))
+
+
+def scheduled_builds_validation(
+    spark: SparkSession, folder: str, store_id: int = 1, dept_id: int = 1, limit: int = 50
+) -> DataFrame:
+    """The stored counts and one pair's stored history after each of the runs in ``build_runs``."""
+    raw, warehouse = RawTables.in_folder(spark, folder), Warehouse.temporary(spark)
+
+    def panel(run_ts: datetime) -> DataFrame:
+        rows = versions.validation_panel(warehouse.snapshot(), store_id, dept_id, limit)
+        return rows.select(instant(run_ts).alias("run_ts"), "*")
+
+    panels = [panel(RUN_TS).limit(0)]
+    for run_ts in _build_runs(spark, folder):
+        refresh_from(warehouse, raw, run_ts)
+        panels.append(panel(run_ts))
+    return union_all(panels)
 
 
 def fact_history_sample(

@@ -56,14 +56,14 @@ def by_department(star: Star) -> DataFrame:
 
 def by_store_type(star: Star) -> DataFrame:
     """Sales per store type, and each type's share of them."""
-    types = _regrouped(star.with_store(_totals(star, "store_id")), "store_type")
+    types = _regrouped(star.with_store(_totals(star, *star.store_key)), "store_type")
     overall = types.agg(F.sum("total_sales")).scalar()
     return types.withColumn("share", F.try_divide("total_sales", overall))
 
 
 def by_type_and_month(star: Star) -> DataFrame:
     """Sales per month and store type."""
-    months = star.sales.groupBy("store_id", month_start("store_date").alias("month"))
+    months = star.sales.groupBy(*star.store_key, month_start("store_date").alias("month"))
     labelled = months.agg(total_sales()).withColumn("year_month", month_label("month"))
     keys = ("year_month", "store_type")
     return _regrouped(star.with_store(labelled), *keys).orderBy(*keys)
@@ -72,11 +72,11 @@ def by_type_and_month(star: Star) -> DataFrame:
 def by_size_and_type(star: Star) -> DataFrame:
     """Sales per store size and type."""
     keys = ("store_size", "store_type")
-    return _regrouped(star.with_store(_totals(star, "store_id")), *keys).orderBy(*keys)
+    return _regrouped(star.with_store(_totals(star, *star.store_key)), *keys).orderBy(*keys)
 
 
-def _totals(star: Star, key: str) -> DataFrame:
-    return star.sales.groupBy(key).agg(total_sales())
+def _totals(star: Star, *keys: str) -> DataFrame:
+    return star.sales.groupBy(*keys).agg(total_sales())
 
 
 def _regrouped(totals: DataFrame, *keys: str) -> DataFrame:

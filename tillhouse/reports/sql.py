@@ -3,13 +3,18 @@
 from tillhouse.models.sql import (
     BACKFILLED_FACT,
     BUILD_RUNS,
+    FACT_AFTER_PURGE,
     FACT_KEY,
     FACTORS,
     MARKDOWNS,
     MERGED_FACT,
+    UNPURGED_SALES,
+    at_each_run,
     each,
+    staged_sales,
     staged_stores,
     statement,
+    store_rows,
     total,
     whole,
 )
@@ -19,6 +24,15 @@ _ROW = f"{FACT_KEY}, store_date, is_holiday, weekly_sales, {FACTORS}, store_type
 _KPIS = f"""
     {total()} AS total_sales, avg(weekly_sales) AS avg_weekly_sales,
     count(DISTINCT store_id) AS stores, count(DISTINCT dept_id) AS departments"""
+_SELECTIONS = f"""(
+    SELECT min(request_id) AS selection_id, store_choice, dept_choice, holiday_choice, size_choice,
+        {whole("store_choice")} AS store, {whole("dept_choice")} AS dept,
+        {whole("size_choice")} AS size
+    FROM dashboard_requests GROUP BY ALL)"""
+_IS_SELECTED = """
+    (store_choice = 'All' OR store = store_id) AND (dept_choice = 'All' OR dept = dept_id)
+    AND (size_choice = 'All' OR size = store_size)
+    AND (holiday_choice = 'All' OR is_holiday = (holiday_choice = 'True'))"""
 _POINTS = """(
     SELECT factor, store_id, dept_id, store_date, factor_value, weekly_sales,
         IF(factor = 'temperature', strftime(store_date, '%Y'), store_type) AS series
@@ -47,9 +61,9 @@ def _panel(name: str, *keys: str, value: str = total()) -> str:
     key1, key2 = (*keys, "NULL", "NULL")[:2]
     filled = "".join(f" AND {key} IS NOT NULL" for key in keys)
     return f"""
-        SELECT '{name}' AS panel, {key1}::VARCHAR AS key1, {key2}::VARCHAR AS key2,
+        SELECT selection_id, '{name}' AS panel, {key1}::VARCHAR AS key1, {key2}::VARCHAR AS key2,
             {value}::DOUBLE AS value
-        FROM report WHERE true {filled} GROUP BY ALL HAVING count(*) > 0"""
+        FROM selected WHERE true {filled} GROUP BY ALL HAVING count(*) > 0"""
 
 
 REPORT_DATASET = statement(
@@ -73,28 +87,43 @@ FILTER_OPTIONS = statement("""
         row_number() OVER (PARTITION BY filter_name ORDER BY number) AS position
     FROM offered""")
 
-DASHBOARD_REFRESH = statement(
-    " UNION ALL ".join(
-        [
-            _panel("total"),
-            _panel("trend", "store_date", "holiday_label"),
-            _panel("store", "store_id"),
-            _panel("department", "dept_id"),
-            _panel("holiday", "holiday_label"),
-            _panel("type", "store_type"),
-            _panel("year", "year"),
-            _panel("month", "month_name"),
-            _panel("date", "store_date"),
-            _panel("type_month", "year_month", "store_type"),
-            _panel("size", "store_size", "store_type"),
-            _panel("average", value="avg(weekly_sales)"),
-            _panel("fuel", "year", "store_type", value="avg(fuel_price)"),
-            _panel("stores", value="count(DISTINCT store_id)"),
-            _panel("departments", value="count(DISTINCT dept_id)"),
-        ]
-    )
+_PANELS = " UNION ALL ".join(
+    [
+        _panel("total"),
+        _panel("trend", "store_date", "holiday_label"),
+        _panel("store", "store_id"),
+        _panel("department", "dept_id"),
+        _panel("holiday", "holiday_label"),
+        _panel("type", "store_type"),
+        _panel("year", "year"),
+        _panel("month", "month_name"),
+        _panel("date", "store_date"),
+        _panel("type_month", "year_month", "store_type"),
+        _panel("size", "store_size", "store_type"),
+        _panel("average", value="avg(weekly_sales)"),
+        _panel("fuel", "year", "store_type", value="avg(fuel_price)"),
+        _panel("stores", value="count(DISTINCT store_id)"),
+        _panel("departments", value="count(DISTINCT dept_id)"),
+    ]
 )
 
+DASHBOARD_REFRESH = statement(f"""
+    WITH selected AS (SELECT 0 AS selection_id, * FROM report)
+    SELECT * EXCLUDE selection_id FROM ({_PANELS})""")
+
+DASHBOARD_PER_SELECTION = statement(f"""
+    WITH selected AS MATERIALIZED (FROM {_SELECTIONS} JOIN report ON {_IS_SELECTED}) {_PANELS}""")
+
+DASHBOARD_AFTER_RAW_PURGE = statement(f"""
+    WITH dates AS (
+        SELECT strftime(sales_date, '%Y%m%d')::BIGINT AS date_id, bool_or(is_holiday) AS is_holiday
+        FROM {staged_sales(UNPURGED_SALES)} GROUP BY ALL),
+    pairs AS (SELECT *, true AS found FROM {store_rows(UNPURGED_SALES, "listings")})
+    SELECT {FACT_KEY}, weekly_sales, is_holiday IS NOT NULL AS is_counted, is_holiday,
+        found IS NOT NULL AS in_store_dim, store_type, store_size
+    FROM {FACT_AFTER_PURGE}
+    LEFT JOIN dates USING (date_id) LEFT JOIN pairs USING (store_id, dept_id) WHERE is_current""")
+
 KPI_OVERVIEW = statement(f"""
     SELECT *, '$' || {_short("total_sales", "{:,.2f}")} AS total_sales_text,
         '$' || {_short("avg_weekly_sales", "{:,.2f}")} AS avg_weekly_sales_text,
@@ -107,19 +136,10 @@ KPI_FILTER_CUBE = statement(f"""
     HAVING count(*) > 0 AND (store_size IS NOT NULL OR grouping(store_size) = 1)""")
 
 KPI_PER_REQUEST = statement(f"""
-    WITH choices AS (
-        SELECT DISTINCT store_choice, dept_choice, holiday_choice, size_choice,
-            {whole("store_choice")} AS store, {whole("dept_choice")} AS dept,
-            {whole("size_choice")} AS size
-        FROM dashboard_requests),
-    answers AS (
+    WITH answers AS (
         SELECT store_choice, dept_choice, holiday_choice, size_choice,
             count(store_id) AS fact_rows, {_KPIS}
-        FROM choices LEFT JOIN report
-            ON (store_choice = 'All' OR store = store_id)
-            AND (dept_choice = 'All' OR dept = dept_id)
-            AND (size_choice = 'All' OR size = store_size)
-            AND (holiday_choice = 'All' OR is_holiday = (holiday_choice = 'True'))
+        FROM {_SELECTIONS} LEFT JOIN report ON {_IS_SELECTED}
         GROUP BY ALL)
     SELECT request_id, fact_rows, total_sales, avg_weekly_sales, stores, departments
     FROM dashboard_requests NATURAL JOIN answers""")
@@ -200,6 +220,23 @@ FACT_HISTORY_SAMPLE = statement(f"""
         vrsn_start_date, vrsn_end_date, is_current
     FROM {BACKFILLED_FACT} v WHERE (store_id, dept_id) = (1, 1) QUALIFY position <= 50""")
 
+SCHEDULED_BUILDS_VALIDATION = statement(f"""
+    WITH stored AS (
+        SELECT run_ts, {FACT_KEY}, weekly_sales AS amount, vrsn_start_date,
+            IF(vrsn_end_date <= run_ts, vrsn_end_date, NULL) AS ended
+        FROM {BUILD_RUNS} JOIN {BACKFILLED_FACT} ON vrsn_start_date <= run_ts),
+    pairs AS (SELECT DISTINCT run_ts, store_id, dept_id FROM {at_each_run("sales", BUILD_RUNS)}),
+    listed AS (
+        SELECT *, row_number() OVER (PARTITION BY run_ts ORDER BY date_id, vrsn_start_date) AS place,
+            coalesce(format('${{:,}}.00', amount), '') AS weekly_sales, ended IS NULL AS is_current
+        FROM stored WHERE (store_id, dept_id) = (1, 1) QUALIFY place <= 50)
+    SELECT r.run_ts, (SELECT count(*) FROM pairs WHERE run_ts = r.run_ts) AS store_dim_rows,
+        (SELECT count(*) - count(ended) FROM stored WHERE run_ts = r.run_ts) AS current_fact_rows,
+        (SELECT count(ended) FROM stored WHERE run_ts = r.run_ts) AS historical_fact_rows,
+        coalesce(place, 0)::INT AS position, {FACT_KEY}, weekly_sales, vrsn_start_date,
+        ended AS vrsn_end_date, is_current
+    FROM {BUILD_RUNS} r LEFT JOIN listed USING (run_ts)""")
+
 FACT_RESTATEMENT_LOG = statement(f"""
     WITH steps AS (
         SELECT *, lag(v) OVER history AS old, (row_number() OVER history)::INT AS version_no,

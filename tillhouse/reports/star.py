@@ -6,7 +6,7 @@ The same report runs on a stored warehouse (``StoredStar``) or straight on raw f
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -19,6 +19,8 @@ from tillhouse.functions.parsing import real_number
 from tillhouse.models import fact, staging
 from tillhouse.models.dimensions import STORE_ATTRIBUTES
 from tillhouse.operators.joins import attach
+from tillhouse.operators.ranking import first_per_key
+from tillhouse.operators.sieve import broadcast_if_few
 from tillhouse.reports.filters import Filters
 from tillhouse.sources.facts import current_versions
 from tillhouse.sources.raw import RawTables
@@ -33,6 +35,8 @@ class Star(ABC):
     """The current facts that pass the ``filters``, and ways to add their dimensions."""
 
     filters: Filters
+    # The columns on which a fact's store attributes depend. Aggregate to these, then join.
+    store_key: tuple[str, ...]
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -54,20 +58,38 @@ class Star(ABC):
     def stores(self) -> DataFrame:
         """One row per store_id, with its newest store_type and store_size."""
 
+    @property
+    @abstractmethod
+    def store_dim(self) -> DataFrame:
+        """One row per ``store_key``, with its store_type and store_size."""
+
     @property
     def trading_stores(self) -> DataFrame:
-        """The ``stores`` that are in the store dimension, whatever the filters."""
-        return self.stores
+        """The rows of ``store_dim`` that have sales, whatever the filters."""
+        return self.store_dim
 
-    def with_holiday(self, rows: DataFrame) -> DataFrame:
+    def with_holiday(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add is_holiday to rows that have a store_date."""
         # Years have four digits, so the calendar stays below 3.7 million rows of five bytes.
-        return rows.join(F.broadcast(self.calendar), "store_date")
+        return rows.join(F.broadcast(self.calendar), "store_date", how)
 
     def with_store(self, rows: DataFrame) -> DataFrame:
-        """Add store_type and store_size, null for unlisted stores, to rows that have a store_id."""
+        """Add store_type and store_size, null if unknown, to rows that have the ``store_key``."""
+        return attach(rows, self.store_dim, self.store_key)
+
+    def with_listing(self, rows: DataFrame) -> DataFrame:
+        """Add the newest store_type and store_size to rows that describe a whole store."""
         return attach(rows, self.stores, ["store_id"])
 
+    def with_size_among(self, rows: DataFrame, sizes: Collection[int]) -> DataFrame:
+        """Add store_size where it is one of some sizes, and else null.
+
+        Few stores share a size, so this serves a filter without shuffling the rows.
+        """
+        sized = self.store_dim.where(F.col("store_size").isin(list(sizes)))
+        sized = broadcast_if_few(sized.select(*self.store_key, "store_size"))
+        return rows.join(sized, list(self.store_key), "left")
+
     def sales_by_date(self) -> DataFrame:
         """The total_sales of each store_date that has facts, with is_holiday."""
         return self.with_holiday(self.sales.groupBy("store_date").agg(total_sales()))
@@ -76,10 +98,18 @@ class Star(ABC):
     def with_factors(self, rows: DataFrame, factors: Sequence[str]) -> DataFrame:
         """Add some factors, as numbers, to rows of ``sales`` that still have all columns."""
 
+    @abstractmethod
+    def with_details(self, rows: DataFrame, factors: Sequence[str] = ()) -> DataFrame:
+        """``with_store`` and ``with_factors`` in one join, never on the hot store_id alone."""
+
     @abstractmethod
     def store_weeks(self, factors: Sequence[str], *measures: Column) -> DataFrame:
         """Aggregates of ``sales`` per store and week, with some of its factors as numbers."""
 
+    @abstractmethod
+    def typed_weeks(self, factors: Sequence[str], *measures: Column) -> DataFrame:
+        """``store_weeks`` with the store attributes, and apart where those differ."""
+
     @abstractmethod
     def _all_sales(self) -> DataFrame:
         """``sales`` before the filters."""
@@ -93,9 +123,9 @@ class Star(ABC):
         if self.filters.is_holiday is not None:
             chosen = self.with_holiday(chosen).where(self.filters.matches("is_holiday"))
         if self.filters.store_size is not None:
-            stores = self.stores.where(self.filters.matches("store_size"))
-            chosen = attach(chosen, stores.select("store_id"), ["store_id"], "left_semi")
-        return chosen.drop("is_holiday")
+            chosen = self.with_size_among(chosen, [self.filters.store_size])
+            chosen = chosen.where(self.filters.matches("store_size"))
+        return chosen.drop("is_holiday", "store_size")
 
 
 @dataclass(frozen=True)
@@ -104,22 +134,38 @@ class StoredStar(Star):
 
     With ``as_of`` they are the versions that were current then; the dimensions keep no history.
     Facts whose date has left the date dimension, after a purge of raw sales, are in no report.
+    Those whose store and department have left the store dimension have no store attributes.
     """
 
     snapshot: Snapshot
     filters: Filters = Filters()
     as_of: datetime | None = None
 
+    store_key = PAIR_KEY
+
     @cached_property
     def stores(self) -> DataFrame:
-        return self.snapshot.read(STORE_DIM).select("store_id", *STORE_ATTRIBUTES).distinct()
+        newest = [F.desc(name) for name in ("update_date", *STORE_ATTRIBUTES)]
+        stores = first_per_key(self.snapshot.read(STORE_DIM), ["store_id"], newest)
+        return stores.select("store_id", *STORE_ATTRIBUTES)
+
+    @cached_property
+    def store_dim(self) -> DataFrame:
+        return self.snapshot.read(STORE_DIM).select(*PAIR_KEY, *STORE_ATTRIBUTES)
 
     def with_factors(self, rows: DataFrame, factors: Sequence[str]) -> DataFrame:
         return _as_numbers(rows, factors)
 
+    def with_details(self, rows: DataFrame, factors: Sequence[str] = ()) -> DataFrame:
+        return self.with_store(_as_numbers(rows, factors))
+
     def store_weeks(self, factors: Sequence[str], *measures: Column) -> DataFrame:
         return _as_numbers(self.sales.groupBy(*STORE_WEEK, *factors).agg(*measures), factors)
 
+    def typed_weeks(self, factors: Sequence[str], *measures: Column) -> DataFrame:
+        weeks = self.with_store(self.sales).groupBy(*STORE_WEEK, *STORE_ATTRIBUTES, *factors)
+        return _as_numbers(weeks.agg(*measures), factors)
+
     def _all_sales(self) -> DataFrame:
         if self.as_of is None:
             facts = current_versions(self.snapshot)
@@ -140,6 +186,9 @@ class RawStar(Star):
     raw: RawTables
     filters: Filters = Filters()
 
+    # A build gives all departments of a store the same attributes.
+    store_key = ("store_id",)
+
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "RawStar":
         return cls(RawTables.in_folder(spark, folder))
@@ -152,6 +201,10 @@ class RawStar(Star):
     def stores(self) -> DataFrame:
         return staging.stage_stores(self.raw.stores).select("store_id", *STORE_ATTRIBUTES)
 
+    @property
+    def store_dim(self) -> DataFrame:
+        return self.stores
+
     @property
     def trading_stores(self) -> DataFrame:
         trading = staging.read_sales(self.raw.sales).select("store_id").distinct()
@@ -175,10 +228,17 @@ class RawStar(Star):
     def with_factors(self, rows: DataFrame, factors: Sequence[str]) -> DataFrame:
         return attach(rows, self.factor_feed(factors), STORE_WEEK)
 
+    def with_details(self, rows: DataFrame, factors: Sequence[str] = ()) -> DataFrame:
+        weeks = self.with_store(rows.select(*STORE_WEEK).distinct())
+        return attach(rows, self.with_factors(weeks, factors) if factors else weeks, STORE_WEEK)
+
     def store_weeks(self, factors: Sequence[str], *measures: Column) -> DataFrame:
         weeks = self.sales.groupBy(*STORE_WEEK).agg(*measures)
         return weeks.join(self.factor_feed(factors), list(STORE_WEEK), "left")
 
+    def typed_weeks(self, factors: Sequence[str], *measures: Column) -> DataFrame:
+        return self.with_store(self.store_weeks(factors, *measures))
+
     def _all_sales(self) -> DataFrame:
         return self._staged.where(staging.has_key(ROW_KEY)).select(*ROW_KEY, "weekly_sales")
 

@@ -69,6 +69,11 @@ class RawTables:
         """The feeds as they stood at a past time. Rows without ``load_ts`` always were there."""
         return self._where(F.col("load_ts").isNull() | (F.col("load_ts") <= instant(moment)))
 
+    def loaded_between(self, after: datetime, until: datetime) -> "RawTables":
+        """The rows that were loaded after one time, up to and including another."""
+        loaded = F.col("load_ts")
+        return self._where((loaded > instant(after)) & (loaded <= instant(until)))
+
     def purged(self, feed: Table, moment: datetime) -> "RawTables":
         """The feeds without the rows that one of them already had at a past time."""
         later = self.read(feed).where(F.col("load_ts") > instant(moment))

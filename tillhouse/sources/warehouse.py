@@ -7,6 +7,9 @@ never read, and a DataFrame stays valid while later runs commit::
     <warehouse>/_commits/0000000007.json
     <warehouse>/fact_table/<write id>/part=201207/*.parquet
 
+A merge rewrites no folder. It appends its rows, and lists the rows that they replace in a table
+beside, which readers leave out until ``compact`` folds both together.
+
 Nothing is deleted. Jobs that write different tables can run side by side; of two that write the
 same table, the second is refused at its commit. Between applications that takes a file system
 whose rename never overwrites, such as HDFS.
@@ -16,11 +19,14 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
+from dataclasses import replace
 from functools import partial
 from threading import Lock
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.sieve import Sieve
 from tillhouse.sources.folder import Folder
@@ -28,6 +34,8 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import PARTITION, Table
 
 _WHOLE_TABLE = "all"
+# The hidden column that says which of a table's writes stored a row.
+_WRITE = "write_no"
 _ONE_COMMIT_AT_A_TIME = Lock()
 
 
@@ -35,6 +43,13 @@ class CommitConflict(RuntimeError):
     """Another job changed the same table first. Nothing was published; run the job again."""
 
 
+class Merged(NamedTuple):
+    """The stored rows that a merge took out, and those that it put in."""
+
+    replaced: DataFrame
+    written: DataFrame
+
+
 class Snapshot:
     """The warehouse as one commit left it.
 
@@ -56,9 +71,18 @@ class Snapshot:
         """The partitions in which a partitioned table has rows."""
         return sorted(map(int, self.folders.get(table.name, ())))
 
+    def writes(self, table: Table) -> int:
+        """How often a table's rows have been changed. Compaction doesn't count."""
+        return self.marks.get(f"{table.name}_writes", int(self.has(table)))
+
     def read(self, table: Table, partitions: Iterable[int] | None = None) -> DataFrame:
         """A table, or only some of its partitions. A table that was never written is empty."""
-        return self._read(table, self.folders_of(table.name, partitions))
+        stored = self.folders.get(table.name, {})
+        wanted = list(stored if partitions is None else map(str, partitions))
+        amended = [part for part in wanted if self.folders_of(_replaced(table).name, [part])]
+        intact = [part for part in wanted if part not in amended]
+        rows = self._read(table, self.folders_of(table.name, intact))
+        return rows.union(self._without_replaced(table, amended)) if amended else rows
 
     def read_appended(self, table: Table, earlier: "Snapshot") -> DataFrame:
         """The rows that were appended to a table after an earlier commit."""
@@ -72,6 +96,16 @@ class Snapshot:
         wanted = stored if partitions is None else map(str, partitions)
         return [folder for partition in wanted for folder in stored.get(partition, ())]
 
+    def _without_replaced(self, table: Table, partitions: list[str]) -> DataFrame:
+        numbered = replace(table, columns={**table.columns, _WRITE: "bigint"})
+        rows, gone = (
+            self._read(numbered, self.folders_of(stored.name, partitions)).alias(name)
+            for name, stored in (("stored", table), ("gone", _replaced(table)))
+        )
+        conditions = [f"stored.{name} <=> gone.{name}" for name in table.key]
+        conditions.append(f"coalesce(stored.{_WRITE}, 0) <= gone.{_WRITE}")
+        return rows.join(gone, F.expr(" AND ".join(conditions)), "left_anti").drop(_WRITE)
+
     def _read(self, table: Table, folders: Iterable[str]) -> DataFrame:
         locations = list(map(self._location, folders))
         if not locations:
@@ -101,13 +135,8 @@ class Transaction(Snapshot):
         self, table: Table, partitions: Iterable[int | str], rows: DataFrame
     ) -> DataFrame:
         """Drop some partitions of a table and add ``rows``; return those as stored."""
-        written = self._write(table, rows)
-        stored = self.folders.setdefault(table.name, {})
-        for partition in partitions:
-            stored.pop(str(partition), None)
-        for partition, folder in written.items():
-            stored.setdefault(partition, []).append(folder)
-        return self._read(table, written.values())
+        number = self.marks[f"{table.name}_writes"] = self.writes(table) + 1
+        return self._store(table, rows, number, partitions)
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet data part of an unpartitioned table, once and without a copy."""
@@ -117,44 +146,63 @@ class Transaction(Snapshot):
 
     def merge(
         self, table: Table, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[int]:
-        """Merge rows into a partitioned table by its key, and return the partitions rewritten.
+    ) -> Merged:
+        """Merge rows into a partitioned table by its key, writing only the rows of those keys.
 
-        ``resolve(stored, rows)`` says what becomes of both. It gets at least the stored rows
-        that share a key with ``rows``, and must hand back any others as they are. The stored rows
-        that it doesn't get go from scan to write without a shuffle.
+        ``resolve(stored, rows)`` gets the stored rows that share a key with ``rows``, and says
+        what takes their place. The key must settle the partition of those stored rows.
         """
-        if not self.partitions(table):
-            self.replace(table, resolve(self.read(table), rows))
-            return self.partitions(table)
-        sieve = Sieve(rows, table.key, table.partition, self.partitions(table))
-        if sieve.partitions:
-            read = partial(self.read, table)
-            resolved = table.conform(resolve(sieve.concerned(read), rows))
-            merged = table.laid_out(resolved, in_place=sieve.unconcerned(read))
-            self.replace_partitions(table, sieve.partitions, merged)
-        return sieve.partitions
+        replaced = table.empty(self.spark)
+        if self.partitions(table):
+            sieve = Sieve(rows, table.key, table.partition, self.partitions(table))
+            if not sieve.partitions:
+                return Merged(replaced, replaced)
+            matching = sieve.matching(partial(self.read, table))
+            replaced = self._store(_replaced(table), matching, self.writes(table))
+        return Merged(replaced, self.append(table, resolve(replaced, rows)))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, one per key, or replace the stored ones that have their keys."""
-
-        def overwrite(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return stored.join(incoming, list(table.key), "left_anti").unionByName(incoming)
-
         if not self.partitions(table):
             self.replace(table, rows)
             return
         with Scratch(self.spark) as scratch:
-            self.merge(table, scratch.store(table.conform(rows)), overwrite)
+            self.merge(table, scratch.store(table.conform(rows)), lambda _, incoming: incoming)
+
+    def compact(self, table: Table) -> list[int]:
+        """Rewrite the partitions that merges have left in pieces, and return them.
+
+        No row changes, and a compacted partition is left alone until the next merge into it.
+        """
+        both = (table.name, _replaced(table).name)
+        pieced = [
+            part
+            for part in (self.partitions(table) if table.partition else ())
+            if sum(len(self.folders_of(name, [part])) for name in both) > 1
+        ]
+        if pieced:
+            self._store(table, self.read(table, pieced), self.writes(table), pieced)
+        return pieced
+
+    def _store(self, table: Table, rows: DataFrame, number: int, drop: Iterable = ()) -> DataFrame:
+        written = self._write(table, rows, number)
+        stored = self.folders.setdefault(table.name, {})
+        for partition in drop:
+            stored.pop(str(partition), None)
+            self.folders.get(_replaced(table).name, {}).pop(str(partition), None)
+        for partition, folder in written.items():
+            stored.setdefault(partition, []).append(folder)
+        return self._read(table, written.values())
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, number: int) -> dict[str, str]:
         folder = f"{table.name}/{uuid4().hex}"
         if table.partition is None:
             table.conform(rows).write.parquet(self._location(folder))
             return {_WHOLE_TABLE: folder}
         if PARTITION not in rows.columns:
             rows = table.laid_out(table.conform(rows))
-        table.conform(rows, PARTITION).write.partitionBy(PARTITION).parquet(self._location(folder))
+        rows = table.conform(rows, PARTITION).withColumn(_WRITE, F.expr(f"{number}L"))
+        rows.write.partitionBy(PARTITION).parquet(self._location(folder))
         prefix = f"{PARTITION}="
         names = [name for name in self.root.names(folder) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in sorted(names)}
@@ -238,6 +286,11 @@ class Warehouse:
         return version
 
 
+def _replaced(table: Table) -> Table:
+    """The rows that merges took out of a table. Each hides its key up to its write's number."""
+    return replace(table, name=f"{table.name}_replaced")
+
+
 def _combined(base: dict, mine: dict, latest: dict) -> dict:
     """The latest entries with a transaction's changes, which nobody else may have touched."""
     changed = {name: value for name, value in mine.items() if value != base.get(name)}

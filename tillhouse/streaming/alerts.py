@@ -1,7 +1,7 @@
 """Raise an alert when a new load moves a week's reported sales by more than a tenth.
 
 Unlike the other jobs, this one depends on order: loads must arrive by ascending ``load_ts``, and
-all rows of one load in the same batch.
+all rows of one load in the same batch. If they don't, the job stops rather than raise false alerts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,8 @@ def raise_alerts(tx: Transaction, batch: RawTables) -> None:
 
         def alert_and_keep_last(reported: DataFrame, rows: DataFrame) -> DataFrame:
             steps = scratch.store(_steps(reported, rows))
+            if not steps.where("is_reported AND previous_load_ts IS NOT NULL").isEmpty():
+                raise ValueError("a week has rows that were loaded no later than its last report")
             restated = steps.where("previous_load_ts IS NOT NULL")
             restated = restated.withColumnRenamed("weekly_sales", "new_sales")
             tx.append(RESTATEMENT_ALERTS, restated.where(_has_moved()))
@@ -43,8 +45,9 @@ def _steps(reported: DataFrame, rows: DataFrame) -> DataFrame:
     """Each load of a week beside the one before it."""
     # One row stands per key and load, so the number of loads bounds the window below.
     loads = staging.newest_sales(staging.keyed(rows, list(_LOAD)), list(_LOAD))
-    timeline = Window.partitionBy(*SALES_KEY).orderBy("load_ts")
-    return reported.union(_LAST_REPORTED.conform(loads)).withColumns(
+    timeline = Window.partitionBy(*SALES_KEY).orderBy("load_ts", "is_reported")
+    loads = _LAST_REPORTED.conform(loads).withColumn("is_reported", F.lit(False))
+    return loads.union(reported.withColumn("is_reported", F.lit(True))).withColumns(
         {
             "previous_load_ts": F.lag("load_ts").over(timeline),
             "old_sales": F.lag("weekly_sales").over(timeline),
@@ -59,4 +62,6 @@ def _has_moved() -> Column:
     return (old.isNull() != new.isNull()) | (10 * F.abs(new - old) > F.abs(old))
 
 
-RESTATEMENT_ALERTS_JOB = StreamJob("restatement_alerts", (SALES_RAW,), raise_alerts)
+RESTATEMENT_ALERTS_JOB = StreamJob(
+    "restatement_alerts", (SALES_RAW,), raise_alerts, (_LAST_REPORTED,), needs_whole_loads=True
+)

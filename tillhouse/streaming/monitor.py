@@ -1,15 +1,14 @@
 """Watch the sales feed: rows, files, unreadable rows and late rows per day of loading."""
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.functions.measures import total
 from tillhouse.models import staging
 from tillhouse.quality.deliveries import DAYS_ALLOWED
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.state import add_up, keep_sums
 from tillhouse.tables import SALES_RAW, Table, by_month, typed
 
 _COUNTS = ("row_count", "bad_key_rows", "bad_amount_rows", "late_rows")
@@ -30,7 +29,7 @@ _FILE_LOADS = Table(
 
 
 def update_daily_loads(tx: Transaction, batch: RawTables) -> None:
-    """Add the batch to the counts of its files, and sum those up again for its months."""
+    """Add the batch to the counts of its files, and those to the counts of their days."""
     loaded = batch.sales.where("load_ts IS NOT NULL")
     rows = staging.read_sales(loaded).withColumn("load_day", utc_date("load_ts"))
     counts = {
@@ -40,19 +39,10 @@ def update_daily_loads(tx: Transaction, batch: RawTables) -> None:
         "late_rows": F.datediff("load_day", "sales_date") > DAYS_ALLOWED,
     }
     arrivals = rows.withColumns({name: flag.cast("bigint") for name, flag in counts.items()})
-    months = tx.merge(_FILE_LOADS, _FILE_LOADS.conform(arrivals), _added_up)
-    days = tx.read(_FILE_LOADS, months).groupBy("load_day")
-    tx.replace_partitions(
-        DAILY_LOADS, months, days.agg(F.count("source_file_name").alias("files"), *_sums())
-    )
+    amounts = {"files": "nvl2(source_file_name, 1, 0)"} | {name: name for name in _COUNTS}
+    keep_sums(tx, DAILY_LOADS, add_up(tx, _FILE_LOADS, arrivals), amounts)
 
 
-def _added_up(files: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return files.union(arrivals).groupBy(*_FILE_LOADS.key).agg(*_sums())
-
-
-def _sums() -> list[Column]:
-    return [total(name).alias(name) for name in _COUNTS]
-
-
-LOAD_MONITOR_JOB = StreamJob("load_monitor", (SALES_RAW,), update_daily_loads)
+LOAD_MONITOR_JOB = StreamJob(
+    "load_monitor", (SALES_RAW,), update_daily_loads, (DAILY_LOADS, _FILE_LOADS)
+)

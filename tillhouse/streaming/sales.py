@@ -1,12 +1,9 @@
 """Live sales: the newest row per store, department and week, and totals per store and week."""
 
-from pyspark.sql import functions as F
-
-from tillhouse.functions.measures import total_sales
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.warehouse import Transaction
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.streaming.state import keep_newest_sales, sales_table
+from tillhouse.streaming.state import keep_newest_sales, keep_sums, sales_table
 from tillhouse.tables import SALES_RAW, Table, by_month, typed
 
 LATEST_SALES = sales_table("latest_sales")
@@ -26,19 +23,16 @@ def update_latest_sales(tx: Transaction, batch: RawTables) -> None:
 
 
 def update_weekly_totals(tx: Transaction, batch: RawTables) -> None:
-    """Sum the batch's months afresh, so that a restatement replaces the earlier figure."""
-    months = keep_newest_sales(tx, _TOTALLED_SALES, batch.sales)
-    totals = (
-        tx.read(_TOTALLED_SALES, months)
-        .groupBy(*WEEKLY_TOTALS.key)
-        .agg(
-            F.count("*").alias("departments"),
-            F.count("weekly_sales").alias("valued_departments"),
-            total_sales(),
-        )
-    )
-    tx.replace_partitions(WEEKLY_TOTALS, months, totals)
-
-
-LATEST_SALES_JOB = StreamJob("latest_sales", (SALES_RAW,), update_latest_sales)
-WEEKLY_TOTALS_JOB = StreamJob("weekly_totals", (SALES_RAW,), update_weekly_totals)
+    """Add the batch's winning rows to their totals, and take back the rows that they replace."""
+    amounts = {
+        "departments": "1",
+        "valued_departments": "nvl2(weekly_sales, 1, 0)",
+        "total_sales": "weekly_sales",
+    }
+    keep_sums(tx, WEEKLY_TOTALS, keep_newest_sales(tx, _TOTALLED_SALES, batch.sales), amounts)
+
+
+LATEST_SALES_JOB = StreamJob("latest_sales", (SALES_RAW,), update_latest_sales, (LATEST_SALES,))
+WEEKLY_TOTALS_JOB = StreamJob(
+    "weekly_totals", (SALES_RAW,), update_weekly_totals, (WEEKLY_TOTALS, _TOTALLED_SALES)
+)

@@ -19,7 +19,7 @@ class Table:
     """A table's name, its columns with their SQL types, and how it is laid out.
 
     ``partition`` is an SQL expression with a bounded set of whole-number values; an update
-    rewrites only the partitions it touches. Rows within a partition are sorted by ``key``.
+    reads only the partitions it touches. Rows within a partition are sorted by ``key``.
     """
 
     name: str
@@ -49,16 +49,13 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
-    def laid_out(self, rows: DataFrame, in_place: DataFrame | None = None) -> DataFrame:
-        """Rows arranged for writing, along with stored ones that are ``in_place`` already.
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged for writing.
 
         Rebalancing gives each partition few, even files and splits one that is hot. Sorting lets
         a lookup by key skip most of a file.
         """
-        partition = F.expr(self.partition)
-        rows = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
-        if in_place is not None:
-            rows = rows.unionByName(in_place.withColumn(PARTITION, partition))
+        rows = rows.withColumn(PARTITION, F.expr(self.partition)).hint("rebalance", PARTITION)
         return rows.sortWithinPartitions(PARTITION, *self.key)
 
 
