@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.feeds import feature, friday, listing, raw_tables, sale
-from tillhouse.learning import queries
+from tillhouse.learning import queries, seasons, size_trend
 from tillhouse.learning.forecast import backtest
 from tillhouse.learning.regression import TERMS, factor_regression
 from tillhouse.learning.seasons import season_clusters
@@ -73,18 +73,29 @@ def test_the_week_index_equals_a_fit_with_all_effects(spark, sample_folder):
     assert index == pytest.approx(np.exp(effects - effects.mean()), rel=1e-9)
 
 
-@pytest.mark.parametrize("max_matrix_dates", [0, 1000])
-def test_the_week_index_is_centred_in_each_set_of_linked_weeks(spark, max_matrix_dates):
+def test_the_week_index_is_centred_in_each_set_of_linked_weeks(spark):
     series = [{0: 10, 1: 20}, {1: 500, 2: 1000}, {3: 10, 4: 90, 2: -5}, {5: 7}]
     sales = [
         sale(2, department, friday(week), amount)
         for department, weeks in enumerate(series)
         for week, amount in weeks.items()
     ]
-    found = rows_of(week_index(RawStar(raw_tables(spark, sales + UNUSABLE)), max_matrix_dates))
+    found = rows_of(week_index(RawStar(raw_tables(spark, sales + UNUSABLE))))
     assert [row[2] for row in found] == pytest.approx([1 / 2, 1, 2, 1 / 3, 3, 1])
 
 
+def test_a_week_index_that_does_not_converge_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.learning.week_index._SPARE_STEPS", -3)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        week_index(RawStar(raw_tables(spark, [sale(2, 1, friday(n), 10**n) for n in (1, 2)])))
+
+
+def test_a_size_trend_that_does_not_converge_is_refused():
+    cells = pd.DataFrame({"store_type": "A", "x": [1.0, 2.0], "y": [1.0, np.nan], "weight": 1})
+    with pytest.raises(ArithmeticError, match="stalled"):
+        size_trend._refit(cells.assign(lines=[[], []]))
+
+
 def test_the_size_trend_is_as_good_as_the_best_line_through_any_two_points(spark):
     random = np.random.default_rng(0)
     sizes = random.integers(100_000, 130_000, 30)
@@ -123,15 +134,32 @@ def test_season_clusters_are_the_best_of_all_groupings(spark):
     assert (cost(labels), distances @ distances) == pytest.approx((least, least))
 
 
-def test_season_clusters_converge_on_all_stores_from_a_poor_start(spark):
+def test_season_clusters_converge_on_all_stores_from_a_poor_start(spark, monkeypatch):
+    monkeypatch.setattr(seasons, "_best_start", lambda _, starts: starts[0, :2])
     amounts = np.random.default_rng(1).integers(50, 150, (40, 12))
     star = RawStar(raw_tables(spark, monthly_sales(amounts)))
-    _, labels, distances = map(np.array, zip(*rows_of(season_clusters(star, sample_size=2))))
+    _, labels, distances = map(np.array, zip(*rows_of(season_clusters(star))))
     profiles = amounts / amounts.mean(axis=1, keepdims=True)
     means = np.array([profiles[labels == number].mean(axis=0) for number in (1, 2, 3, 4)])
     assert distances == pytest.approx(np.linalg.norm(profiles[:, None] - means, axis=2).min(axis=1))
 
 
+def test_a_small_distant_cluster_is_found_among_thousands_of_stores(spark):
+    random = np.random.default_rng(2)
+    planted = np.append(random.integers(3, size=5_000), [3, 3])
+    peaks = np.eye(4, 12) * np.array([[300], [300], [300], [90_000]])
+    amounts = (1_000 + peaks[planted] + random.integers(-40, 40, (len(planted), 12))).astype(int)
+    found = rows_of(season_clusters(RawStar(raw_tables(spark, monthly_sales(amounts)))))
+    assert len({(kind, cluster) for kind, (_, cluster, _) in zip(planted, found, strict=True)}) == 4
+
+
+def test_season_clusters_that_never_come_to_rest_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(seasons, "_best_start", lambda _, starts: starts[0])
+    monkeypatch.setattr(seasons, "_NEGLIGIBLE", -1)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        season_clusters(RawStar(raw_tables(spark, monthly_sales(np.eye(4, 12, dtype=int)))))
+
+
 def test_stores_with_two_profiles_make_two_clusters(spark):
     rising = np.arange(1, 13)
     star = RawStar(raw_tables(spark, monthly_sales(np.array([rising, rising[::-1], 3 * rising]))))
@@ -211,3 +239,6 @@ def test_a_planted_markdown_uplift_is_told_from_the_season_that_it_follows(spark
         assert abs(found[key].uplift - planted) < 4 * found[key].std_error < 0.02
     assert found[1, 1].extra_sales == pytest.approx(found[1, 1].active_sales / 6, rel=0.05)
     assert (found[3, 1].basis, found[1, 3].basis, found[1, 3].uplift) == ("chain", None, None)
+    # Departments differ by about 0.2, so one without peers can't be told more precisely.
+    assert found[3, 1].own_weight == 0 and found[3, 1].std_error > 0.1
+    assert found[1, 1].own_weight > 0.99

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach
 from tillhouse.reports.star import ROW_KEY, Star
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.tables import MARKDOWNS, PAIR_KEY
 
 BASELINE_WEEKS = 13
@@ -76,11 +76,13 @@ def observed_weeks(star: Star) -> DataFrame:
 
 def backtest(star: Star, trained_until: date) -> DataFrame:
     """Train on the weeks up to a date, and set predictions beside the actual sales after it."""
-    sales = materialize(observed_weeks(star))
     is_past = F.col("store_date") <= F.lit(trained_until.isoformat()).cast("date")
-    later = sales.where(~is_past).withColumnRenamed("weekly_sales", "actual_sales")
-    predicted = SalesModel.fit(sales.where(is_past)).predict(later)
-    return predicted.select(*ROW_KEY, "actual_sales", "baseline_sales", "predicted_sales")
+    with Scratch(star.sales.sparkSession) as scratch:
+        sales = scratch.store(observed_weeks(star))
+        later = sales.where(~is_past).withColumnRenamed("weekly_sales", "actual_sales")
+        predicted = SalesModel.fit(sales.where(is_past)).predict(later)
+        amounts = ("actual_sales", "baseline_sales", "predicted_sales")
+        return materialize(predicted.select(*ROW_KEY, *amounts))
 
 
 def _cells(sales: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Group stores by the shape of their sales year, with k-means.
 
-Lloyd's iterations run on all stores until no centre moves. Their outcome and their number depend
-on the start, so the start is the best of many tried on a small weighted sample (Bachem, Lucic
-and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018). MLlib's KMeans takes
-no such start, and tries just one of its own.
+The outcome of Lloyd's iterations depends on their start, and MLlib's KMeans tries just one. Here
+many starts are drawn as in k-means++ and improved side by side, each step being one pass over all
+stores. The best of them is then iterated until no centre moves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,8 @@ from tillhouse.sources.scratch import materialize
 
 _MONTHS = [f"month_{number}" for number in range(1, 13)]
 _STARTS = 48
-_STEPS_PER_START = 100
+# The starts are compared once none lowers its cost by more than this share in a step.
+_SETTLED = 0.002
 # Points closer than this count as one.
 _NEGLIGIBLE = 1e-9
 
@@ -39,13 +40,14 @@ def season_profiles(star: Star) -> DataFrame:
     )
 
 
-def season_clusters(star: Star, clusters: int = 4, sample_size: int = 4096) -> DataFrame:
+def season_clusters(star: Star, clusters: int = 4) -> DataFrame:
     """Each store's cluster, numbered by the smallest store in it, and its distance to the mean."""
     profiles = materialize(season_profiles(star))
     if profiles.isEmpty():
         return profiles.selectExpr("store_id", "0 AS cluster_id", "0D AS distance")
-    centres = _best_start(*_weighted_sample(profiles, sample_size), clusters)
-    while True:
+    centres, tried = _best_start(profiles, _drawn_starts(profiles, clusters)), set()
+    while centres.tobytes() not in tried:
+        tried.add(centres.tobytes())
         assigned = profiles.withColumn("distances", _distances(centres)).withColumn(
             "nearest", F.expr("int(array_position(distances, array_min(distances))) - 1")
         )
@@ -66,6 +68,7 @@ def season_clusters(star: Star, clusters: int = 4, sample_size: int = 4096) -> D
             cluster_id = F.array_position(F.lit(numbers), F.col("nearest")).cast("int")
             distance = F.array_min("distances").alias("distance")
             return assigned.select("store_id", cluster_id.alias("cluster_id"), distance)
+    raise ArithmeticError("the clusters have stalled before converging")
 
 
 def _distances(centres: Sequence[Sequence[float]]) -> Column:
@@ -77,44 +80,55 @@ def _distances(centres: Sequence[Sequence[float]]) -> Column:
     return F.array(*(F.expr(f"sqrt({square})") for square in squares))
 
 
-def _weighted_sample(profiles: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` profiles that stand for all, with unusual ones drawn more readily."""
-    variance = sum(map(F.var_pop, _MONTHS)) + _NEGLIGIBLE
-    mean, variance = profiles.agg(F.array(*map(F.avg, _MONTHS)), variance).first()
-    importance = 1 + _distances([mean])[0] ** 2 / variance
-    luck = F.expr("(shiftrightunsigned(xxhash64(store_id), 11) + 1) / pow(2, 53)")
-    drawn = profiles.select(importance, (importance / luck).alias("priority"), *_MONTHS)
-    rows = np.array(drawn.orderBy(F.desc("priority")).take(size + 1))
-    threshold = rows[size, 1] if len(rows) > size else 0
-    return rows[:size, 2:], np.maximum(1, threshold / rows[:size, 0])
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    starts = (_spread_out(points, weights, clusters, random) for _ in range(_STARTS))
-    return min((_settled(points, weights, start) for start in starts), key=lambda fit: fit[0])[1]
-
-
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """Centres drawn as in k-means++; fewer than ``clusters`` if the points run out."""
-    centres, gaps = [], np.full(len(points), np.inf)
-    while len(centres) < clusters and gaps.max() > _NEGLIGIBLE**2:
-        odds = weights * gaps if centres else weights
-        centres.append(random.choice(points, p=odds / odds.sum()))
-        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
-    return np.array(centres)
-
-
-def _settled(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres at which Lloyd's iterations on the sample come to rest."""
-    for _ in range(_STEPS_PER_START):
-        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ ((points - previous[nearest]) ** 2).sum(axis=1), centres
+def _drawn_starts(profiles: DataFrame, clusters: int) -> np.ndarray:
+    """Centres for every start. A store's odds are its squared distance from those drawn before.
+
+    The store with the greatest odds per exponentially distributed luck is such a draw.
+    """
+    centres = np.empty((_STARTS, 0, len(_MONTHS)))
+
+    def bid(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, gaps = _squared_gaps(batch, centres)
+            odds = gaps.min(axis=1) if centres.size else 1
+            bids = odds / batch["luck"].flatten().to_numpy().reshape(-1, _STARTS).T
+            winners = {"bid": bids.max(axis=1), "profile": list(points[bids.argmax(axis=1)])}
+            yield pa.record_batch({"start": range(_STARTS), **winners})
+
+    for turn in range(clusters):
+        uniform = f"(shiftrightunsigned(xxhash64(store_id, {turn}, start), 12) + 0.5) / pow(2, 52)"
+        luck = F.expr(f"transform(sequence(1, {_STARTS}), start -> -ln({uniform}))")
+        bids = profiles.withColumn("luck", luck)
+        bids = bids.mapInArrow(bid, "start long, bid double, profile array<double>")
+        drawn = sorted(bids.groupBy("start").agg(F.max_by("profile", "bid")).collect())
+        centres = np.concatenate([centres, [[profile] for _, profile in drawn]], axis=1)
+    return centres
+
+
+def _best_start(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Run Lloyd's iterations from all starts at once, and return the centres of the cheapest."""
+    starts, clusters, _ = centres.shape
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, gaps = _squared_gaps(batch, centres)
+            members = gaps.argmin(axis=1, keepdims=True) == np.arange(clusters)[:, None]
+            sums = np.dstack([members.sum(axis=2), (members * gaps).sum(axis=2), members @ points])
+            yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
+
+    previous = np.full(starts, np.inf)
+    while True:
+        slots = profiles.mapInArrow(tally, "slot long, value double").groupBy("slot").sum("value")
+        sums = slots.toArrow().sort_by("slot")[1].to_numpy().reshape(starts, clusters, -1)
+        sizes, costs = sums[..., :1], sums[..., 1].sum(axis=1)
+        centres = np.where(sizes > 0, sums[..., 2:] / np.maximum(sizes, 1), centres)
+        if not (previous - costs > _SETTLED * costs + _NEGLIGIBLE).any():
+            return centres[costs.argmin()]
+        previous = costs
+
+
+def _squared_gaps(batch: pa.RecordBatch, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's profiles, and their squared distances by start, centre and profile."""
+    points = np.column_stack([batch[name].to_numpy() for name in _MONTHS])
+    lengths = (centres**2).sum(axis=2, keepdims=True) + (points**2).sum(axis=1)
+    return points, np.maximum(lengths - 2 * centres @ points.T, 0)

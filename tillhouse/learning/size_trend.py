@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach, fence, union_all
 from tillhouse.reports.star import Star
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 
 # The share by which a line's error may exceed the least possible.
 TOLERANCE = 0.0005
@@ -28,19 +28,19 @@ _RESULT = "store_type string, points bigint, intercept double, slope double, mea
 
 def robust_trendlines(star: Star) -> DataFrame:
     """Per store type, the number of points, and the line with its mean absolute error."""
-    sales = star.with_store(star.sales)
-    points = materialize(
-        sales.selectExpr("store_type", "store_size AS x", "weekly_sales AS y").dropna()
-    )
-    tried = materialize(
-        points.select("store_type").distinct().withColumn("lines", F.array().cast(_LINES))
-    )
-    finished = []
-    while not (finished and tried.isEmpty()):
-        cells = _cells(points, tried).groupBy("store_type")
-        fits = materialize(cells.applyInPandas(_refit, f"{_RESULT}, lines {_LINES}"))
-        finished.append(fits.where("lines IS NULL").drop("lines"))
-        tried = fits.where("lines IS NOT NULL").select("store_type", "lines")
+    sales, finished = star.with_details(star.sales), []
+    with Scratch(sales.sparkSession) as scratch:
+        points = scratch.store(
+            sales.selectExpr("store_type", "store_size AS x", "weekly_sales AS y").dropna()
+        )
+        tried = scratch.store(
+            points.select("store_type").distinct().withColumn("lines", F.array().cast(_LINES))
+        )
+        while not (finished and tried.isEmpty()):
+            cells = _cells(points, tried).groupBy("store_type")
+            fits = materialize(cells.applyInPandas(_refit, f"{_RESULT}, lines {_LINES}"))
+            finished.append(fits.where("lines IS NULL").drop("lines"))
+            tried = fits.where("lines IS NOT NULL").select("store_type", "lines")
     return union_all(finished)
 
 
@@ -71,6 +71,8 @@ def _refit(cells: pd.DataFrame) -> pd.DataFrame:
     best = min(tried, key=error, default=candidate)
     rounding = 1e-13 * (np.abs(y).max() + abs(best["intercept"]))
     is_final = bool(tried) and error(best) <= (1 + TOLERANCE) * error(candidate) + rounding
+    if not is_final and (candidate in tried or not np.isfinite(error(candidate))):
+        raise ArithmeticError("the trend line has stalled before converging")
     fit = {
         "store_type": cells["store_type"].iloc[0],
         "points": weights.sum(),

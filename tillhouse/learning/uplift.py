@@ -12,45 +12,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.learning.least_squares import column_pairs, solve
+from tillhouse.operators.joins import attach
 from tillhouse.reports.star import Star
 from tillhouse.sources.scratch import materialize
 from tillhouse.tables import MARKDOWNS, PAIR_KEY
 
-# With fewer comparisons than this, a department gets the estimate of the whole chain.
-MIN_COMPARISONS = 50
-
 _COLUMNS = (*MARKDOWNS, "log_sales")
 # Neighbouring steps share a week, which makes the variance of an estimate half as large again.
 _OVERLAP = 1.5
+# A department's noise is estimated as if it had this many more comparisons like the chain's.
+_BORROWED_COMPARISONS = 10
 
 
 def markdown_uplift(star: Star) -> DataFrame:
     """One row per department and kind of markdown.
 
     ``uplift`` is the share by which sales rise while the markdown runs, and ``extra_sales`` the
-    part of those weeks' ``active_sales`` that it caused. ``basis`` is 'department', or 'chain'
-    where the department has too few peers, or null if the data don't tell at all.
+    part of those weeks' ``active_sales`` that it caused. Each department's own estimate is drawn
+    towards the chain's: its ``own_weight`` is the greater, the more precise it is and the more
+    departments truly differ. ``std_error`` includes that spread. ``basis`` is 'department', or
+    'chain' where a department's data leave the effect open, or null if all data do.
     """
-    fit = F.pandas_udf(_fit, "effect array<double>, error array<double>")
-    fits = materialize(_moments(_steps(star)).withColumn("own", fit("sums", "comparisons")))
-    chain = fits.where("dept_id IS NULL").select("own").scalar()
-    kinds = fits.where("dept_id IS NOT NULL").select(
-        "dept_id", "own", chain.alias("chain"), F.posexplode("sales").alias("kind", "active_sales")
+    fit = F.pandas_udf(_fit, "effect array<double>, variance array<double>, squares double")
+    fits = _moments(_steps(star)).withColumn("own", fit("sums"))
+    fits = materialize(fits.withColumn("freedom", F.expr("comparisons - size(own.effect)")))
+    kinds = fits.select("*", F.posexplode("sales").alias("kind", "active_sales")).withColumns(
+        {name: F.expr(f"own.{name}[kind]") for name in ("effect", "variance")}
+    )
+    chain = kinds.where("dept_id IS NULL AND freedom > 0").selectExpr(
+        "kind",
+        "effect AS chain_effect",
+        "greatest(own.squares / freedom, 1e-18) AS chain_noise",
+        f"{_OVERLAP} * chain_noise * variance AS chain_variance",
+    )
+    noise = (
+        f"(own.squares + {_BORROWED_COMPARISONS} * chain_noise)"
+        f" / (greatest(freedom, 0) + {_BORROWED_COMPARISONS})"
     )
-    chosen = kinds.selectExpr(
+    own = attach(kinds.where("dept_id IS NOT NULL"), chain, ["kind"])
+    own = own.withColumn("variance", F.expr(f"{_OVERLAP} * {noise} * variance"))
+    shrunk = attach(own, _spreads(own), ["kind"]).selectExpr(
         "*",
-        "coalesce(own.effect[kind], chain.effect[kind]) AS effect",
-        "coalesce(own.error[kind], chain.error[kind]) AS error",
+        "coalesce(spread / (spread + variance), 0) AS own_weight",
+        "chain_effect + coalesce(own_weight * (effect - chain_effect), 0) AS estimate",
+        "sqrt((1 - own_weight) * (spread + (1 - own_weight) * chain_variance)) AS error",
     )
-    return chosen.selectExpr(
+    return shrunk.selectExpr(
         "dept_id",
         "kind + 1 AS markdown",
-        "nvl2(own.effect[kind], 'department', nvl2(effect, 'chain', NULL)) AS basis",
-        "expm1(effect) AS uplift",
-        "exp(effect) * error AS std_error",
+        "nvl2(estimate, nvl2(variance, 'department', 'chain'), NULL) AS basis",
+        "own_weight",
+        "expm1(estimate) AS uplift",
+        "exp(estimate) * error AS std_error",
         "active_sales",
-        "-expm1(-effect) * active_sales AS extra_sales",
+        "-expm1(-estimate) * active_sales AS extra_sales",
+    )
+
+
+def _spreads(own: DataFrame) -> DataFrame:
+    """Per kind, the variance of the departments' true effects, by DerSimonian and Laird."""
+    sums = own.groupBy("kind").agg(
+        F.expr("count(variance) AS n"),
+        F.expr("sum(1 / variance) AS weights"),
+        F.expr("sum(pow(variance, -2)) AS squared_weights"),
+        F.expr("sum(effect / variance) AS effects"),
+        F.expr("sum(effect * effect / variance) AS squares"),
     )
+    excess = "squares - effects * effects / weights - (n - 1)"
+    spread = f"IF(n > 1, try_divide({excess}, weights - squared_weights / weights), 0)"
+    return sums.selectExpr("kind", f"greatest({spread}, 0) AS spread")
 
 
 def _steps(star: Star) -> DataFrame:
@@ -90,12 +120,11 @@ def _moments(steps: DataFrame) -> DataFrame:
     )
 
 
-def _fit(sums: pd.Series, comparisons: pd.Series) -> pd.DataFrame:
-    """Effects on log sales and their standard errors; missing where they can't be told."""
+def _fit(sums: pd.Series) -> pd.DataFrame:
+    """Effects on log sales and their variances per unit of noise; missing where they are open."""
     fits = []
-    for products, count in zip(sums, comparisons):
-        effects, variances, squared_errors = solve(products, len(MARKDOWNS))
-        noise = squared_errors / (count - len(MARKDOWNS)) if count >= MIN_COMPARISONS else np.nan
-        errors = np.sqrt(_OVERLAP * noise * variances)
-        fits.append([np.where(np.isnan(errors), None, part).tolist() for part in (effects, errors)])
-    return pd.DataFrame(fits, columns=["effect", "error"])
+    for products in sums:
+        effects, variances, squares = solve(products, len(MARKDOWNS))
+        known = (np.where(np.isnan(variances), None, x).tolist() for x in (effects, variances))
+        fits.append([*known, squares])
+    return pd.DataFrame(fits, columns=["effect", "variance", "squares"])

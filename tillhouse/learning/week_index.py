@@ -14,36 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.reports.star import Star
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import PAIR_KEY
 
 # A date's mean error in log sales at which the fit has converged.
 _TOLERANCE = 1e-14
+# Exact arithmetic needs a step per date at most. Twice that and this many allow for rounding.
+_SPARE_STEPS = 50
 
 
-def week_index(star: Star, max_matrix_dates: int = 1000) -> DataFrame:
+def week_index(star: Star) -> DataFrame:
     """Each date's number of facts with positive sales, and its index.
 
-    The indices of dates that are linked through common series have a geometric mean of 1. Up to
-    ``max_matrix_dates`` one pass sums up all equations; beyond, each step of the fit is a pass.
+    The indices of dates that are linked through common series have a geometric mean of 1. Each
+    step of the fit is one pass over the series' dates.
     """
     week = F.expr("struct(unix_date(store_date) AS day, ln(weekly_sales) AS log_sales)")
-    series = materialize(
-        star.sales.where("weekly_sales > 0")
-        .groupBy(*PAIR_KEY)
-        .agg(F.collect_list(week).alias("weeks"), F.avg(week["log_sales"]).alias("mean"))
-    )
-    dates = (
-        series.select("mean", F.inline("weeks"))
-        .groupBy("day")
-        .agg(F.count("*").alias("fact_rows"), F.expr("sum(log_sales - mean) AS surplus"))
-    )
-    days, rows, surplus = (column.to_numpy() for column in dates.toArrow().sort_by("day").columns)
-    links = _SeriesLinks(series.select("weeks.day"), days)
-    if len(days) <= max_matrix_dates:
-        links = links.as_matrix()
-    sets = _linked_sets(links.lowest, len(days))
-    effects = _solve(links.pooled, rows, surplus, sets)
+    with Scratch(star.sales.sparkSession) as scratch:
+        series = scratch.store(
+            star.sales.where("weekly_sales > 0")
+            .groupBy(*PAIR_KEY)
+            .agg(F.collect_list(week).alias("weeks"), F.avg(week["log_sales"]).alias("mean"))
+        )
+        dates = (
+            series.select("mean", F.inline("weeks"))
+            .groupBy("day")
+            .agg(F.count("*").alias("fact_rows"), F.expr("sum(log_sales - mean) AS surplus"))
+            .toArrow()
+        )
+        days, rows, surplus = (column.to_numpy() for column in dates.sort_by("day").columns)
+        links = _SeriesLinks(series.select("weeks.day"), days)
+        sets = _linked_sets(links.lowest, len(days))
+        effects = _solve(links.pooled, rows, surplus, sets)
     effects -= _share(effects, np.ones(len(days)), sets)
     index = {
         "store_date": pa.array(days, pa.date32()),
@@ -53,19 +55,6 @@ def week_index(star: Star, max_matrix_dates: int = 1000) -> DataFrame:
     return series.sparkSession.createDataFrame(pa.table(index))
 
 
-@dataclass(frozen=True)
-class _MatrixLinks:
-    """How strongly common series tie each two dates."""
-
-    ties: np.ndarray
-
-    def pooled(self, values: np.ndarray) -> np.ndarray:
-        return self.ties @ values
-
-    def lowest(self, labels: np.ndarray) -> np.ndarray:
-        return np.where(self.ties > 0, labels, len(labels)).min(axis=1, initial=len(labels))
-
-
 @dataclass(frozen=True)
 class _SeriesLinks:
     """The ties between the ascending ``days``, read afresh from all series for each question."""
@@ -76,46 +65,36 @@ class _SeriesLinks:
     def pooled(self, values: np.ndarray) -> np.ndarray:
         """For each date, the sum over its series of the mean value of their dates."""
 
-        def means(dates: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return dates, (np.bincount(owners, values[dates]) / np.bincount(owners))[owners]
+        def means(dates: np.ndarray, owners: np.ndarray) -> np.ndarray:
+            return (np.bincount(owners, values[dates]) / np.bincount(owners))[owners]
 
-        return self._gather(means, "sum", len(values))
+        return self._gather(means, "sum")
 
     def lowest(self, labels: np.ndarray) -> np.ndarray:
         """For each date, the lowest label of any date with which it shares a series."""
 
-        def minima(dates: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def minima(dates: np.ndarray, owners: np.ndarray) -> np.ndarray:
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            return dates, np.minimum.reduceat(labels[dates], starts)[owners]
-
-        return self._gather(minima, "min", len(labels)).astype(int)
-
-    def as_matrix(self) -> _MatrixLinks:
-        size = len(self.days)
-
-        def ties(dates: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            present = np.zeros((owners[-1] + 1, size))
-            present[owners, dates] = np.bincount(owners)[owners] ** -0.5
-            return np.arange(size * size), (present.T @ present).ravel()
+            return np.minimum.reduceat(labels[dates], starts)[owners]
 
-        return _MatrixLinks(self._gather(ties, "sum", size * size).reshape(size, size))
+        return self._gather(minima, "min").astype(int)
 
-    def _gather(self, per_batch: Callable, combine: str, size: int) -> np.ndarray:
-        """Combine, slot by slot, the slots and values that each batch of series gives.
+    def _gather(self, per_batch: Callable, combine: str) -> np.ndarray:
+        """Combine, date by date, the value that ``per_batch`` gives each fact.
 
-        ``per_batch`` gets the batch's facts as the numbers of their dates and of their series.
+        It gets a batch's facts as the numbers of their dates and of their series.
         """
         days = self.days
 
         def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 dates = np.searchsorted(days, batch[0].flatten().to_numpy())
-                slot, value = per_batch(dates, batch[0].value_parent_indices().to_numpy())
-                yield pa.record_batch({"slot": slot, "value": value.astype(float)})
+                value = per_batch(dates, batch[0].value_parent_indices().to_numpy())
+                yield pa.record_batch({"slot": dates, "value": value.astype(float)})
 
         parts = self.series.mapInArrow(slots, "slot bigint, value double")
         slot, value = parts.groupBy("slot").agg({"value": combine}).toArrow().columns
-        gathered = np.zeros(size)
+        gathered = np.zeros(len(days))
         gathered[slot.to_numpy()] = value.to_numpy()
         return gathered
 
@@ -134,7 +113,7 @@ def _solve(pooled: Callable, rows: np.ndarray, surplus: np.ndarray, sets: np.nda
     """Effects for which ``rows * effects - pooled(effects)`` equals the surplus."""
     effects, direction = np.zeros(len(rows)), np.zeros(len(rows))
     residual, previous = surplus.copy(), np.inf
-    while True:
+    for _ in range(2 * len(rows) + _SPARE_STEPS):
         # A linked set's residuals sum to zero but for rounding, which no effect could remove.
         residual -= _share(residual, rows, sets)
         error = residual / rows
@@ -146,6 +125,7 @@ def _solve(pooled: Callable, rows: np.ndarray, surplus: np.ndarray, sets: np.nda
         step = size / (direction @ change)
         effects += step * direction
         residual -= step * change
+    raise ArithmeticError("the week index has stalled before converging")
 
 
 def _share(values: np.ndarray, weights: np.ndarray, sets: np.ndarray) -> np.ndarray:
