@@ -65,6 +65,33 @@ def test_an_unmarked_article_is_found_by_its_good_blocks():
     assert main_text(page) == f"Title\n{LONG}\nThe end."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{notice}</div>{menu}<div>{story}</div><div><h3>More</h3>{notice}</div>{comments}",
+        "<table><tr><td>{menu}<td>{story}<td><h3>More</h3>{notice}</table>{comments}",
+        "{menu}<main><div>{story}</div><div><h3>More</h3>{notice}</div></main>",
+        "{menu}<article>{story}<section>{comments}</section></article>",
+        "{menu}{story}<h3>2 Comments</h3>{notice}",
+    ],
+)
+def test_notices_and_comments_go_even_if_no_class_names_them(layout):
+    parts = {
+        "menu": MENU,
+        "story": f"<h2>The river</h2><p>{LONG}</p><p>The end.</p>",
+        "notice": f"<p>{LONG} {MEDIUM}</p>",
+        "comments": f'<div><div><a href="/ann">Ann</a> wrote</div><p>{LONG}</p></div>' * 2,
+    }
+    page = "<title>The river - News</title>" + layout.format(**parts)
+    assert main_text(page) == f"The river\n{LONG}\nThe end."
+
+
+def test_a_site_name_above_a_long_story_is_not_the_article():
+    story = "".join(f"<section><h2>Part</h2>{f'<p>{LONG}</p>' * n}</section>" for n in (3, 1))
+    page = f"<div><h1>The Daily</h1><p>News for all</p></div>{MENU}<div>{story}</div>"
+    assert main_text(page) == "\n".join(["Part", LONG, LONG, LONG, "Part", LONG])
+
+
 @pytest.mark.parametrize("part", ["<a ", "<!--", "<div>x", "<script>", "</p>", "<b>", "<p a='", "9"])
 def test_broken_markup_takes_linear_time(part):
     started = time.process_time()

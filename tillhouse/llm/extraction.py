@@ -3,9 +3,11 @@
 The first pass judges each block alone, by its length, its share of links and its share of stop
 words. The second gives the undecided blocks the label of their nearest decided neighbours. See
 Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
+
+Comments and notices can read just like an article, and an article can be a single line. So the
+passes also know where the article lies, from the markup or else from the first pass's labels.
 """
 
-from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
@@ -14,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import with_fields
-from tillhouse.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, read_blocks
+from tillhouse.llm.html_blocks import HEADINGS, Block, read_blocks
+from tillhouse.llm.html_layout import locate_article, without_comments
 from tillhouse.llm.words import whole_text
 
 # The commonest function words of English, German, French and Spanish.
@@ -33,6 +36,8 @@ STOP_WORDS = tuple(
 )
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
+# What a character speaks for its element being the article.
+_EVIDENCE = {GOOD: 1, NEARLY_GOOD: 0.7, SHORT: 0.2, BAD: 0.1}
 
 
 @dataclass(frozen=True)
@@ -69,14 +74,17 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page."""
-    blocks = read_blocks(page)
+    blocks = without_comments(read_blocks(page), rules.short_length)
     densities = _stop_densities(blocks, rules.stop_words)
-    marked = _marked_article(blocks, rules)
-    is_marked = any(marked)
-    inside = marked if is_marked else _likely_article(blocks, densities, rules)
+    labels = [_judge(block, stops, False, rules) for block, stops in zip(blocks, densities)]
+    weights = [
+        _EVIDENCE[label] * len(block.text) if block.link_density <= rules.max_link_density else 0
+        for block, label in zip(blocks, labels)
+    ]
+    inside, beside = locate_article(blocks, weights)
     labelled = [
-        (block, BAD if is_marked and not within else _judge(block, stops, within, rules), within)
-        for block, stops, within in zip(blocks, densities, inside)
+        (block, _judge(block, stops, True, rules) if within else label if near else BAD, within)
+        for block, stops, label, within, near in zip(blocks, densities, labels, inside, beside)
         # An advert within the article doesn't separate the paragraphs around it.
         if block.text or not within
     ]
@@ -124,7 +132,7 @@ def _is_kept(block: Block, label: str, in_article: bool, before: tuple, after: t
         return False
     if label == NEARLY_GOOD or in_article:
         return True
-    is_title = block.element.tag in HEADINGS and after[0] == GOOD
+    is_title = (block.is_headline or block.element.tag in HEADINGS) and after[0] == GOOD
     return is_title or BAD not in (before[1], after[1])
 
 
@@ -133,46 +141,3 @@ def _stop_densities(blocks: list[Block], stop_lists: Collection[frozenset[str]])
     words = [block.text.lower().replace(",", " ").replace(".", " ").split() for block in blocks]
     hits = ([sum(map(stops.__contains__, some)) for some in words] for stops in stop_lists)
     return [found / max(len(some), 1) for found, some in zip(max(hits, key=sum), words)]
-
-
-def _marked_article(blocks: list[Block], rules: BlockRules) -> list[bool]:
-    """Which blocks lie in what the page itself marks as its article, if it does."""
-    marked = {
-        content
-        for block in blocks
-        if block.text and block.link_density <= rules.max_link_density_in_article
-        for content in _contents_around(block)
-    } - {None}
-    marked = {element for element in marked if element.tag != "main"} or marked
-    marked = {element for element in marked if element.has_headline} or marked
-    return _with_headline(blocks, [not marked.isdisjoint(_contents_around(b)) for b in blocks])
-
-
-def _contents_around(block: Block) -> Iterable:
-    """The marked content that a block lies in, and the one around that."""
-    inner = block.element.content
-    return (inner, inner.parent.content) if inner else ()
-
-
-def _likely_article(blocks: list[Block], densities: list[float], rules: BlockRules) -> list[bool]:
-    """Which blocks lie in the element with the most good text, or failing that with most text."""
-    good, unlinked = Counter(), Counter()
-    for block, stops in zip(blocks, densities):
-        if _judge(block, stops, False, rules) == GOOD:
-            good[block.container] += len(block.text)
-        if block.text and block.link_density <= rules.max_link_density:
-            unlinked[block.container] += len(block.text)
-    if not unlinked:
-        return [False] * len(blocks)
-    [(article, _)] = (good or unlinked).most_common(1)
-    inside = [article.encloses(block.element) for block in blocks]
-    if all(inside) and len(blocks) > 1:
-        # No element sets the article apart, so only its paragraphs and headings count as it.
-        return [block.element.tag in PROSE_TAGS and block.container is article for block in blocks]
-    return _with_headline(blocks, inside)
-
-
-def _with_headline(blocks: list[Block], inside: list[bool]) -> list[bool]:
-    """A headline that stands right before the article belongs to it."""
-    follows = [*inside[1:], False]
-    return [own or (next_ and b.element.tag == "h1") for b, own, next_ in zip(blocks, inside, follows)]

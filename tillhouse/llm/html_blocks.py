@@ -48,7 +48,7 @@ class Element:
     """An element. It encloses those numbered after it up to ``last``, with ``size`` characters."""
 
     tag: str
-    role: str | None
+    attributes: str
     number: int
     parent: "Element | None"
     last: int = 0
@@ -61,6 +61,11 @@ class Element:
     def encloses(self, other: "Element") -> bool:
         return self.number <= other.number <= self.last
 
+    def is_twin_of(self, other: "Element") -> bool:
+        """Whether both look like parts of one text: sibling sections, or siblings styled alike."""
+        is_alike = self.tag == "section" or self.attributes == other.attributes != ""
+        return is_alike and self.tag == other.tag and self.parent is other.parent
+
 
 @dataclass
 class Block:
@@ -71,26 +76,30 @@ class Block:
     element: Element
     # The innermost element that holds more than this block.
     container: Element
+    # It is an h1, or makes up most of the page's title.
+    is_headline: bool
 
 
 def read_blocks(page: str) -> list[Block]:
     """The blocks in page order, decoded and with single spaces."""
-    reader, position = _Reader(), 0
+    reader, position, title = _Reader(), 0, ""
     for match in _MARKUP.finditer(page):
         reader.add_text(page[position : match.start()])
         position = match.end()
-        _, slash, tag, attributes = match.groups()
-        if slash:
+        raw_tag, slash, tag, attributes = match.groups()
+        if raw_tag and raw_tag.lower() == "title":
+            title = title or _decoded(match[0].partition(">")[2].rpartition("</")[0])
+        elif slash:
             reader.end(tag.lower())
         elif tag:
             reader.start(tag.lower(), attributes)
     reader.add_text(page[position:])
-    return reader.finish()
+    return reader.finish(" ".join(title.split()))
 
 
 class _Reader:
     def __init__(self):
-        root = Element("", None, 0, None)
+        root = Element("", "", 0, None)
         self._elements, self._open, self._open_blocks = [root], [root], [root]
         self._open_tags = Counter()
         self._blocks, self._pieces = [], []
@@ -99,8 +108,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         if not text:
             return
-        if "&" in text:
-            text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+        text = _decoded(text)
         size = len(text.strip())
         self._after_break &= not size
         self._open[-1].size += size
@@ -120,7 +128,7 @@ class _Reader:
             self._after_break = True
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
             return
-        element = Element(tag, _role(tag, attributes), len(self._elements), self._open[-1])
+        element = Element(tag, attributes, len(self._elements), self._open[-1])
         element.has_headline = tag in ("h1", "main")
         self._elements.append(element)
         self._open.append(element)
@@ -133,7 +141,7 @@ class _Reader:
             while self._close().tag != tag:
                 pass
 
-    def finish(self) -> list[Block]:
+    def finish(self, title: str) -> list[Block]:
         self._end_block()
         while len(self._open) > 1:
             self._close()
@@ -141,7 +149,7 @@ class _Reader:
         root.last = len(self._elements)
         for element in self._elements[1:]:
             _place(element, root.size)
-        return [_block(element, pieces) for element, pieces in self._blocks]
+        return [_block(element, pieces, title) for element, pieces in self._blocks]
 
     def _close(self) -> Element:
         element = self._open.pop()
@@ -160,6 +168,10 @@ class _Reader:
         self._pieces = []
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _role(tag: str, attributes: str) -> str | None:
     if tag in ("html", "body"):
         return None
@@ -177,7 +189,7 @@ def _role(tag: str, attributes: str) -> str | None:
 
 def _place(element: Element, page_size: int) -> None:
     """Work out an element's zone and content from its role and from those of its parent."""
-    around, role = element.parent.content, element.role
+    around, role = element.parent.content, _role(element.tag, element.attributes)
     element.zone, element.content = element.parent.zone, around
     # A form or a "with-sidebar" class around the headline and most of the text is mere layout.
     if role == "likely furniture" and element.has_headline and 2 * element.size > page_size:
@@ -193,7 +205,7 @@ def _place(element: Element, page_size: int) -> None:
         element.zone = "page"
 
 
-def _block(element: Element, pieces: list[tuple]) -> Block:
+def _block(element: Element, pieces: list[tuple], title: str) -> Block:
     whole_size = sum(size for _, size, _, _ in pieces)
     container = element
     while container.size <= whole_size and container.parent is not None:
@@ -201,4 +213,5 @@ def _block(element: Element, pieces: list[tuple]) -> Block:
     shown = [(text, size, linked) for text, size, owner, linked in pieces if owner.zone == "page"]
     text = " ".join("".join(text for text, _, _ in shown).split())
     link_size = sum(size for _, size, linked in shown if linked)
-    return Block(text, link_size / max(len(text), 1), element, container)
+    is_headline = element.tag == "h1" or (2 * len(text) > len(title) and text in title)
+    return Block(text, link_size / max(len(text), 1), element, container, is_headline)
