@@ -36,6 +36,7 @@ def measured(text: str | None) -> list[int]:
         (rules.mostly_capitals, "SHOUTING ALL the TIME"),
         (rules.few_words_with_letters, CLEAN.replace("w", "", 30)),
         (rules.one_dominant_word, CLEAN.replace(" ", " buy ")),
+        (rules.stuttered_words, "so so it it goes goes"),
         (rules.cut_off_lines, CLEAN.replace(" ", "...\n")),
     ],
 )

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
+from operator import eq
 from string import ascii_lowercase, ascii_uppercase
 from time import perf_counter
 
@@ -110,13 +111,17 @@ def mostly_capitals(text: Measures) -> bool:
 
 
 def few_words_with_letters(text: Measures) -> bool:
-    return 10 * len(_LETTER_ONWARDS.findall(text.utf8)) < 7 * text.n_words
+    return 10 * len(_LETTER_ONWARDS.findall(text.utf8)) < 6 * text.n_words
 
 
 def one_dominant_word(text: Measures) -> bool:
     return text.n_words >= 30 and 3 * max(Counter(text.words).values()) > text.n_words
 
 
+def stuttered_words(text: Measures) -> bool:
+    return 3 * sum(map(eq, text.words, text.words[1:])) > text.n_words
+
+
 def cut_off_lines(text: Measures) -> bool:
     cut_off = sum(line.rstrip().endswith((b"...", "…".encode())) for line in text.lines)
     return cut_off >= 3 and 10 * cut_off > 3 * len(text.lines)
@@ -131,6 +136,7 @@ RULES = (
     mostly_capitals,
     few_words_with_letters,
     one_dominant_word,
+    stuttered_words,
     cut_off_lines,
 )
 
