@@ -75,17 +75,17 @@ def pack_documents(
     """
     if capacity < 1 or max_open < 1:
         raise ValueError("capacity and max_open must be positive")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, max_open, TaskContext.get().partitionId() << _PARTITION_SHIFT)
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition)
             for run in runs_of(batch["text"], 2 * RUN_BYTES):
                 ids, bounds = encoder.encode(batch["text"][run])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _place_pieces(batch["doc_id"][run], ended, np.diff(bounds) + 1, bins)
+        # The worker outlives the task, and later jobs need the memory.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)

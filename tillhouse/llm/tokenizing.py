@@ -2,24 +2,25 @@
 
 import json
 import os
-from itertools import chain
+from array import array
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillhouse.llm.words import as_binaries, bounds_of, bytes_of
+from tillhouse.llm.words import as_binaries, bounds_of, bytes_of, runs_of
 
 # The bytes that can start white space in UTF-8: ASCII spaces and controls, and four lead bytes.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The library needs about a hundred times the memory of the text that it is given at once.
+_CALL_BYTES = 64 << 10
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated."""
 
     def __init__(self, definition: str):
-        # Spark has given the task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -30,10 +31,15 @@ class Encoder:
         return self._encode(texts) if self._token_bytes is None else self._encode_by_word(texts)
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        bounds = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        ids = chain.from_iterable(encoding.ids for encoding in encoded)
-        return np.fromiter(ids, "<u4", bounds[-1]), bounds
+        # Spark has given the task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids, bounds = array("I"), [0]
+        for run in runs_of(texts, _CALL_BYTES):
+            for encoding in encode(texts[run].to_pylist()):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return np.asarray(ids, "<u4"), np.array(bounds)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode each distinct word once. No byte-level token reaches across a word's start."""
@@ -52,11 +58,8 @@ class Encoder:
         ids, _ = self._encode(as_binaries(spelled, bounds[breaks]).cast(pa.string()))
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
-        lengths = np.diff(id_bounds)[codes]
-        places = bounds_of(lengths)
-        picks = np.repeat(id_bounds[codes] - places[:-1], lengths)
-        picks += np.arange(len(picks))
-        return ids[picks], places[first_words]
+        in_order, places = bytes_of(as_binaries(ids, id_bounds).take(words.indices))
+        return in_order.view("<u4"), places[first_words] // ids.itemsize
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
