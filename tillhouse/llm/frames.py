@@ -10,9 +10,6 @@ from tillhouse.sources.scratch import Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Keys of a fixed width of some 50 bytes are broadcast up to this many, after counting them.
-MAX_BROADCAST_KEYS = 200_000
-
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
@@ -48,8 +45,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     rows = rows.withColumn(name, F.explode(F.array(struct)))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Stored keys of a fixed width, marked for broadcast if their count allows it."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

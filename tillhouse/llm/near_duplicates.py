@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.components import connected_components, relabel
-from tillhouse.llm.frames import broadcast_if_few, unused_name, with_fields, workspace
+from tillhouse.llm.frames import unused_name, with_fields, workspace
 from tillhouse.llm.minhash import SKETCH_DDL, Resemblance, spanning_pairs
 from tillhouse.llm.words import runs_of, whole_text
 from tillhouse.operators.joins import attach
+from tillhouse.operators.sieve import broadcast_if_few
 from tillhouse.sources.scratch import Scratch, materialize
 
 
@@ -58,10 +59,17 @@ def drop_near_duplicates(
     It is the one with the smallest id. If that id and text come in several rows, one stays.
     """
     key = unused_name(docs)
-    firsts = _groups(docs, resemblance, chunk_nodes).where("row = first")
-    firsts = firsts.select(F.col("row").alias(key))
-    keyed = docs.withColumn(key, _row_key())
-    return keyed.join(firsts, keyed[key] == firsts[key], "semi").dropDuplicates([key]).drop(key)
+    counts = _groups(docs, resemblance, chunk_nodes).groupBy("row", "first").count()
+    # Only the keys that lose a row are joined, and they are far fewer than the documents.
+    surplus = counts.where("row != first OR count > 1")
+    surplus = materialize(surplus.selectExpr(f"row AS {key}", "row = first AS is_first"))
+    is_listed = _row_key() == F.col(key)
+    kept = docs.join(broadcast_if_few(surplus.select(key)), is_listed, "anti")
+    repeated = surplus.where("is_first").select(key)
+    if repeated.isEmpty():
+        return kept
+    copies = docs.join(broadcast_if_few(repeated), is_listed)
+    return kept.union(copies.dropDuplicates([key]).drop(key))
 
 
 def _row_key() -> Column:
