@@ -72,14 +72,18 @@ def fit_languages(
     rows = rows.withColumn("draw", F.xxhash64("text"))
     with workspace(labelled.sparkSession) as scratch:
         draws = scratch.store(rows.select("lang", "draw").distinct())
-        sizes = dict(sorted(draws.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+        counts = scratch.store(draws.groupBy("lang").count())
+        sizes = dict(sorted(counts.take(MAX_LANGUAGES + 1)))
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
         uniform = np.full((len(sizes), vocabulary.size), -np.log(vocabulary.size), np.float32)
         model = LanguageModel(vocabulary, list(sizes), log_priors, uniform)
 
-        drawn = top_per_key(draws, ["lang"], ["draw"], max_texts)
+        # Hashes are uniform, so the smallest lie in a range that holds few others.
+        is_small = F.expr(f"(draw / pow(2, 64) + 0.5) * count <= {2 * max_texts + 30}")
+        small = draws.join(F.broadcast(counts), "lang").where(is_small)
+        drawn = top_per_key(small, ["lang"], ["draw"], max_texts)
         last_draws = F.broadcast(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")))
         sample = rows.join(last_draws, "lang").where("draw <= last_draw")
         words = sample.select("lang", "text").distinct().mapInArrow(_count_words, _WORD_COUNTS)
