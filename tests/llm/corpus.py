@@ -20,7 +20,8 @@ DOCUMENTS = pa.schema(
 
 ODD_TEXTS = (
     *(None, "", " ", "\n\n", " \t\v\f\r ", "one", "One  TWO\tthree\r\n", "1 2 3 4 5 6", "\0"),
-    *("a\u00a0b\u2003c\x1cd\x85e", "ÄÖ äö İ ß 😀 😀 漢字", "a a a a a a a a a a a a", "x\nx\n x\nx\r\n\n"),
+    *("a\u00a0b\u2003c\x1cd\x85e", "ÄÖ äö İ ß 😀 😀 漢字", "a a a a a a a a a a a a"),
+    "x\nx\n x\nx\r\n\n",
 )
 
 

@@ -17,12 +17,13 @@ LONG = " ".join(["The river runs to the sea and it is wide at the mouth."] * 5)
 MEDIUM = "This is a paragraph of the story that is long enough to be judged by its words."
 KEYWORDS = " ".join(["cheap flights hotels cars deals"] * 4)
 MENU = '<div><a href="/">Home</a> <a href="/news">News</a></div>'
+FRAGMENTS = [*'<>/ \n"=&x', "<p>", "</p>", "<article>", "<main>", "<h1>", "<a>", "<li>", "<br>"]
 
 
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<article><h1>A &amp; B</h1><p>x\n\t y&nbsp;&#x1F600;&#65;</p></article>", "A & B\nx y 😀A"),
+        ("<article><h1>A &amp; B</h1><p>x\n\t y&nbsp;&#x1F600;&#65;</p>", "A & B\nx y 😀A"),
         ("<article><p>un<b>clo</b>sed<p>one<br>line<br> <br>next", "unclosed\none line\nnext"),
         ("<article><p>&lt;b&gt; &amp;lt; 1 < 2</p></article>", "<b> &lt; 1 < 2"),
         ('<article><p title="a>b">x<script>"</p>"</script><!-- <p>no -->y</p>', "xy"),
@@ -32,7 +33,7 @@ MENU = '<div><a href="/">Home</a> <a href="/news">News</a></div>'
         (f"<article><p>Text</p><article>{LONG}</article><form>{LONG}</form></article>", "Text"),
         (f'<div>{LONG}</div><main><p>Text</p><div id="comments">{LONG}</div></main>', "Text"),
         (f'<article><p>Text</p><p>See <a href="/x">{MEDIUM}</a></p></article>', "Text"),
-        (f'<form><div class="has-sidebar">{MENU}<h1>T</h1><p>{LONG}</p></div></form>', f"T\n{LONG}"),
+        (f'<form><div class="has-sidebar">{MENU}<h1>T</h1><p>{LONG}</div></form>', f"T\n{LONG}"),
         (f"{MENU}<h1>Title</h1><article><p>Text</p></article>", "Title\nText"),
         (f"<nav>{LONG}</nav><aside>{LONG}</aside><footer>{LONG}</footer>{MENU}", ""),
         ("Only text", "Only text"),
@@ -92,7 +93,9 @@ def test_a_site_name_above_a_long_story_is_not_the_article():
     assert main_text(page) == "\n".join(["Part", LONG, LONG, LONG, "Part", LONG])
 
 
-@pytest.mark.parametrize("part", ["<a ", "<!--", "<div>x", "<script>", "</p>", "<b>", "<p a='", "9"])
+@pytest.mark.parametrize(
+    "part", ["<a ", "<!--", "<div>x", "<script>", "</p>", "<b>", "<p a='", "9"]
+)
 def test_broken_markup_takes_linear_time(part):
     started = time.process_time()
     main_text("<![if x]>&#" + part * 50_000)
@@ -100,7 +103,7 @@ def test_broken_markup_takes_linear_time(part):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/ \n\"=&x", "<p>", "</p>", "<article>", "<a>", "<li>", "<br>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -44,7 +44,8 @@ def test_chains_clouds_and_shared_passages(spark, chunk_nodes):
     texts += [edited(prose(1, 130), draw, draw.choice([1, 2])) for _ in range(60)]
     texts += [f"{prose(2, 80)} {prose(n, n - 8)}" for n in range(10, 50)]
     rows = list(enumerate(draw.sample(texts, len(texts))))
-    found = group_near_duplicates(documents(spark, rows), Resemblance(0.85), chunk_nodes=chunk_nodes)
+    docs = documents(spark, rows)
+    found = group_near_duplicates(docs, Resemblance(0.85), chunk_nodes=chunk_nodes)
     assert rows_of(found) == by_all_pairs(rows, 85)
 
 
@@ -84,7 +85,7 @@ def test_one_row_of_each_group_stays(spark):
     docs = cluttered(documents(spark, [*rows, (1, ""), (2, None)]), "row", "first")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    found = Counter((n, *words_of(ascii_lower(text))) for n, text in rows_of(kept, "doc_id", "text"))
+    found = Counter((n, *words_of(ascii_lower(text))) for n, text, *_ in kept.collect())
     assert found == dict.fromkeys([(1,), (2,), (7, "a", "b"), (7, "c"), (None, "d")], 1)
 
 

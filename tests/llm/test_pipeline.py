@@ -13,8 +13,8 @@ from tillhouse.llm.words import vocabulary_file
 
 def test_each_stage_takes_effect(spark, tmp_path):
     rows = [(n, prose(n, 100), "en", "ab"[n % 2]) for n in range(20)]
-    rows += [(20, "1 2 3", "en", "a"), (21, None), (22, f"{prose(0, 100)} more", "en", "b"), rows[1]]
-    rows += [(23, f"{prose(23, 2_000)} token=m4deUpValue", None, None)]
+    rows += [(20, "1 2 3", "en", "a"), (21, None), (22, f"{prose(0, 100)} more", "en", "b")]
+    rows += [rows[1], (23, f"{prose(23, 2_000)} token=m4deUpValue", None, None)]
     docs = cluttered(documents(spark, rows), "score", "size", "row", "secrets")
     columns, seen = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:

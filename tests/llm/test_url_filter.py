@@ -82,7 +82,7 @@ def test_ties_go_to_allow_and_empty_tables_are_fine(spark):
 def test_links_resolve_as_the_standard_library_resolves_them(spark):
     links = ["g", "./g", "../g", "../../../g", "/g", "//h/g", "?y", "#s", "..", "g/.", "http://x/"]
     pairs = [(base, link) for base in ("http://a/b/c/d?q", "https://a") for link in links]
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], ["n", "base", "link"])
+    rows = spark.createDataFrame([(n, *two) for n, two in enumerate(pairs)], ["n", "base", "link"])
     found = column(rows.withColumn("url", resolve(F.col("base"), F.col("link"))), "url")
     assert found == [urljoin(*pair) for pair in pairs]
 
@@ -104,7 +104,8 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, stored_plans):
         groups.update(dict.fromkeys(joined, joined))
     with Scratch(spark) as scratch:
         table = spark.createDataFrame([*edges, (9, None), (5_000, 5_000)], "a long, b long")
-        found = connected_components(table, scratch).groupBy("component").agg(F.collect_list("node"))
+        labels = connected_components(table, scratch)
+        found = labels.groupBy("component").agg(F.collect_list("node"))
         assert {frozenset(nodes) for _, nodes in found.collect()} == set(groups.values())
     assert len(stored_plans) < 45
 

@@ -61,12 +61,12 @@ def locate_article(blocks: list[Block], weights: list[float]) -> tuple[list[bool
     inside = [article.encloses(block.element) for block in blocks]
     if all(inside) and len(blocks) > 1 and not marked:
         # No element sets the article apart, so only its paragraphs and headings count as it.
-        inside = [block.element.tag in PROSE_TAGS and block.container is article for block in blocks]
+        inside = [b.element.tag in PROSE_TAGS and b.container is article for b in blocks]
         return inside, [not headlines or n >= headlines[0] for n in range(len(blocks))]
     first = inside.index(True)
     if above := [n for n in headlines if n < first or inside[n]]:
         lead = range(above[-1], first)
-        beside = [n in lead or block.container.is_twin_of(article) for n, block in enumerate(blocks)]
+        beside = [n in lead or b.container.is_twin_of(article) for n, b in enumerate(blocks)]
     return _with_headline(blocks, inside), beside
 
 

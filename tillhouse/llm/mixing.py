@@ -83,8 +83,8 @@ class Mix:
         """
         work = unused_name(self.docs)
         cut = F.struct("source", "epochs", "cut_draw", "cut_words").alias(work)
-        rows = self.docs.where(F.col("text").rlike(WORD))
-        rows = rows.join(self.sources.select(cut), F.col(work)["source"].eqNullSafe(F.col("source")))
+        is_own = F.col(work)["source"].eqNullSafe(F.col("source"))
+        rows = self.docs.where(F.col("text").rlike(WORD)).join(self.sources.select(cut), is_own)
         rows = rows.withColumn(work, F.explode(_uses(_draw(self.seed), F.col(work))))
         words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
         first_words = F.array_join(F.slice(words, 1, F.col(work).cast("int")), "")
