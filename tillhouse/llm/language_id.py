@@ -23,8 +23,10 @@ UNDETERMINED = "und"
 # The model travels with the tasks. This bounds it, at 100 MB for 50,000 pieces.
 MAX_LANGUAGES = 500
 
-# ASCII digits, punctuation and symbols say little about a language, and are read as spaces.
-_LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8)
+# ASCII punctuation and symbols say little about a language, and are read as spaces. Numbers and
+# codes such as hashes say nothing, and are passed over.
+_WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
+_CODE = "^[a-z]*[0-9][a-z0-9]*$"
 _PSEUDO_COUNT = 0.01
 _WORD_COUNTS = "lang string, word string, count long"
 
@@ -119,7 +121,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 def _words(texts: pa.Array) -> Words:
     data, bounds = bytes_of(pc.utf8_lower(texts))
-    return split_words(as_binaries(_LETTERS_ONLY[data], bounds).view(pa.string()))
+    words = split_words(as_binaries(_WORD_BYTES[data], bounds).view(pa.string()))
+    return words.without(pc.match_substring_regex(words.distinct, _CODE))
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

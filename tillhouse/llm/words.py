@@ -44,6 +44,13 @@ class Words(NamedTuple):
         words = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
+    def without(self, unwanted: pa.BooleanArray) -> "Words":
+        """The same texts less some of the distinct words."""
+        wanted = ~unwanted.to_numpy(zero_copy_only=False)
+        stays = wanted[self.codes]
+        codes = bounds_of(wanted)[self.codes[stays]]
+        return Words(self.distinct.filter(wanted), codes, bounds_of(stays)[self.bounds])
+
 
 def split_words(texts: pa.Array) -> Words:
     """The words of texts that aren't null."""
