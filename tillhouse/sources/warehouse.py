@@ -7,8 +7,8 @@ never read, and a DataFrame stays valid while later runs commit::
     <warehouse>/_commits/0000000007.json
     <warehouse>/fact_table/<write id>/part=201207/*.parquet
 
-A merge rewrites no folder. It appends its rows, and lists the rows that they replace in a table
-beside, which readers leave out until ``compact`` folds both together.
+A merge rewrites no folder. It adds one with its rows for all stored partitions, and one with the
+rows that those replace, which readers leave out until ``compact`` folds everything together.
 
 Nothing is deleted. Jobs that write different tables can run side by side; of two that write the
 same table, the second is refused at its commit. Between applications that takes a file system
@@ -16,7 +16,7 @@ whose rename never overwrites, such as HDFS.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import replace
@@ -34,6 +34,8 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import PARTITION, Table
 
 _WHOLE_TABLE = "all"
+# The partition value of a merge's folder, which several partitions share.
+_SHARED = -1
 # The hidden column that says which of a table's writes stored a row.
 _WRITE = "write_no"
 _ONE_COMMIT_AT_A_TIME = Lock()
@@ -81,7 +83,7 @@ class Snapshot:
         wanted = list(stored if partitions is None else map(str, partitions))
         amended = [part for part in wanted if self.folders_of(_replaced(table).name, [part])]
         intact = [part for part in wanted if part not in amended]
-        rows = self._read(table, self.folders_of(table.name, intact))
+        rows = self._scan(table, intact)
         return rows.union(self._without_replaced(table, amended)) if amended else rows
 
     def read_appended(self, table: Table, earlier: "Snapshot") -> DataFrame:
@@ -94,18 +96,24 @@ class Snapshot:
     def folders_of(self, name: str, partitions: Iterable[int] | None = None) -> list[str]:
         stored = self.folders.get(name, {})
         wanted = stored if partitions is None else map(str, partitions)
-        return [folder for partition in wanted for folder in stored.get(partition, ())]
+        return list(dict.fromkeys(folder for part in wanted for folder in stored.get(part, ())))
 
     def _without_replaced(self, table: Table, partitions: list[str]) -> DataFrame:
         numbered = replace(table, columns={**table.columns, _WRITE: "bigint"})
-        rows, gone = (
-            self._read(numbered, self.folders_of(stored.name, partitions)).alias(name)
-            for name, stored in (("stored", table), ("gone", _replaced(table)))
-        )
+        rows = self._scan(numbered, partitions).alias("stored")
+        gone = self._scan(_replaced(numbered), partitions).alias("gone")
         conditions = [f"stored.{name} <=> gone.{name}" for name in table.key]
         conditions.append(f"coalesce(stored.{_WRITE}, 0) <= gone.{_WRITE}")
         return rows.join(gone, F.expr(" AND ".join(conditions)), "left_anti").drop(_WRITE)
 
+    def _scan(self, table: Table, partitions: list[str]) -> DataFrame:
+        folders = self.folders_of(table.name, partitions)
+        others = self.folders.get(table.name, {}).keys() - set(partitions)
+        rows = self._read(table, folders)
+        if set(folders).isdisjoint(self.folders_of(table.name, others)):
+            return rows
+        return rows.where(f"{table.partition} IN ({', '.join(partitions)})")
+
     def _read(self, table: Table, folders: Iterable[str]) -> DataFrame:
         locations = list(map(self._location, folders))
         if not locations:
@@ -125,18 +133,12 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole, and return it as stored."""
-        return self.replace_partitions(table, list(self.folders.get(table.name, ())), rows)
+        everything = list(self.folders.get(table.name, ()))
+        return self._store(table, rows, self._next_write(table), drop=everything)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        return self.replace_partitions(table, (), rows)
-
-    def replace_partitions(
-        self, table: Table, partitions: Iterable[int | str], rows: DataFrame
-    ) -> DataFrame:
-        """Drop some partitions of a table and add ``rows``; return those as stored."""
-        number = self.marks[f"{table.name}_writes"] = self.writes(table) + 1
-        return self._store(table, rows, number, partitions)
+        return self._store(table, rows, self._next_write(table))
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet data part of an unpartitioned table, once and without a copy."""
@@ -152,14 +154,16 @@ class Transaction(Snapshot):
         ``resolve(stored, rows)`` gets the stored rows that share a key with ``rows``, and says
         what takes their place. The key must settle the partition of those stored rows.
         """
-        replaced = table.empty(self.spark)
-        if self.partitions(table):
-            sieve = Sieve(rows, table.key, table.partition, self.partitions(table))
-            if not sieve.partitions:
-                return Merged(replaced, replaced)
-            matching = sieve.matching(partial(self.read, table))
-            replaced = self._store(_replaced(table), matching, self.writes(table))
-        return Merged(replaced, self.append(table, resolve(replaced, rows)))
+        nothing, stored = table.empty(self.spark), self.partitions(table)
+        if not stored:
+            return Merged(nothing, self.append(table, resolve(nothing, rows)))
+        sieve = Sieve(rows, table.key, table.partition, stored)
+        if not sieve.partitions:
+            return Merged(nothing, nothing)
+        store = partial(self._store, sharing=[str(p) for p in sieve.partitions if p in stored])
+        matching = sieve.matching(partial(self.read, table))
+        replaced = store(_replaced(table), matching, self.writes(table))
+        return Merged(replaced, store(table, resolve(replaced, rows), self._next_write(table)))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, one per key, or replace the stored ones that have their keys."""
@@ -184,14 +188,30 @@ class Transaction(Snapshot):
             self._store(table, self.read(table, pieced), self.writes(table), pieced)
         return pieced
 
-    def _store(self, table: Table, rows: DataFrame, number: int, drop: Iterable = ()) -> DataFrame:
+    def _next_write(self, table: Table) -> int:
+        number = self.marks[f"{table.name}_writes"] = self.writes(table) + 1
+        return number
+
+    def _store(
+        self,
+        table: Table,
+        rows: DataFrame,
+        number: int,
+        drop: Iterable[int | str] = (),
+        sharing: Sequence[str] = (),
+    ) -> DataFrame:
+        """Write rows in place of the partitions to ``drop``. Those ``sharing`` get one folder."""
+        if sharing:
+            is_shared = f"{table.partition} IN ({', '.join(sharing)})"
+            table = replace(table, partition=f"IF({is_shared}, {_SHARED}, {table.partition})")
         written = self._write(table, rows, number)
         stored = self.folders.setdefault(table.name, {})
-        for partition in drop:
-            stored.pop(str(partition), None)
-            self.folders.get(_replaced(table).name, {}).pop(str(partition), None)
-        for partition, folder in written.items():
-            stored.setdefault(partition, []).append(folder)
+        for partition in map(str, drop):
+            stored.pop(partition)
+            self.folders.get(_replaced(table).name, {}).pop(partition, None)
+        for value, folder in written.items():
+            for partition in sharing if value == str(_SHARED) else [value]:
+                stored.setdefault(partition, []).append(folder)
         return self._read(table, written.values())
 
     def _write(self, table: Table, rows: DataFrame, number: int) -> dict[str, str]:
