@@ -213,7 +213,8 @@ def test_an_outlier_lies_more_than_six_deviations_out(run):
 
 def test_each_factor_is_carried_forward_by_itself(run):
     features = [feature(2, friday(-1), cpi=7), feature(2, friday(1), fuel_price=3, cpi="NA")]
-    features += [feature(2, friday(1), loaded=night(-1), cpi=8), feature(3, friday(0), fuel_price=9)]
+    features += [feature(2, friday(1), loaded=night(-1), cpi=8)]
+    features += [feature(3, friday(0), fuel_price=9)]
     filled = run(quality.fill_missing_factors, series(1, 1, 1), features)
     assert rows_of(filled, "store_date", "fuel_price", "fuel_price_age", "cpi", "cpi_age") == [
         *((friday(0), None, None, 7, 7), (friday(1), 3, 0, 7, 14), (friday(2), 3, 7, 7, 21))

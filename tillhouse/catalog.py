@@ -46,6 +46,7 @@ TABLES = (
     kpis.KPI_CUBE,
     dashboard.DASHBOARD_PANELS,
     dashboard.SELECTION_PANELS,
+    versions.VALIDATION_LOG,
     LATEST_SALES,
     WEEKLY_TOTALS,
     DAILY_LOADS,

@@ -24,6 +24,7 @@ from tillhouse.quality.sql import COLUMN_TESTS
 _STAMPS = f"{RUN_TS} AS insert_date, {RUN_TS} AS update_date"
 _EARLIER_DIMENSION_RUN_TS = "TIMESTAMP '2011-01-01'"
 _REFRESHES = f"(SELECT unnest([{EARLIER_RUN_TS}, TIMESTAMP '2012-07-01', {RUN_TS}]) AS run_ts)"
+_REFRESHED_FACT = fact_versions(*(at_each_run(rows, _REFRESHES) for rows in ("sales", "features")))
 _OUTLINE = f"""
     fact_row_id, {FACT_KEY}, weekly_sales,
     vrsn_start_date, vrsn_end_date, is_current, record_hash"""
@@ -140,7 +141,7 @@ INCREMENTAL_REFRESH = statement(f"""
         UNION ALL BY NAME SELECT 'store_dim' AS model, *, {_STAMPS}
         FROM {store_rows("seen", seen_by("listings", RUN_TS))}
         UNION ALL BY NAME SELECT 'fact_table' AS model, *
-        FROM {fact_versions(*(at_each_run(rows, _REFRESHES) for rows in ("sales", "features")))})""")
+        FROM {_REFRESHED_FACT})""")
 
 STRICT_BUILD_GATE = statement(f"""
     WITH checks(check_name, failures) AS (

@@ -4,10 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.dates import instant
 from tillhouse.models.history import fact_history, restated_history
 from tillhouse.models.runs import Runs
-from tillhouse.operators.joins import union_all
 from tillhouse.plans.build import build, refresh_from
 from tillhouse.plans.dimensions import rebuild_store_dim
 from tillhouse.plans.merge import merge_fact
@@ -177,16 +175,10 @@ def scheduled_builds_validation(
 ) -> DataFrame:
     """The stored counts and one pair's stored history after each of the runs in ``build_runs``."""
     raw, warehouse = RawTables.in_folder(spark, folder), Warehouse.temporary(spark)
-
-    def panel(run_ts: datetime) -> DataFrame:
-        rows = versions.validation_panel(warehouse.snapshot(), store_id, dept_id, limit)
-        return rows.select(instant(run_ts).alias("run_ts"), "*")
-
-    panels = [panel(RUN_TS).limit(0)]
     for run_ts in _build_runs(spark, folder):
         refresh_from(warehouse, raw, run_ts)
-        panels.append(panel(run_ts))
-    return union_all(panels)
+        versions.log_validation(warehouse, run_ts, store_id, dept_id, limit)
+    return warehouse.read(versions.VALIDATION_LOG)
 
 
 def fact_history_sample(

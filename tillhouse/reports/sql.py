@@ -227,7 +227,8 @@ SCHEDULED_BUILDS_VALIDATION = statement(f"""
         FROM {BUILD_RUNS} JOIN {BACKFILLED_FACT} ON vrsn_start_date <= run_ts),
     pairs AS (SELECT DISTINCT run_ts, store_id, dept_id FROM {at_each_run("sales", BUILD_RUNS)}),
     listed AS (
-        SELECT *, row_number() OVER (PARTITION BY run_ts ORDER BY date_id, vrsn_start_date) AS place,
+        SELECT *,
+            row_number() OVER (PARTITION BY run_ts ORDER BY date_id, vrsn_start_date) AS place,
             coalesce(format('${{:,}}.00', amount), '') AS weekly_sales, ended IS NULL AS is_current
         FROM stored WHERE (store_id, dept_id) = (1, 1) QUALIFY place <= 50)
     SELECT r.run_ts, (SELECT count(*) FROM pairs WHERE run_ts = r.run_ts) AS store_dim_rows,
