@@ -83,6 +83,7 @@ def test_an_upsert_rewrites_nothing(spark, warehouse, monkeypatch, broadcast_key
     expected = dict.fromkeys([1, 11, 21], "old") | dict.fromkeys([2, 12, 13, 14, 31], "new")
     assert rows_of(warehouse.read(ITEMS)) == sorted(expected.items())
     assert rows_written(warehouse) == {"items": 5, "items_replaced": 3}
+    assert rows_of(warehouse.snapshot().read(ITEMS, [0, 2]), "id") == [(1,), (2,), (21,)]
 
 
 def test_a_merge_is_offered_just_the_rows_of_its_keys(spark, warehouse, monkeypatch):

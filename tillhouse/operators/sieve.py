@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys of a fixed width are broadcast up to this many. They are always counted first.
+# Keys are broadcast up to this many. They are always counted first.
 MAX_BROADCAST_KEYS = 500_000
 
 PartitionReader = Callable[[Sequence[int]], DataFrame]
@@ -22,9 +22,10 @@ def count_by_partition(rows: DataFrame, partition: str) -> dict[int, int]:
     return dict(rows.groupBy(F.expr(partition)).count().collect())
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Rows of a small, fixed width, marked for broadcast if their count allows it."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Keys, marked for broadcast if there are few. They are counted unless that is known."""
+    count = keys.count() if count is None else count
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
 class Sieve:

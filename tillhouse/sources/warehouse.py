@@ -28,7 +28,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sieve import Sieve
+from tillhouse.operators.sieve import Sieve, broadcast_if_few
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import PARTITION, Table
@@ -101,7 +101,8 @@ class Snapshot:
     def _without_replaced(self, table: Table, partitions: list[str]) -> DataFrame:
         numbered = replace(table, columns={**table.columns, _WRITE: "bigint"})
         rows = self._scan(numbered, partitions).alias("stored")
-        gone = self._scan(_replaced(numbered), partitions).alias("gone")
+        gone = self._scan(_replaced(numbered), partitions).select(*table.key, _WRITE)
+        gone = broadcast_if_few(gone, self.marks[f"{table.name}_replaced_rows"]).alias("gone")
         conditions = [f"stored.{name} <=> gone.{name}" for name in table.key]
         conditions.append(f"coalesce(stored.{_WRITE}, 0) <= gone.{_WRITE}")
         return rows.join(gone, F.expr(" AND ".join(conditions)), "left_anti").drop(_WRITE)
@@ -162,7 +163,10 @@ class Transaction(Snapshot):
             return Merged(nothing, nothing)
         store = partial(self._store, sharing=[str(p) for p in sieve.partitions if p in stored])
         matching = sieve.matching(partial(self.read, table))
+        mark = f"{table.name}_replaced_rows"
+        earlier = self.marks[mark] if self.partitions(_replaced(table)) else 0
         replaced = store(_replaced(table), matching, self.writes(table))
+        self.marks[mark] = earlier + replaced.count()
         return Merged(replaced, store(table, resolve(replaced, rows), self._next_write(table)))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
