@@ -8,7 +8,14 @@ import pytest
 
 from tests.feeds import arrow_table, friday, night, sale, write_tables
 from tillhouse.cli import main
-from tillhouse.tables import BUILD_RUNS, CORRECTIONS, FEATURES_RAW, SALES_RAW, STORES_RAW
+from tillhouse.tables import (
+    BUILD_RUNS,
+    CORRECTIONS,
+    DASHBOARD_REQUESTS,
+    FEATURES_RAW,
+    SALES_RAW,
+    STORES_RAW,
+)
 
 NIGHTS = {
     "2030-01-01": {
@@ -110,6 +117,19 @@ def test_a_wrong_location_is_an_error(ask, tmp_path):
         ask("model", "build", root=tmp_path)
 
 
+def test_panels_are_served_per_selection(ask, tmp_path):
+    write_tables(tmp_path, [(DASHBOARD_REQUESTS, [(5, "2", "All", "True", "All")])])
+    assert set(ask("value", "selections", f"{tmp_path}/dashboard_requests.parquet")) == {1, 7}
+
+
+def test_outside_raw_tables_are_followed_by_load_time(ask, tmp_path):
+    sales = [sale(2, day, friday(0), 5, loaded=night(day)) for day in (0, 1)]
+    raw = write_tables(tmp_path / "raw", [(SALES_RAW, sales), (FEATURES_RAW, []), (STORES_RAW, [])])
+    for day in (0, 1):
+        counts = ask("row_count", "follow", raw, "--run-ts", str(night(day)), root=tmp_path)
+        assert max(counts) == day + 1
+
+
 def test_compaction_supersedes_folders_and_changes_no_report(spark, chain, capsys, ask):
     main(["compact", f"{chain}/warehouse"], spark)
     main(["superseded", f"{chain}/warehouse", "--keep", "1"], spark)

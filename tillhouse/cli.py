@@ -59,6 +59,13 @@ def _build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return build.refresh(warehouse, args.run_ts)
 
 
+def _follow(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Build from raw tables that another system keeps, reading only the rows loaded since."""
+    check_feeds(warehouse.spark, args.folder)
+    raw = RawTables.in_folder(warehouse.spark, args.folder)
+    return build.refresh_from(warehouse, raw, args.run_ts)
+
+
 def _nightly(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load, build, and then refresh the monthly summary and the dashboard's panels."""
     report = build.load_and_refresh(warehouse, Landing(warehouse.spark, args.landing), args.run_ts)
@@ -199,6 +206,7 @@ def _parser() -> ArgumentParser:
     command(_build, _input, _run_time, _result).add_argument(
         "--strict", action="store_true", help="fail, and publish nothing, if the raw tables are bad"
     )
+    command(_follow, _folder, _run_time, _result)
     command(_nightly, _landing, _run_time, _result)
     command(_preview, _input, _run_time, _result)
     command(_backfill, _input).add_argument("runs", help="a Parquet table with a run_ts column")
