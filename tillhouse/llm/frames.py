@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.words import RUN_BYTES
 from tillhouse.sources.scratch import Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
@@ -16,15 +18,25 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a job of several steps, each of which stores its result.
 
     Nothing reads a step's shuffle files once its result is stored, so within the block Spark
-    deletes them at once instead of at some later garbage collection.
+    deletes them at once instead of at some later garbage collection. Batches are small there too.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in (_SHUFFLE_CLEANUP, _BATCH_BYTES)}
     try:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        use_small_batches(spark)
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python just under one run of text at a time. No result depends on it.
+
+    A task holds each Arrow batch several times over, all of it outside the heap.
+    """
+    spark.conf.set(_BATCH_BYTES, str(RUN_BYTES * 15 // 16))
 
 
 def unused_name(rows: DataFrame) -> str:

@@ -28,6 +28,8 @@ MAX_LANGUAGES = 500
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 _CODE = "^[a-z]*[0-9][a-z0-9]*$"
 _PSEUDO_COUNT = 0.01
+# A lattice takes over a hundred times the bytes of its words.
+_LATTICE_BYTES = 64 << 10
 _WORD_COUNTS = "lang string, word string, count long"
 
 
@@ -54,9 +56,11 @@ class LanguageModel:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language. No piece spans two words."""
         words = _words(texts)
-        lattice = Lattice(words.distinct, self.vocabulary)
+        by_word = np.empty((len(self.languages), len(words.distinct)))
+        for run in runs_of(words.distinct, _LATTICE_BYTES):
+            lattice = Lattice(words.distinct[run], self.vocabulary)
+            by_word[:, run] = list(map(lattice.log_likelihoods, self.log_probabilities))
         owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-        by_word = map(lattice.log_likelihoods, self.log_probabilities)
         return np.stack([np.bincount(owner, x[words.codes], len(texts)) for x in by_word], axis=1)
 
 
