@@ -1,13 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. The stages whose results pass through Python ask
+the session for small batches, so that they fit beside a heap that the others have filled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import workspace
+from tillhouse.llm.frames import use_small_batches, workspace
 from tillhouse.llm.language_id import fit_languages, keep_identified
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.queries import language_pieces, read_table, training_mix, training_pieces
@@ -17,6 +18,7 @@ from tillhouse.sources.scratch import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those in no clear language."""
+    use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs, language_pieces()))
 
 
@@ -37,6 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the mix, and give every piece its place in a sequence."""
+    use_small_batches(spark)
     return training_pieces(docs)
 
 
