@@ -59,19 +59,34 @@ def test_the_threshold_is_exact(spark):
     assert kept == [True, False, True, True] * 100
 
 
-def test_a_large_group_needs_few_exact_comparisons(spark, monkeypatch):
-    draw, confirm, compared = random.Random(0), near_duplicates._confirmed, []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each step compares on their full sets."""
+    counts, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, *more):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *more)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_a_large_group_needs_few_exact_comparisons(spark, compared):
+    draw = random.Random(0)
     rows = [(n, edited(prose(0, 300), draw, 1)) for n in range(1_500)]
     assert set(column(group_near_duplicates(documents(spark, rows)), "component_id")) == {0}
     assert sum(compared) < 15 * len(rows)
 
 
+def test_long_texts_below_the_threshold_are_told_apart_by_their_sketches(spark, compared):
+    rows = [(n, f"{prose(0, 14_000)} {prose(n, 2_000)}") for n in range(1, 31)]
+    # These two lie on either side of a size at which the bitmaps get wider.
+    rows += [(40, prose(40, 16_000)), (41, prose(40, 17_000))]
+    kept = column(group_near_duplicates(documents(spark, rows)), "kept")
+    assert (kept, sum(compared)) == ([True] * 31 + [False], 1)
+
+
 def test_odd_rows(spark):
     long = prose(0, 60_000)
     rows = [*enumerate([*ODD_TEXTS * 2, "one two three", "äö ÄÖ", long, f"{long} more"])]

@@ -15,9 +15,10 @@ from tillhouse.llm.words import as_binaries, bytes_of, extend_hashes, split_word
 
 SKETCH_DDL = "size long, digest binary, signature array<long>, marks binary, parity binary"
 
-_PARITY_BITS = 4_096
-# Shingles hashed at a time, and coordinates compared at a time, to stay within the cache.
-_SHINGLE_STRIDE, _COORDINATE_STRIDE = 256, 64
+# A parity bitmap has four to eight bits per shingle, within these powers of two.
+_MIN_PARITY_BITS, _MAX_PARITY_BITS = 1 << 12, 1 << 17
+# How many shingles, coordinates and bytes of bitmaps are worked on at a time.
+_SHINGLE_STRIDE, _COORDINATE_STRIDE, _PARITY_STRIDE = 256, 64, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,8 @@ class Resemblance:
         seeds = (xxhash.xxh3_64_intdigest(b"", seed) | 1 for seed in range(self.coordinates))
         permutations = np.fromiter(seeds, np.uint64)
 
-        sizes, digests = [], []
+        sizes, digests, parities = [], [], []
         signatures = np.full((len(texts), self.coordinates), np.iinfo(np.uint64).max, np.uint64)
-        parities = np.empty((len(texts), _PARITY_BITS // 8), np.uint8)
         for row, (start, stop) in enumerate(pairwise(words.bounds.tolist())):
             if stop - start >= self.shingle_words:
                 shingles = np.sort(windows[start : stop - self.shingle_words + 1])
@@ -75,8 +75,7 @@ class Resemblance:
             for at in range(0, len(shingles), _SHINGLE_STRIDE):
                 permuted = shingles[at : at + _SHINGLE_STRIDE, None] * permutations
                 np.minimum(signatures[row], permuted.min(axis=0), out=signatures[row])
-            flips = np.bincount(shingles.view(np.int64) % _PARITY_BITS, minlength=_PARITY_BITS)
-            parities[row] = np.packbits(flips.astype(np.uint8) & 1)
+            parities.append(_parity(shingles))
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
 
@@ -87,7 +86,7 @@ class Resemblance:
             "digest": pa.array(digests, pa.binary()),
             "signature": pa.ListArray.from_arrays(rows * self.coordinates, values.view(np.int64)),
             "marks": as_binaries(values.astype(np.uint8), rows * self.coordinates),
-            "parity": as_binaries(parities.ravel(), rows * parities.shape[1]),
+            "parity": pa.array(parities, pa.binary()),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -108,9 +107,7 @@ class Resemblance:
             spare -= np.count_nonzero(part[a] != part[b], axis=1)
             a, b, spare = a[spare >= 0], b[spare >= 0], spare[spare >= 0]
 
-        parity = bytes_of(members.field("parity"))[0].copy().view(np.uint64)
-        parity = parity.reshape(len(members), -1)
-        differing = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+        differing = _differing_bits(members.field("parity").to_pylist(), a, b)
         differing = np.maximum(differing, np.abs(size[a] - size[b]))
         at_most = (size[a] + size[b] - differing) / (size[a] + size[b] + differing)
         possible = np.flatnonzero(at_most >= self.similarity - 1e-9)
@@ -140,6 +137,27 @@ def spanning_pairs(pairs: np.ndarray, n_members: int) -> np.ndarray:
     return pairs[chosen]
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    bits = min(max(4 << len(shingles).bit_length(), _MIN_PARITY_BITS), _MAX_PARITY_BITS)
+    flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
+    return np.packbits(flips.astype(np.uint8) & 1).tobytes()
+
+
+def _differing_bits(bitmaps: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits the bitmaps of each pair differ, with the wider folded onto the other."""
+    sizes = np.fromiter(map(len, bitmaps), np.int64)
+    widths, found = np.minimum(sizes[a], sizes[b]), np.zeros(len(a), np.int64)
+    for width in np.unique(widths):
+        folded = np.zeros((len(bitmaps), width // 8), np.uint64)
+        for member in np.flatnonzero(sizes >= width):
+            layers = np.frombuffer(bitmaps[member], np.uint64).reshape(-1, width // 8)
+            folded[member] = np.bitwise_xor.reduce(layers)
+        pairs, stride = np.flatnonzero(widths == width), _PARITY_STRIDE // width
+        for some in (pairs[at : at + stride] for at in range(0, len(pairs), stride)):
+            found[some] = np.bitwise_count(folded[a[some]] ^ folded[b[some]]).sum(axis=1)
+    return found
+
+
 def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     windows = hashes
     for shift in range(1, width):
