@@ -36,6 +36,7 @@ FRAGMENTS = [*'<>/ \n"=&x', "<p>", "</p>", "<article>", "<main>", "<h1>", "<a>",
         (f'<form><div class="has-sidebar">{MENU}<h1>T</h1><p>{LONG}</div></form>', f"T\n{LONG}"),
         (f"{MENU}<h1>Title</h1><article><p>Text</p></article>", "Title\nText"),
         (f"<nav>{LONG}</nav><aside>{LONG}</aside><footer>{LONG}</footer>{MENU}", ""),
+        ('<article><h1><a href="/self">Title</a></h1><p>Text</p></article>', "Title\nText"),
         ("Only text", "Only text"),
         ("", ""),
     ],

@@ -99,7 +99,8 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
 def _judge(block: Block, stop_density: float, in_article: bool, rules: BlockRules) -> str:
     """The first pass. Within the article, a lack of stop words only leaves a block undecided."""
     most_links = rules.max_link_density_in_article if in_article else rules.max_link_density
-    if not block.text or block.link_density > most_links:
+    is_own_headline = in_article and block.is_headline
+    if not block.text or (block.link_density > most_links and not is_own_headline):
         return BAD
     if len(block.text) < rules.short_length:
         return BAD if block.link_density and not in_article else SHORT
