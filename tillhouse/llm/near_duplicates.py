@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.components import connected_components, relabel
 from tillhouse.llm.frames import unused_name, with_fields, workspace
 from tillhouse.llm.minhash import SKETCH_DDL, Resemblance, spanning_pairs
-from tillhouse.llm.words import runs_of, whole_text
+from tillhouse.llm.words import RUN_BYTES, runs_of, whole_text
 from tillhouse.operators.joins import attach
 from tillhouse.operators.sieve import broadcast_if_few
 from tillhouse.sources.scratch import Scratch, materialize
@@ -112,7 +112,8 @@ def _distinct_sets(
 
     @F.arrow_udf(SKETCH_DDL)
     def sketch(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([resemblance.sketch(batch[run]) for run in runs_of(batch)])
+        runs = runs_of(batch, RUN_BYTES // 4)
+        return pa.concat_arrays([resemblance.sketch(batch[run]) for run in runs])
 
     with Scratch(texts.sparkSession) as brief:
         sketches = brief.store(with_fields(texts, sketch("text")).drop("text"))

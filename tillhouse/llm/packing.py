@@ -84,8 +84,6 @@ def pack_documents(
                 ids, bounds = encoder.encode(batch["text"][run])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _place_pieces(batch["doc_id"][run], ended, np.diff(bounds) + 1, bins)
-        # The worker outlives the task, and later jobs need the memory.
-        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)

@@ -63,12 +63,17 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def runs_of(texts: pa.Array, max_bytes: int = RUN_BYTES) -> Iterator[slice]:
-    """Cut a batch between texts into runs of at most ``max_bytes``, or else of one text."""
+    """Cut a batch between texts into runs of at most ``max_bytes``, or else of one text.
+
+    Between runs, Arrow hands the memory that it has freed back to the system. Workers outlive
+    their tasks, and would else hold it beside whatever NumPy or a later job needs.
+    """
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
         yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
