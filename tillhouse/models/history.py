@@ -1,4 +1,4 @@
-"""The fact's whole version history, worked out from the raw tables in one pass.
+"""The fact's whole version history, worked out from the raw tables without replaying runs.
 
 Replaying past runs one by one would read the raw tables once per run. Instead each raw row is
 given the first run that sees it. That turns a week's sales, and its store's factors, into spans
