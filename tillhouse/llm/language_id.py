@@ -3,6 +3,10 @@
 A text's likelihood under a language is summed over all ways to cut it into pieces, by the forward
 algorithm. The pieces' probabilities are learned by expectation-maximisation over the same sums.
 See Kudo, "Subword Regularization" (ACL 2018), for the unigram model.
+
+One more model, in which all pieces are equally likely, stands for whatever wasn't learned. It
+competes for whole texts, so that other languages and gibberish score low. Each language also
+borrows some words from it, so that a few names or quotations can't outweigh the prose around them.
 """
 
 from collections.abc import Iterator
@@ -28,6 +32,8 @@ MAX_LANGUAGES = 500
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 _CODE = "^[a-z]*[0-9][a-z0-9]*$"
 _PSEUDO_COUNT = 0.01
+# Some scripts have no spaces, so a borrowed word counts once for every so many bytes.
+_BORROWED_BYTES = 12
 # A lattice takes over a hundred times the bytes of its words.
 _LATTICE_BYTES = 64 << 10
 _WORD_COUNTS = "lang string, word string, count long"
@@ -35,31 +41,44 @@ _WORD_COUNTS = "lang string, word string, count long"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the log of its share of the documents and of each piece's probability."""
+    """For each language, the log of its share of the documents and of each piece's probability.
+
+    ``foreign_texts`` is the expected share of texts in none of the languages, and
+    ``foreign_words`` that of such words within the other texts.
+    """
 
     vocabulary: Vocabulary
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    foreign_texts: float = 0.01
+    foreign_words: float = 0.1
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The most probable language of each text, and its probability among those learned."""
+        """The most probable learned language of each text, and the probability that it is right."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            joint = (self.log_likelihoods(texts) + self.log_priors)[has_letter]
-            best[has_letter] = joint.argmax(axis=1)
-            score[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            odds = np.append(self.log_priors, np.log(self.foreign_texts / (1 - self.foreign_texts)))
+            joint = (self.log_likelihoods(texts) + odds)[has_letter]
+            learned = joint[:, :-1]
+            best[has_letter] = learned.argmax(axis=1)
+            score[has_letter] = np.exp(learned.max(axis=1) - np.logaddexp.reduce(joint, axis=1))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language. No piece spans two words."""
-        words = _words(texts)
-        by_word = np.empty((len(self.languages), len(words.distinct)))
+        """A row per text, a column per language and a last for none. No piece spans two words."""
+        words, uniform = _words(texts), _uniform(self.vocabulary)
+        loans = np.maximum(pc.binary_length(words.distinct).to_numpy() / _BORROWED_BYTES, 1)
+        by_word = np.empty((len(self.languages) + 1, len(words.distinct)))
         for run in runs_of(words.distinct, _LATTICE_BYTES):
             lattice = Lattice(words.distinct[run], self.vocabulary)
-            by_word[:, run] = list(map(lattice.log_likelihoods, self.log_probabilities))
+            by_word[-1, run] = foreign = lattice.log_likelihoods(uniform)
+            borrowed = foreign + loans[run] * np.log(self.foreign_words)
+            for number, pieces in enumerate(self.log_probabilities):
+                native = lattice.log_likelihoods(pieces) + np.log1p(-self.foreign_words)
+                by_word[number, run] = np.logaddexp(native, borrowed)
         owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
         return np.stack([np.bincount(owner, x[words.codes], len(texts)) for x in by_word], axis=1)
 
@@ -83,7 +102,7 @@ def fit_languages(
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-        uniform = np.full((len(sizes), vocabulary.size), -np.log(vocabulary.size), np.float32)
+        uniform = np.tile(_uniform(vocabulary), (len(sizes), 1))
         model = LanguageModel(vocabulary, list(sizes), log_priors, uniform)
 
         # Hashes are uniform, so the smallest lie in a range that holds few others.
@@ -104,9 +123,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability, ``score``, from each whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, as all do if the model knows no
-    language. Any other gets a learned language, and a tie goes to the one that sorts first. Each
-    row is judged alone: repeated rows stay, an empty table stays empty, and nothing is shuffled.
-    Other columns pass through, and those named like the results are replaced.
+    language. Any other gets a learned language, with a score near 0 if it reads like none of them.
+    A tie goes to the one that sorts first. Each row is judged alone: repeated rows stay, an empty
+    table stays empty, and nothing is shuffled. Other columns pass through, and those named like
+    the results are replaced.
     """
 
     @F.arrow_udf("lang_pred string, score double")
@@ -123,6 +143,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where(is_known).select("row.*")
 
 
+def _uniform(vocabulary: Vocabulary) -> np.ndarray:
+    return np.full(vocabulary.size, -np.log(vocabulary.size), np.float32)
+
+
 def _words(texts: pa.Array) -> Words:
     data, bounds = bytes_of(pc.utf8_lower(texts))
     words = split_words(as_binaries(_WORD_BYTES[data], bounds).view(pa.string()))
