@@ -3,6 +3,9 @@
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All
 but the last return the columns of ``documents``. The stages whose results pass through Python ask
 the session for small batches, so that they fit beside a heap that the others have filled.
+
+Every stage reads texts of any length whole, and turns an empty table into an empty one. Further
+columns, whatever their names, pass through all stages but the last, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +20,47 @@ from tillhouse.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in no clear language."""
+    """Drop the documents without letters, and those in no clear language or in an unlearned one.
+
+    Languages are learned from the rows with a ``lang``. The others are judged like any, and if no
+    row has one, all go. So do null and empty texts, and ties. Repeated rows share their fate.
+    """
     use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs, language_pieces()))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts that share 80 percent of their shingles."""
+    """Keep the smallest id of each group of texts that share 80 percent of their shingles.
+
+    Null and empty texts resemble nothing. A null id is the largest, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each credential by a mark that says whether it looked live or was an example."""
+    """Replace each credential by a mark that says whether it looked live or was an example.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged, null sources count as
+    one owner, and spans that start together or overlap get one mark.
+    """
     return _recounted(scan_secrets(docs).redacted())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null and empty texts go. Null is a source like any other, a tie goes to the source that sorts
+    first, and repeated rows each count.
+    """
     return _recounted(training_mix(docs).documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix, and give every piece its place in a sequence."""
+    """Tokenize the mix, and give every piece its place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows and null ids are packed like any other,
+    and of equally good sequences the one used last is taken.
+    """
     use_small_batches(spark)
     return training_pieces(docs)
 
