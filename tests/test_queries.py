@@ -8,6 +8,7 @@ from inspect import getmembers, isfunction
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tillhouse.plans.queries import fact_compaction
 
 
 def queries_and_sql():
@@ -22,7 +23,8 @@ def queries_and_sql():
 
 
 EXACT = [pytest.param(query, sql, id=query.__name__) for query, sql in queries_and_sql() if sql]
-ESTIMATED = [query for query, sql in queries_and_sql() if not sql]
+# Compaction counts files, which SQL can't. It has a module of tests to itself.
+ESTIMATED = [query for query, sql in queries_and_sql() if not sql and query is not fact_compaction]
 
 
 @pytest.fixture(scope="module")

@@ -47,6 +47,12 @@ def test_the_latest_sales_are_the_staged_ones(warehouse, tmp_path, all_rows):
     assert_same_rows(warehouse.read(sales.LATEST_SALES), staging.keyed_sales(all_rows.sales))
 
 
+def test_a_stream_can_free_what_it_has_compacted(warehouse, tmp_path, all_rows):
+    stream_in_any_order(replace(sales.LATEST_SALES_JOB, keep_commits=1), warehouse, tmp_path)
+    assert warehouse.superseded_folders(keep=1) == []
+    assert_same_rows(warehouse.read(sales.LATEST_SALES), staging.keyed_sales(all_rows.sales))
+
+
 def test_weekly_totals_count_only_the_latest_sales(warehouse, tmp_path, all_rows):
     stream_in_any_order(sales.WEEKLY_TOTALS_JOB, warehouse, tmp_path)
     figures = map(F.expr, ("count(*)", "count(weekly_sales)", "sum(coalesce(weekly_sales, 0))"))

@@ -12,7 +12,7 @@ from tests.feeds import frame
 from tillhouse.operators import sieve
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import CommitConflict
+from tillhouse.sources.warehouse import CommitConflict, Warehouse
 from tillhouse.tables import SchemaError, Table
 
 ITEMS = Table("items", {"id": "bigint", "name": "string"}, key=("id",), partition="id div 10")
@@ -136,6 +136,21 @@ def test_superseded_folders_are_listed_but_never_adopted_ones(spark, warehouse,
     assert (local(warehouse.location) / replaced).exists()
 
 
+def test_a_job_frees_only_what_it_wrote_and_no_kept_commit_uses(spark, warehouse):
+    Warehouse(spark, warehouse.location).publish(LOG, items(spark, "theirs", 1))
+    for number in (2, 3, 4):
+        warehouse.publish(LOG, items(spark, "mine", number))
+    with warehouse.transaction() as tx:
+        tx.replace(ITEMS, items(spark, "open", 5))
+        warehouse.free_own_folders(keep=2)
+    assert warehouse.snapshot().data_files(LOG) == 3 * warehouse.snapshot().data_files(ITEMS)
+    for version in (1, 3, 4):
+        assert rows_of(warehouse.snapshot(version).read(LOG), "id") == [(version,)]
+    assert rows_of(warehouse.read(ITEMS)) == [(5, "open")]
+    with pytest.raises(ValueError, match="latest commit"):
+        warehouse.free_own_folders(keep=0)
+
+
 @pytest.mark.parametrize("is_set", [True, False])
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_block(
     spark, tmp_path, monkeypatch, is_set
@@ -164,4 +179,7 @@ def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.make_temporary("theirs")
     folder.remove_temporary("theirs")
+    for name in ("theirs", f"{folder.new_name('theirs')}/.."):
+        with pytest.raises(PermissionError):
+            folder.remove_own(name)
     assert (tmp_path / "theirs").exists()

@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,7 +139,7 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table up to date from raw rows that arrive as Parquet files."""
-    job = catalog.STREAM_JOBS[args.name]
+    job = replace(catalog.STREAM_JOBS[args.name], keep_commits=args.keep)
     job.start(warehouse, args.folder, args.interval, args.max_files).awaitTermination()
 
 
@@ -231,6 +232,7 @@ def _parser() -> ArgumentParser:
     stream = command(_stream, _one_of(jobs), _folder)
     stream.add_argument("--interval", help="such as '5 minutes' (default: catch up and stop)")
     stream.add_argument("--max-files", type=int, help="the most files per feed and batch")
+    stream.add_argument("--keep", type=int, help="commits that must stay readable (default: all)")
 
     command(_selections, _result).add_argument("requests", help="a Parquet table of requests")
     command(_compact)

@@ -1,6 +1,6 @@
 """Keep the stored fact table: its first load, incremental merges and a backfill of its history."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -55,6 +55,12 @@ def merge_fact(warehouse: Warehouse, raw: RawTables, run_ts: datetime) -> None:
             write_run(tx, raw, run_ts)
 
 
+def replay_runs(warehouse: Warehouse, raw: RawTables, times: Iterable[datetime]) -> None:
+    """One run after another, each on the raw rows that were loaded by its time."""
+    for run_ts in times:
+        merge_fact(warehouse, raw.as_of(run_ts), run_ts)
+
+
 def write_run(tx: Transaction, raw: RawTables, run_ts: datetime) -> None:
     """Merge the raw rows into the fact, and set the sales that lack a key aside."""
     run_together(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.models import corrections, fact, staging
 from tillhouse.models.runs import Runs
 from tillhouse.operators.joins import union_all
-from tillhouse.plans import build, dimensions, merge, summary
+from tillhouse.plans import build, compaction, dimensions, merge, summary
 from tillhouse.plans.corrections import CORRECTED_SALES, apply_ledger
 from tillhouse.reports.versions import fact_status
 from tillhouse.sources.raw import RawTables, read_input
@@ -148,6 +148,20 @@ def fact_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(FACT)
 
 
+def fact_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact before and after a compaction, and after the last of ``build_runs`` follows it."""
+    raw, warehouse = RawTables.in_folder(spark, folder), Warehouse.temporary(spark)
+    runs = Runs.from_table(read_input(spark, folder, BUILD_RUNS))
+    latest = runs.last()
+    merge.replay_runs(warehouse, raw, (run_ts for run_ts in runs if run_ts != latest))
+    seen = {"merged": compaction.fact_inventory(warehouse)}
+    compaction.compact_fact(warehouse, keep=1)
+    seen["compacted"] = compaction.fact_inventory(warehouse)
+    merge.replay_runs(warehouse, raw, [latest] if latest else [])
+    seen["continued"] = compaction.fact_inventory(warehouse)
+    return union_all(row.select(F.lit(stage).alias("stage"), "*") for stage, row in seen.items())
+
+
 def monthly_summary_upkeep(
     spark: SparkSession, folder: str, earlier: datetime = EARLIER_RUN_TS, run_ts: datetime = RUN_TS
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,7 @@ class Folder:
         path = self._hadoop_path(location)
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(path)
+        self._own: set[str] = set()
         self.location: str = self._path.toString()
 
     def exists(self, name: str) -> bool:
@@ -59,5 +62,17 @@ class Folder:
         if self._files.cancelDeleteOnExit(self._child(name)):
             self._files.delete(self._child(name), True)
 
+    def new_name(self, parent: str) -> str:
+        """An unused name within a subfolder, for data that ``remove_own`` may remove again."""
+        name = f"{parent}/{uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove a folder that this object's ``new_name`` named, or one of its entries."""
+        if self._own.isdisjoint([name, name.rpartition("/")[0]]) or name.endswith("/.."):
+            raise PermissionError(f"{self.location}/{name} wasn't made by this job")
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)

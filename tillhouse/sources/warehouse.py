@@ -10,9 +10,10 @@ never read, and a DataFrame stays valid while later runs commit::
 A merge rewrites no folder. It adds one with its rows for all stored partitions, and one with the
 rows that those replace, which readers leave out until ``compact`` folds everything together.
 
-Nothing is deleted. Jobs that write different tables can run side by side; of two that write the
-same table, the second is refused at its commit. Between applications that takes a file system
-whose rename never overwrites, such as HDFS.
+A job can free the superseded folders that it wrote itself; nothing else is ever deleted. Jobs that
+write different tables can run side by side; of two that write the same table, the second is
+refused at its commit. Between applications that takes a file system whose rename never
+overwrites, such as HDFS.
 """
 
 import json
@@ -93,6 +94,14 @@ class Snapshot:
             raise ValueError(f"{table.name} was rewritten after version {earlier.version}")
         return self._read(table, sorted(now - before))
 
+    def data_files(self, table: Table) -> int:
+        """How many files are kept for a table, whether or not a commit still uses them."""
+        names = filter(self.root.exists, (table.name, _replaced(table).name))
+        if not (locations := list(map(self._location, names))):
+            return 0
+        files = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return files.load(locations, "binaryFile").count()
+
     def folders_of(self, name: str, partitions: Iterable[int] | None = None) -> list[str]:
         stored = self.folders.get(name, {})
         wanted = stored if partitions is None else map(str, partitions)
@@ -132,6 +141,11 @@ class Transaction(Snapshot):
     Different tables may be written from different threads.
     """
 
+    def __init__(self, base: Snapshot):
+        folders, marks = deepcopy(base.folders), dict(base.marks)
+        super().__init__(base.spark, base.root, base.version, folders, marks)
+        self.new_folders: list[str] = []
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole, and return it as stored."""
         everything = list(self.folders.get(table.name, ()))
@@ -209,6 +223,7 @@ class Transaction(Snapshot):
             is_shared = f"{table.partition} IN ({', '.join(sharing)})"
             table = replace(table, partition=f"IF({is_shared}, {_SHARED}, {table.partition})")
         written = self._write(table, rows, number)
+        self.new_folders.extend(written.values())
         stored = self.folders.setdefault(table.name, {})
         for partition in map(str, drop):
             stored.pop(partition)
@@ -219,7 +234,7 @@ class Transaction(Snapshot):
         return self._read(table, written.values())
 
     def _write(self, table: Table, rows: DataFrame, number: int) -> dict[str, str]:
-        folder = f"{table.name}/{uuid4().hex}"
+        folder = self.root.new_name(table.name)
         if table.partition is None:
             table.conform(rows).write.parquet(self._location(folder))
             return {_WHOLE_TABLE: folder}
@@ -238,6 +253,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._root = Folder(spark, location)
+        self._own_folders: set[str] = set()
         self.location = self._root.location
 
     @classmethod
@@ -265,28 +281,45 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Commit what the block writes, unless it raises."""
         base = self.snapshot()
-        tx = Transaction(
-            self.spark, self._root, base.version, deepcopy(base.folders), dict(base.marks)
-        )
-        yield tx
-        if (tx.folders, tx.marks) != (base.folders, base.marks):
-            with _ONE_COMMIT_AT_A_TIME:
-                self._commit(base, tx)
+        tx = Transaction(base)
+        try:
+            yield tx
+            if (tx.folders, tx.marks) != (base.folders, base.marks):
+                with _ONE_COMMIT_AT_A_TIME:
+                    self._commit(base, tx)
+        finally:
+            self._own_folders.update(tx.new_folders)
+
+    def free_own_folders(self, keep: int) -> None:
+        """Remove the folders that this object wrote and that the last ``keep`` commits don't use.
+
+        Older commits may then be unreadable. Open transactions keep their folders, and so do
+        other jobs and earlier runs; ``superseded_folders`` lists what those have left.
+        """
+        unused = set(self._own_folders)
+        for snapshot in map(self.snapshot, self._last_versions(keep)):
+            unused.difference_update(*map(snapshot.folders_of, snapshot.folders))
+        for folder in unused:
+            self._root.remove_own(folder)
+            self._own_folders.discard(folder)
 
     def superseded_folders(self, keep: int) -> list[str]:
         """The data folders that only commits before the last ``keep`` ones still use.
 
         An operator can delete them once no reader is that far behind. Adopted data isn't listed.
         """
-        if keep < 1:
-            raise ValueError("the latest commit must be kept")
-        latest, last_used = self._latest_version(), {}
-        for snapshot in map(self.snapshot, range(1, latest + 1)):
+        kept, last_used = self._last_versions(keep), {}
+        for snapshot in map(self.snapshot, range(1, kept.stop)):
             for name in snapshot.folders:
                 own = (f for f in snapshot.folders_of(name) if f.startswith(f"{name}/"))
                 last_used |= dict.fromkeys(own, snapshot.version)
-        superseded = (folder for folder, version in last_used.items() if version <= latest - keep)
-        return [f"{self.location}/{folder}" for folder in sorted(superseded)]
+        superseded = sorted(folder for folder, version in last_used.items() if version not in kept)
+        return [f"{self.location}/{folder}" for folder in filter(self._root.exists, superseded)]
+
+    def _last_versions(self, keep: int) -> range:
+        if keep < 1:
+            raise ValueError("the latest commit must be kept")
+        return range(self._latest_version() + 1)[-keep:]
 
     def _commit(self, base: Snapshot, tx: Transaction) -> None:
         latest = self.snapshot()
