@@ -77,6 +77,13 @@ def test_odd_rows_come_back_out_of_the_sequences(spark, ids_of):
     assert queries.training_pieces(docs.limit(0)).count() == 0
 
 
+def test_both_uses_of_a_repeated_document_go_to_different_sequences(spark):
+    docs = documents(spark, [(number, " a" * 99) for number in range(50)] * 2).coalesce(1)
+    pieces = records(queries.training_pieces(docs))
+    assert len({(row["doc_id"], row["sequence_id"]) for row in pieces}) == len(pieces) == 100
+    assert len({row["sequence_id"] for row in pieces}) == 10
+
+
 def test_sample_sequences_are_gapless_and_nearly_full(spark, folder, sample_documents, ids_of):
     pieces = records(queries.packed_pieces(spark, folder), "sequence_id", "offset")
     ids = {row["doc_id"]: np.array(ids_of(row["text"]), "<u4") for row in sample_documents}

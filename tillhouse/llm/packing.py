@@ -70,8 +70,9 @@ def pack_documents(
 
     Each partition is packed by itself in the order of its ids, so nothing is shuffled and a
     repeated task gives the same sequences. A null or empty text is the end id alone. Repeated
-    rows and null ids are packed like any other, an empty table gives no pieces, and other
-    columns are ignored. Of equally good sequences, the one used last is taken.
+    rows and null ids are all packed, but an id's later rows wait for the end of their batch, so
+    that a sequence seldom holds a text twice. An empty table gives no pieces, and other columns
+    are ignored. Of equally good sequences, the one used last is taken.
     """
     if capacity < 1 or max_open < 1:
         raise ValueError("capacity and max_open must be positive")
@@ -107,7 +108,9 @@ def _place_pieces(
     piece = np.arange(len(owner)) - bounds_of(counts)[owner]
     end = sizes[owner] - (counts[owner] - 1 - piece) * bins.capacity
     length = np.minimum(end, bins.capacity)
-    sequence, offset = zip(*map(bins.place, length.tolist()))
+    in_turn = np.argsort(_earlier_uses(doc_ids)[owner], kind="stable")
+    places = np.empty((len(owner), 2), np.int64)
+    places[in_turn] = list(map(bins.place, length[in_turn].tolist()))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
@@ -115,11 +118,17 @@ def _place_pieces(
             "start": end - length,
             "length": length,
             "ids": as_binaries(ids, bounds_of(length)),
-            "sequence_id": pa.array(sequence, pa.int64()),
-            "offset": pa.array(offset, pa.int64()),
+            "sequence_id": places[:, 0],
+            "offset": places[:, 1],
         }
     )
 
 
+def _earlier_uses(doc_ids: pa.Array) -> np.ndarray:
+    """For each of some sorted ids, how many equal ones come before it."""
+    numbers = doc_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return np.arange(len(numbers)) - np.searchsorted(numbers, numbers)
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
