@@ -58,8 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the mix, and give every piece its place in a sequence.
 
-    A null or empty text is the end id alone. Repeated rows and null ids are packed like any other,
-    and of equally good sequences the one used last is taken.
+    A null or empty text is the end id alone. Null ids are packed too, and so are repeated rows,
+    seldom into one sequence. Of equally good sequences, the one used last is taken.
     """
     use_small_batches(spark)
     return training_pieces(docs)
