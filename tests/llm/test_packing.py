@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, records
-from tillhouse.llm import queries
+from tillhouse.llm import queries, tokenizing
 from tillhouse.llm.packing import OpenBins, assemble_sequences, pack_documents
 from tillhouse.llm.tokenizing import Encoder
 from tillhouse.llm.words import vocabulary_file
@@ -43,6 +43,14 @@ def test_ids_are_those_of_the_tokenizer(both_encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("remembered_bytes", [1, 100])
+def test_ids_stay_right_when_few_words_are_remembered(monkeypatch, ids_of, remembered_bytes):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", remembered_bytes)
+    encoder = Encoder(Path(vocabulary_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    for text in ("", *(prose(seed, 200, vocabulary=80) for seed in range(3)), ""):
+        assert [*encoder.encode(pa.array([text]))[0], 2] == ids_of(text)
+
+
 @pytest.mark.parametrize("max_open", [1, 3, 50])
 def test_the_bitset_chooses_like_a_search_of_all_open_bins(max_open):
     draw, bins = random.Random(max_open), OpenBins(100, max_open)

@@ -15,6 +15,8 @@ from tillhouse.llm.words import as_binaries, bounds_of, bytes_of, runs_of
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # The library needs about a hundred times the memory of the text that it is given at once.
 _CALL_BYTES = 64 << 10
+# The ids of the first distinct words, among them the frequent ones, are kept for later batches.
+_REMEMBERED_BYTES = 4 << 20
 
 
 class Encoder:
@@ -25,6 +27,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._words = self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's."""
@@ -44,22 +47,38 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode each distinct word once. No byte-level token reaches across a word's start."""
         data, text_bounds = bytes_of(texts)
-        is_start = np.zeros(len(data) + 1, bool)
-        is_start[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & ~_MAY_START_SPACE[data[1:]]
+        is_start = _word_starts(data)
         is_start[text_bounds] = True
         word_bounds = np.flatnonzero(is_start)
         words = as_binaries(data, word_bounds).dictionary_encode()
-        codes, first_words = words.indices.to_numpy(), np.searchsorted(word_bounds, text_bounds)
+        in_order, places = bytes_of(self._ids_of(words.dictionary).take(words.indices))
+        ids = in_order.view("<u4")
+        return ids, places[np.searchsorted(word_bounds, text_bounds)] // ids.itemsize
 
-        # The distinct words are encoded as running text, broken only before words that began a
-        # text and so may lack their space. The tokens' lengths tell where each word's ids start.
-        spelled, bounds = bytes_of(words.dictionary)
-        breaks = np.union1d(codes[first_words[first_words < len(codes)]], [len(bounds) - 1])
-        ids, _ = self._encode(as_binaries(spelled, bounds[breaks]).cast(pa.string()))
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as one binary. Only words that aren't remembered are encoded."""
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        spelled, bounds = bytes_of(coded.dictionary[len(self._words) :])
+
+        # New words are encoded as running text, broken only before those that lack their space.
+        # The tokens' lengths tell where each word's ids start.
+        runs_on = _word_starts(spelled)[bounds[:-1]] & (np.diff(bounds) > 1)
+        breaks = np.union1d(bounds[:-1][~runs_on], bounds[[0, -1]])
+        ids, _ = self._encode(as_binaries(spelled, breaks).cast(pa.string()))
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        all_ids = pa.concat_arrays([self._word_ids, as_binaries(ids, id_bounds)])
+        found = all_ids.take(coded.indices[len(self._words) :])
+
+        kept = np.searchsorted(bytes_of(coded.dictionary)[1], _REMEMBERED_BYTES) - 1
+        self._words, self._word_ids = coded.dictionary[:kept], all_ids[:kept]
+        return found
+
 
-        in_order, places = bytes_of(as_binaries(ids, id_bounds).take(words.indices))
-        return in_order.view("<u4"), places[first_words] // ids.itemsize
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a space stands there before what isn't white space."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & ~_MAY_START_SPACE[data[1:]]
+    return is_start
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
