@@ -6,10 +6,15 @@ from uuid import uuid4
 import pytest
 
 from tests.compare import rows_of
+from tests.feeds import friday, night, raw_tables, sale
 from tillhouse.operators import sieve
-from tillhouse.tables import Table
+from tillhouse.plans import merge
+from tillhouse.sources.facts import closed_versions, current_versions
+from tillhouse.tables import FACT_QUARANTINE, Table
 
 ROWS = 2_000
+SALES = [sale(7, number % 50, friday(number // 50), 10) for number in range(ROWS)]
+RESTATED = sale(7, 3, friday(0), 17, loaded=night(2))
 ITEMS = Table("items", {"id": "bigint", "name": "string"}, ("id",), "coalesce(id % 2, 0)")
 
 
@@ -50,3 +55,27 @@ def test_too_many_keys_to_broadcast_shuffle_little_of_a_stored_table(spark, ware
     assert shuffled_rows(spark, warehouse.read(ITEMS).collect) < ROWS / 4
     expected = [(number, "new" if number < 40 else "old") for number in range(1, ROWS)]
     assert rows_of(warehouse.read(ITEMS)) == [*expected, (None, "new")]
+
+
+def test_a_run_after_a_small_load_shuffles_only_its_weeks(spark, warehouse):
+    sales = [*SALES, sale(7, "NA", friday(1), 1), sale(7, "NA", friday(2), 2)]
+    merge.merge_fact(warehouse, raw_tables(spark, sales), night(1))
+    raw = raw_tables(spark, [*sales, RESTATED, sale(7, "NA", friday(2), 3, loaded=night(2))])
+    assert shuffled_rows(spark, lambda: merge.merge_fact(warehouse, raw, night(2))) < ROWS / 4
+    assert rows_of(closed_versions(warehouse.snapshot()), "dept_id", "date_id") == [(3, 20100101)]
+    assert rows_of(warehouse.read(FACT_QUARANTINE), "weekly_sales") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize(
+    "sales",
+    [
+        [sale(7, 0, friday(0), 11)],
+        [SALES[0], sale(7, 0, friday(0), 11, loaded=None)],
+        [SALES[0], sale(7, 0, friday(0), 11, file="b.csv")],
+    ],
+    ids=["edited", "hand-typed", "backdated"],
+)
+def test_a_run_still_sees_changes_among_the_earlier_rows(spark, warehouse, sales):
+    merge.merge_fact(warehouse, raw_tables(spark, SALES[:1]), night(1))
+    merge.merge_fact(warehouse, raw_tables(spark, sales), night(2))
+    assert rows_of(current_versions(warehouse.snapshot()), "weekly_sales") == [(11,)]
