@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from tests.compare import rows_of
-from tests.feeds import friday, night, raw_tables, sale
+from tests.feeds import feature, friday, night, raw_tables, sale
 from tillhouse.operators import sieve
 from tillhouse.plans import merge
 from tillhouse.sources.facts import closed_versions, current_versions
@@ -79,3 +79,22 @@ def test_a_run_still_sees_changes_among_the_earlier_rows(spark, warehouse, sales
     merge.merge_fact(warehouse, raw_tables(spark, SALES[:1]), night(1))
     merge.merge_fact(warehouse, raw_tables(spark, sales), night(2))
     assert rows_of(current_versions(warehouse.snapshot()), "weekly_sales") == [(11,)]
+
+
+def test_new_factors_reach_stored_amounts_without_staging_them_again(spark, warehouse):
+    sales = [sale(7, department, friday(0), 10) for department in range(ROWS)]
+    features = [feature(7, friday(0), loaded=night(day), cpi=day // 3) for day in (1, 2, 3)]
+    raw = raw_tables(spark, sales, features)
+    merge.replay_runs(warehouse, raw, [night(1)])
+    assert shuffled_rows(spark, lambda: merge.replay_runs(warehouse, raw, [night(2)])) < 2.5 * ROWS
+    merge.replay_runs(warehouse, raw, [night(3)])
+    current = current_versions(warehouse.snapshot())
+    assert rows_of(current, "weekly_sales", "cpi") == [(10, "1")] * ROWS
+
+
+def test_new_factors_never_reach_a_key_whose_sales_were_purged(spark, warehouse):
+    merge.merge_fact(warehouse, raw_tables(spark, SALES[:2]), night(1))
+    purged = raw_tables(spark, SALES[:1], [feature(7, friday(0), loaded=night(3), cpi=1)])
+    merge.replay_runs(warehouse, purged, [night(2), night(3)])
+    current = current_versions(warehouse.snapshot())
+    assert rows_of(current, "dept_id", "cpi") == [(0, "1"), (1, None)]
