@@ -9,6 +9,7 @@ from tests.compare import rows_of
 from tests.feeds import feature, friday, night, raw_tables, sale
 from tillhouse.operators import sieve
 from tillhouse.plans import merge
+from tillhouse.reports.versions import VALIDATION_LOG, log_validation
 from tillhouse.sources.facts import closed_versions, current_versions
 from tillhouse.tables import FACT_QUARANTINE, Table
 
@@ -98,3 +99,12 @@ def test_new_factors_never_reach_a_key_whose_sales_were_purged(spark, warehouse)
     merge.replay_runs(warehouse, purged, [night(2), night(3)])
     current = current_versions(warehouse.snapshot())
     assert rows_of(current, "dept_id", "cpi") == [(0, "1"), (1, None)]
+
+
+def test_versions_are_counted_without_joining_the_replaced_ones(spark, warehouse):
+    later = [sale(7, department, friday(0), 17, loaded=night(2)) for department in range(1, 50)]
+    later += [sale(7, department, friday(1), 17, loaded=night(2)) for department in range(1, 50)]
+    merge.replay_runs(warehouse, raw_tables(spark, SALES + later), [night(1), night(2)])
+    assert shuffled_rows(spark, lambda: log_validation(warehouse, night(2), 7, 0, 1)) < len(later)
+    counts = rows_of(warehouse.read(VALIDATION_LOG), "current_fact_rows", "historical_fact_rows")
+    assert counts == [(ROWS, len(later))]
