@@ -11,7 +11,7 @@ from tillhouse.operators import sieve
 from tillhouse.plans import merge
 from tillhouse.reports.versions import VALIDATION_LOG, log_validation
 from tillhouse.sources.facts import closed_versions, current_versions
-from tillhouse.tables import FACT_QUARANTINE, Table
+from tillhouse.tables import FACT, FACT_QUARANTINE, Table
 
 ROWS = 2_000
 SALES = [sale(7, number % 50, friday(number // 50), 10) for number in range(ROWS)]
@@ -108,3 +108,19 @@ def test_versions_are_counted_without_joining_the_replaced_ones(spark, warehouse
     assert shuffled_rows(spark, lambda: log_validation(warehouse, night(2), 7, 0, 1)) < len(later)
     counts = rows_of(warehouse.read(VALIDATION_LOG), "current_fact_rows", "historical_fact_rows")
     assert counts == [(ROWS, len(later))]
+
+
+def test_new_versions_get_their_hashes_after_the_last_shuffle(spark, warehouse, monkeypatch):
+    hashes, laid_out = [], Table.laid_out
+
+    def noting(table, rows):
+        if table.name == FACT.name:
+            hashes.extend(rows_of(rows.where("is_current"), "fact_row_id", "record_hash"))
+        return laid_out(table, rows)
+
+    merge.merge_fact(warehouse, raw_tables(spark, SALES[:5]), night(1))
+    monkeypatch.setattr(Table, "laid_out", noting)
+    merge.merge_fact(warehouse, raw_tables(spark, [*SALES[:5], RESTATED]), night(2))
+    assert hashes == [(None, None)]
+    lengths = warehouse.read(FACT).selectExpr("length(concat(fact_row_id, record_hash)) AS both")
+    assert rows_of(lengths) == [(64,)] * 6

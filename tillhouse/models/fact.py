@@ -35,6 +35,11 @@ def row_id(start: str) -> Column:
     return F.md5(F.concat(row_text(*FACT_KEY), F.lit("|"), utc_text(start)))
 
 
+def hashes() -> dict[str, Column]:
+    """Both hashes of a version, which follow from its other columns."""
+    return {"fact_row_id": row_id("vrsn_start_date"), "record_hash": record_hash()}
+
+
 def source_rows(sales: DataFrame, factors: DataFrame) -> DataFrame:
     """What the fact should say now: each sales row that has a key, with its factors, if any."""
     rows = attach(sales.where(has_key()), factors.select(*FACTOR_KEY, *FACTORS), FACTOR_KEY)
@@ -43,8 +48,7 @@ def source_rows(sales: DataFrame, factors: DataFrame) -> DataFrame:
 
 def as_versions(source: DataFrame, start: Column, end: Column) -> DataFrame:
     """Add the stamps and both hashes to rows valid from ``start`` until ``end``, null if open."""
-    hashes = {"fact_row_id": row_id("vrsn_start_date"), "record_hash": record_hash()}
-    return source.withColumns(_stamps(start, end)).withColumns(hashes)
+    return source.withColumns(_stamps(start, end)).withColumns(hashes())
 
 
 def opened_at(source: DataFrame, run_ts: datetime) -> DataFrame:
@@ -76,7 +80,8 @@ def new_versions(
         source = source_rows(both.withColumn("weekly_sales", amount), factors)
     else:
         source = source_rows(sales.join(old, list(SALES_KEY), "left"), factors)
-    differing = source.where(~F.equal_null(F.unhex(record_hash()), "old_digest"))
+    old_digest = F.col("old_digest")
+    differing = source.where(old_digest.isNull() | (F.unhex(record_hash()) != old_digest))
     return opened_at(differing, run_ts).withColumns(
         {"old_fact_row_id": row_id("old_start"), "old_record_hash": F.lower(F.hex("old_digest"))}
     )
@@ -85,7 +90,8 @@ def new_versions(
 def merged(current: DataFrame, opened: DataFrame) -> DataFrame:
     """Add ``new_versions`` to current ones, and close those whose row ids they replace."""
     closings = opened.selectExpr("old_fact_row_id AS fact_row_id", "vrsn_start_date AS closed_at")
-    stored = current.join(closings, "fact_row_id", "left").withColumns(
+    # Any share of the new versions may close one, whatever the size of their files.
+    stored = current.join(closings.hint("merge"), "fact_row_id", "left").withColumns(
         _stamps(F.col("vrsn_start_date"), F.col("closed_at"))
     )
     return FACT.conform(stored).union(FACT.conform(opened))

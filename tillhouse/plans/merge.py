@@ -108,14 +108,15 @@ def merge_versions(
     previous = last_merge(tx)
     if previous is not None and run_ts <= previous:
         raise ValueError(f"the run time {run_ts} must be later than the last merge, {previous}")
+    # Hashes don't compress, so they are added after the rows have been shuffled into place.
     if tx.partitions(FACT):
         current = current_versions(tx) if current is None else current
         opened = fact.new_versions(sales, factors, current, run_ts, carry)
+        opened = opened.withColumns(dict.fromkeys(fact.hashes(), F.expr("string(NULL)")))
         with Scratch(tx.spark) as scratch:
             opened = scratch.store(FACT.conform(opened, "old_fact_row_id"))
-            written = tx.merge(FACT, opened, fact.merged).written.where("is_current")
+            written = tx.merge(FACT, opened, fact.merged, fact.hashes()).written.where("is_current")
     else:
-        # Hashes don't compress, so they are added after the rows have been shuffled into place.
         source = FACT.laid_out(fact.source_rows(sales, factors))
         written = tx.replace(FACT, fact.opened_at(source, run_ts))
     if broken := fact.broken_months(written).count():

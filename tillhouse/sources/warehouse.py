@@ -17,7 +17,7 @@ overwrites, such as HDFS.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import replace
@@ -26,7 +26,7 @@ from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import net_change
@@ -191,12 +191,17 @@ class Transaction(Snapshot):
             self.folders.setdefault(table.name, {}).setdefault(_WHOLE_TABLE, []).append(location)
 
     def merge(
-        self, table: Table, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        table: Table,
+        rows: DataFrame,
+        resolve: Callable[[DataFrame, DataFrame], DataFrame],
+        defaults: Mapping[str, Column] | None = None,
     ) -> Merged:
         """Merge rows into a partitioned table by its key, writing only the rows of those keys.
 
         ``resolve(stored, rows)`` gets the stored rows that share a key with ``rows``, and says
         what takes their place. The key must settle the partition of those stored rows.
+        ``defaults`` fill in nulls as the rows are written, so those values are never shuffled.
         """
         nothing, stored = table.empty(self.spark), self.partitions(table)
         if not stored:
@@ -210,7 +215,8 @@ class Transaction(Snapshot):
         earlier = self.marks[mark] if self.partitions(_replaced(table)) else 0
         replaced = store(_replaced(table), matching, self.writes(table))
         self.marks[mark] = earlier + replaced.count()
-        return Merged(replaced, store(table, resolve(replaced, rows), self._next_write(table)))
+        written = store(table, resolve(replaced, rows), self._next_write(table), defaults=defaults)
+        return Merged(replaced, written)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, one per key, or replace the stored ones that have their keys."""
@@ -246,11 +252,15 @@ class Transaction(Snapshot):
         number: int,
         drop: Iterable[int | str] = (),
         sharing: Sequence[str] = (),
+        defaults: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Write rows in place of the partitions to ``drop``. Those ``sharing`` get one folder."""
         if sharing:
             is_shared = f"{table.partition} IN ({', '.join(sharing)})"
             table = replace(table, partition=f"IF({is_shared}, {_SHARED}, {table.partition})")
+        if defaults:
+            filled = {name: F.coalesce(name, value) for name, value in defaults.items()}
+            rows = table.laid_out(table.conform(rows)).withColumns(filled)
         written = self._write(table, rows, number)
         self.new_folders.extend(written.values())
         stored = self.folders.setdefault(table.name, {})
