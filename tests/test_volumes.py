@@ -124,3 +124,10 @@ def test_new_versions_get_their_hashes_after_the_last_shuffle(spark, warehouse,
     assert hashes == [(None, None)]
     lengths = warehouse.read(FACT).selectExpr("length(concat(fact_row_id, record_hash)) AS both")
     assert rows_of(lengths) == [(64,)] * 6
+
+
+def test_a_first_load_shuffles_the_sales_once_after_staging(spark, warehouse):
+    raw = raw_tables(spark, SALES, [feature(store, friday(1), cpi=store) for store in (6, 7, None)])
+    assert shuffled_rows(spark, lambda: merge.merge_fact(warehouse, raw, night(1))) < 2.5 * ROWS
+    priced = warehouse.read(FACT).where("cpi IS NOT NULL")
+    assert rows_of(priced, "date_id", "cpi") == [(20100108, "7")] * 50

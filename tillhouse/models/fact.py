@@ -10,14 +10,23 @@ joining it never multiplies them.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, date_of_key, instant, utc_text
 from tillhouse.functions.hashing import row_hash, row_text
 from tillhouse.models.staging import has_key
-from tillhouse.operators.joins import attach
-from tillhouse.tables import FACT, FACT_KEY, FACTOR_KEY, FACTORS, PAIR_KEY, SALES_KEY
+from tillhouse.operators.joins import attach, union_all
+from tillhouse.tables import (
+    FACT,
+    FACT_KEY,
+    FACTOR_KEY,
+    FACTORS,
+    PAIR_KEY,
+    PARTITION,
+    SALES_KEY,
+    by_month,
+)
 
 MEASURES = ("weekly_sales", *FACTORS)
 VALIDITY = ("vrsn_start_date", "vrsn_end_date", "is_current")
@@ -46,6 +55,26 @@ def source_rows(sales: DataFrame, factors: DataFrame) -> DataFrame:
     return rows.withColumns({"date_id": date_key("sales_date"), "is_current": F.lit(True)})
 
 
+def laid_out_source(sales: DataFrame, factors: DataFrame) -> DataFrame:
+    """The ``source_rows``, arranged for writing by month, store, week and department.
+
+    One shuffle brings each week's factors in front of its sales and both into place, so the factor
+    texts travel once per store and week. A store's departments bound the window.
+    """
+    amounts = sales.where(has_key()).select(*SALES_KEY, "weekly_sales")
+    texts = factors.select(*FACTOR_KEY, F.struct(*FACTORS).alias("texts"))
+    texts = texts.where(has_key(FACTOR_KEY))
+    rows = union_all([amounts, texts]).withColumn(PARTITION, F.expr(by_month("sales_date")))
+    week = Window.partitionBy(PARTITION, *FACTOR_KEY).orderBy(F.asc_nulls_first("dept_id"))
+    so_far = week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.repartitionByRange(PARTITION, *FACTOR_KEY)
+        .withColumns({"texts": F.first("texts").over(so_far), "date_id": date_key("sales_date")})
+        .where("dept_id IS NOT NULL")
+        .select(PARTITION, *FACT_KEY, "weekly_sales", "texts.*")
+    )
+
+
 def as_versions(source: DataFrame, start: Column, end: Column) -> DataFrame:
     """Add the stamps and both hashes to rows valid from ``start`` until ``end``, null if open."""
     return source.withColumns(_stamps(start, end)).withColumns(hashes())

@@ -117,7 +117,7 @@ def merge_versions(
             opened = scratch.store(FACT.conform(opened, "old_fact_row_id"))
             written = tx.merge(FACT, opened, fact.merged, fact.hashes()).written.where("is_current")
     else:
-        source = FACT.laid_out(fact.source_rows(sales, factors))
+        source = fact.laid_out_source(sales, factors)
         written = tx.replace(FACT, fact.opened_at(source, run_ts))
     if broken := fact.broken_months(written).count():
         raise BrokenGrain(f"keys are unfilled or current twice in {broken} months of a department")

@@ -19,7 +19,7 @@ class Table:
     """A table's name, its columns with their SQL types, and how it is laid out.
 
     ``partition`` is an SQL expression with a bounded set of whole numbers from 0 up; an update
-    reads only the partitions it touches. Rows within a partition are sorted by ``key``.
+    reads only the partitions it touches. ``laid_out`` sorts a partition's rows by ``key``.
     """
 
     name: str
