@@ -131,3 +131,10 @@ def test_a_first_load_shuffles_the_sales_once_after_staging(spark, warehouse):
     assert shuffled_rows(spark, lambda: merge.merge_fact(warehouse, raw, night(1))) < 2.5 * ROWS
     priced = warehouse.read(FACT).where("cpi IS NOT NULL")
     assert rows_of(priced, "date_id", "cpi") == [(20100108, "7")] * 50
+
+
+def test_a_stored_version_takes_less_room_than_the_text_of_its_hashes(spark, warehouse, tmp_path):
+    sales = [sale(7, department, friday(0), 10) for department in range(ROWS)]
+    merge.merge_fact(warehouse, raw_tables(spark, sales), night(1))
+    files = tmp_path.glob(f"*/{FACT.name}/**/*.parquet")
+    assert 32 * ROWS < sum(file.stat().st_size for file in files) < 55 * ROWS

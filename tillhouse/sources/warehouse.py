@@ -40,6 +40,8 @@ _WHOLE_TABLE = "all"
 _SHARED = -1
 # The hidden column that says which of a table's writes stored a row.
 _WRITE = "write_no"
+# Half the size of the default codec on hexadecimal hashes, which are most of a fact's bytes.
+_COMPRESSED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _ONE_COMMIT_AT_A_TIME = Lock()
 
 
@@ -275,12 +277,12 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, number: int) -> dict[str, str]:
         folder = self.root.new_name(table.name)
         if table.partition is None:
-            table.conform(rows).write.parquet(self._location(folder))
+            table.conform(rows).write.options(**_COMPRESSED).parquet(self._location(folder))
             return {_WHOLE_TABLE: folder}
         if PARTITION not in rows.columns:
             rows = table.laid_out(table.conform(rows))
         rows = table.conform(rows, PARTITION).withColumn(_WRITE, F.expr(f"{number}L"))
-        rows.write.partitionBy(PARTITION).parquet(self._location(folder))
+        rows.write.options(**_COMPRESSED).partitionBy(PARTITION).parquet(self._location(folder))
         prefix = f"{PARTITION}="
         names = [name for name in self.root.names(folder) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in sorted(names)}
