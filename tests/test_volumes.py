@@ -9,10 +9,14 @@ from tests.compare import rows_of
 from tests.feeds import feature, friday, night, raw_tables, sale
 from tillhouse.operators import sieve
 from tillhouse.plans import merge
+from tillhouse.quality.queries import sales_rounding_loss
 from tillhouse.reports.versions import VALIDATION_LOG, log_validation
+from tillhouse.session import small_tasks
 from tillhouse.sources.facts import closed_versions, current_versions
+from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import FACT, FACT_QUARANTINE, Table
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 ROWS = 2_000
 SALES = [sale(7, number % 50, friday(number // 50), 10) for number in range(ROWS)]
 RESTATED = sale(7, 3, friday(0), 17, loaded=night(2))
@@ -138,3 +142,35 @@ def test_a_stored_version_takes_less_room_than_the_text_of_its_hashes(spark, war
     merge.merge_fact(warehouse, raw_tables(spark, sales), night(1))
     files = tmp_path.glob(f"*/{FACT.name}/**/*.parquet")
     assert 32 * ROWS < sum(file.stat().st_size for file in files) < 55 * ROWS
+
+
+@pytest.fixture
+def split_sizes(spark, monkeypatch) -> set[str]:
+    """The sizes of the input splits of all steps that are stored during a test."""
+    sizes, store = set(), Scratch.store
+
+    def noting(scratch, rows):
+        sizes.add(spark.conf.get(SPLIT_SIZE))
+        return store(scratch, rows)
+
+    spark.conf.unset(SPLIT_SIZE)
+    monkeypatch.setattr(Scratch, "store", noting)
+    return sizes
+
+
+def test_the_rounding_loss_is_worked_out_in_small_tasks(spark, odd_folder, split_sizes):
+    sales_rounding_loss(spark, odd_folder)
+    assert split_sizes == {"16m"}
+
+
+def test_small_tasks_end_with_the_last_block_and_respect_a_chosen_size(spark):
+    session = spark.newSession()
+    with small_tasks(session):
+        with small_tasks(session):
+            pass
+        assert session.conf.get(SPLIT_SIZE) == "16m"
+    assert session.conf.get(SPLIT_SIZE, None) is None
+    session.conf.set(SPLIT_SIZE, "1m")
+    with small_tasks(session):
+        assert session.conf.get(SPLIT_SIZE) == "1m"
+    assert session.conf.get(SPLIT_SIZE) == "1m"

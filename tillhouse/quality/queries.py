@@ -7,7 +7,9 @@ from tillhouse.models.runs import Runs
 from tillhouse.plans.merge import merge_fact
 from tillhouse.quality import column_tests, deliveries, feeds, raw_values, series, versions
 from tillhouse.reports.star import RawStar
+from tillhouse.session import small_tasks
 from tillhouse.sources.raw import RawTables, read_input
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BUILD_RUNS, FACT, PAIR_KEY
 
@@ -67,7 +69,8 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_rounding_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The cents that each month's facts lose by being kept in whole dollars."""
-    return deliveries.rounding_loss(RawTables.in_folder(spark, folder))
+    with small_tasks(spark):
+        return materialize(deliveries.rounding_loss(RawTables.in_folder(spark, folder)))
 
 
 def store_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +25,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A sales row takes 7 bytes in Parquet, 24 in a shuffle and 180 in a sort. Spark sizes tasks by the
+# first two, so that with its defaults one task sorts gigabytes.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+# By session: how many ``small_tasks`` blocks are open, and which settings the first has made.
+_open_blocks: dict[SparkSession, tuple[int, list[str]]] = {}
+_ONE_CHANGE_AT_A_TIME = Lock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +44,31 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, give a task no more rows than it can sort in memory.
+
+    No result depends on it, and sizes that the session was given are respected. Blocks may overlap
+    in several threads; the last to end leaves the session as it was.
+    """
+    with _ONE_CHANGE_AT_A_TIME:
+        unset = [name for name in _TASK_SIZES if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _TASK_SIZES[name])
+        blocks, made = _open_blocks.get(spark, (0, []))
+        _open_blocks[spark] = (blocks + 1, made + unset)
+    try:
+        yield
+    finally:
+        with _ONE_CHANGE_AT_A_TIME:
+            blocks, made = _open_blocks.pop(spark)
+            if blocks > 1:
+                _open_blocks[spark] = (blocks - 1, made)
+            else:
+                for name in made:
+                    spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that don't depend on one another at the same time, and return their results.
 
