@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.feeds import feature, friday, night, raw_tables, sale
+from tillhouse.learning import queries as learning
 from tillhouse.operators import sieve
 from tillhouse.plans import merge
 from tillhouse.quality.queries import sales_rounding_loss
@@ -174,3 +175,8 @@ def test_small_tasks_end_with_the_last_block_and_respect_a_chosen_size(spark):
     with small_tasks(session):
         assert session.conf.get(SPLIT_SIZE) == "1m"
     assert session.conf.get(SPLIT_SIZE) == "1m"
+
+
+def test_the_week_index_is_fitted_in_small_tasks(spark, odd_folder, split_sizes):
+    learning.like_for_like_week_index(spark, odd_folder)
+    assert split_sizes == {"16m"}

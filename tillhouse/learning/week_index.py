@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.reports.star import Star
+from tillhouse.session import small_tasks
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import PAIR_KEY
 
@@ -30,7 +31,8 @@ def week_index(star: Star) -> DataFrame:
     step of the fit is one pass over the series' dates.
     """
     week = F.expr("struct(unix_date(store_date) AS day, ln(weekly_sales) AS log_sales)")
-    with Scratch(star.sales.sparkSession) as scratch:
+    spark = star.sales.sparkSession
+    with small_tasks(spark), Scratch(spark) as scratch:
         series = scratch.store(
             star.sales.where("weekly_sales > 0")
             .groupBy(*PAIR_KEY)
@@ -52,7 +54,7 @@ def week_index(star: Star) -> DataFrame:
         "fact_rows": rows,
         "week_index": np.exp(effects),
     }
-    return series.sparkSession.createDataFrame(pa.table(index))
+    return spark.createDataFrame(pa.table(index))
 
 
 @dataclass(frozen=True)
