@@ -9,7 +9,7 @@ from tests.compare import rows_of
 from tests.feeds import feature, friday, night, raw_tables, sale
 from tillhouse.learning import queries as learning
 from tillhouse.operators import sieve
-from tillhouse.plans import merge
+from tillhouse.plans import build, merge
 from tillhouse.quality.queries import sales_rounding_loss
 from tillhouse.reports.versions import VALIDATION_LOG, log_validation
 from tillhouse.session import small_tasks
@@ -180,3 +180,9 @@ def test_small_tasks_end_with_the_last_block_and_respect_a_chosen_size(spark):
 def test_the_week_index_is_fitted_in_small_tasks(spark, odd_folder, split_sizes):
     learning.like_for_like_week_index(spark, odd_folder)
     assert split_sizes == {"16m"}
+
+
+def test_a_refresh_works_in_small_tasks(spark, warehouse, split_sizes):
+    for day in (1, 2):
+        build.refresh_from(warehouse, raw_tables(spark, [*SALES[:5], RESTATED]), night(day))
+    assert split_sizes == {"16m"}

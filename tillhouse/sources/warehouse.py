@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import net_change
 from tillhouse.operators.sieve import KeyFilter, Sieve, Sift, are_few
+from tillhouse.session import small_tasks
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import PARTITION, Table
@@ -324,7 +325,8 @@ class Warehouse:
         base = self.snapshot()
         tx = Transaction(base)
         try:
-            yield tx
+            with small_tasks(self.spark):
+                yield tx
             if (tx.folders, tx.marks) != (base.folders, base.marks):
                 with _ONE_COMMIT_AT_A_TIME:
                     self._commit(base, tx)
