@@ -5,17 +5,18 @@ from uuid import uuid4
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.feeds import feature, friday, night, raw_tables, sale
 from tillhouse.learning import queries as learning
-from tillhouse.operators import sieve
+from tillhouse.models import staging
+from tillhouse.operators import ranking, sieve
 from tillhouse.plans import build, merge
 from tillhouse.quality.queries import sales_rounding_loss
 from tillhouse.reports.versions import VALIDATION_LOG, log_validation
 from tillhouse.session import small_tasks
 from tillhouse.sources.facts import closed_versions, current_versions
 from tillhouse.sources.scratch import Scratch
-from tillhouse.tables import FACT, FACT_QUARANTINE, Table
+from tillhouse.tables import FACT, FACT_QUARANTINE, STG_SALES, Table
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 ROWS = 2_000
@@ -186,3 +187,15 @@ def test_a_refresh_works_in_small_tasks(spark, warehouse, split_sizes):
     for day in (1, 2):
         build.refresh_from(warehouse, raw_tables(spark, [*SALES[:5], RESTATED]), night(day))
     assert split_sizes == {"16m"}
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(1, 1), (5 * ROWS, 2)])
+def test_sales_are_staged_and_laid_out_in_one_shuffle_unless_a_key_is_hot(
+    spark, warehouse, monkeypatch, copies, shuffles
+):
+    monkeypatch.setattr(ranking, "HOT_KEY_ROWS", ROWS)
+    raw = raw_tables(spark, [*SALES, sale("NA", 1, "NA", 5), *[RESTATED] * copies]).sales
+    staged = staging.stage_sales(raw, laid_out=True)
+    moved = shuffled_rows(spark, lambda: warehouse.publish(STG_SALES, staged))
+    assert round(moved / ROWS) == shuffles
+    assert_same_rows(warehouse.read(STG_SALES), staging.stage_sales(raw))
