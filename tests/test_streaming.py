@@ -187,3 +187,15 @@ def test_a_batch_of_one_row_writes_a_handful(warehouse, tmp_path, name):
     deliver(tmp_path, SALES_RAW, 1, [sale(7, department, friday(0), 50, "TRUE", loaded=night(0.5))])
     STREAM_JOBS[name].catch_up(warehouse, str(tmp_path))
     assert 0 < sum(rows_written(warehouse).values()) <= 7
+
+
+def test_a_stream_reads_its_batches_in_small_tasks(spark, warehouse, tmp_path):
+    split_size, sizes = "spark.sql.files.maxPartitionBytes", []
+
+    def noting(tx, batch):
+        sizes.append(batch.sales.sparkSession.conf.get(split_size))
+
+    spark.conf.unset(split_size)
+    deliver(tmp_path, SALES_RAW, 0, [sale(7, 1, friday(1), 10)])
+    replace(sales.WEEKLY_TOTALS_JOB, apply=noting).catch_up(warehouse, str(tmp_path))
+    assert sizes == ["16m"]
