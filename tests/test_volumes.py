@@ -199,3 +199,10 @@ def test_sales_are_staged_and_laid_out_in_one_shuffle_unless_a_key_is_hot(
     moved = shuffled_rows(spark, lambda: warehouse.publish(STG_SALES, staged))
     assert round(moved / ROWS) == shuffles
     assert_same_rows(warehouse.read(STG_SALES), staging.stage_sales(raw))
+
+
+def test_a_run_after_a_purge_leaves_the_purged_weeks_where_they_are(spark, warehouse):
+    merge.merge_fact(warehouse, raw_tables(spark, SALES), night(1))
+    raw = raw_tables(spark, [RESTATED])
+    assert shuffled_rows(spark, lambda: merge.merge_fact(warehouse, raw, night(2))) < ROWS / 4
+    assert warehouse.read(FACT).count() == ROWS + 1

@@ -100,6 +100,11 @@ def sales_pairs(raw: DataFrame) -> DataFrame:
     return keyed(read_sales(raw).select(*PAIR_KEY), PAIR_KEY)
 
 
+def sales_weeks(sales: DataFrame) -> DataFrame:
+    """The distinct readable stores and weeks of typed sales."""
+    return keyed(sales.select(*FACTOR_KEY).distinct(), FACTOR_KEY)
+
+
 def store_weeks(raw_sales: DataFrame, raw_features: DataFrame) -> DataFrame:
     """The distinct readable stores and weeks of which either feed has a row."""
     typed = (read_sales(raw_sales), stage_features(raw_features))

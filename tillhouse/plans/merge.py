@@ -85,7 +85,7 @@ def write_run(tx: Transaction, raw: RawTables, run_ts: datetime) -> None:
         unkeyed = tx.read(FACT_QUARANTINE).union(staging.unkeyed_sales(later.sales))
         unkeyed = staging.newest_sales(unkeyed)
     else:
-        merge_rows = partial(merge_versions, tx, *fact_inputs(raw), run_ts)
+        merge_rows = partial(_merge_all, tx, raw, run_ts)
         unkeyed, sees_all_keys = staging.unkeyed_sales(raw.sales), not tx.partitions(FACT)
     run_together(tx.spark, merge_rows, lambda: tx.replace(FACT_QUARANTINE, unkeyed))
     tx.marks |= {_SEEN_UNTIL: seen.last_load or 0, _SEAL: _seal(tx, seen.whole)}
@@ -161,6 +161,14 @@ def _seal(snapshot: Snapshot, checksum: tuple) -> int:
     return int.from_bytes(sha256(repr(state).encode()).digest()[:16])
 
 
+def _merge_all(tx: Transaction, raw: RawTables, run_ts: datetime) -> None:
+    if tx.partitions(FACT):
+        # Weeks without sales stay as they are, and after a purge those are most.
+        _merge_raw_weeks(tx, raw, staging.sales_weeks(staging.read_sales(raw.sales)), run_ts)
+    else:
+        merge_versions(tx, *fact_inputs(raw), run_ts)
+
+
 def _merge_raw_weeks(
     tx: Transaction, raw: RawTables, weeks: DataFrame, run_ts: datetime, carry: bool = False
 ) -> None:
