@@ -206,3 +206,10 @@ def test_a_run_after_a_purge_leaves_the_purged_weeks_where_they_are(spark, wareh
     raw = raw_tables(spark, [RESTATED])
     assert shuffled_rows(spark, lambda: merge.merge_fact(warehouse, raw, night(2))) < ROWS / 4
     assert warehouse.read(FACT).count() == ROWS + 1
+
+
+def test_a_build_after_a_purge_leaves_the_purged_weeks_where_they_are(spark, warehouse):
+    build.build(warehouse, raw_tables(spark, SALES), night(1))
+    raw = raw_tables(spark, [RESTATED])
+    assert shuffled_rows(spark, lambda: build.build(warehouse, raw, night(2))) < ROWS / 4
+    assert warehouse.read(FACT).count() == ROWS + 1
