@@ -213,3 +213,12 @@ def test_a_build_after_a_purge_leaves_the_purged_weeks_where_they_are(spark, war
     raw = raw_tables(spark, [RESTATED])
     assert shuffled_rows(spark, lambda: build.build(warehouse, raw, night(2))) < ROWS / 4
     assert warehouse.read(FACT).count() == ROWS + 1
+
+
+def test_a_preview_of_later_loads_equals_that_of_all_rows(spark, warehouse):
+    raw = raw_tables(spark, [*SALES, RESTATED], [feature(7, friday(3), loaded=night(2), cpi=1)])
+    merge.replay_runs(warehouse, raw, [night(1)])
+    current = current_versions(warehouse.snapshot())
+    changes = merge.preview_merge(current, raw, night(2), since=night(1))
+    assert shuffled_rows(spark, changes.collect) < ROWS / 4
+    assert_same_rows(changes, merge.preview_merge(current, raw, night(2)))

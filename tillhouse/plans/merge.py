@@ -16,7 +16,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.checksums import checksums
 from tillhouse.sources.facts import current_versions
 from tillhouse.sources.raw import RawTables
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillhouse.tables import FACT, FACT_QUARANTINE, FACTOR_KEY, FEATURES_RAW, SALES_RAW, Table
 
@@ -50,8 +50,17 @@ def fact_inputs(raw: RawTables) -> tuple[DataFrame, DataFrame]:
     return staging.keyed_sales(raw.sales), factors
 
 
-def preview_merge(current: DataFrame, raw: RawTables, run_ts: datetime) -> DataFrame:
-    """The versions that a run would open and close. Nothing is written."""
+def preview_merge(
+    current: DataFrame, raw: RawTables, run_ts: datetime, since: datetime | None = None
+) -> DataFrame:
+    """The versions that a run would open and close. No table is written.
+
+    If ``current`` reflects the raw rows loaded up to ``since``, only later loads' weeks can differ.
+    """
+    if since is not None:
+        later = raw.loaded_after(since)
+        sift = KeyFilter(materialize(staging.store_weeks(later.sales, later.features))).passing
+        current, raw = _by_date_id(sift)(current), _of_weeks(raw, sift)
     return fact.change_set(fact.new_versions(*fact_inputs(raw), current, run_ts))
 
 
