@@ -222,3 +222,8 @@ def test_a_preview_of_later_loads_equals_that_of_all_rows(spark, warehouse):
     changes = merge.preview_merge(current, raw, night(2), since=night(1))
     assert shuffled_rows(spark, changes.collect) < ROWS / 4
     assert_same_rows(changes, merge.preview_merge(current, raw, night(2)))
+
+
+def test_the_forecast_is_trained_in_small_tasks(spark, odd_folder, split_sizes):
+    learning.weekly_sales_forecast(spark, odd_folder)
+    assert split_sizes == {"16m"}
