@@ -8,13 +8,14 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.feeds import feature, friday, night, raw_tables, sale
 from tillhouse.learning import queries as learning
-from tillhouse.models import staging
+from tillhouse.models import fact, staging
 from tillhouse.operators import ranking, sieve
 from tillhouse.plans import build, merge
 from tillhouse.quality.queries import sales_rounding_loss
 from tillhouse.reports.versions import VALIDATION_LOG, log_validation
 from tillhouse.session import small_tasks
 from tillhouse.sources.facts import closed_versions, current_versions
+from tillhouse.sources.raw import RawTables
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import FACT, FACT_QUARANTINE, STG_SALES, Table
 
@@ -227,3 +228,24 @@ def test_a_preview_of_later_loads_equals_that_of_all_rows(spark, warehouse):
 def test_the_forecast_is_trained_in_small_tasks(spark, odd_folder, split_sizes):
     learning.weekly_sales_forecast(spark, odd_folder)
     assert split_sizes == {"16m"}
+
+
+def test_a_run_shuffles_each_sale_and_each_stored_version_once(spark, warehouse):
+    again = [(*row[:-1], night(2)) for row in SALES]
+    raw = raw_tables(spark, SALES + again, [feature(7, friday(1), cpi=1)])
+    assert shuffled_rows(spark, lambda: merge.replay_runs(warehouse, raw, [night(1)])) < 1.5 * ROWS
+    assert shuffled_rows(spark, lambda: merge.replay_runs(warehouse, raw, [night(2)])) < 2.5 * ROWS
+    assert warehouse.read(FACT).count() == ROWS
+
+
+@pytest.mark.parametrize("hot_key_rows", [2, ranking.HOT_KEY_ROWS])
+def test_runs_pick_the_same_winners_whether_or_not_a_week_is_crowded(
+    spark, warehouse, odd_folder, monkeypatch, hot_key_rows
+):
+    monkeypatch.setattr(ranking, "HOT_KEY_ROWS", hot_key_rows)
+    raw, compared = RawTables.in_folder(spark, odd_folder), (*FACT.key, "record_hash")
+    for run_ts in (night(-365), night(400)):
+        merge.replay_runs(warehouse, raw, [run_ts])
+        joined = fact.opened_at(fact.source_rows(*merge.fact_inputs(raw.as_of(run_ts))), run_ts)
+        current = current_versions(warehouse.snapshot())
+        assert rows_of(current, *compared) == rows_of(joined, *compared)

@@ -5,7 +5,7 @@ new one whenever their hash differs from the current version's, and closes that
 instant. All stamps derive from the run time passed in, so a repeated run gives the same rows.
 
 Throughout, ``sales`` are staged sales, and ``factors`` has one row per store and week, so that
-joining it never multiplies them.
+joining it never multiplies them. ``weeks`` are staged sales that already have their factors.
 """
 
 from datetime import datetime
@@ -16,17 +16,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, date_of_key, instant, utc_text
 from tillhouse.functions.hashing import row_hash, row_text
 from tillhouse.models.staging import has_key
-from tillhouse.operators.joins import attach, union_all
-from tillhouse.tables import (
-    FACT,
-    FACT_KEY,
-    FACTOR_KEY,
-    FACTORS,
-    PAIR_KEY,
-    PARTITION,
-    SALES_KEY,
-    by_month,
-)
+from tillhouse.operators.joins import attach
+from tillhouse.tables import FACT, FACT_KEY, FACTOR_KEY, FACTORS, PAIR_KEY, SALES_KEY
 
 MEASURES = ("weekly_sales", *FACTORS)
 VALIDITY = ("vrsn_start_date", "vrsn_end_date", "is_current")
@@ -52,27 +43,7 @@ def hashes() -> dict[str, Column]:
 def source_rows(sales: DataFrame, factors: DataFrame) -> DataFrame:
     """What the fact should say now: each sales row that has a key, with its factors, if any."""
     rows = attach(sales.where(has_key()), factors.select(*FACTOR_KEY, *FACTORS), FACTOR_KEY)
-    return rows.withColumns({"date_id": date_key("sales_date"), "is_current": F.lit(True)})
-
-
-def laid_out_source(sales: DataFrame, factors: DataFrame) -> DataFrame:
-    """The ``source_rows``, arranged for writing by month, store, week and department.
-
-    One shuffle brings each week's factors in front of its sales and both into place, so the factor
-    texts travel once per store and week. A store's departments bound the window.
-    """
-    amounts = sales.where(has_key()).select(*SALES_KEY, "weekly_sales")
-    texts = factors.select(*FACTOR_KEY, F.struct(*FACTORS).alias("texts"))
-    texts = texts.where(has_key(FACTOR_KEY))
-    rows = union_all([amounts, texts]).withColumn(PARTITION, F.expr(by_month("sales_date")))
-    week = Window.partitionBy(PARTITION, *FACTOR_KEY).orderBy(F.asc_nulls_first("dept_id"))
-    so_far = week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.repartitionByRange(PARTITION, *FACTOR_KEY)
-        .withColumns({"texts": F.first("texts").over(so_far), "date_id": date_key("sales_date")})
-        .where("dept_id IS NOT NULL")
-        .select(PARTITION, *FACT_KEY, "weekly_sales", "texts.*")
-    )
+    return _as_source(rows)
 
 
 def as_versions(source: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -85,35 +56,40 @@ def opened_at(source: DataFrame, run_ts: datetime) -> DataFrame:
     return as_versions(source, instant(run_ts), F.expr("timestamp(NULL)"))
 
 
+def first_versions(weeks: DataFrame, run_ts: datetime) -> DataFrame:
+    """The versions that a run opens in an empty table."""
+    return opened_at(_as_source(weeks.where(has_key())), run_ts)
+
+
+def fingerprints(current: DataFrame) -> DataFrame:
+    """The sales key of each version and, in ``old``, what a run needs to know of it."""
+    # Most weeks are unchanged, so as little as possible travels with them: the stored hash as
+    # bytes, the start in place of the row id, and none of the factor texts.
+    old = "struct(weekly_sales, vrsn_start_date AS start, unhex(record_hash) AS digest) AS old"
+    return current.select(*PAIR_KEY, date_of_key("date_id").alias("sales_date"), F.expr(old))
+
+
 def new_versions(
-    sales: DataFrame, factors: DataFrame, current: DataFrame, run_ts: datetime, carry: bool = False
+    sales: DataFrame, factors: DataFrame, current: DataFrame, run_ts: datetime
 ) -> DataFrame:
     """The versions that a run opens: for keys that ``current`` lacks or has with another hash.
 
     Columns such as ``old_fact_row_id`` describe the version that each replaces, if any. Keys that
-    the sales lack stay current, because purging old raw rows must not erase history. With
-    ``carry``, they count as sold at their stored amount, so that new factors reach them.
+    the sales lack stay current, because purging old raw rows must not erase history.
     """
-    # Most weeks are unchanged, so as little as possible travels with them: the stored hash as
-    # bytes, the start in place of the row id, and the factor texts only after the last shuffle.
-    old = current.select(
-        *PAIR_KEY,
-        date_of_key("date_id").alias("sales_date"),
-        F.expr("weekly_sales AS old_weekly_sales"),
-        F.expr("vrsn_start_date AS old_start"),
-        F.expr("unhex(record_hash) AS old_digest"),
-    )
-    if carry:
-        both = sales.withColumn("is_given", F.lit(True)).join(old, list(SALES_KEY), "full")
-        amount = F.expr("IF(is_given, weekly_sales, old_weekly_sales)")
-        source = source_rows(both.withColumn("weekly_sales", amount), factors)
-    else:
-        source = source_rows(sales.join(old, list(SALES_KEY), "left"), factors)
-    old_digest = F.col("old_digest")
-    differing = source.where(old_digest.isNull() | (F.unhex(record_hash()) != old_digest))
-    return opened_at(differing, run_ts).withColumns(
-        {"old_fact_row_id": row_id("old_start"), "old_record_hash": F.lower(F.hex("old_digest"))}
-    )
+    compared = sales.join(fingerprints(current), list(SALES_KEY), "left")
+    return _differing(source_rows(compared, factors), run_ts)
+
+
+def later_versions(weeks: DataFrame, run_ts: datetime, carry: bool = False) -> DataFrame:
+    """The ``new_versions`` of weeks that were staged together with the stored ``fingerprints``.
+
+    With ``carry``, keys without sales count as sold at their stored amount, so that new factors
+    reach them.
+    """
+    sold = weeks.where(has_key() & (F.col("is_given") | F.lit(carry)))
+    amount = F.expr("IF(is_given, weekly_sales, old.weekly_sales)")
+    return _differing(_as_source(sold.withColumn("weekly_sales", amount)), run_ts)
 
 
 def merged(current: DataFrame, opened: DataFrame) -> DataFrame:
@@ -159,6 +135,19 @@ def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     return versions.where((F.col("vrsn_start_date") <= then) & (end.isNull() | (end > then)))
 
 
+def _as_source(weeks: DataFrame) -> DataFrame:
+    return weeks.withColumns({"date_id": date_key("sales_date"), "is_current": F.lit(True)})
+
+
+def _differing(source: DataFrame, run_ts: datetime) -> DataFrame:
+    old_digest = F.col("old.digest")
+    differing = source.where(old_digest.isNull() | (F.unhex(record_hash()) != old_digest))
+    old = {f"old_{name}": F.col(f"old.{name}") for name in ("weekly_sales", "start")}
+    return opened_at(differing.withColumns(old), run_ts).withColumns(
+        {"old_fact_row_id": row_id("old_start"), "old_record_hash": F.lower(F.hex(old_digest))}
+    )
+
+
 def _stamps(start: Column, end: Column) -> dict[str, Column]:
     return {
         "insert_ts": start,

@@ -7,7 +7,7 @@ result never depends on row order, and the newest of several newest rows is the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import flag, iso_date, whole_dollars, whole_number
@@ -66,6 +66,63 @@ def stage_sales(raw: DataFrame, *, laid_out: bool = False) -> DataFrame:
     return STG_SALES.laid_out(rows) if laid_out else rows
 
 
+def stage_weeks(
+    raw_sales: DataFrame,
+    raw_features: DataFrame,
+    stored: DataFrame | None = None,
+    sift: Sift | None = None,
+) -> DataFrame:
+    """``stage_sales`` and ``with_factors`` in one shuffle, of the weeks that ``sift`` picks.
+
+    Only a crowded week, whose rivals must be thinned out first, takes a second one.
+    """
+    feeds = [of_weeks(raw, sift) if sift else raw for raw in (raw_sales, raw_features)]
+    sales, features = read_sales(feeds[0]), stage_features(feeds[1])
+    if has_crowded_week(raw_sales, raw_features):
+        sales, features = newest_sales(sales), newest_factors(features)
+    return with_correction(with_factors(sales, features, stored).where("is_newest"))
+
+
+def with_factors(
+    sales: DataFrame, features: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """Give typed sales the ``newest_factors`` of their week, and say which of a key ``is_newest``.
+
+    One shuffle brings each week's factors in front of its sales, so the factor texts don't travel
+    with every department. The rows come out arranged for writing by month, store and week. Given
+    ``stored``, they get its column ``old`` instead, and its other keys a row not ``is_given``.
+    """
+    texts = features.withColumn("texts", F.struct(*FACTORS)).drop(*FACTORS, "is_holiday")
+    rows = union_all([sales.withColumn("is_given", F.lit(True)), keyed(texts, FACTOR_KEY)])
+    if stored is None:
+        place = (PARTITION, *FACTOR_KEY)
+        rows = rows.withColumn(PARTITION, F.expr(STG_SALES.partition)).repartitionByRange(*place)
+    else:
+        place = FACTOR_KEY
+        rows = union_all([rows, stored.withColumn("is_given", F.lit(False))])
+    is_given, department = F.col("is_given"), F.col("dept_id")
+    rivals = newest_first("weekly_sales", "is_holiday", "texts")
+    week = Window.partitionBy(*place).orderBy(is_given.isNotNull(), department, is_given, *rivals)
+    so_far = week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def has_sale(offset: int) -> Column:
+        is_sale = F.lead(is_given, offset).over(week).eqNullSafe(True)
+        return is_sale & F.lead(department, offset).over(week).eqNullSafe(department)
+
+    found = {"texts": F.first("texts").over(so_far), "is_newest": ~has_sale(-1), "stays": is_given}
+    if stored is not None:
+        is_stored = F.max(F.when(~is_given, department)).over(so_far) == department
+        found["old"] = F.when(is_stored, F.last("old", ignorenulls=True).over(so_far))
+        found["stays"] = is_given | (~is_given & ~has_sale(1))
+    return rows.withColumns(found).where("stays").select("*", "texts.*").drop("texts", "stays")
+
+
+def has_crowded_week(raw_sales: DataFrame, raw_features: DataFrame) -> bool:
+    """Whether one store and week has more raw rows than a task should sort. An estimate."""
+    rows = union_all(raw.select("store_id", "store_date") for raw in (raw_sales, raw_features))
+    return has_hot_key(rows, [whole_number("store_id"), iso_date("store_date")])
+
+
 def restaged_sales(staged: DataFrame, arrivals: DataFrame) -> DataFrame:
     """What staged sales become once more typed rows have arrived.
 
@@ -151,6 +208,11 @@ def newest_stores(stores: DataFrame, per: Sequence[str] = ("store_id",)) -> Data
     return _newest(stores, per, ("store_size", "store_type"))
 
 
+def newest_first(*tie_breaks: str) -> list[Column]:
+    """The order of rivals. Within one file, the greatest values of the ``tie_breaks`` win."""
+    return [*map(F.desc_nulls_first, ("load_ts", "source_file_name")), *map(F.desc, tie_breaks)]
+
+
 def with_correction(sales: DataFrame) -> DataFrame:
     """Add the standing correction. A row must pass through here only once."""
     corrected = F.expr(f"try_add(weekly_sales, IF({CORRECTED_WEEK}, {CORRECTION}, 0))")
@@ -176,6 +238,6 @@ def _sales_key() -> list[Column]:
 
 
 def _newest(rows: DataFrame, key: Sequence[str], tie_breaks: Sequence[str]) -> DataFrame:
-    order = [*map(F.desc_nulls_first, ("load_ts", "source_file_name")), *map(F.desc, tie_breaks)]
+    order = newest_first(*tie_breaks)
     # Rows are loaded week by week, so with the date first they are nearly sorted already.
     return first_per_key(rows, sorted(key, key=lambda name: name != "sales_date"), order)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_of_key, from_micros, to_micros
 from tillhouse.models import fact, history, staging
 from tillhouse.models.runs import Runs
+from tillhouse.operators.ranking import has_hot_key
 from tillhouse.operators.sieve import KeyFilter, Sieve, Sift
 from tillhouse.session import run_together
 from tillhouse.sources.checksums import checksums
@@ -107,27 +108,36 @@ def merge_versions(
     factors: DataFrame,
     run_ts: datetime,
     current: DataFrame | None = None,
-    carry: bool = False,
 ) -> None:
     """Open a version for each new or changed week, and close the ones they replace.
 
     Only those versions are written. The sales are compared with all current versions, unless
-    those are narrowed down in ``current``. For ``carry``, see ``fact.new_versions``.
+    those are narrowed down in ``current``. Of a week's ``factors``, the newest count.
+    """
+    current = current_versions(tx) if current is None else current
+    stored = fact.fingerprints(current) if tx.partitions(FACT) else None
+    write_versions(tx, staging.with_factors(sales, factors, stored), run_ts)
+
+
+def write_versions(
+    tx: Transaction, weeks: DataFrame, run_ts: datetime, carry: bool = False
+) -> None:
+    """``merge_versions`` for sales that have their factors and the fact's fingerprints, if any.
+
+    For ``carry``, see ``fact.later_versions``.
     """
     previous = last_merge(tx)
     if previous is not None and run_ts <= previous:
         raise ValueError(f"the run time {run_ts} must be later than the last merge, {previous}")
     # Hashes don't compress, so they are added after the rows have been shuffled into place.
     if tx.partitions(FACT):
-        current = current_versions(tx) if current is None else current
-        opened = fact.new_versions(sales, factors, current, run_ts, carry)
+        opened = fact.later_versions(weeks, run_ts, carry)
         opened = opened.withColumns(dict.fromkeys(fact.hashes(), F.expr("string(NULL)")))
         with Scratch(tx.spark) as scratch:
             opened = scratch.store(FACT.conform(opened, "old_fact_row_id"))
             written = tx.merge(FACT, opened, fact.merged, fact.hashes()).written.where("is_current")
     else:
-        source = fact.laid_out_source(sales, factors)
-        written = tx.replace(FACT, fact.opened_at(source, run_ts))
+        written = tx.replace(FACT, fact.first_versions(weeks, run_ts))
     if broken := fact.broken_months(written).count():
         raise BrokenGrain(f"keys are unfilled or current twice in {broken} months of a department")
     tx.marks[_LAST_MERGE] = to_micros(run_ts)
@@ -150,8 +160,10 @@ def merge_weeks(
         return current_versions(tx, months, _by_date_id(sift))
 
     concerned = Sieve(weeks, FACTOR_KEY, sales.partition, tx.partitions(FACT)).concerned
-    factors = staging.newest_factors(concerned(partial(staged, features)))
-    merge_versions(tx, concerned(partial(staged, sales)), factors, run_ts, concerned(versions))
+    amounts, factors = (concerned(partial(staged, table)) for table in (sales, features))
+    if not features.key and has_hot_key(tx.read(features), FACTOR_KEY):
+        factors = staging.newest_factors(factors)
+    merge_versions(tx, amounts, factors, run_ts, concerned(versions))
 
 
 def backfill_fact(warehouse: Warehouse, raw: RawTables, runs: Runs) -> None:
@@ -175,7 +187,7 @@ def _merge_all(tx: Transaction, raw: RawTables, run_ts: datetime) -> None:
         # Weeks without sales stay as they are, and after a purge those are most.
         _merge_raw_weeks(tx, raw, staging.sales_weeks(staging.read_sales(raw.sales)), run_ts)
     else:
-        merge_versions(tx, *fact_inputs(raw), run_ts)
+        write_versions(tx, staging.stage_weeks(raw.sales, raw.features), run_ts)
 
 
 def _merge_raw_weeks(
@@ -183,8 +195,9 @@ def _merge_raw_weeks(
 ) -> None:
     with Scratch(tx.spark) as scratch:
         sift = KeyFilter(scratch.store(weeks)).passing
-        current = current_versions(tx, sift=_by_date_id(sift))
-        merge_versions(tx, *fact_inputs(_of_weeks(raw, sift)), run_ts, current, carry)
+        stored = fact.fingerprints(current_versions(tx, sift=_by_date_id(sift)))
+        compared = staging.stage_weeks(raw.sales, raw.features, stored, sift)
+        write_versions(tx, compared, run_ts, carry)
 
 
 def _of_weeks(raw: RawTables, sift: Sift) -> RawTables:
