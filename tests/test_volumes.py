@@ -1,6 +1,7 @@
 """How many rows the jobs shuffle and how many bytes they store, beyond giving the right result."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from uuid import uuid4
 
 import pytest
@@ -249,3 +250,20 @@ def test_runs_pick_the_same_winners_whether_or_not_a_week_is_crowded(
         joined = fact.opened_at(fact.source_rows(*merge.fact_inputs(raw.as_of(run_ts))), run_ts)
         current = current_versions(warehouse.snapshot())
         assert rows_of(current, *compared) == rows_of(joined, *compared)
+
+
+def test_a_first_build_shuffles_the_sales_once_for_staging_and_fact(spark, warehouse):
+    sales = [sale(7, number % 20, friday(0) + timedelta(number // 20), 1) for number in range(ROWS)]
+    raw = raw_tables(spark, [*sales, sale(7, "NA", friday(1), 2)], [feature(7, friday(1), cpi=3)])
+    assert shuffled_rows(spark, lambda: build.build(warehouse, raw, night(1))) < 1.5 * ROWS
+    assert_same_rows(warehouse.read(STG_SALES), staging.stage_sales(raw.sales))
+    priced = warehouse.read(FACT).where("cpi IS NOT NULL")
+    assert rows_of(priced, "date_id", "cpi") == [(20100108, "3")] * 20
+
+
+def test_a_sifted_read_shuffles_only_the_rows_that_may_be_replaced(spark, warehouse):
+    warehouse.publish(ITEMS, items(spark, "old", ROWS))
+    restate_items(spark, warehouse)
+    sifted = warehouse.snapshot().read(ITEMS, sift=lambda rows: rows.where("id >= 30"))
+    assert shuffled_rows(spark, sifted.collect) < ROWS / 4
+    assert rows_of(sifted) == [(n, "new" if n < 40 else "old") for n in range(30, ROWS)]
