@@ -7,18 +7,19 @@ from uuid import uuid4
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.feeds import feature, friday, night, raw_tables, sale
+from tests.feeds import feature, frame, friday, listing, night, raw_tables, sale
 from tillhouse.learning import queries as learning
 from tillhouse.models import fact, staging
 from tillhouse.operators import ranking, sieve
 from tillhouse.plans import build, merge
 from tillhouse.quality.queries import sales_rounding_loss
+from tillhouse.reports import dashboard
 from tillhouse.reports.versions import VALIDATION_LOG, log_validation
 from tillhouse.session import small_tasks
 from tillhouse.sources.facts import closed_versions, current_versions
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.scratch import Scratch
-from tillhouse.tables import FACT, FACT_QUARANTINE, STG_SALES, Table
+from tillhouse.tables import DASHBOARD_REQUESTS, FACT, FACT_QUARANTINE, STG_SALES, Table
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 ROWS = 2_000
@@ -267,3 +268,13 @@ def test_a_sifted_read_shuffles_only_the_rows_that_may_be_replaced(spark, wareho
     sifted = warehouse.snapshot().read(ITEMS, sift=lambda rows: rows.where("id >= 30"))
     assert shuffled_rows(spark, sifted.collect) < ROWS / 4
     assert rows_of(sifted) == [(n, "new" if n < 40 else "old") for n in range(30, ROWS)]
+
+
+def test_the_finished_panels_of_selections_are_not_shuffled(spark, warehouse):
+    build.build(warehouse, raw_tables(spark, SALES, stores=[listing(7, "A", 10)]), night(1))
+    choices = [("7", str(n), holidays, "All") for n in range(50) for holidays in ("All", "False")]
+    requests = frame(spark, DASHBOARD_REQUESTS, [(n, *four) for n, four in enumerate(choices)])
+    assert shuffled_rows(spark, lambda: dashboard.serve_selections(warehouse, requests)) < 5 * ROWS
+    totals = warehouse.read(dashboard.SELECTION_PANELS).where("panel = 'total'")
+    expected = [(number, four[1], 400.0) for number, four in enumerate(choices)]
+    assert rows_of(totals, "selection_id", "dept_choice", "value") == expected

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NUMBERS_PER_RANGE = 256
+
 
 def fence(rows: DataFrame) -> DataFrame:
     """The same rows, with nothing pushed down into the plan that makes them.
@@ -41,6 +43,22 @@ def attach(
     return joined.drop(*renamed.values())
 
 
+def attach_in_ranges(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``attach`` for a lookup with one row per key, where the last key is a whole number.
+
+    The join is on bounded ranges of that number. Neighbouring rows so stay together in a shuffle,
+    which compresses them better and lets each task sum them up afterwards.
+    """
+    *others, number = keys
+    span = F.expr(f"{number} div {_NUMBERS_PER_RANGE}").alias("_range")
+    entry = F.struct(number, F.struct(*(name for name in lookup.columns if name not in keys)))
+    ranges = lookup.where(F.isnotnull(number)).groupBy(*others, span)
+    ranges = ranges.agg(F.map_from_entries(F.collect_list(entry)).alias("_entries"))
+    joined = attach(rows.select("*", span), ranges, (*others, "_range"))
+    found = joined.withColumn("_found", F.try_element_at("_entries", number))
+    return found.select(*rows.columns, "_found.*")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name and null where a part lacks one."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

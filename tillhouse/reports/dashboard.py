@@ -4,13 +4,15 @@ The facts are summed up two ways, each reading only a few columns: by date and s
 store and department. Every panel is a regrouping of one of these.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import holiday_label, month_label
 from tillhouse.functions.measures import merged_tally, sales_tally, total_sales
 from tillhouse.models.dimensions import STORE_ATTRIBUTES
-from tillhouse.operators.joins import attach, union_all
+from tillhouse.operators.joins import attach, attach_in_ranges, fence, union_all
 from tillhouse.reports.filters import CHOICES, Filters, read_choices
 from tillhouse.reports.star import Star, StoredStar
 from tillhouse.sources.warehouse import Warehouse
@@ -41,8 +43,7 @@ def serve_selections(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """
     selections = requests.groupBy(*CHOICES).agg(F.min("request_id").alias("selection_id"))
     with warehouse.transaction() as tx:
-        rows = panels_per_selection(StoredStar(tx), selections)
-        return tx.replace(SELECTION_PANELS, attach(rows, selections, ["selection_id"]))
+        return tx.replace(SELECTION_PANELS, panels_per_selection(StoredStar(tx), selections))
 
 
 def panels(star: Star) -> DataFrame:
@@ -62,28 +63,39 @@ def panels_per_selection(star: Star, selections: DataFrame) -> DataFrame:
 
     A store and department lies in at most eight scopes, as each of three filters names it or is
     All. Facts are summed per scope that someone chose, and only those sums meet the selections.
+    These bring their choices along, so the finished panels are never shuffled.
     """
+    selection = ("selection_id", *CHOICES)
     chosen = read_choices(selections).where("NOT unreadable")
     chosen = chosen.select(
-        "selection_id", F.struct(*_SCOPE).alias("scope"), F.col("is_holiday").alias("holidays")
+        *selection, F.struct(*_SCOPE).alias("scope"), F.col("is_holiday").alias("holidays")
     )
 
     def selected(rows: DataFrame) -> DataFrame:
         is_wanted = F.expr("holidays IS NULL OR holidays = is_holiday")
         return attach(rows, chosen, ["scope"], "inner", where=is_wanted)
 
-    halves = star.with_holiday(star.sales).groupBy(*PAIR_KEY, "is_holiday").agg(total_sales())
-    halves = star.with_store(halves).withColumn("scope", F.explode(_scopes()))
-    halves = attach(halves, chosen.select("scope"), ["scope"], "left_semi")
-    scopes = halves.groupBy(*PAIR_KEY, "store_type").agg(F.collect_set("scope").alias("scopes"))
-    facts = attach(star.with_factors(star.sales, ["fuel_price"]), scopes, PAIR_KEY, "inner")
+    amount, is_holiday = F.coalesce("weekly_sales", F.lit(0)), F.col("is_holiday")
+    pairs = star.with_holiday(star.sales).groupBy(*PAIR_KEY)
+    pairs = pairs.agg(
+        F.sum(F.when(is_holiday, amount)).alias("holiday_sales"),
+        F.sum(F.when(~is_holiday, amount)).alias("other_sales"),
+    )
+    pairs = star.with_store(pairs).withColumn("scope", F.explode(_scopes()))
+    pairs = fence(attach(pairs, chosen.select("scope"), ["scope"], "left_semi"))
+    both = "stack(2, true, holiday_sales, false, other_sales) AS (is_holiday, total_sales)"
+    halves = pairs.selectExpr("*", both).where("total_sales IS NOT NULL")
+    scopes = pairs.groupBy(*PAIR_KEY, "store_type").agg(F.collect_set("scope").alias("scopes"))
+    facts = attach_in_ranges(star.with_factors(star.sales, ["fuel_price"]), scopes, PAIR_KEY)
     dates = facts.withColumn("scope", F.explode("scopes"))
     dates = dates.groupBy("scope", "store_date", "store_type").agg(
         *sales_tally(),
         F.sum("fuel_price").alias("fuel_prices"),
         F.count("fuel_price").alias("priced_rows"),
     )
-    return _panels(selected(star.with_holiday(dates)), selected(halves), "selection_id")
+    # The calendar and the store types bound a scope's sums, so one task can finish its panels.
+    dates = star.with_holiday(dates.repartition("scope"))
+    return _panels(selected(dates), selected(halves), "scope", *selection).drop("scope")
 
 
 def _scopes() -> Column:
@@ -118,12 +130,18 @@ def _panels(dates: DataFrame, pairs: DataFrame, *per: str) -> DataFrame:
         _share("type_month", "year_month", "store_type"),
         _share("fuel", "year", "store_type", amount="fuel_prices", divisor="priced_rows"),
     )
-    sources = (
-        (dates.withColumns(labels), by_date),
+    by_pair = (
         (totals("store_id"), (_share("store", "store_id"), _share("stores", amount="1"))),
         (totals("dept_id"), (_share("department", "dept_id"), _share("departments", amount="1"))),
         (totals(*STORE_ATTRIBUTES), (_share("size", "store_size", "store_type"),)),
     )
+    return _added_up([(dates.withColumns(labels), by_date)], per).union(_added_up(by_pair, per))
+
+
+def _added_up(
+    sources: Iterable[tuple[DataFrame, Sequence[Column]]], per: Sequence[str]
+) -> DataFrame:
+    """The panels to which some rows give their shares."""
     shares = union_all(rows.select(*per, F.inline(F.array(*some))) for rows, some in sources)
     value = F.try_divide(F.sum("amount"), F.coalesce(F.sum("divisor"), F.lit(1)))
     return shares.where("has_keys").groupBy(*per, "panel", "key1", "key2").agg(value.alias("value"))
