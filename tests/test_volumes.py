@@ -11,7 +11,7 @@ from tests.feeds import feature, frame, friday, listing, night, raw_tables, sale
 from tillhouse.learning import queries as learning
 from tillhouse.models import fact, staging
 from tillhouse.operators import ranking, sieve
-from tillhouse.plans import build, merge
+from tillhouse.plans import build, merge, summary
 from tillhouse.quality.queries import sales_rounding_loss
 from tillhouse.reports import dashboard
 from tillhouse.reports.versions import VALIDATION_LOG, log_validation
@@ -278,3 +278,15 @@ def test_the_finished_panels_of_selections_are_not_shuffled(spark, warehouse):
     totals = warehouse.read(dashboard.SELECTION_PANELS).where("panel = 'total'")
     expected = [(number, four[1], 400.0) for number, four in enumerate(choices)]
     assert rows_of(totals, "selection_id", "dept_choice", "value") == expected
+
+
+def test_versions_known_to_be_new_are_not_looked_up_among_the_stored_ones(spark, warehouse):
+    later = [sale(8, number, friday(1), 1, loaded=night(2)) for number in range(ROWS // 4)]
+    later = [(*row[:2], str(friday(week)), *row[3:]) for row in later for week in range(4)]
+    raw = raw_tables(spark, [*SALES[:50], RESTATED, *later])
+    merge.replay_runs(warehouse, raw, [night(1)])
+    summary.follow_fact(warehouse)
+    assert shuffled_rows(spark, lambda: merge.replay_runs(warehouse, raw, [night(2)])) < 3 * ROWS
+    summary.follow_fact(warehouse)
+    totals = rows_of(warehouse.read(summary.MONTHLY_SUMMARY), "store_id", "total_sales")
+    assert totals == [(7, 507), (8, ROWS)]

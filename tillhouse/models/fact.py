@@ -92,14 +92,10 @@ def later_versions(weeks: DataFrame, run_ts: datetime, carry: bool = False) -> D
     return _differing(_as_source(sold.withColumn("weekly_sales", amount)), run_ts)
 
 
-def merged(current: DataFrame, opened: DataFrame) -> DataFrame:
-    """Add ``new_versions`` to current ones, and close those whose row ids they replace."""
-    closings = opened.selectExpr("old_fact_row_id AS fact_row_id", "vrsn_start_date AS closed_at")
-    # Any share of the new versions may close one, whatever the size of their files.
-    stored = current.join(closings.hint("merge"), "fact_row_id", "left").withColumns(
-        _stamps(F.col("vrsn_start_date"), F.col("closed_at"))
-    )
-    return FACT.conform(stored).union(FACT.conform(opened))
+def merged(replaced: DataFrame, opened: DataFrame, run_ts: datetime) -> DataFrame:
+    """A run's ``new_versions``, and the ones that they replace, closed at its time."""
+    closed = replaced.withColumns(_stamps(F.col("vrsn_start_date"), instant(run_ts)))
+    return FACT.conform(closed).union(FACT.conform(opened))
 
 
 def change_set(opened: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ Sift = Callable[[DataFrame], DataFrame]
 PartitionReader = Callable[[Sequence[int], Sift | None], DataFrame]
 
 
-def count_by_partition(rows: DataFrame, partition: str) -> dict[int, int]:
-    """How many rows have each value of a partitioning expression."""
-    return dict(rows.groupBy(F.expr(partition)).count().collect())
+def count_by_partition(rows: DataFrame, partition: str, counted: str = "true") -> dict[int, int]:
+    """Each value of a partitioning expression, with how many of its rows meet a condition."""
+    return dict(rows.groupBy(F.expr(partition)).agg(F.count_if(F.expr(counted))).collect())
 
 
 def are_few(count: int) -> bool:
@@ -69,13 +69,22 @@ class KeyFilter:
 
 
 class Sieve:
-    """Splits the ``partitions`` that incoming rows fall into. Null matches null in a key."""
+    """Splits the ``partitions`` that incoming rows fall into. Null matches null in a key.
+
+    Only the keys of the rows that meet the SQL condition ``sought`` are looked up.
+    """
 
     def __init__(
-        self, incoming: DataFrame, key: Sequence[str], partition: str, stored: Collection[int]
+        self,
+        incoming: DataFrame,
+        key: Sequence[str],
+        partition: str,
+        stored: Collection[int],
+        sought: str = "true",
     ):
-        counts = count_by_partition(incoming, partition)
-        ascending = sorted(counts.keys() & set(stored), key=counts.get)
+        counts = count_by_partition(incoming, partition, sought)
+        incoming = incoming.where(sought)
+        ascending = sorted(filter(counts.get, set(stored)), key=counts.get)
         so_far = accumulate(map(counts.get, ascending))
         room = MAX_BROADCAST_KEYS * _WORDS_PER_BROADCAST_KEY * _KEYS_PER_WORD
         self.partitions = sorted(counts)

@@ -146,8 +146,10 @@ def write_versions(
         opened = fact.later_versions(weeks, run_ts, carry)
         opened = opened.withColumns(dict.fromkeys(fact.hashes(), F.expr("string(NULL)")))
         with Scratch(tx.spark) as scratch:
-            opened = scratch.store(FACT.conform(opened, "old_fact_row_id"))
-            written = tx.merge(FACT, opened, fact.merged, fact.hashes()).written.where("is_current")
+            opened = scratch.store(FACT.conform(opened, "old_start"))
+            resolve = partial(fact.merged, run_ts=run_ts)
+            merged = tx.merge(FACT, opened, resolve, fact.hashes(), "old_start IS NOT NULL")
+        written = merged.written.where("is_current")
     else:
         written = tx.replace(FACT, fact.first_versions(weeks, run_ts))
     if broken := fact.broken_months(written).count():

@@ -200,26 +200,29 @@ class Transaction(Snapshot):
         rows: DataFrame,
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
         defaults: Mapping[str, Column] | None = None,
+        replacing: str = "true",
     ) -> Merged:
         """Merge rows into a partitioned table by its key, writing only the rows of those keys.
 
         ``resolve(stored, rows)`` gets the stored rows that share a key with ``rows``, and says
         what takes their place. The key must settle the partition of those stored rows.
-        ``defaults`` fill in nulls as the rows are written, so those values are never shuffled.
+        ``defaults`` fill in nulls as the rows are written, so those values are never laid out.
+        Rows that fail the SQL condition ``replacing`` are known to be new, and aren't looked up.
         """
         nothing, stored = table.empty(self.spark), self.partitions(table)
         if not stored:
             return Merged(nothing, self.append(table, resolve(nothing, rows)))
-        sieve = Sieve(rows, table.key, table.partition, stored)
+        sieve = Sieve(rows, table.key, table.partition, stored, replacing)
         if not sieve.partitions:
             return Merged(nothing, nothing)
-        store = partial(self._store, sharing=[str(p) for p in sieve.partitions if p in stored])
+        sharing = [str(partition) for partition in sieve.partitions if partition in stored]
+        store = partial(self._store, sharing=sharing, defaults=defaults)
         matching = sieve.matching(partial(self.read, table))
         mark = f"{table.name}_replaced_rows"
         earlier = self.marks[mark] if self.partitions(_replaced(table)) else 0
         replaced = store(_replaced(table), matching, self.writes(table))
         self.marks[mark] = earlier + replaced.count()
-        written = store(table, resolve(replaced, rows), self._next_write(table), defaults=defaults)
+        written = store(table, resolve(replaced, rows), self._next_write(table))
         return Merged(replaced, written)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -263,8 +266,9 @@ class Transaction(Snapshot):
             is_shared = f"{table.partition} IN ({', '.join(sharing)})"
             table = replace(table, partition=f"IF({is_shared}, {_SHARED}, {table.partition})")
         if defaults:
+            blank = {name: F.nullif(name, value) for name, value in defaults.items()}
             filled = {name: F.coalesce(name, value) for name, value in defaults.items()}
-            rows = table.laid_out(table.conform(rows)).withColumns(filled)
+            rows = table.laid_out(table.conform(rows).withColumns(blank)).withColumns(filled)
         written = self._write(table, rows, number)
         self.new_folders.extend(written.values())
         stored = self.folders.setdefault(table.name, {})
