@@ -7,9 +7,9 @@ from uuid import uuid4
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.feeds import feature, frame, friday, listing, night, raw_tables, sale
+from tests.feeds import feature, frame, friday, listing, night, raw_tables, runs_at, sale
 from tillhouse.learning import queries as learning
-from tillhouse.models import fact, staging
+from tillhouse.models import fact, history, staging
 from tillhouse.operators import ranking, sieve
 from tillhouse.plans import build, merge, summary
 from tillhouse.quality.queries import sales_rounding_loss
@@ -290,3 +290,18 @@ def test_versions_known_to_be_new_are_not_looked_up_among_the_stored_ones(spark,
     summary.follow_fact(warehouse)
     totals = rows_of(warehouse.read(summary.MONTHLY_SUMMARY), "store_id", "total_sales")
     assert totals == [(7, 507), (8, ROWS)]
+
+
+def test_a_backfill_shuffles_the_sales_once(spark, warehouse):
+    raw = raw_tables(spark, [*SALES, RESTATED], [feature(7, friday(1), loaded=night(2), cpi=1)])
+    runs = runs_at(spark, [night(1), night(2)])
+    assert shuffled_rows(spark, lambda: merge.backfill_fact(warehouse, raw, runs)) < 1.5 * ROWS
+    closed = rows_of(closed_versions(warehouse.snapshot()), "date_id", "dept_id")
+    assert closed == [(20100101, 3), *((20100108, department) for department in range(50))]
+
+
+def test_a_history_is_the_same_when_weeks_are_crowded(spark, odd_folder, monkeypatch):
+    raw, runs = RawTables.in_folder(spark, odd_folder), runs_at(spark, map(night, (-365, 0, 213)))
+    expected = history.fact_history(raw.sales, raw.features, runs)
+    monkeypatch.setattr(ranking, "HOT_KEY_ROWS", 2)
+    assert_same_rows(history.fact_history(raw.sales, raw.features, runs), expected)

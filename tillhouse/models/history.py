@@ -2,7 +2,8 @@
 
 Replaying past runs one by one would read the raw tables once per run. Instead each raw row is
 given the first run that sees it. That turns a week's sales, and its store's factors, into spans
-of runs during which they stand, and each overlap of two such spans is a version.
+of runs during which they stand, and each overlap of two such spans is a version. A single
+shuffle brings both feeds together by week, and all the rest happens within its tasks.
 """
 
 from collections.abc import Sequence
@@ -15,11 +16,17 @@ from tillhouse.functions.hashing import row_text
 from tillhouse.models import staging
 from tillhouse.models.fact import as_versions
 from tillhouse.models.runs import BEFORE_ALL, NEVER, Runs, time_of
-from tillhouse.operators.joins import attach
-from tillhouse.tables import FACT, FACTOR_KEY, FACTORS, SALES_KEY
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.ranking import first_per_key
+from tillhouse.operators.sieve import broadcast_if_few
+from tillhouse.sources.scratch import materialize
+from tillhouse.tables import FACT, FACTOR_KEY, FACTORS, LOAD_METADATA, SALES_KEY, by_month
 
-# A store's departments meet its factors in ranges of ids, so no store and week is a hot key.
-_DEPARTMENT_RANGE = "dept_id div 256"
+# A large store's departments are dealt into lanes, each with a copy of its factors, so no store
+# and week is a hot key. Within a lane, the factors are the series without a department.
+_DEPARTMENTS_PER_LANE = 256
+_LANE = ("month", *FACTOR_KEY, "lane")
+_SERIES = (*_LANE, "dept_id")
 
 
 def fact_history(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
@@ -34,15 +41,21 @@ def restated_history(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs)
 
 
 def version_spans(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
-    """Each version's key and measures, and the runs that open and close it."""
+    """Each version's key and measures, and the runs that open and close it, ranged by month."""
     overlap = "sales_from < factors_until AND factors_from < sales_until"
     opens_version = "sales_from >= factors_from OR factors_changed"
-    ranges = staging.sales_pairs(raw_sales).selectExpr("store_id", f"{_DEPARTMENT_RANGE} AS ids")
-    versions = attach(
-        _sales_spans(raw_sales, runs).withColumn("ids", F.expr(_DEPARTMENT_RANGE)),
-        attach(_factor_spans(raw_features, runs), ranges.distinct(), ["store_id"], "inner"),
-        (*FACTOR_KEY, "ids"),
-        where=F.expr(f"{overlap} AND ({opens_version})"),
+    of_week = F.flatten(F.collect_list(_factor_spans()).over(Window.partitionBy(*_LANE)))
+    versions = (
+        _spans(_arrivals(raw_sales, raw_features, runs))
+        .withColumn("factor_spans", of_week)
+        .where("dept_id IS NOT NULL")
+        .selectExpr(
+            *(*SALES_KEY, "weekly_sales", "is_first"),
+            *("run AS sales_from", "next_run AS sales_until", "inline_outer(factor_spans)"),
+        )
+        .where(f"factors_from IS NULL OR ({overlap} AND ({opens_version}))")
+        .select("*", "factors.*")
+        .drop("factors")
     )
     start = F.greatest("sales_from", "factors_from")
     end = F.least("sales_until", "next_factor_change")
@@ -62,63 +75,68 @@ def stamped(spans: DataFrame) -> DataFrame:
     return as_versions(spans, time_of("opened_by"), time_of("closed_by"))
 
 
-def _sales_spans(raw_sales: DataFrame, runs: Runs) -> DataFrame:
-    """Each amount that a key has had, and the runs from and until which it stood."""
-    rows = _seen(staging.read_sales(raw_sales), SALES_KEY, runs)
-    arrivals = staging.with_correction(staging.newest_sales(rows, (*SALES_KEY, "run")))
-    timeline = Window.partitionBy(*SALES_KEY).orderBy("run")
-    differs = ~F.lag("weekly_sales").over(timeline).eqNullSafe(F.col("weekly_sales"))
-    return (
-        arrivals.withColumns(
-            {
-                "is_first": F.lag("run").over(timeline).isNull(),
-                "restates": differs & ~_is_overruled(timeline),
-            }
-        )
-        .where("is_first OR restates")
-        .select(
-            *SALES_KEY,
-            "weekly_sales",
-            "is_first",
-            F.col("run").alias("sales_from"),
-            F.lead("run", default=NEVER).over(timeline).alias("sales_until"),
-        )
-    )
+def _arrivals(raw_sales: DataFrame, raw_features: DataFrame, runs: Runs) -> DataFrame:
+    """For each series and run, the newest of the rows that this run is the first to see."""
+    sales = _seen(staging.read_sales(raw_sales), SALES_KEY, runs)
+    features = _seen(staging.stage_features(raw_features), FACTOR_KEY, runs)
+    if staging.has_crowded_week(raw_sales, raw_features):
+        sales = staging.newest_sales(sales, (*SALES_KEY, "run"))
+        features = staging.newest_factors(features, (*FACTOR_KEY, "run"))
+    texts = features.select(*FACTOR_KEY, "run", *LOAD_METADATA, F.struct(*FACTORS).alias("factors"))
+    rows = _in_lanes(union_all([sales, texts]), staging.sales_pairs(raw_sales))
+    rows = rows.withColumn("month", F.expr(by_month("sales_date"))).repartitionByRange(*_LANE)
+    order = staging.newest_first("weekly_sales", "factors")
+    return staging.with_correction(first_per_key(rows, (*_SERIES, "run"), order))
+
+
+def _in_lanes(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give each sale its department's ``lane``, and repeat factors for all lanes of their store."""
+    needed = F.ceil(F.count_distinct("dept_id") / _DEPARTMENTS_PER_LANE).alias("lanes")
+    large_stores = materialize(pairs.groupBy("store_id").agg(needed).where("lanes > 1"))
+    rows = rows.join(broadcast_if_few(large_stores), "store_id", "left").fillna({"lanes": 1})
+    lanes = "IF(dept_id IS NULL, sequence(0, lanes - 1), array(pmod(xxhash64(dept_id), lanes)))"
+    return rows.withColumn("lane", F.explode(F.expr(lanes))).drop("lanes")
 
 
-def _factor_spans(raw_features: DataFrame, runs: Runs) -> DataFrame:
-    """The factors of each store and week over the runs, beginning with a span that has none.
+def _spans(arrivals: DataFrame) -> DataFrame:
+    """The values that each series has had, from their ``run`` until the ``next_run``.
 
     Null and empty text hash alike. Factors that differ only so open no version, but are the
     ones that the next version shows, so they keep a span of their own.
     """
-    rows = _seen(staging.stage_features(raw_features), FACTOR_KEY, runs)
-    timeline = Window.partitionBy(*FACTOR_KEY).orderBy("run")
-    text, text_of_none = row_text(*FACTORS), "|" * (len(FACTORS) - 1)
-    arrivals = staging.newest_factors(rows, (*FACTOR_KEY, "run")).withColumns(
+    timeline = Window.partitionBy(*_SERIES).orderBy("run")
+    text = F.when(F.isnull("dept_id"), row_text(*(f"factors.{name}" for name in FACTORS)))
+    other_text = text != F.lag(text, default="|" * (len(FACTORS) - 1)).over(timeline)
+    other_amount = ~F.lag("weekly_sales").over(timeline).eqNullSafe(F.col("weekly_sales"))
+    compared = arrivals.withColumns(
         {
             "overruled": _is_overruled(timeline),
             "is_first": F.lag("run").over(timeline).isNull(),
-            "changed": text != F.lag(text, default=text_of_none).over(timeline),
+            "changed": F.coalesce(other_text, other_amount),
         }
     )
-    standing = arrivals.where("NOT overruled").withColumns(
+    standing = compared.where("NOT overruled AND (is_first OR changed OR dept_id IS NULL)")
+    return standing.withColumns(
         {
             "next_run": F.lead("run", default=NEVER).over(timeline),
             "next_change": F.expr("lead(IF(changed, run, NULL)) IGNORE NULLS").over(timeline),
-            "factors": F.struct(*FACTORS),
         }
     )
-    waiting = F.expr("explode(IF(is_first, array(true, false), array(false)))")
-    spans = standing.withColumn("waiting", waiting).selectExpr(
-        *FACTOR_KEY,
-        f"IF(waiting, {BEFORE_ALL}L, run) AS factors_from",
-        "IF(waiting, run, next_run) AS factors_until",
-        "IF(waiting AND changed, run, next_change) AS next_factor_change",
-        "changed AS factors_changed",
-        "IF(waiting, NULL, factors) AS factors",
-    )
-    return spans.select("*", "factors.*").drop("factors")
+
+
+def _factor_spans() -> Column:
+    """The span of a row of factors, the first one after a span that has none. Null for sales."""
+
+    def span(start: str, end: str, next_change: str, factors: str) -> str:
+        return (
+            f"struct({start} AS factors_from, {end} AS factors_until, changed AS factors_changed, "
+            f"{next_change} AS next_factor_change, {factors} AS factors)"
+        )
+
+    own = span("run", "next_run", "next_change", "factors")
+    waiting = span(f"{BEFORE_ALL}L", "run", "IF(changed, run, next_change)", "NULL")
+    spans = F.expr(f"IF(is_first, array({waiting}, {own}), array({own}))")
+    return F.when(F.isnull("dept_id"), spans)
 
 
 def _seen(rows: DataFrame, key: Sequence[str], runs: Runs) -> DataFrame:

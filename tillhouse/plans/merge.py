@@ -25,6 +25,7 @@ from tillhouse.tables import (
     FACT_QUARANTINE,
     FACTOR_KEY,
     FEATURES_RAW,
+    PARTITION,
     SALES_KEY,
     SALES_RAW,
     STG_SALES,
@@ -183,8 +184,11 @@ def merge_weeks(
 def backfill_fact(warehouse: Warehouse, raw: RawTables, runs: Runs) -> None:
     """Replace the fact by what the runs would have left. Later merges go on from there."""
     spans = history.version_spans(raw.sales, raw.features, runs)
+    # The spans lie by month already, so each task only has to set its closed ones apart.
+    spans = spans.withColumn(PARTITION, F.expr(FACT.partition))
+    spans = spans.sortWithinPartitions(PARTITION, "store_id", "date_id", "dept_id")
     with warehouse.transaction() as tx:
-        tx.replace(FACT, history.stamped(FACT.laid_out(spans)))
+        tx.replace(FACT, history.stamped(spans))
         tx.marks[_BACKFILLS] = backfills(tx) + 1
         if (last_run := runs.last()) is not None:
             tx.marks[_LAST_MERGE] = to_micros(last_run)
