@@ -305,3 +305,11 @@ def test_a_history_is_the_same_when_weeks_are_crowded(spark, odd_folder, monkeyp
     expected = history.fact_history(raw.sales, raw.features, runs)
     monkeypatch.setattr(ranking, "HOT_KEY_ROWS", 2)
     assert_same_rows(history.fact_history(raw.sales, raw.features, runs), expected)
+
+
+def test_panels_are_summed_up_right_after_the_facts_meet_their_stores(spark, warehouse):
+    sales = [sale(number % 200, 2, friday(number // 200), 10) for number in range(ROWS)]
+    build.build(warehouse, raw_tables(spark, sales, stores=[listing(7, "A", 10)]), night(1))
+    assert shuffled_rows(spark, lambda: dashboard.refresh_dashboard(warehouse)) < 2.2 * ROWS
+    panels = warehouse.read(dashboard.DASHBOARD_PANELS).where("panel IN ('total', 'type')")
+    assert rows_of(panels, "key1", "value") == [("A", 100.0), (None, 10.0 * ROWS)]

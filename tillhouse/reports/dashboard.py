@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import holiday_label, month_label
-from tillhouse.functions.measures import merged_tally, sales_tally, total_sales
+from tillhouse.functions.measures import sales_tally, total_sales
 from tillhouse.models.dimensions import STORE_ATTRIBUTES
 from tillhouse.operators.joins import attach, attach_in_ranges, fence, union_all
 from tillhouse.reports.filters import CHOICES, Filters, read_choices
@@ -48,12 +48,7 @@ def serve_selections(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 def panels(star: Star) -> DataFrame:
     """One row per panel and group: its keys as text, and its value."""
-    weeks = star.typed_weeks(["fuel_price"], *sales_tally())
-    dates = weeks.groupBy("store_date", "store_type").agg(
-        *merged_tally(),
-        F.expr("sum(fuel_price * fact_rows) AS fuel_prices"),
-        F.expr("sum(IF(fuel_price IS NULL, 0, fact_rows)) AS priced_rows"),
-    )
+    dates = _by_date_and_type(star.with_details(star.sales, ["fuel_price"]))
     pairs = star.sales.groupBy(*PAIR_KEY).agg(total_sales())
     return _panels(star.with_holiday(dates), star.with_store(pairs))
 
@@ -87,15 +82,18 @@ def panels_per_selection(star: Star, selections: DataFrame) -> DataFrame:
     halves = pairs.selectExpr("*", both).where("total_sales IS NOT NULL")
     scopes = pairs.groupBy(*PAIR_KEY, "store_type").agg(F.collect_set("scope").alias("scopes"))
     facts = attach_in_ranges(star.with_factors(star.sales, ["fuel_price"]), scopes, PAIR_KEY)
-    dates = facts.withColumn("scope", F.explode("scopes"))
-    dates = dates.groupBy("scope", "store_date", "store_type").agg(
+    dates = _by_date_and_type(facts.withColumn("scope", F.explode("scopes")), "scope")
+    # The calendar and the store types bound a scope's sums, so one task can finish its panels.
+    dates = star.with_holiday(dates.repartition("scope"))
+    return _panels(selected(dates), selected(halves), "scope", *selection).drop("scope")
+
+
+def _by_date_and_type(facts: DataFrame, *per: str) -> DataFrame:
+    return facts.groupBy(*per, "store_date", "store_type").agg(
         *sales_tally(),
         F.sum("fuel_price").alias("fuel_prices"),
         F.count("fuel_price").alias("priced_rows"),
     )
-    # The calendar and the store types bound a scope's sums, so one task can finish its panels.
-    dates = star.with_holiday(dates.repartition("scope"))
-    return _panels(selected(dates), selected(halves), "scope", *selection).drop("scope")
 
 
 def _scopes() -> Column:

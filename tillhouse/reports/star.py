@@ -18,7 +18,7 @@ from tillhouse.functions.measures import total_sales
 from tillhouse.functions.parsing import real_number
 from tillhouse.models import fact, staging
 from tillhouse.models.dimensions import STORE_ATTRIBUTES
-from tillhouse.operators.joins import attach
+from tillhouse.operators.joins import attach, attach_in_ranges
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.sieve import broadcast_if_few
 from tillhouse.reports.filters import Filters
@@ -157,13 +157,13 @@ class StoredStar(Star):
         return _as_numbers(rows, factors)
 
     def with_details(self, rows: DataFrame, factors: Sequence[str] = ()) -> DataFrame:
-        return self.with_store(_as_numbers(rows, factors))
+        return attach_in_ranges(_as_numbers(rows, factors), self.store_dim, PAIR_KEY)
 
     def store_weeks(self, factors: Sequence[str], *measures: Column) -> DataFrame:
         return _as_numbers(self.sales.groupBy(*STORE_WEEK, *factors).agg(*measures), factors)
 
     def typed_weeks(self, factors: Sequence[str], *measures: Column) -> DataFrame:
-        weeks = self.with_store(self.sales).groupBy(*STORE_WEEK, *STORE_ATTRIBUTES, *factors)
+        weeks = self.with_details(self.sales).groupBy(*STORE_WEEK, *STORE_ATTRIBUTES, *factors)
         return _as_numbers(weeks.agg(*measures), factors)
 
     def _all_sales(self) -> DataFrame:
