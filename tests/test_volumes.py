@@ -19,6 +19,7 @@ from tillhouse.session import small_tasks
 from tillhouse.sources.facts import closed_versions, current_versions
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.scratch import Scratch
+from tillhouse.streaming import alerts
 from tillhouse.tables import DASHBOARD_REQUESTS, FACT, FACT_QUARANTINE, STG_SALES, Table
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -313,3 +314,18 @@ def test_panels_are_summed_up_right_after_the_facts_meet_their_stores(spark, war
     assert shuffled_rows(spark, lambda: dashboard.refresh_dashboard(warehouse)) < 2.2 * ROWS
     panels = warehouse.read(dashboard.DASHBOARD_PANELS).where("panel IN ('total', 'type')")
     assert rows_of(panels, "key1", "value") == [("A", 100.0), (None, 10.0 * ROWS)]
+
+
+def test_alerts_settle_rivals_and_compare_loads_in_one_shuffle(spark, warehouse):
+    with warehouse.transaction() as tx:
+        batch = raw_tables(spark, [*SALES, RESTATED])
+        assert shuffled_rows(spark, lambda: alerts.raise_alerts(tx, batch)) < 2.5 * ROWS
+        assert rows_of(tx.read(alerts.RESTATEMENT_ALERTS), "old_sales", "new_sales") == [(10, 17)]
+
+
+def test_alerts_thin_out_a_hot_key_before_the_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ranking, "HOT_KEY_ROWS", ROWS // 4)
+    with warehouse.transaction() as tx:
+        batch = raw_tables(spark, [*SALES[:5], *[RESTATED] * ROWS])
+        assert shuffled_rows(spark, lambda: alerts.raise_alerts(tx, batch)) < ROWS / 4
+        assert rows_of(tx.read(alerts.RESTATEMENT_ALERTS), "old_sales", "new_sales") == [(10, 17)]

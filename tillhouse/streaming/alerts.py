@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models import staging
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.ranking import first_per_key, has_hot_key
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Transaction
@@ -38,16 +40,21 @@ def raise_alerts(tx: Transaction, batch: RawTables) -> None:
             tx.append(RESTATEMENT_ALERTS, restated.where(_has_moved()))
             return steps.where("is_last")
 
-        tx.merge(_LAST_REPORTED, staging.read_sales(batch.sales), alert_and_keep_last)
+        # A merge passes over its rows several times, and a batch is read and parsed anew for each.
+        loads = scratch.store(staging.keyed(staging.read_sales(batch.sales), list(_LOAD)))
+        tx.merge(_LAST_REPORTED, loads, alert_and_keep_last)
 
 
 def _steps(reported: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each load of a week beside the one before it."""
+    """Each load of a week beside the one before it, in one shuffle unless a key is hot."""
+    if has_hot_key(rows, SALES_KEY):
+        rows = staging.newest_sales(rows, list(_LOAD))
+    loads = union_all([rows, reported.withColumn("is_reported", F.lit(True))])
+    loads = loads.fillna({"is_reported": False}).repartition(*SALES_KEY)
     # One row stands per key and load, so the number of loads bounds the window below.
-    loads = staging.newest_sales(staging.keyed(rows, list(_LOAD)), list(_LOAD))
+    loads = first_per_key(loads, (*_LOAD, "is_reported"), staging.newest_first("weekly_sales"))
     timeline = Window.partitionBy(*SALES_KEY).orderBy("load_ts", "is_reported")
-    loads = _LAST_REPORTED.conform(loads).withColumn("is_reported", F.lit(False))
-    return loads.union(reported.withColumn("is_reported", F.lit(True))).withColumns(
+    return _LAST_REPORTED.conform(loads, "is_reported").withColumns(
         {
             "previous_load_ts": F.lag("load_ts").over(timeline),
             "old_sales": F.lag("weekly_sales").over(timeline),
